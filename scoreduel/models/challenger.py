@@ -2,8 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +33,23 @@ _PROBABILITY_RANGE_WIDTH = 2.0**-12
 def challenger_predictions(cohort: DataFrame, seed: int = SEED) -> DataFrame:
     """The test rows of a 70/30 split, with each score's forest probability.
 
-    Both forests see the same rows, traits and settings, so only the score differs between them.
+    Both forests see the same rows, traits and settings, so only the score differs between them. They regress
+    on the 0/1 label: MLlib's classifier merges leaves that predict the same class, and as delinquency is rare
+    that would be nearly all of them.
     """
     traits = _trait_features()
     split = stratified_split(cohort.select(*COHORT_COLUMNS, *TRAITS, COPIES), seed=seed)
     rows = split.select(*COHORT_COLUMNS, "split_name", *named(traits))
     training, test = (rows.where(F.col("split_name") == side) for side in ("train", "test"))
 
-    def grow(score: str) -> RandomForestClassificationModel:
-        forest = RandomForestClassifier(labelCol=LABEL, seed=seed, **FOREST_SETTINGS)
+    def grow(score: str) -> RandomForestRegressionModel:
+        forest = RandomForestRegressor(labelCol=LABEL, seed=seed, **FOREST_SETTINGS)
         return forest.fit(assemble_features(training, [score, *traits]))
 
     forests = run_together(cohort.sparkSession, [partial(grow, score) for score in RIVALS.values()])
     for (prefix, score), forest in zip(RIVALS.items(), forests):
         scored = forest.transform(assemble_features(test, [score, *traits]))
-        test = scored.select(*test.columns, vector_to_array("probability")[1].alias(f"{prefix}_probability"))
+        test = scored.select(*test.columns, F.col("prediction").alias(f"{prefix}_probability"))
     return scratch_table(test.drop("split_name", *traits), "challenger-predictions")
 
 

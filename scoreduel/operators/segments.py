@@ -46,7 +46,7 @@ def divergent_segments(
     Segments are ranked by ``z_value``: how many standard errors their share of high divergence lies above
     that of all other loans, which weighs the size of a segment against the size of its effect. A combination
     is reported only if each of its traits adds something, by beating the rest of every broader segment that
-    it refines by ``min_z``.
+    it refines by ``min_z``. Both sides of each comparison need ``min_loans``.
     """
     segments = checkpoint(_segment_totals(valid_loans, max_traits).where(F.col("loan_count") >= min_loans))
     conditions = F.col("conditions")
@@ -67,7 +67,8 @@ def divergent_segments(
 
     share, base = ratio("high_count", "loan_count"), F.col("parent_share")
     error = F.sqrt(base * (1 - base) * (1 / F.col("loan_count") - 1 / F.col("parent_count")))
-    z_value = F.coalesce(ratio(share - base, error), F.lit(0.0))
+    has_rest = F.col("parent_count") - F.col("loan_count") >= min_loans
+    z_value = F.coalesce(F.when(has_rest, ratio(share - base, error)), F.lit(0.0))
     is_portfolio = F.size("parent") == 0
     judged = compared.groupBy(*segments.columns).agg(
         F.max(F.when(is_portfolio, ratio(share, base))).alias("lift"),

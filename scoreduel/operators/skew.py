@@ -73,10 +73,10 @@ def salted_join(
     """The inner join on ``key``, with the named keys of each side cut into the given numbers of pieces."""
     keys = [key]
     if left_pieces:
-        left, right = _salt(left, right, _piece_count(key, left_pieces), "_left_piece")
+        left, right = _salt(left, right, key, left_pieces, "_left_piece")
         keys.append("_left_piece")
     if right_pieces:
-        right, left = _salt(right, left, _piece_count(key, right_pieces), "_right_piece")
+        right, left = _salt(right, left, key, right_pieces, "_right_piece")
         keys.append("_right_piece")
     return left.join(right, keys).drop(*keys[1:])
 
@@ -103,15 +103,14 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
-def _piece_count(key: str, pieces: Mapping[object, int]) -> Column:
+def _salt(
+    cut: DataFrame, repeated: DataFrame, key: str, pieces: Mapping[object, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
     lookup = F.create_map(*(F.lit(part) for entry in pieces.items() for part in entry))
-    return F.coalesce(lookup[F.col(key)], F.lit(1))
-
-
-def _salt(cut: DataFrame, repeated: DataFrame, pieces: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+    count = F.coalesce(lookup.cast(f"map<{dict(cut.dtypes)[key]}, int>")[F.col(key)], F.lit(1))
     # The partition number separates exact copies and, unlike a random number, is the same in a retried task.
-    piece = F.pmod(F.hash(F.spark_partition_id(), "*"), pieces)
-    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    piece = F.pmod(F.hash(F.spark_partition_id(), "*"), count)
+    every_piece = F.explode(F.sequence(F.lit(0), count - 1))
     return cut.withColumn(salt, piece), repeated.withColumn(salt, every_piece)
 
 

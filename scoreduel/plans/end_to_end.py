@@ -92,11 +92,10 @@ class CohortBuild:
 
     def stages(self) -> dict[str, Callable[[], object]]:
         """The stages in order, by name."""
-        spark = self.tape.sparkSession
         return {
             "merge": lambda: replace_folder(merge_scores(self.tape, self.scores), self.path("merge")),
             "load": lambda: load_catalog_table(self.output("merge"), self.path("load"), self.table),
-            "cohort": lambda: replace_folder(cohort_of_merged(spark.table(self.table), UPB), self.path("cohort")),
+            "cohort": lambda: replace_folder(cohort_of_merged(self.output("load"), UPB), self.path("cohort")),
         }
 
     def run(self, retry: RetryPolicy = RetryPolicy()) -> DataFrame:

@@ -6,9 +6,15 @@ the job in ``scoreduel.plans`` or ``scoreduel.streaming`` instead.
 Where plain SQL can state a result, ``sql/<name>.sql`` does so for DuckDB, and the tests compare the two.
 """
 
+import inspect
 import re
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from scoreduel.queries import agreement, ingestion, merging, modelling, ranking, storage, streams
+
 _SQL_FOLDER = files(__name__) / "sql"
 
 # The common table expressions in sql/shared. Each may use those before it.
@@ -29,6 +35,16 @@ _SHARED = (
 )
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of this package by name."""
+    return {
+        name: function
+        for module in (ingestion, merging, storage, agreement, ranking, modelling, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+    }
+
+
 def definition_sql(name: str) -> str:
     """The self-contained DuckDB statement that defines a query, over views named after the input tables."""
     return with_shared_tables((_SQL_FOLDER / f"{name}.sql").read_text("utf-8"))

@@ -64,7 +64,8 @@ def logistic_optimum(inputs, label):
         p = np.exp(-np.logaddexp(0, -design @ weights))
         gradient = design.T @ (p - np.asarray(label)) + penalty @ weights
         weights -= np.linalg.solve((design.T * p * (1 - p)) @ design + penalty, gradient) / 2
-    return weights, design @ weights
+    # A matrix product may treat equal rows differently in the last bit, which would break their ties.
+    return weights, (design * weights).sum(axis=1)
 
 
 def log_loss(log_odds, label):

@@ -1,23 +1,17 @@
 """Every query that SQL can state returns what its SQL says."""
 
-import inspect
 from importlib.resources import files
 
 import pytest
 
-from scoreduel.queries import agreement, definition_sql, ingestion, merging, modelling, ranking, storage, streams
+from scoreduel.queries import all_queries, definition_sql
 from tests.support import assert_matches_sql
 
-DEFINED = {
-    name: query
-    for module in (agreement, ingestion, merging, modelling, ranking, storage, streams)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and (files("scoreduel.queries") / "sql" / f"{name}.sql").is_file()
-}
+DEFINED = [name for name in all_queries() if (files("scoreduel.queries") / "sql" / f"{name}.sql").is_file()]
 
 
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("portfolio", ["medium", "awkward", "empty"])
 def test_query_matches_its_sql(spark, request, portfolio, name):
     folder = request.getfixturevalue(f"{portfolio}_folder")
-    assert_matches_sql(DEFINED[name](spark, folder), folder, definition_sql(name))
+    assert_matches_sql(all_queries()[name](spark, folder), folder, definition_sql(name))
