@@ -1,5 +1,7 @@
 """The vocabulary of the comparison: statuses, score gaps, bands and risk flags."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,8 +58,11 @@ def score_difference() -> Column:
 
 
 def score_ratio() -> Column:
-    """VS4 over FICO, divided as decimals so that exact halves are rounded up."""
-    return F.try_divide(F.col(VS4).cast("decimal(10,0)"), F.col(FICO)).try_cast("decimal(5,3)")
+    """VS4 over FICO to three places, halves rounded up; null when FICO is 0."""
+    # In thousandths a tie is exact as a double, which spares a far slower decimal division.
+    thousandths = F.try_divide(1000.0 * F.col(VS4), F.col(FICO))
+    nearest = (thousandths + F.signum(thousandths) / 2).cast("bigint")
+    return (nearest * Decimal("0.001")).try_cast("decimal(5,3)")
 
 
 def divergence_category() -> Column:

@@ -18,14 +18,12 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Cut a line at the pipes outside double quotes. Pass each piece through :func:`field_text`."""
-    quoted = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_PIPE_AND_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, r"\|"))
-
-
-def field_text(piece: Column) -> Column:
-    """A field's content: without quotes, untrimmed, and null when empty."""
-    return F.nullif(F.replace(piece, F.lit('"')), F.lit(""))
+    """Cut a line at the pipes outside double quotes, and drop the quotes. Nothing is trimmed."""
+    # The few lines with quotes are joined again at line feeds, which no line holds, to drop all quotes at once.
+    # Doing so per field would take the whole scan out of generated code, or triple the time it spends there.
+    enclosed = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_PIPE_AND_FIELD))
+    unquoted = F.split(F.replace(F.array_join(enclosed, "\n"), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, r"\|"))
 
 
 def is_integer(text: Column) -> Column:
@@ -39,7 +37,7 @@ def is_plain_decimal(text: Column) -> Column:
 
 
 def parse(text: Column, sql_type: str) -> Column:
-    """Text as a value of ``sql_type``, null when malformed or too large. Decimals are rounded half up."""
+    """Text as a value of ``sql_type``, null when empty, malformed or too large. Decimals are rounded half up."""
     if sql_type in ("int", "bigint"):
         return F.when(is_integer(text), text.try_cast(sql_type))
     if sql_type == "double" or sql_type.startswith("decimal"):
@@ -48,5 +46,5 @@ def parse(text: Column, sql_type: str) -> Column:
         year, month = text.substr(3, 4).try_cast("int"), text.substr(1, 2).try_cast("int")
         return F.when(text.rlike(_MONTH), F.make_date(year, month, F.lit(1)))
     if sql_type == "string":
-        return text
+        return F.nullif(text, F.lit(""))
     raise ValueError(f"Delimited fields cannot be read as {sql_type}")

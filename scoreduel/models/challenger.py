@@ -6,14 +6,15 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreduel.functions.loans import PERCENT_RANGE, segment_label
+from scoreduel.functions.loans import HIGH_DTI, HIGH_LTV, PERCENT_RANGE, segment_label
+from scoreduel.functions.statistics import ratio
 from scoreduel.models.logistic import assemble_features
-from scoreduel.operators.cohort import COHORT_COLUMNS, score_counts
+from scoreduel.operators.cohort import COHORT_COLUMNS, count_outcomes, loans, score_counts
 from scoreduel.operators.frames import named
 from scoreduel.operators.roc import continuous_roc_areas
 from scoreduel.operators.sampling import SEED, stratified_split
 from scoreduel.schemas import COPIES, DTI, LABEL, LTV, RIVALS
-from scoreduel.workspace import run_together, scratch_table
+from scoreduel.workspace import checkpoint, run_together, scratch_table
 
 # The regular codes of the two coded traits. Any other value sets none of the indicators.
 TRAIT_CODES = {"loan_purpose": ("P", "R", "C"), "occupancy_status": ("P", "S", "I")}
@@ -22,11 +23,13 @@ TRAITS = (LTV, DTI, *TRAIT_CODES)
 FOREST_SETTINGS = {
     "numTrees": 20,
     "maxDepth": 6,
-    "maxBins": 48,
-    "minInstancesPerNode": 40,
+    "maxBins": 64,
+    "minWeightFractionPerNode": 0.005,
     "featureSubsetStrategy": "0.8",
 }
 
+# Trees split between bins anyway. Binning first makes loans alike, so they can be counted before training.
+_BIN_WIDTH = 5
 _PROBABILITY_RANGE_WIDTH = 2.0**-12
 
 
@@ -34,23 +37,26 @@ def challenger_predictions(cohort: DataFrame, seed: int = SEED) -> DataFrame:
     """The test rows of a 70/30 split, with each score's forest probability.
 
     Both forests see the same rows, traits and settings, so only the score differs between them. They regress
-    on the 0/1 label: MLlib's classifier merges leaves that predict the same class, and as delinquency is rare
-    that would be nearly all of them.
+    on the delinquency rate: MLlib's classifier merges leaves that predict the same class, and as delinquency
+    is rare that would be nearly all of them.
     """
     traits = _trait_features()
+    score_bins = {f"{prefix}_bin": _bin(score) for prefix, score in RIVALS.items()}
     split = stratified_split(cohort.select(*COHORT_COLUMNS, *TRAITS, COPIES), seed=seed)
-    rows = split.select(*COHORT_COLUMNS, "split_name", *named(traits))
+    rows = split.select(*COHORT_COLUMNS, COPIES, "split_name", *named(score_bins | traits))
     training, test = (rows.where(F.col("split_name") == side) for side in ("train", "test"))
 
-    def grow(score: str) -> RandomForestRegressionModel:
-        forest = RandomForestRegressor(labelCol=LABEL, seed=seed, **FOREST_SETTINGS)
-        return forest.fit(assemble_features(training, [score, *traits]))
+    def grow(score_bin: str) -> RandomForestRegressionModel:
+        cells = checkpoint(count_outcomes(training, score_bin, *traits))
+        rates = cells.withColumns({"rate": ratio("bad", loans()), "loans": loans()})
+        forest = RandomForestRegressor(labelCol="rate", weightCol="loans", seed=seed, **FOREST_SETTINGS)
+        return forest.fit(assemble_features(rates, [score_bin, *traits]))
 
-    forests = run_together(cohort.sparkSession, [partial(grow, score) for score in RIVALS.values()])
-    for (prefix, score), forest in zip(RIVALS.items(), forests):
-        scored = forest.transform(assemble_features(test, [score, *traits]))
+    forests = run_together(cohort.sparkSession, [partial(grow, score_bin) for score_bin in score_bins])
+    for prefix, forest in zip(RIVALS, forests):
+        scored = forest.transform(assemble_features(test, [f"{prefix}_bin", *traits]))
         test = scored.select(*test.columns, F.col("prediction").alias(f"{prefix}_probability"))
-    return scratch_table(test.drop("split_name", *traits), "challenger-predictions")
+    return scratch_table(test.drop(COPIES, "split_name", *score_bins, *traits), "challenger-predictions")
 
 
 def prediction_areas(predictions: DataFrame) -> DataFrame:
@@ -60,11 +66,16 @@ def prediction_areas(predictions: DataFrame) -> DataFrame:
     return continuous_roc_areas(counts, ["score_name"], _PROBABILITY_RANGE_WIDTH).select("score_name", "auc")
 
 
+def _bin(column: str, edge: int = 0) -> Column:
+    """The number of a value's bin; one bin ends at ``edge``."""
+    return F.ceil((F.col(column).cast("double") - edge) / _BIN_WIDTH)
+
+
 def _trait_features() -> dict[str, Column]:
-    """Numeric traits without nulls. A missing or impossible ratio becomes -1, which a tree can set apart."""
+    """Numeric traits without nulls. A missing or impossible ratio gets a bin of its own, below all others."""
     ratios = {
-        name: F.when(F.col(name).between(*PERCENT_RANGE), F.col(name).cast("double")).otherwise(-1.0)
-        for name in (LTV, DTI)
+        name: F.when(F.col(name).between(*PERCENT_RANGE), _bin(name, high)).otherwise(-100)
+        for name, high in {LTV: HIGH_LTV, DTI: HIGH_DTI}.items()
     }
     indicators = {
         f"{trait}_{code}": (segment_label(F.col(trait)) == code).cast("double")

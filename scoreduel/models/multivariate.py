@@ -9,35 +9,37 @@ from pyspark.sql import functions as F
 from scoreduel.functions.loans import PERCENT_RANGE, risk_flags
 from scoreduel.functions.statistics import mean_log_loss
 from scoreduel.models.logistic import fit_model
-from scoreduel.models.validation import ranked_by_model
 from scoreduel.operators.cohort import count_outcomes, loans, pair_counts, with_outcomes
-from scoreduel.operators.frames import literal_rows, stacked
+from scoreduel.operators.frames import literal_rows
 from scoreduel.operators.roc import continuous_roc_areas
 from scoreduel.schemas import DTI, FICO, LTV, RATE, VS4
 from scoreduel.workspace import checkpoint, run_together, scratch_table
 
 # Log-odds span a few units, so this yields some thousand ranges to rank in parallel.
-_LOG_ODDS_RANGE_WIDTH = 2.0**-10
+_RANGE_WIDTH = 2.0**-10
+
+_SCHEMA = (
+    "model_name string, train_rows bigint, intercept double, slopes map<string, double>, log_loss double, auc double"
+)
 
 
 def compare_models(cells: DataFrame, inputs: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Fit a logistic model per named list of inputs, and measure each on the rows it was fitted to.
+    """Fit a logistic model per named list of inputs, and measure each on the loans it was fitted to.
 
-    ``cells`` count ``bad`` and ``good`` loans. They are read several times, so pass a stored table.
+    ``cells`` count ``bad`` and ``good`` loans. Each model reads them once, so pass a stored table.
     """
-    spark = cells.sparkSession
-    fitted = run_together(spark, [partial(fit_model, cells, features) for features in inputs.values()])
-    models = dict(zip(inputs, fitted))
 
-    log_odds = {name: model.log_odds() for name, model in models.items()}
-    predicted = cells.select("bad", "good", stacked(log_odds, "model_name", "log_odds"))
-    ranked = ranked_by_model(predicted, ["model_name"])
-    areas = continuous_roc_areas(ranked, ["model_name"], _LOG_ODDS_RANGE_WIDTH)
+    def study(name: str, features: Sequence[str]) -> tuple:
+        # The solver passes over its data many times, so loans with equal inputs are counted first.
+        counts = checkpoint(count_outcomes(cells, *features))
+        model = fit_model(counts, features)
+        ((size, log_loss),) = counts.agg(F.sum(loans()), mean_log_loss(model.log_odds(), "bad", "good")).collect()
+        ranked = counts.withColumn("score", -model.log_odds())
+        ((auc,),) = continuous_roc_areas(count_outcomes(ranked, "score"), [], _RANGE_WIDTH).select("auc").collect()
+        return name, size, model.intercept, model.slopes, log_loss, auc
 
-    (losses,) = cells.agg(*(mean_log_loss(odds, "bad", "good") for odds in log_odds.values())).collect()
-    rows = [(name, model.intercept, model.slopes, loss) for (name, model), loss in zip(models.items(), losses)]
-    schema = "model_name string, intercept double, slopes map<string, double>, log_loss double"
-    return areas.join(literal_rows(spark, rows, schema), "model_name")
+    spark = cells.sparkSession
+    return literal_rows(spark, run_together(spark, [partial(study, *entry) for entry in inputs.items()]), _SCHEMA)
 
 
 def combined_score_models(cohort: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def risk_factor_models(cohort: DataFrame) -> DataFrame:
     inputs = {"base": [*factors], "fico": [*factors, FICO], "vs4": [*factors, VS4]}
     return compare_models(cells, inputs).select(
         "model_name",
-        loans().alias("train_rows"),
+        "train_rows",
         F.coalesce(F.col("slopes")[FICO], F.col("slopes")[VS4]).alias("score_slope"),
         "log_loss",
         "auc",

@@ -57,16 +57,11 @@ def valid_loans_sql(tape_columns: Collection[str], score_columns: Collection[str
     """The query behind :func:`valid_loans`, over the placeholders ``{tape}`` and ``{scores}``."""
 
     def sole_rows(source: str, columns: Collection[str]) -> str:
-        values = "".join(f", any_value(`{name}`) AS `{name}`" for name in columns if name != LOAN_ID)
-        return (
-            f"SELECT {LOAN_ID}{values} FROM {source} WHERE {LOAN_ID} IS NOT NULL GROUP BY {LOAN_ID}"
-            " HAVING count(*) = 1 AND bool_and(passes)"
-        )
-
-    def judged(source: str, columns: Collection[str]) -> str:
-        return sole_rows(f"(SELECT *, {passes_sql(columns, *RULES)} AS passes FROM {source})", columns)
+        values = "".join(f", max(`{name}`) AS `{name}`" for name in columns if name != LOAN_ID)
+        judged = f"SELECT *, {passes_sql(columns, *RULES)} AS passes FROM {source} WHERE {LOAN_ID} IS NOT NULL"
+        return f"SELECT {LOAN_ID}{values} FROM ({judged}) GROUP BY {LOAN_ID} HAVING count(*) = 1 AND max(passes)"
 
-    tape, scores = judged("{tape}", tape_columns), judged("{scores}", score_columns)
+    tape, scores = sole_rows("{tape}", tape_columns), sole_rows("{scores}", score_columns)
     return f"SELECT * FROM ({tape}) JOIN ({scores}) USING ({LOAN_ID})"
 
 
@@ -86,14 +81,11 @@ def rejected_loans(tape: DataFrame, scores: DataFrame) -> DataFrame:
     )
     faulty = F.col("tape_faults") + F.col("score_faults") > 0
     suspects = per_loan.where(is_matched() & (_is_repeated() | faulty))
-    # Once stored, the list has a known size: while it is short, it filters the tape without a shuffle.
     suspects = scratch_table(suspects.select(LOAN_ID, _is_repeated().alias("repeated")), "rejected-loans")
 
-    profiles = profile_keys(LOAN_ID, tape, scores)
+    profiles = tape_profile, score_profile = profile_keys(LOAN_ID, tape, scores)
     merged = merge_scores(
-        balanced_join(tape, suspects, LOAN_ID, [profiles[0], KeyProfile()]),
-        balanced_join(scores, suspects.select(LOAN_ID), LOAN_ID, [profiles[1], KeyProfile()]),
-        profiles,
+        _rows_of(tape, suspects, tape_profile), _rows_of(scores, suspects.select(LOAN_ID), score_profile), profiles
     )
     broken = {rule: breaks(merged, rule) for rule in RULES} | {PRIMARY_KEY: F.col("repeated")}
     reasons = F.concat_ws(",", *(F.when(broken[rule], rule) for rule in sorted(broken)))
@@ -132,16 +124,18 @@ def key_conflicts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Rows that differ only in their delivery time are the same version sent twice.
     """
-
-    def conflicts(name: str, table: DataFrame) -> DataFrame:
-        content = table.drop(*DELIVERY_TIMES)
-        per_version = content.groupBy(*content.columns).count()
-        per_loan = per_version.groupBy(F.lit(name).alias("found_in"), LOAN_ID).agg(
-            F.sum("count").alias("row_count"), F.count("*").alias("version_count")
-        )
-        return per_loan.where(F.col(LOAN_ID).isNull() | (F.col("row_count") > 1))
-
-    found = union_all(conflicts(name, table) for name, table in tables.items())
+    keys = union_all(table.select(F.lit(name).alias("found_in"), LOAN_ID) for name, table in tables.items())
+    repeated = keys.groupBy("found_in", LOAN_ID).count().where(F.col("count") > 1)
+    repeated = scratch_table(repeated, "repeated-loans")
+
+    def conflicts(name: str, profile: KeyProfile) -> DataFrame:
+        content = tables[name].drop(*DELIVERY_TIMES)
+        suspects = repeated.where(F.col("found_in") == name).select(LOAN_ID)
+        rows = _rows_of(content, suspects, profile).unionByName(content.where(F.col(LOAN_ID).isNull()))
+        per_loan = rows.groupBy(*rows.columns).count().groupBy(F.lit(name).alias("found_in"), LOAN_ID)
+        return per_loan.agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+
+    found = union_all(map(conflicts, tables, profile_keys(LOAN_ID, *tables.values())))
     return found.withColumn("conflicting", F.col("version_count") > 1)
 
 
@@ -154,8 +148,8 @@ def type_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         fits = F.length(text) <= length if length else parse(text, sql_type).isNotNull()
         return F.struct(
             F.lit(column).alias("column_name"),
-            F.count(text).alias("value_count"),
-            F.count_if(text.isNotNull() & ~fits).alias("violations"),
+            F.count_if(text != "").alias("value_count"),
+            F.count_if((text != "") & ~fits).alias("violations"),
         )
 
     return union_all(
@@ -165,5 +159,10 @@ def type_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _rows_of(table: DataFrame, suspects: DataFrame, profile: KeyProfile) -> DataFrame:
+    """The rows of some loans. A stored list has a known size: while it is short, ``table`` is not shuffled."""
+    return balanced_join(table, suspects, LOAN_ID, [profile, KeyProfile()])
+
+
 def _is_repeated() -> Column:
     return F.greatest("tape_rows", "score_rows") > 1

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreduel.functions.loans import (
@@ -39,54 +39,67 @@ def risk_flag_cube(valid_loans: DataFrame) -> DataFrame:
 
 
 def divergent_segments(
-    valid_loans: DataFrame, *, max_traits: int = 3, min_loans: int = 30, min_z: float = 3.0, top: int = 50
+    valid_loans: DataFrame, *, max_traits: int = 3, min_loans: int = 30, min_z: float = 4.0, top: int = 10
 ) -> DataFrame:
-    """Search all combinations of up to ``max_traits`` trait values for loans whose scores diverge highly.
+    """Search all combinations of up to ``max_traits`` trait values for loans on which the scores disagree.
 
-    Segments are ranked by ``z_value``: how many standard errors their share of high divergence lies above
-    that of all other loans, which weighs the size of a segment against the size of its effect. A combination
-    is reported only if each of its traits adds something, by beating the rest of every broader segment that
-    it refines by ``min_z``. Both sides of each comparison need ``min_loans``.
+    There are three kinds of ``finding``, each with its ``top`` segments: "wide_gaps" have more high
+    divergence than other loans, while "vs4_lead" and "fico_lead" have a mean gap that leans to that score.
+    ``z_value`` ranks them: the standard errors between a segment and all other loans, which weighs the size
+    of a segment against the size of its effect. As thousands are tried, only those from ``min_z`` up are
+    ``significant``. A combination is listed only if each of its traits adds something, by differing that
+    much from the rest of every broader segment. Both sides of each comparison need ``min_loans``.
     """
-    segments = checkpoint(_segment_totals(valid_loans, max_traits).where(F.col("loan_count") >= min_loans))
+    totals = checkpoint(_segment_totals(valid_loans, max_traits).where(F.col("loan_count") >= min_loans))
     conditions = F.col("conditions")
+    mean_gap, high_share = ratio("gap_sum", "loan_count"), ratio("high_count", "loan_count")
 
     # Each segment is set against those with one condition fewer, and against the whole portfolio.
     parents = F.transform(conditions, lambda dropped: F.array_remove(conditions, dropped))
     everything = F.array(F.slice(conditions, 1, 0))
-    broader = segments.select(
+    broader = totals.select(
         conditions.alias("parent"),
         F.col("loan_count").alias("parent_count"),
-        ratio("high_count", "loan_count").alias("parent_share"),
+        high_share.alias("parent_share"),
+        mean_gap.alias("parent_gap"),
+        (ratio("squared_gap_sum", "loan_count") - mean_gap**2).alias("parent_variance"),
     )
     compared = (
-        segments.where(F.size(conditions) > 0)
+        totals.where(F.size(conditions) > 0)
         .withColumn("parent", F.explode(F.array_union(parents, everything)))
         .join(broader, "parent")
     )
 
-    share, base = ratio("high_count", "loan_count"), F.col("parent_share")
-    error = F.sqrt(base * (1 - base) * (1 / F.col("loan_count") - 1 / F.col("parent_count")))
-    has_rest = F.col("parent_count") - F.col("loan_count") >= min_loans
-    z_value = F.coalesce(F.when(has_rest, ratio(share - base, error)), F.lit(0.0))
+    def z_value(excess: Column, variance: Column) -> Column:
+        has_rest = (F.col("parent_count") - F.col("loan_count") >= min_loans) & (variance > 0)
+        error = F.sqrt(variance * (1 / F.col("loan_count") - 1 / F.col("parent_count")))
+        return F.when(has_rest, ratio(excess, error)).otherwise(0.0)
+
+    base = F.col("parent_share")
+    lean = z_value(mean_gap - F.col("parent_gap"), F.col("parent_variance"))
+    evidence = {"wide_gaps": z_value(high_share - base, base * (1 - base)), "vs4_lead": lean, "fico_lead": -lean}
     is_portfolio = F.size("parent") == 0
-    judged = compared.groupBy(*segments.columns).agg(
-        F.max(F.when(is_portfolio, ratio(share, base))).alias("lift"),
-        F.max(F.when(is_portfolio, z_value)).alias("z_value"),
-        F.min(F.when(~is_portfolio, z_value)).alias("weakest_gain"),
+    judged = (
+        compared.select("*", stacked(evidence, "finding", "z"))
+        .groupBy("finding", *totals.columns)
+        .agg(
+            F.max(F.when(is_portfolio, F.col("z"))).alias("z_value"),
+            F.bool_and(is_portfolio | (F.col("z") >= min_z)).alias("every_trait_adds"),
+        )
     )
-    findings = judged.where((F.col("z_value") > 0) & (F.coalesce("weakest_gain", F.lit(min_z)) >= min_z))
-    report = findings.select(
+    place = F.row_number().over(Window.partitionBy("finding").orderBy(F.desc("z_value"), conditions))
+    report = judged.where((F.col("z_value") > 0) & F.col("every_trait_adds")).select(
+        "finding",
+        place.alias("place"),
         F.array_join(conditions, " & ").alias("segment"),
-        F.size(conditions).alias("trait_count"),
         "loan_count",
-        ratio("gap_sum", "loan_count").alias("avg_score_diff"),
+        mean_gap.alias("avg_score_diff"),
         ratio("abs_gap_sum", "loan_count").alias("avg_abs_diff"),
-        share.alias("high_divergence_share"),
-        "lift",
+        high_share.alias("high_divergence_share"),
         "z_value",
+        (F.col("z_value") >= min_z).alias("significant"),
     )
-    return report.orderBy(F.desc("z_value"), "segment").limit(top)
+    return report.where(F.col("place") <= top).orderBy("finding", "place")
 
 
 def _gap_measures() -> dict[str, Column]:
@@ -95,6 +108,7 @@ def _gap_measures() -> dict[str, Column]:
         "loan_count": F.count("*"),
         "gap_sum": F.sum(gap),
         "abs_gap_sum": F.sum(F.abs(gap)),
+        "squared_gap_sum": F.sum(gap * gap),
         "high_count": F.count_if(is_high_divergence(gap)),
     }
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreduel.functions.parsing import field_text, is_blank, is_plain_decimal, parse, split_fields
+from scoreduel.functions.parsing import is_blank, is_plain_decimal, parse, split_fields
 from scoreduel.operators.frames import literal_rows, named
 from scoreduel.operators.skew import broadcast_if_small
 from scoreduel.schemas import SCORE_FIELDS, TAPE_FIELD_TYPES
@@ -70,22 +70,23 @@ def record_lines(numbered: DataFrame) -> DataFrame:
 
 def tape_fields(lines: DataFrame, layout: TapeLayout) -> DataFrame:
     """Replace ``line_text`` by the layout's fields as text. A line of another width is ``misshapen``."""
-    fields = {name: field_text(F.get("pieces", position - 1)) for name, position in layout.positions().items()}
+    fields = {name: F.get("pieces", position - 1) for name, position in layout.positions().items()}
     misshapen = F.size("pieces") != len(layout.fields)
     return _with_pieces(lines).withColumns(fields | {"misshapen": misshapen}).drop("pieces")
 
 
 def score_fields(delivery: Delivery) -> DataFrame:
     """The score fields as text, found by each file's own header; of a repeated name the first counts."""
-    names = F.transform(split_fields(F.col("header")), field_text)
+    names = split_fields(F.col("header"))
     places = {f"{name}_at": (F.array_position(names, name) - 1).cast("int") for name in SCORE_FIELDS}
-    fields = {name: field_text(F.get("pieces", F.col(f"{name}_at"))) for name in SCORE_FIELDS}
+    fields = {name: F.get("pieces", F.col(f"{name}_at")) for name in SCORE_FIELDS}
     return _with_pieces(delivery.lines_with(**places)).select("file_name", *named(fields))
 
 
 def read_tape(lines: DataFrame, layout: TapeLayout) -> DataFrame:
     """Typed tape records. A field that is absent, empty or malformed is null, and no line is dropped."""
-    return _typed(tape_fields(lines, layout), TAPE_FIELD_TYPES)
+    types = {name: TAPE_FIELD_TYPES.get(name, "string") for name in layout.positions()}
+    return _typed(tape_fields(lines, layout), types)
 
 
 def read_scores(delivery: Delivery) -> DataFrame:
@@ -97,7 +98,7 @@ def infer_field_types(delivery: Delivery, layout: TapeLayout) -> DataFrame:
     """Per file and position, the narrowest type that holds every value. Repeated headers are left out."""
     lines = delivery.lines_with(header=F.col("header")).where(~F.col("line_text").eqNullSafe(F.col("header")))
     pieces = lines.select("file_name", F.posexplode(split_fields(F.col("line_text"))).alias("index", "piece"))
-    values = pieces.withColumn("value", F.trim(field_text(F.col("piece"))))
+    values = pieces.withColumn("value", F.trim("piece"))
 
     value = F.col("value")
     number_width = (
@@ -130,8 +131,7 @@ def _with_pieces(lines: DataFrame) -> DataFrame:
 
 
 def _typed(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    present = [name for name in fields.columns if name in types]
-    return fields.withColumns({name: parse(F.col(name), types[name]) for name in present})
+    return fields.withColumns({name: parse(F.col(name), sql_type) for name, sql_type in types.items()})
 
 
 def _read_tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,7 +88,8 @@ class ArrivalPairs(StreamJob):
     part of the state's layout, so they must stay the same for as long as the folder is used.
     """
 
-    defaults = LARGE_STATE
+    # This format keeps one store per partition instead of four.
+    state_settings = LARGE_STATE | {"spark.sql.streaming.join.stateFormatVersion": "3"}
 
     def __init__(
         self,
@@ -119,7 +120,7 @@ class ArrivalPairs(StreamJob):
 class UpdateScoring(StreamJob):
     """Appends each rescoring once, with its probability under the VS4 model saved in ``models_folder``."""
 
-    defaults = LARGE_STATE
+    state_settings = LARGE_STATE
 
     def __init__(self, updates: DataFrame, models_folder: str, folder: str) -> None:
         super().__init__(updates.sparkSession, folder)

@@ -13,19 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping this metric costs a lookup for every row that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 class StreamJob(ABC):
     """A streaming job that keeps its output and its progress under one folder, and resumes from there."""
 
-    # Session settings to start the query with, where the session has not chosen its own.
-    defaults: Mapping[str, str] = {}
+    # State store settings to start the query with, unless the session has chosen a store of its own.
+    state_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -42,7 +44,7 @@ class StreamJob(ABC):
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the query, with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
-        with _session_defaults(self.spark, self.defaults):
+        with _state_store_settings(self.spark, self.state_settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -82,9 +84,11 @@ def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_store_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold unset settings for a moment. A query copies the session when it starts, so a moment is enough."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
+    if _STATE_STORE not in unset:
+        unset = []
     for name in unset:
         spark.conf.set(name, settings[name])
     try:

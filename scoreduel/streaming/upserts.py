@@ -13,7 +13,7 @@ from scoreduel.streaming.job import LARGE_STATE, StreamJob, first_deliveries
 class NewestScores(StreamJob):
     """Keeps each loan's newest rescoring, and ``update_count``, the number of different ones it has had."""
 
-    defaults = LARGE_STATE
+    state_settings = LARGE_STATE
 
     def __init__(self, updates: DataFrame, folder: str) -> None:
         super().__init__(updates.sparkSession, folder)
@@ -39,7 +39,7 @@ class DelinquencyLabels(StreamJob):
     loan that got news is labelled again from all its months.
     """
 
-    defaults = LARGE_STATE
+    state_settings = LARGE_STATE
 
     def __init__(self, reports: DataFrame, folder: str) -> None:
         super().__init__(reports.sparkSession, folder)

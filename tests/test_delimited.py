@@ -53,7 +53,7 @@ def test_compressed_files_and_byte_order_marks(spark, tmp_path):
 
 def test_a_line_is_split_once_however_many_fields_are_tested(sample):
     tape = read_tape(sample.delivery("tape_lines").lines, sample.layout)
-    assert physical_plan(tape.where("fico_score > 700 AND loan_identifier > 0")).count("split(") == 1
+    assert physical_plan(tape.where("fico_score > 700 AND loan_identifier > 0")).count("regexp_extract_all(") == 1
 
 
 @pytest.mark.parametrize("single_file", [False, True])

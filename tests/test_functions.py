@@ -22,6 +22,7 @@ def evaluate(spark, expression, schema, rows):
         ("bigint", {"000000000501": 501, "9223372036854775808": None}),
         ("decimal(5,2)", {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "999.995": None, "1e2": None}),
         ("decimal(5,2)", {".5": None, "5.": None, "9" * 60: None, "0.00" + "4" + "9" * 60: Decimal(0)}),
+        ("string", {" 07 ": " 07 ", "": None}),
         ("date", {"032025": date(2025, 3, 1), "132025": None, "32025": None, " 032025": None, "010000": None}),
     ],
 )
@@ -41,15 +42,15 @@ def test_lines_split_at_pipes_outside_quotes(spark, lines):
                 fields.append("")
             else:
                 fields[-1] += character
-        return [field or None for field in fields]
+        return fields
 
-    fields = F.transform(parsing.split_fields(F.col("line")), parsing.field_text)
+    fields = parsing.split_fields(F.col("line"))
     assert evaluate(spark, fields, "line string", zip(lines)) == [split(line) for line in lines]
 
 
 def test_a_very_long_quoted_field_is_kept_whole(spark):
     remarks = "word | " * 200_000
-    field = parsing.field_text(parsing.split_fields(F.col("line"))[1])
+    field = parsing.split_fields(F.col("line"))[1]
     assert evaluate(spark, field, "line string", [(f'a|"{remarks}"|b',)]) == [remarks]
 
 

@@ -126,23 +126,25 @@ def test_sketches_of_overlapping_deliveries_merge(spark):
     assert_same_rows(pools.distinct_loans(first.union(second)).collect(), [("pool", 1, 120, 100), ("all", None, 120, 100)])
 
 
-def test_search_finds_a_planted_combination_and_no_needless_refinement(sample):
+@pytest.mark.parametrize(("gap", "lead"), [(80, "vs4_lead"), (-80, "fico_lead")])
+def test_search_finds_a_planted_combination_and_no_needless_refinement(sample, gap, lead):
     planted = (F.col("loan_purpose") == "C") & (F.col("property_type") == "SF")
-    gap = F.when(planted, 80).otherwise(5)
-    loans = sample.valid_loans().withColumn("vs4_trimerge", F.col("fico_score") + gap)
+    loans = sample.valid_loans().withColumn("vs4_trimerge", F.col("fico_score") + F.when(planted, gap).otherwise(5))
 
-    best, *others = segments.divergent_segments(loans).collect()
-    assert best.segment == "loan_purpose=C & property_type=SF" and best.high_divergence_share > 0.99
-    assert not any(best.segment in other.segment for other in others)
+    findings = segments.divergent_segments(loans).collect()
+    for finding in ("wide_gaps", lead):
+        best, *others = (row for row in findings if row.finding == finding)
+        assert best.segment == "loan_purpose=C & property_type=SF"
+        assert best.significant and best.high_divergence_share > 0.99
+        assert not any(best.segment in other.segment for other in others)
 
 
 def test_segment_figures_match_their_loans(spark, medium_folder):
-    findings = agreement.divergent_segment_search(spark, medium_folder).collect()
-    assert [row.z_value for row in findings] == sorted((row.z_value for row in findings), reverse=True)
-    (found,) = (row for row in findings if row.segment == "first_time_homebuyer_flag=Y")
+    findings = agreement.divergent_segment_search(spark, medium_folder)
+    (found,) = findings.where("finding = 'fico_lead' AND segment = 'high_dti_flag=TRUE'").collect()
     expected = select(
         medium_folder,
-        "SELECT count(gap), avg(gap), avg(abs(gap)), avg(CAST(abs(gap) > 50 AS INT)) FROM"
-        " (SELECT score_difference AS gap FROM valid_loans WHERE upper(first_time_homebuyer_flag) = 'Y')",
+        "SELECT count(gap), avg(gap), avg(abs(gap)), avg(CAST(abs(gap) > 50 AS INT))"
+        " FROM (SELECT score_difference AS gap FROM valid_loans WHERE original_dti > 43)",
     )
-    assert_same_rows([found[2:6]], expected)
+    assert_same_rows([found[3:7]], expected)
