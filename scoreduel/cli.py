@@ -32,7 +32,8 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Join delimited tape and score files into a Parquet folder."""
-    return merge_files(spark, args.tape, args.scores, args.layout, args.output, single_file=args.single_file).shapes()
+    options = {name: getattr(args, name) for name in ("tape_header", "infer_types", "single_file")}
+    return merge_files(spark, args.tape, args.scores, args.layout, args.output, **options).shapes()
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -91,11 +92,15 @@ def argument_parser() -> argparse.ArgumentParser:
         return options
 
     command(extract, "archives", "output")
-    command(merge, "tape", "scores", "layout", "output").add_argument("--single-file", action="store_true")
     command(load, "merged", "jdbc-url").add_argument("--table", default=MERGED_TABLE)
     command(analyse, "merged", "output").add_argument("--jdbc-url")
     command(build_cohort, "portfolio", "output").add_argument("--table", default=MERGED_TABLE)
 
+    options = command(merge, "tape", "scores", "layout", "output")
+    options.add_argument("--no-tape-header", dest="tape_header", action="store_false", help="line 1 is a loan")
+    options.add_argument("--infer-types", action="store_true", help="infer the tape fields without a declared type")
+    options.add_argument("--single-file", action="store_true", help="write one Parquet file, from one task")
+
     options = command(report, "archives", "scores", "layout", "output")
     options.add_argument("--jdbc-url", help="load into this database instead of the catalog")
     options.add_argument("--table", default=MERGED_TABLE)

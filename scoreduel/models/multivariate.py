@@ -13,7 +13,7 @@ from scoreduel.operators.cohort import count_outcomes, loans, pair_counts, with_
 from scoreduel.operators.frames import literal_rows
 from scoreduel.operators.roc import continuous_roc_areas
 from scoreduel.schemas import DTI, FICO, LTV, RATE, VS4
-from scoreduel.workspace import checkpoint, run_together, scratch_table
+from scoreduel.workspace import checkpoint, run_together, scratch_scope, scratch_table
 
 # Log-odds span a few units, so this yields some thousand ranges to rank in parallel.
 _RANGE_WIDTH = 2.0**-10
@@ -55,6 +55,7 @@ def combined_score_models(cohort: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def risk_factor_models(cohort: DataFrame) -> DataFrame:
     """A model of LTV, DTI, rate and the risk flags, and the same with each score added."""
     factors = {name: F.col(name) for name in (LTV, DTI, RATE)} | risk_flags()

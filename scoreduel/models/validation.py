@@ -21,7 +21,7 @@ from scoreduel.operators.frames import union_all
 from scoreduel.operators.roc import roc_areas, roc_curves, side_by_side
 from scoreduel.operators.sampling import SEED, stratified_folds, stratified_split
 from scoreduel.schemas import COPIES, POOL, QUARTER
-from scoreduel.workspace import checkpoint
+from scoreduel.workspace import checkpoint, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,8 @@ class HoldoutStudy:
     @classmethod
     def fit(cls, cohort: DataFrame, seed: int = SEED) -> "HoldoutStudy":
         """Split the cohort 70/30 and fit. Nothing after this step reads the loans again."""
-        pairs = checkpoint(pair_counts(split_cohort(cohort, seed), ["split_name"]))
+        with scratch_scope():
+            pairs = checkpoint(pair_counts(split_cohort(cohort, seed), ["split_name"]))
         return cls(pairs, fit_score_models(_side(pairs, "train")))
 
     def report(self) -> DataFrame:
@@ -76,8 +77,9 @@ def holdout_predictions(cohort: DataFrame, seed: int = SEED) -> DataFrame:
 
 def cross_validate(cohort: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Each score's ROC area on each stratified fold, under the model fitted on the other folds."""
-    dealt = stratified_folds(cohort.select(*COHORT_COLUMNS, COPIES), folds, seed)
-    counts = checkpoint(score_counts(dealt, ["fold"]))
+    with scratch_scope():
+        dealt = stratified_folds(cohort.select(*COHORT_COLUMNS, COPIES), folds, seed)
+        counts = checkpoint(score_counts(dealt, ["fold"]))
     keys = ["score_name", "fold"]
 
     other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))

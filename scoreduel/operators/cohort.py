@@ -74,10 +74,30 @@ def score_counts(cohort: DataFrame, by: Sequence[str] = (), scores: Sequence[str
     return count_outcomes(cohort.where(F.col("score").isNotNull()), *by, "score_name", "score")
 
 
-def first_loans(cohort: DataFrame, rows: int = 100_000) -> DataFrame:
-    """The ``rows`` cohort rows with the lowest loan numbers; each copy of a repeated row takes a place."""
+def first_loans(cohort: DataFrame, rows: int = 100_000, tape: DataFrame | None = None) -> DataFrame:
+    """The ``rows`` cohort rows with the lowest loan numbers; each copy of a repeated row takes a place.
+
+    Given the cohort's ``tape``, it first looks for a low range of loan numbers that is proven to hold enough
+    rows. That range reaches the scans, so a large portfolio is never joined in full.
+    """
+    for bound in _loan_number_bounds(tape, rows) if tape else ():
+        low_range = cohort.where(F.col(LOAN_ID) <= bound)
+        ((size,),) = low_range.agg(total(COPIES)).collect()
+        if size >= rows:
+            cohort = low_range
+            break
     head = cohort.select(*COHORT_COLUMNS, COPIES).orderBy(*COHORT_COLUMNS).limit(rows)
     earlier = Window.orderBy(*COHORT_COLUMNS).rowsBetween(Window.unboundedPreceding, -1)
     places_left = F.greatest(rows - F.coalesce(F.sum(COPIES).over(earlier), F.lit(0)), F.lit(0))
     placed = head.withColumn("places", F.least(F.col(COPIES), places_left).cast("int"))
     return placed.select(F.inline(F.array_repeat(F.struct(*COHORT_COLUMNS), "places")))
+
+
+def _loan_number_bounds(tape: DataFrame, rows: int) -> list[int]:
+    """Rising loan numbers, below each of which the tape has about twice ``rows`` rows or more."""
+    size = tape.count()
+    shares = [share for share in (0.0001, 0.001, 0.01, 0.05, 0.25) if share * size >= 2 * rows]
+    if not shares:
+        return []
+    ((bounds,),) = tape.agg(F.percentile_approx(LOAN_ID, shares, 20_000)).collect()
+    return bounds or []

@@ -15,7 +15,7 @@ from scoreduel.functions.parsing import parse
 from scoreduel.functions.statistics import total
 from scoreduel.operators.frames import union_all
 from scoreduel.operators.merge import count_per_loan, is_matched, merge_scores
-from scoreduel.operators.skew import KeyProfile, balanced_join, profile_keys
+from scoreduel.operators.skew import KeyProfile, profile_keys, rows_with_keys
 from scoreduel.schemas import COMPARISON_TYPES, DTI, FICO, LOAN_ID, LTV, QUARTER, VS4, max_length
 from scoreduel.workspace import scratch_table
 
@@ -83,10 +83,10 @@ def rejected_loans(tape: DataFrame, scores: DataFrame) -> DataFrame:
     suspects = per_loan.where(is_matched() & (_is_repeated() | faulty))
     suspects = scratch_table(suspects.select(LOAN_ID, _is_repeated().alias("repeated")), "rejected-loans")
 
-    profiles = tape_profile, score_profile = profile_keys(LOAN_ID, tape, scores)
-    merged = merge_scores(
-        _rows_of(tape, suspects, tape_profile), _rows_of(scores, suspects.select(LOAN_ID), score_profile), profiles
-    )
+    profiles = profile_keys(LOAN_ID, tape, scores)
+    tape_rows = rows_with_keys(tape, suspects, LOAN_ID, profiles[0])
+    score_rows = rows_with_keys(scores, suspects.select(LOAN_ID), LOAN_ID, profiles[1])
+    merged = merge_scores(tape_rows, score_rows, profiles)
     broken = {rule: breaks(merged, rule) for rule in RULES} | {PRIMARY_KEY: F.col("repeated")}
     reasons = F.concat_ws(",", *(F.when(broken[rule], rule) for rule in sorted(broken)))
     return merged.withColumn("reasons", reasons).drop("repeated")
@@ -131,7 +131,8 @@ def key_conflicts(tables: Mapping[str, DataFrame]) -> DataFrame:
     def conflicts(name: str, profile: KeyProfile) -> DataFrame:
         content = tables[name].drop(*DELIVERY_TIMES)
         suspects = repeated.where(F.col("found_in") == name).select(LOAN_ID)
-        rows = _rows_of(content, suspects, profile).unionByName(content.where(F.col(LOAN_ID).isNull()))
+        unidentified = content.where(F.col(LOAN_ID).isNull())
+        rows = rows_with_keys(content, suspects, LOAN_ID, profile).unionByName(unidentified)
         per_loan = rows.groupBy(*rows.columns).count().groupBy(F.lit(name).alias("found_in"), LOAN_ID)
         return per_loan.agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
 
@@ -159,10 +160,5 @@ def type_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _rows_of(table: DataFrame, suspects: DataFrame, profile: KeyProfile) -> DataFrame:
-    """The rows of some loans. A stored list has a known size: while it is short, ``table`` is not shuffled."""
-    return balanced_join(table, suspects, LOAN_ID, [profile, KeyProfile()])
-
-
 def _is_repeated() -> Column:
     return F.greatest("tape_rows", "score_rows") > 1

@@ -14,7 +14,7 @@ from scoreduel.functions.loans import (
     segment_traits,
 )
 from scoreduel.functions.statistics import money_total, ratio
-from scoreduel.operators.frames import named
+from scoreduel.operators.frames import named, stacked
 from scoreduel.schemas import QUARTER, UPB
 from scoreduel.workspace import checkpoint
 

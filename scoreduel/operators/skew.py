@@ -23,6 +23,8 @@ _SKETCH_KEYS = 1_000
 _MAX_SKETCHES = 8_192
 _PIECES_PER_PARTITION = 4
 
+Pieces = Mapping[object, int]
+
 
 @dataclass(frozen=True)
 class KeyProfile:
@@ -31,12 +33,6 @@ class KeyProfile:
     rows: int = 0
     heavy: Mapping[object, int] = field(default_factory=dict)
 
-    def pieces(self, spark: SparkSession) -> dict[object, int]:
-        """Into how many pieces to cut each key that would overfill one of the session's shuffle partitions."""
-        scale = shuffle_partitions(spark) * _PIECES_PER_PARTITION
-        wanted = {key: math.ceil(scale * count / self.rows) for key, count in self.heavy.items()}
-        return {key: pieces for key, pieces in wanted.items() if pieces > 1}
-
 
 def profile_keys(key: str, *tables: DataFrame) -> list[KeyProfile]:
     """Profile the join key of each table, in one job that shuffles only fixed-size sketches."""
@@ -51,6 +47,26 @@ def profile_keys(key: str, *tables: DataFrame) -> list[KeyProfile]:
     return [KeyProfile(rows, dict(heavy)) for _, rows, heavy in sorted(summaries.collect())]
 
 
+def plan_pieces(spark: SparkSession, left: KeyProfile, right: KeyProfile) -> tuple[Pieces, Pieces]:
+    """Into how many pieces each side should cut its heavy keys, for the session's shuffle partitions.
+
+    A key gets tasks in proportion to the rows it yields. If it is heavy on both sides, they form a grid of
+    the shape that repeats the fewest rows.
+    """
+    sizes = {key: (left.heavy.get(key, 1), right.heavy.get(key, 1)) for key in {*left.heavy, *right.heavy}}
+    output_rows = max(left.rows, right.rows) + sum(a * b - max(a, b) for a, b in sizes.values())
+    left_pieces, right_pieces = {}, {}
+    for key, (a, b) in sizes.items():
+        tasks = math.ceil(shuffle_partitions(spark) * _PIECES_PER_PARTITION * a * b / output_rows)
+        across = min(math.ceil(math.sqrt(tasks * a / b)), tasks, a)
+        down = min(math.ceil(tasks / across), b)
+        if across > 1:
+            left_pieces[key] = across
+        if down > 1:
+            right_pieces[key] = down
+    return left_pieces, right_pieces
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, key: str, profiles: Sequence[KeyProfile] | None = None
 ) -> DataFrame:
@@ -59,17 +75,19 @@ def balanced_join(
     Each side's heavy rows are cut into pieces and their partners are repeated once per piece, so a key
     that is heavy on both sides becomes a grid in which every pair of rows meets exactly once.
     """
-    pieces = (profile.pieces(left.sparkSession) for profile in profiles or profile_keys(key, left, right))
-    return salted_join(left, right, key, *pieces)
+    profiles = profiles or profile_keys(key, left, right)
+    return salted_join(left, right, key, *plan_pieces(left.sparkSession, *profiles))
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_pieces: Mapping[object, int],
-    right_pieces: Mapping[object, int],
-) -> DataFrame:
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str, profile: KeyProfile | None = None) -> DataFrame:
+    """The rows of ``table`` for the distinct keys in ``wanted``, with any other columns that it has.
+
+    Store ``wanted`` first. Spark then knows its size, and while that is small it does not shuffle ``table``.
+    """
+    return balanced_join(table, wanted, key, [profile or profile_keys(key, table)[0], KeyProfile()])
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, left_pieces: Pieces, right_pieces: Pieces) -> DataFrame:
     """The inner join on ``key``, with the named keys of each side cut into the given numbers of pieces."""
     keys = [key]
     if left_pieces:
@@ -103,9 +121,7 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
-def _salt(
-    cut: DataFrame, repeated: DataFrame, key: str, pieces: Mapping[object, int], salt: str
-) -> tuple[DataFrame, DataFrame]:
+def _salt(cut: DataFrame, repeated: DataFrame, key: str, pieces: Pieces, salt: str) -> tuple[DataFrame, DataFrame]:
     lookup = F.create_map(*(F.lit(part) for entry in pieces.items() for part in entry))
     count = F.coalesce(lookup.cast(f"map<{dict(cut.dtypes)[key]}, int>")[F.col(key)], F.lit(1))
     # The partition number separates exact copies and, unlike a random number, is the same in a retried task.

@@ -20,9 +20,9 @@ from scoreduel.schemas import UPB
 from scoreduel.sources.archives import EXTRACTED
 from scoreduel.sources.database import Database
 from scoreduel.sources.delimited import Delivery
-from scoreduel.sources.files import OwnFolder
 from scoreduel.sources.layout import TapeLayout
 from scoreduel.sources.parquet import replace_folder
+from scoreduel.workspace import OwnFolder
 
 log = logging.getLogger(__name__)
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreduel.operators.comparison import SUMMARY_VIEW
+from scoreduel.operators.frames import union_all
 from scoreduel.operators.history import latest_status, newest_scores, superseding_statuses
 from scoreduel.operators.quality import valid_loans
+from scoreduel.operators.skew import broadcast_if_small, rows_with_keys
 from scoreduel.schemas import LOAN_ID, PERIOD, QUARTER, SCORE_FIELDS, STATUS
 from scoreduel.sources.keyed_table import KeyedTable
-from scoreduel.workspace import scratch_table
+from scoreduel.workspace import scratch_scope, scratch_table
 
 
 class QuarterSummary:
@@ -24,13 +26,15 @@ class QuarterSummary:
     def refresh(self, tape: DataFrame, scores: DataFrame, updates: DataFrame) -> DataFrame:
         """Recompute the quarters that rescorings move loans into or out of, and return those quarters."""
         newest = scratch_table(newest_scores(updates).select(*SCORE_FIELDS), "newest-scores")
-        scores = scores.select(*SCORE_FIELDS).where(F.col(LOAN_ID).isNotNull())
-        involved = scores.join(newest, LOAN_ID, "left_semi").unionByName(newest)
-        touched = scratch_table(involved.select(QUARTER).dropna().distinct(), "touched-quarters")
+        rescored = newest.select(LOAN_ID)
+        replaced = rows_with_keys(scores.select(LOAN_ID, QUARTER), rescored, LOAN_ID)
+        involved = replaced.select(QUARTER).union(newest.select(QUARTER))
+        touched = scratch_table(involved.dropna().distinct(), "touched-quarters")
 
         # A loan's repeats may lie in other quarters, so quarters are picked only after validation.
-        rescored = scores.join(newest, LOAN_ID, "left_anti").unionByName(newest)
-        loans = valid_loans(tape, rescored).join(touched, QUARTER, "left_semi")
+        as_before = valid_loans(tape, scores).join(rescored, LOAN_ID, "left_anti")
+        loans = union_all([as_before, valid_loans(rows_with_keys(tape, rescored, LOAN_ID), newest)])
+        loans = loans.join(broadcast_if_small(touched, touched.count()), QUARTER)
         figures = scratch_table(SUMMARY_VIEW.of(loans), "refreshed-quarters")
         self._store.upsert(figures, deleted_keys=touched.join(figures, QUARTER, "left_anti"))
         return touched
@@ -50,6 +54,7 @@ class LoanStatusTable:
         """Store the statuses on the tape."""
         self._store.replace(latest_status(tape))
 
+    @scratch_scope()
     def merge(self, reports: DataFrame) -> None:
         """Insert new loans and update known ones. A late or replayed batch never overwrites newer data."""
         incoming = scratch_table(latest_status(reports), "incoming-statuses")

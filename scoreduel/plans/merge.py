@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from scoreduel.operators.frames import literal_rows
 from scoreduel.operators.merge import merge_scores, preview
 from scoreduel.operators.skew import profile_keys
-from scoreduel.schemas import LOAN_ID
-from scoreduel.sources.delimited import Delivery, read_scores, read_tape
+from scoreduel.schemas import LOAN_ID, TAPE_FIELD_TYPES
+from scoreduel.sources.delimited import Delivery, infer_tape_types, read_scores, read_tape
 from scoreduel.sources.layout import TapeLayout
 from scoreduel.sources.parquet import replace_folder
 
@@ -52,11 +52,14 @@ def merge_files(
     layout_path: str,
     output_path: str,
     *,
+    tape_header: bool = True,
+    infer_types: bool = False,
     single_file: bool = False,
 ) -> MergeResult:
     """:func:`run_merge` for files, folders or globs of delimited text."""
-    tape, scores = Delivery.from_files(spark, tape_path), Delivery.from_files(spark, scores_path)
-    return run_merge(tape, scores, TapeLayout.read(spark, layout_path), output_path, single_file=single_file)
+    tape = Delivery.from_files(spark, tape_path, header=tape_header)
+    scores, layout = Delivery.from_files(spark, scores_path), TapeLayout.read(spark, layout_path)
+    return run_merge(tape, scores, layout, output_path, infer_types=infer_types, single_file=single_file)
 
 
 def run_merge(
@@ -65,13 +68,16 @@ def run_merge(
     layout: TapeLayout,
     output_path: str,
     *,
+    infer_types: bool = False,
     single_file: bool = False,
 ) -> MergeResult:
     """Join tape and score records by loan, and overwrite ``output_path`` with all their columns.
 
-    Nothing is validated or deduplicated here: the merged data is the record of what was delivered.
+    Nothing is validated or deduplicated here: the merged data is the record of what was delivered. Tape
+    fields without a declared type stay text, unless ``infer_types`` spends a further pass on finding theirs.
     """
-    tape = read_tape(tape_files.lines, layout).drop("file_name", "misshapen")
+    types = (infer_tape_types(tape_files, layout) if infer_types else {}) | TAPE_FIELD_TYPES
+    tape = read_tape(tape_files.lines, layout, types).drop("file_name", "misshapen")
     scores = read_scores(score_files).drop("file_name")
     # Looking for heavy loans also counts both inputs, so the report costs no further pass over the text.
     profiles = profile_keys(LOAN_ID, tape, scores)

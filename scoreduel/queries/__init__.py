@@ -13,7 +13,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreduel.queries import agreement, ingestion, merging, modelling, ranking, storage, streams
+from scoreduel.queries import agreement, followup, ingestion, merging, modelling, ranking, storage, streams
 
 _SQL_FOLDER = files(__name__) / "sql"
 
@@ -39,7 +39,7 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries of this package by name."""
     return {
         name: function
-        for module in (ingestion, merging, storage, agreement, ranking, modelling, streams)
+        for module in (ingestion, merging, storage, agreement, ranking, modelling, followup, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
     }

@@ -24,7 +24,8 @@ def compare_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def limit_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """The 100,000 cohort rows with the lowest loan numbers, for a quick, repeatable look."""
-    return first_loans(Portfolio(spark, folder).cohort())
+    portfolio = Portfolio(spark, folder)
+    return first_loans(portfolio.cohort(), tape=portfolio.tape)
 
 
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:

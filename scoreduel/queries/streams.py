@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scoreduel.functions.parsing import parse
 from scoreduel.models.logistic import fit_score_models, save_models
-from scoreduel.operators.skew import profile_keys
+from scoreduel.operators.skew import plan_pieces, profile_keys
 from scoreduel.schemas import FICO, LOAN_ID, POOL, QUARTER, STATUS, VS4
 from scoreduel.sources.portfolio import Portfolio
 from scoreduel.streaming.ingest import ArchiveIngest, ArrivalPairs, ScoreMerge, UpdateScoring
@@ -33,7 +33,7 @@ def stream_merge_scores(spark: SparkSession, folder: str) -> DataFrame:
 def stream_pair_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Tape rows paired with scores sent within a week of them, in either order, and the lag between them."""
     portfolio = Portfolio(spark, folder)
-    pieces = (profile.pieces(spark) for profile in profile_keys(LOAN_ID, portfolio.tape, portfolio.scores))
+    pieces = plan_pieces(spark, *profile_keys(LOAN_ID, portfolio.tape, portfolio.scores))
     tape, scores = portfolio.stream("loan_tape"), portfolio.stream("loan_scores")
     return ArrivalPairs(tape, scores, new_folder(spark, "pairs"), *pieces).catch_up()
 

@@ -22,7 +22,7 @@ from scoreduel.sources.layout import TapeLayout
 from scoreduel.workspace import checkpoint
 
 # Makes Spark's CSV reader return whole lines, while it still splits large files and drops their headers.
-_WHOLE_LINES = {"header": True, "sep": "\0", "quote": "", "lineSep": "\n"}
+_WHOLE_LINES = {"sep": "\0", "quote": "", "lineSep": "\n"}
 
 # From narrowest to widest: each type can hold every value of those before it.
 _INFERRED_TYPES = ["int", "bigint", "double", "string"]
@@ -46,16 +46,20 @@ class Delivery:
         return cls(headers, record_lines(table).select("file_name", "line_text"))
 
     @classmethod
-    def from_files(cls, spark: SparkSession, path: str) -> "Delivery":
-        """UTF-8 files with LF or CRLF line ends at a path, folder or glob. ``file_name`` is the full path."""
+    def from_files(cls, spark: SparkSession, path: str, *, header: bool = True) -> "Delivery":
+        """UTF-8 files with LF or CRLF line ends at a path, folder or glob. ``file_name`` is the full path.
+
+        With ``header=False`` line 1 is a record too, for tapes that are delivered without a header.
+        """
         file_name = F.col("_metadata.file_path").alias("file_name")
         files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(file_name)
         tops = checkpoint(files.mapInArrow(_read_tops, "file_name string, header string, line_text string"))
 
-        body = spark.read.csv(path, "line_text string", recursiveFileLookup=True, **_WHOLE_LINES)
-        body = body.select(file_name, F.rtrim("line_text", F.lit("\r")).alias("line_text"))
-        lines = body.unionByName(tops.drop("header")).where(~is_blank(F.col("line_text")))
-        return cls(tops.drop("line_text"), lines)
+        body = spark.read.csv(path, "line_text string", header=header, recursiveFileLookup=True, **_WHOLE_LINES)
+        lines = body.select(file_name, F.rtrim("line_text", F.lit("\r")).alias("line_text"))
+        if header:
+            lines = lines.unionByName(tops.drop("header"))
+        return cls(tops.drop("line_text"), lines.where(~is_blank(F.col("line_text"))))
 
     def lines_with(self, **from_header: Column) -> DataFrame:
         """The lines, each with values that are worked out once per file from its ``header``."""
@@ -83,10 +87,9 @@ def score_fields(delivery: Delivery) -> DataFrame:
     return _with_pieces(delivery.lines_with(**places)).select("file_name", *named(fields))
 
 
-def read_tape(lines: DataFrame, layout: TapeLayout) -> DataFrame:
+def read_tape(lines: DataFrame, layout: TapeLayout, types: Mapping[str, str] = TAPE_FIELD_TYPES) -> DataFrame:
     """Typed tape records. A field that is absent, empty or malformed is null, and no line is dropped."""
-    types = {name: TAPE_FIELD_TYPES.get(name, "string") for name in layout.positions()}
-    return _typed(tape_fields(lines, layout), types)
+    return _typed(tape_fields(lines, layout), {name: types.get(name, "string") for name in layout.positions()})
 
 
 def read_scores(delivery: Delivery) -> DataFrame:
@@ -124,6 +127,14 @@ def infer_field_types(delivery: Delivery, layout: TapeLayout) -> DataFrame:
     )
 
 
+def infer_tape_types(delivery: Delivery, layout: TapeLayout) -> dict[str, str]:
+    """Per column that has any value, the narrowest type that holds it in all files."""
+    filled = infer_field_types(delivery, layout).where((F.col("value_count") > 0) & F.col("field_name").isNotNull())
+    widest = F.max_by("inferred_type", F.array_position(F.lit(_INFERRED_TYPES), F.col("inferred_type")))
+    found = dict(filled.groupBy("field_position").agg(widest).collect())
+    return {name: found[position] for name, position in layout.positions().items() if position in found}
+
+
 def _with_pieces(lines: DataFrame) -> DataFrame:
     # Filters cannot be pushed below a generator, so later ones reuse this split instead of repeating it.
     pieces = F.explode_outer(F.array(split_fields(F.col("line_text"))))

@@ -5,8 +5,6 @@ from urllib.parse import quote, urlsplit
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from scoreduel.workspace import new_folder
-
 
 class Folder:
     """A folder on any file system that the session can reach."""
@@ -37,20 +35,6 @@ class Folder:
         self._file_system.create(self._hadoop_path(self._root, name), False).close()
 
 
-class OwnFolder(Folder):
-    """A uniquely named folder made by this run, and so the only kind that it may remove."""
-
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        super().__init__(spark, new_folder(spark, purpose))
-        self._file_system.mkdirs(self._root)
-
-    def remove(self) -> int:
-        """Delete the folder and return the number of bytes freed."""
-        size = self._file_system.getContentSummary(self._root).getLength()
-        self._file_system.delete(self._root, True)
-        return size
-
-
 def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a Hadoop-style location, for Python code inside tasks."""
     scheme, authority, *_ = urlsplit(uri)

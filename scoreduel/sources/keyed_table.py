@@ -73,7 +73,9 @@ class KeyedTable:
         versions = self._live(as_of)
         if not versions:
             raise FileNotFoundError(f"No table has been stored in {self._folder.path}")
-        rows, *changes = (self._spark.read.parquet(self._path(version)) for version in versions)
+        rows = self._spark.read.parquet(self._path(versions[0]))
+        change_reader = self._spark.read.schema(f"{rows.schema.toDDL()}, _deleted boolean")
+        changes = [change_reader.parquet(self._path(version)) for version in versions[1:]]
 
         def wanted(stored: DataFrame) -> DataFrame:
             if matching is None:

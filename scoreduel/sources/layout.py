@@ -1,5 +1,6 @@
 """The glossary that names the fields of a tape file, whose own header means nothing."""
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreduel.errors import DataError
+from scoreduel.schemas import FICO, STATUS
+
+# The glossary names whose columns the jobs know by a different name.
+_SHORT_NAMES = {"Borrower Credit Score at Origination": FICO, "Current Loan Delinquency Status": STATUS}
 
 
 class Field(NamedTuple):
@@ -31,11 +36,19 @@ class TapeLayout:
         rows = glossary.select(F.col("field_position").cast("int"), "field_name", "column_name").collect()
         return cls(tuple(sorted(Field(*row) for row in rows)))
 
+    @classmethod
+    def from_field_names(cls, names: Sequence[str]) -> "TapeLayout":
+        """A layout from the glossary's names alone, in order. Columns are named in snake case."""
+        columns = (_SHORT_NAMES.get(name) or re.sub(r"\W+", "_", name.lower()).strip("_") for name in names)
+        return cls(tuple(Field(position, *pair) for position, pair in enumerate(zip(names, columns), 1)))
+
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "TapeLayout":
-        """Read a glossary stored as Parquet, or exported from a spreadsheet as a ``.csv`` file."""
-        is_csv = path.endswith(".csv")
-        return cls.from_table(spark.read.csv(path, header=True) if is_csv else spark.read.parquet(path))
+        """Read a Parquet glossary, or a spreadsheet saved as ``.csv`` with a "Field Name" column in order."""
+        if not path.endswith(".csv"):
+            return cls.from_table(spark.read.parquet(path))
+        sheet = spark.read.csv(path, header=True, multiLine=True, escape='"')
+        return cls.from_field_names([name for (name,) in sheet.select("Field Name").dropna().collect()])
 
     def positions(self) -> dict[str, int]:
         """Each column's position; of a repeated name the first counts."""

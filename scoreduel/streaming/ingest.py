@@ -1,7 +1,5 @@
 """Jobs that append arriving data: archives, merged rows, pairs of arrivals and scored updates."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,12 +8,12 @@ from scoreduel.functions.loans import divergence_category, score_difference
 from scoreduel.functions.statistics import whole_quotient
 from scoreduel.models.logistic import load_models, with_probabilities
 from scoreduel.operators.merge import merge_scores
-from scoreduel.operators.skew import broadcast_if_small, salted_join
+from scoreduel.operators.skew import Pieces, broadcast_if_small, salted_join
 from scoreduel.schemas import FICO, LOAN_ID, VS4
 from scoreduel.sources.archives import scan_archives
 from scoreduel.sources.layout import TapeLayout
 from scoreduel.streaming.job import LARGE_STATE, BatchFolder, StreamJob, first_deliveries
-from scoreduel.workspace import checkpoint
+from scoreduel.workspace import scratch_scope, scratch_table
 
 
 class ArchiveIngest(StreamJob):
@@ -42,13 +40,14 @@ class ArchiveIngest(StreamJob):
         """The unreadable and tapeless archives, with their ``outcome``."""
         return self._quarantine.read().drop("batch")
 
+    @scratch_scope()
     def _ingest(self, archives: DataFrame, batch_id: int) -> None:
         # An archive without content has no bytes to share with another, so each one reaches the quarantine.
         digest = F.coalesce(F.sha2("content", 256), F.col("archive_id").cast("string"))
         fresh = archives.groupBy(digest.alias("digest")).agg(F.min("archive_id").alias("archive_id"))
         if batch_id > 0:
             fresh = fresh.join(self._digests.read().where(F.col("batch") < batch_id), "digest", "left_anti")
-        fresh = checkpoint(fresh)
+        fresh = scratch_table(fresh, "fresh-archives")
 
         chosen = broadcast_if_small(fresh.select("archive_id"), fresh.count())
         records, rejected = scan_archives(archives.join(chosen, "archive_id", "left_semi"), self._layout)
@@ -96,8 +95,8 @@ class ArrivalPairs(StreamJob):
         tape: DataFrame,
         scores: DataFrame,
         folder: str,
-        tape_pieces: Mapping[int, int] | None = None,
-        score_pieces: Mapping[int, int] | None = None,
+        tape_pieces: Pieces | None = None,
+        score_pieces: Pieces | None = None,
         max_lag_hours: int = 168,
     ) -> None:
         super().__init__(tape.sparkSession, folder)

@@ -2,17 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreduel.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -46,6 +52,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/scoreduel/{purpose}-{uuid.uuid4().hex}"
 
 
+class OwnFolder(Folder):
+    """A new, uniquely named folder: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, new_folder(spark, purpose))
+        self._file_system.mkdirs(self._root)
+
+    def remove(self) -> int:
+        """Delete the folder and return the number of bytes freed."""
+        size = self._file_system.getContentSummary(self._root).getLength()
+        self._file_system.delete(self._root, True)
+        return size
+
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the application ends."""
+        self._file_system.deleteOnExit(self._root)
+
+
 def checkpoint(summary: DataFrame) -> DataFrame:
     """Compute an aggregate once, for several readers."""
     shared_root(summary.sparkSession)
@@ -53,12 +77,27 @@ def checkpoint(summary: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into shared Parquet, which later steps can prune and whose size Spark knows."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    """Compute rows once into shared Parquet, which later steps can prune and whose size Spark knows.
+
+    The table is removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
+    folder = OwnFolder(rows.sparkSession, purpose)
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
     # Small row groups let many tasks read back what one task wrote.
-    rows.write.option("parquet.block.size", 8 << 20).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.option("parquet.block.size", 8 << 20).parquet(f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that a block or function makes in this thread as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

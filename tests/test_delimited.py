@@ -73,12 +73,30 @@ def test_merge_job_replaces_its_output_and_reports(spark, awkward, tmp_path, sin
     assert not single_file or len(list(output.glob("*.parquet"))) == 1
 
 
-def test_layout_from_a_spreadsheet_export(spark, tmp_path):
-    path = tmp_path / "glossary.csv"
-    path.write_text("field_position,field_name,column_name\n10,Again,a\n2,Orig. Month,b\n1,First,a\n")
-    layout = TapeLayout.read(spark, str(path))
-    assert layout.fields[1] == Field(2, "Orig. Month", "b")
-    assert (layout.positions(), layout.field_names()) == ({"a": 1, "b": 2}, ["First", "Orig. Month"])
+def test_of_a_repeated_column_name_the_first_counts():
+    layout = TapeLayout.from_field_names(["Insurance %", "Orig. Month", "Insurance"])
+    assert layout.fields[1] == Field(2, "Orig. Month", "orig_month")
+    assert layout.positions() == {"insurance": 1, "orig_month": 2}
+    assert layout.field_names() == ["Insurance %", "Orig. Month"]
+
+
+@pytest.mark.parametrize(("tape_header", "loans"), [(True, [2]), (False, [1, 2])])
+def test_merge_with_a_spreadsheet_glossary_and_inferred_types(spark, tmp_path, tape_header, loans):
+    known = ["Loan Identifier", "Original Interest Rate", "Original UPB", "Borrower Credit Score at Origination"]
+    names = [*known, "Age", "Fee", "Note", "Unused"]
+    files = {
+        "tape.txt": "01|3.5|100|700|12|1|a|\n02|4.5|200|N/A|24|1.5|b|\n",
+        "scores.txt": "loan_identifier|vs4_trimerge\n1|710\n2|720\n",
+        "glossary.csv": "Field Name,Notes\n" + "".join(f'{name},"two\nlines"\n' for name in names),
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+
+    paths = [str(tmp_path / name) for name in (*files, "merged")]
+    merged = merge_files(spark, *paths, tape_header=tape_header, infer_types=True).rows
+    assert sorted(row.loan_identifier for row in merged.collect()) == loans
+    types = {"fico_score": "int", "age": "int", "fee": "double", "note": "string", "unused": "string"}
+    assert dict(merged.dtypes[3:8]) == types
 
 
 def test_records_under_their_glossary_names(spark, awkward_folder):

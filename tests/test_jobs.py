@@ -123,6 +123,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def stored(purpose):
+        return any(Path(workspace.shared_root(spark)).glob(f"scoreduel/{purpose}-*"))
+
+    workspace.scratch_table(spark.range(1), "before-scope")
+    with workspace.scratch_scope():
+        workspace.scratch_table(spark.range(1), "in-scope")
+        assert stored("in-scope")
+    workspace.scratch_table(spark.range(1), "after-scope")
+    assert stored("before-scope") and stored("after-scope") and not stored("in-scope")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})

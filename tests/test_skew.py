@@ -30,6 +30,20 @@ def test_profile_counts_rows_and_finds_only_heavy_keys(spark):
     assert even == skew.KeyProfile(90_000, {})
 
 
+@pytest.mark.parametrize(
+    ("left", "right", "expected"),
+    [
+        ({}, {}, ({}, {})),
+        ({7: 2_000}, {}, ({}, {})),
+        ({7: 250_000}, {8: 500_000}, ({7: 8}, {8: 16})),
+        ({7: 20_000}, {7: 20_000}, ({7: 6}, {7: 6})),
+        ({7: 500_000}, {7: 1_000}, ({7: 32}, {})),
+    ],
+)
+def test_pieces_follow_the_rows_that_a_key_yields(spark, left, right, expected):
+    assert skew.plan_pieces(spark, skew.KeyProfile(10**6, left), skew.KeyProfile(10**6, right)) == expected
+
+
 def test_salting_both_sides_meets_every_pair_once(spark):
     left, right = skewed(spark, 300, 40, "a"), skewed(spark, 200, 30, "b")
     salted = skew.salted_join(left, right, "key", {-1: 5, 2**40 + 60: 2}, {-1: 3})

@@ -69,6 +69,14 @@ def test_the_cap_may_fall_between_copies(spark):
     assert sorted(first_loans(cohort, 4).collect()) == [(0, 700, 700, 0)] * 2 + [(1, 600, 600, 1)] * 2
 
 
+@pytest.mark.parametrize("first_scored", [0, 900, 9_000])
+def test_the_cap_is_exact_even_if_low_loan_numbers_are_not_in_the_cohort(spark, first_scored):
+    tape = spark.range(10_000).toDF("loan_identifier")
+    cohort = small_cohort(spark, [(700, 700, 0)] * 10_000).where(F.col("loan_identifier") >= first_scored)
+    first = first_loans(cohort, 20, tape).collect()
+    assert sorted(row.loan_identifier for row in first) == [*range(first_scored, first_scored + 20)]
+
+
 def test_bootstrap_agrees_with_the_normal_interval(spark, medium_folder):
     *scores, label = np.array(select(medium_folder, "SELECT fico_score, vs4_trimerge, is_delinquent FROM cohort")).T
     fico, vs4 = ((np.sign(score[label == 0] - score[label == 1][:, None]) + 1) / 2 for score in scores)
