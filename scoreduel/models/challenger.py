@@ -13,7 +13,7 @@ from scoreduel.operators.cohort import COHORT_COLUMNS, count_outcomes, loans, sc
 from scoreduel.operators.frames import named
 from scoreduel.operators.roc import continuous_roc_areas
 from scoreduel.operators.sampling import SEED, stratified_split
-from scoreduel.schemas import COPIES, DTI, LABEL, LTV, RIVALS
+from scoreduel.schemas import COPIES, DTI, LTV, RIVALS
 from scoreduel.workspace import checkpoint, run_together, scratch_table
 
 # The regular codes of the two coded traits. Any other value sets none of the indicators.

@@ -2,25 +2,24 @@
 
 Resampling n loans with replacement is a multinomial draw over the counts per pair of scores and class. It
 is drawn in two steps: first how many loans fall in each square tile of the score plane, then, in parallel,
-where they fall inside each tile.
+where they fall inside each tile. The tiles' counts per score then meet in blocks of resamples.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreduel.operators.cohort import count_outcomes, loans, pair_counts, score_counts
-from scoreduel.operators.frames import stacked, union_all, with_groups
-from scoreduel.operators.roc import side_by_side
+from scoreduel.operators.cohort import loans, pair_counts
+from scoreduel.operators.frames import stacked, union_all
+from scoreduel.operators.roc import rival_areas
 from scoreduel.operators.sampling import SEED
-from scoreduel.schemas import FICO, VS4
+from scoreduel.schemas import FICO, RIVALS, VS4
 from scoreduel.workspace import checkpoint
 
 # A tile spans 2^7 points of each score, so it holds at most 16,384 pairs.
 _TILE_BITS = 7
+_RESAMPLES_PER_BLOCK = 50
 
 
 def area_intervals(
@@ -28,28 +27,26 @@ def area_intervals(
 ) -> DataFrame:
     """Both ROC areas and their gap, each with a percentile interval over resamples that the scores share."""
     pairs = checkpoint(pair_counts(cohort))
-    # The cohort itself rides along under a null resample number.
-    counts = union_all([_resampled_counts(pairs, resamples, seed), score_counts(pairs)])
-    areas = side_by_side(count_outcomes(counts, "resample", "score_name", "score"), ["resample"])
+    blocks = _resampled_counts(pairs, resamples, seed).groupBy("block")
+    resampled = blocks.applyInPandas(_areas_of_block, "fico_auc double, vs4_auc double")
+    areas = union_all([resampled, rival_areas(pairs, []).withColumn("is_cohort", F.lit(True))])
 
     fico, vs4 = F.col("fico_auc"), F.col("vs4_auc")
-    statistics = {"fico_auc": fico, "vs4_auc": vs4, "gap": vs4 - fico}
-    values = areas.select("resample", stacked(statistics, "statistic", "value"))
-    is_cohort = F.col("resample").isNull()
-    resampled, tail = F.when(~is_cohort, F.col("value")), (1 - confidence) / 2
+    statistics = stacked({"fico_auc": fico, "vs4_auc": vs4, "gap": vs4 - fico}, "statistic", "value")
+    drawn, tail = F.when(F.col("is_cohort").isNull(), F.col("value")), (1 - confidence) / 2
     return (
-        with_groups(values, zip(statistics), "statistic string")
+        areas.select("is_cohort", statistics)
         .groupBy("statistic")
         .agg(
-            F.max(F.when(is_cohort, F.col("value"))).alias("estimate"),
-            F.percentile(resampled, tail).alias("lower_bound"),
-            F.percentile(resampled, 1 - tail).alias("upper_bound"),
+            F.max(F.when(F.col("is_cohort"), F.col("value"))).alias("estimate"),
+            F.percentile(drawn, tail).alias("lower_bound"),
+            F.percentile(drawn, 1 - tail).alias("upper_bound"),
         )
     )
 
 
 def _resampled_counts(pairs: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Each tile's part of ``bad`` and ``good`` per resample, score name and score."""
+    """Each tile's ``bad`` and ``good`` per block, score name and score, as arrays over the block's resamples."""
     row, column = (F.shiftrightunsigned(score, _TILE_BITS).cast("bigint") for score in (FICO, VS4))
     tiled = pairs.withColumn("tile", F.shiftleft(row, 32) + column)
     allotments = (
@@ -58,12 +55,10 @@ def _resampled_counts(pairs: DataFrame, resamples: int, seed: int) -> DataFrame:
         .groupBy()
         .applyInPandas(lambda tiles: _allot(tiles, resamples, seed), "tile bigint, loans array<bigint>")
     )
-    # A tile is little data but much work, so the task count is fixed rather than left to adaptive execution.
-    tasks = pairs.sparkSession.sparkContext.defaultParallelism
-    cells, quotas = (side.repartition(tasks, "tile").groupBy("tile") for side in (tiled, allotments))
-    return cells.cogroup(quotas).applyInPandas(
+    tiles = tiled.groupBy("tile").cogroup(allotments.groupBy("tile"))
+    return tiles.applyInPandas(
         lambda tile, allotment: _draw_tile(tile, allotment, seed),
-        "resample int, score_name string, score int, bad bigint, good bigint",
+        "block int, score_name string, score int, bad array<bigint>, good array<bigint>",
     )
 
 
@@ -78,20 +73,30 @@ def _draw_tile(tile: pd.DataFrame, allotment: pd.DataFrame, seed: int) -> pd.Dat
     tile = tile.sort_values([FICO, VS4])
     weights = np.concatenate([tile["bad"], tile["good"]])
     generator = np.random.default_rng([seed, 1, allotment["tile"].iloc[0]])
-    bad, good = np.hsplit(generator.multinomial(allotment["loans"].iloc[0], weights / weights.sum()), 2)
-
-    def margin(score_name: str) -> pd.DataFrame:
-        order = np.argsort(tile[score_name].to_numpy())
-        scores, starts = np.unique(tile[score_name].to_numpy()[order], return_index=True)
-        per_score = partial(np.add.reduceat, indices=starts, axis=1)
-        return pd.DataFrame(
-            {
-                "resample": np.repeat(np.arange(len(bad)), len(scores)),
-                "score_name": score_name,
-                "score": np.tile(scores, len(bad)),
-                "bad": per_score(bad[:, order]).ravel(),
-                "good": per_score(good[:, order]).ravel(),
-            }
-        )
-
-    return pd.concat([margin(FICO), margin(VS4)])
+    sizes, margins = allotment["loans"].iloc[0], []
+    for block in range(0, len(sizes), _RESAMPLES_PER_BLOCK):
+        drawn = generator.multinomial(sizes[block : block + _RESAMPLES_PER_BLOCK], weights / weights.sum())
+        for name in (FICO, VS4):
+            scores, bad, good = _sum_per_score(tile[name].to_numpy(), *np.vsplit(drawn.T, 2))
+            margin = {"block": block, "score_name": name, "score": scores, "bad": list(bad), "good": list(good)}
+            margins.append(pd.DataFrame(margin))
+    return pd.concat(margins)
+
+
+def _areas_of_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Both areas of each resample in a block that has both classes."""
+    areas = {}
+    for prefix, name in RIVALS.items():
+        rows = block[block["score_name"] == name]
+        counts = (np.stack(rows[outcome].tolist()).astype(float) for outcome in ("bad", "good"))
+        _, bad, good = _sum_per_score(rows["score"].to_numpy(), *counts)
+        wins, pairs = (good * (bad.cumsum(axis=0) - bad / 2)).sum(axis=0), bad.sum(axis=0) * good.sum(axis=0)
+        areas[f"{prefix}_auc"] = wins[pairs > 0] / pairs[pairs > 0]
+    return pd.DataFrame(areas)
+
+
+def _sum_per_score(scores: np.ndarray, bad: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct scores in rising order, with the sums of their rows of ``bad`` and ``good``."""
+    order = np.argsort(scores)
+    distinct, starts = np.unique(scores[order], return_index=True)
+    return distinct, np.add.reduceat(bad[order], starts), np.add.reduceat(good[order], starts)

@@ -35,10 +35,14 @@ def build_cohort(tape: DataFrame, scores: DataFrame, *extra: str) -> DataFrame:
 
 
 def cohort_of_merged(merged: DataFrame, *extra: str) -> DataFrame:
-    """The cohort of rows that are already merged. The null tests reach a Parquet or JDBC scan."""
+    """The cohort of rows that are already merged, whose status is text or an integer.
+
+    It needs no shuffle, and its null tests reach a Parquet or JDBC scan.
+    """
+    months = F.col(STATUS) if dict(merged.dtypes)[STATUS] == "int" else months_behind()
     complete = merged.where(F.col(FICO).isNotNull() & F.col(VS4).isNotNull() & F.col(STATUS).isNotNull())
     return (
-        complete.select(LOAN_ID, FICO, VS4, months_behind().alias(STATUS), *extra)
+        complete.select(LOAN_ID, FICO, VS4, months.alias(STATUS), *extra)
         .where(F.col(STATUS).isNotNull())
         .withColumns({LABEL: delinquency_label(F.col(STATUS)), COPIES: F.lit(1).cast("bigint")})
     )

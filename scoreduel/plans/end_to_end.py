@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreduel.functions.parsing import parse
 from scoreduel.functions.statistics import money_total
 from scoreduel.operators.cohort import cohort_of_merged
 from scoreduel.operators.frames import union_all
@@ -16,7 +17,7 @@ from scoreduel.plans.extract import run_extract
 from scoreduel.plans.load import MERGED_TABLE, load_catalog_table, load_database_table
 from scoreduel.plans.merge import MergeResult, run_merge
 from scoreduel.plans.stages import RetryPolicy, StageLedger
-from scoreduel.schemas import UPB
+from scoreduel.schemas import STATUS, UPB
 from scoreduel.sources.archives import EXTRACTED
 from scoreduel.sources.database import Database
 from scoreduel.sources.delimited import Delivery
@@ -59,7 +60,8 @@ def archives_to_report(
         return load_catalog_table(merged, f"{output_folder}/table", table)
 
     def analyse(loaded: DataFrame, merge_result: MergeResult) -> DataFrame:
-        verdict = run_analysis(cohort_of_merged(loaded), f"{output_folder}/analysis")
+        cohort = cohort_of_merged(loaded.withColumn(STATUS, parse(F.col(STATUS), "int")))
+        verdict = run_analysis(cohort, f"{output_folder}/analysis")
         shapes = {"tape": merge_result.tape, "score": merge_result.scores, "merged": merge_result.merged}
         counts = [F.lit(shape.rows).cast("bigint").alias(f"{name}_rows") for name, shape in shapes.items()]
         report = verdict.select(*counts, "samples", "correlation", "fico_auc", "vs4_auc")

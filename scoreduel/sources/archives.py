@@ -72,8 +72,8 @@ def list_members(archives: DataFrame) -> DataFrame:
 def extract_tapes(archives: DataFrame, raw_folder: str) -> DataFrame:
     """Write each tape to ``raw_folder`` as ``archive-<id>.csv``, byte for byte, and return every outcome.
 
-    A file appears under its name only when complete, so retried tasks and reruns simply replace it. The
-    outcomes are stored next to the tapes, in ``_outcomes``.
+    A file appears under its name only when complete, so retried tasks and reruns simply replace it. Other
+    files in the folder are left alone. The outcomes are stored next to the tapes, in ``_outcomes``.
     """
     folder = Folder(archives.sparkSession, raw_folder).uri
     schema = "archive_id bigint, outcome string, member_name string, tape_bytes bigint, line_count bigint"

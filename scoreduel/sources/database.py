@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreduel.schemas import LOAN_ID
 from scoreduel.sources.files import Folder
-from scoreduel.workspace import new_folder
+from scoreduel.workspace import is_single_process, new_folder
 
 URL_SETTING = "spark.scoreduel.jdbc.url"
 BATCH_ROWS = 10_000
@@ -31,7 +31,7 @@ class Database:
         if url:
             return cls(url)
         folder = Folder(spark, new_folder(spark, "database")).uri
-        if not folder.startswith("file:"):
+        if not (is_single_process(spark) and folder.startswith("file:")):
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
         return cls(f"jdbc:derby:{folder.removeprefix('file:')};create=true")
 

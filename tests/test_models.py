@@ -180,7 +180,8 @@ def test_risk_factor_models_are_the_optimum(spark, awkward_folder, cohort):
     expected, label = [], rows.is_delinquent
     for name, score in {"base": None, **SCORES}.items():
         weights, log_odds = logistic_optimum(factors.join(rows[score]) if score else factors, label)
-        expected.append((name, len(rows), score and weights[-1], log_loss(log_odds, label), pairwise_auc(log_odds, label)))
+        figures = score and weights[-1], log_loss(log_odds, label), pairwise_auc(log_odds, label)
+        expected.append((name, len(rows), *figures))
     assert_same_rows(modelling.risk_factor_models(spark, awkward_folder).collect(), expected, 1e-6)
 
 
@@ -211,7 +212,7 @@ def assert_lines_are_optimal(lines, fico, vs4):
 
 
 def test_conversion_lines_minimise_their_losses(spark, awkward_folder):
-    pairs = select(awkward_folder, "SELECT fico_score, vs4_trimerge FROM merged WHERE fico_score + vs4_trimerge NOTNULL")
+    pairs = [row for row in select(awkward_folder, "SELECT fico_score, vs4_trimerge FROM merged") if None not in row]
     assert_lines_are_optimal(modelling.score_conversion_line(spark, awkward_folder).collect(), *np.array(pairs).T)
 
 

@@ -129,9 +129,10 @@ def test_distinct_loans_are_close(spark, request, portfolio):
 
 
 def test_sketches_of_overlapping_deliveries_merge(spark):
-    deliveries = [spark.range(*span).selectExpr("id AS loan_identifier", "1L AS pool_id") for span in ((0, 60), (40, 100))]
-    first, second = map(pools.loan_sketches, deliveries)
-    assert_same_rows(pools.distinct_loans(first.union(second)).collect(), [("pool", 1, 120, 100), ("all", None, 120, 100)])
+    loans = spark.range(100).selectExpr("id AS loan_identifier", "1L AS pool_id")
+    first, second = (pools.loan_sketches(loans.where(f"loan_identifier {part}")) for part in ("< 60", ">= 40"))
+    merged = pools.distinct_loans(first.union(second))
+    assert_same_rows(merged.collect(), [("pool", 1, 120, 100), ("all", None, 120, 100)])
 
 
 @pytest.mark.parametrize(("gap", "lead"), [(80, "vs4_lead"), (-80, "fico_lead")])

@@ -45,8 +45,9 @@ def test_keyed_table_hides_a_write_that_failed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(pairs(spark, (1, "a")))
+    failing = spark.range(8).selectExpr("int(id) AS key", "if(id = 7, raise_error('broken row'), 'x') AS value")
     with pytest.raises(Exception, match="broken row"):
-        table.replace(spark.range(8).selectExpr("int(id) AS key", "if(id = 7, raise_error('broken row'), 'x') AS value"))
+        table.replace(failing)
     assert table.read().collect() == [(1, "a")]
     table.upsert(pairs(spark, (2, "b")))
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
@@ -149,7 +150,8 @@ def test_clustered_lookup_reads_one_sorted_folder(spark, awkward, tmp_path):
     for quarter in ("2021Q4", "2021q4", "", "a/b=c%"):
         found = lookup_clustered(spark, str(tmp_path), quarter, 620, 780)
         wanted = f"FROM valid_loans WHERE acquisition_quarter = '{quarter}' AND fico_score BETWEEN 620 AND 780"
-        assert_same_rows(found.select("loan_identifier").collect(), select(awkward.folder, f"SELECT loan_identifier {wanted}"))
+        expected = select(awkward.folder, f"SELECT loan_identifier {wanted}")
+        assert_same_rows(found.select("loan_identifier").collect(), expected)
         assert "PartitionFilters: [isnotnull(quarter_key" in physical_plan(found)
         assert "GreaterThanOrEqual(fico_score,620)" in physical_plan(found)
 
