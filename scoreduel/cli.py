@@ -79,6 +79,11 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return replace_folder(result, args.output) if args.output else result
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a streaming job up to date; run it again with the same --output to take in what has arrived since."""
+    return all_queries()[f"stream_{args.name}"](spark, args.portfolio, args.output)
+
+
 def argument_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="scoreduel", description=__doc__)
@@ -113,6 +118,9 @@ def argument_parser() -> argparse.ArgumentParser:
     options = command(query, "portfolio")
     options.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     options.add_argument("--output", help="also store the result in this Parquet folder")
+
+    jobs = [name.removeprefix("stream_") for name in all_queries() if name.startswith("stream_")]
+    command(stream, "portfolio", "output").add_argument("name", choices=jobs)
     return parser
 
 

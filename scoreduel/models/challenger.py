@@ -14,7 +14,7 @@ from scoreduel.operators.frames import named
 from scoreduel.operators.roc import continuous_roc_areas
 from scoreduel.operators.sampling import SEED, stratified_split
 from scoreduel.schemas import COPIES, DTI, LTV, RIVALS
-from scoreduel.workspace import checkpoint, run_together, scratch_table
+from scoreduel.workspace import checkpoint, run_together
 
 # The regular codes of the two coded traits. Any other value sets none of the indicators.
 TRAIT_CODES = {"loan_purpose": ("P", "R", "C"), "occupancy_status": ("P", "S", "I")}
@@ -56,7 +56,7 @@ def challenger_predictions(cohort: DataFrame, seed: int = SEED) -> DataFrame:
     for prefix, forest in zip(RIVALS, forests):
         scored = forest.transform(assemble_features(test, [f"{prefix}_bin", *traits]))
         test = scored.select(*test.columns, F.col("prediction").alias(f"{prefix}_probability"))
-    return scratch_table(test.drop(COPIES, "split_name", *score_bins, *traits), "challenger-predictions")
+    return test.drop(COPIES, "split_name", *score_bins, *traits)
 
 
 def prediction_areas(predictions: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from scoreduel.workspace import checkpoint
 
 # A tile spans 2^7 points of each score, so it holds at most 16,384 pairs.
 _TILE_BITS = 7
+_TILE_TASKS = 16
 _RESAMPLES_PER_BLOCK = 50
 
 
@@ -55,8 +56,9 @@ def _resampled_counts(pairs: DataFrame, resamples: int, seed: int) -> DataFrame:
         .groupBy()
         .applyInPandas(lambda tiles: _allot(tiles, resamples, seed), "tile bigint, loans array<bigint>")
     )
-    tiles = tiled.groupBy("tile").cogroup(allotments.groupBy("tile"))
-    return tiles.applyInPandas(
+    # A tile is little data but much work, so the task count is fixed rather than left to adaptive execution.
+    cells, quotas = (side.repartition(_TILE_TASKS, "tile").groupBy("tile") for side in (tiled, allotments))
+    return cells.cogroup(quotas).applyInPandas(
         lambda tile, allotment: _draw_tile(tile, allotment, seed),
         "block int, score_name string, score int, bad array<bigint>, good array<bigint>",
     )

@@ -1,8 +1,8 @@
 """The cohort: merged loans with both scores and a known status, on which the scores are judged.
 
-A cohort is a DataFrame of weighted rows with the loan identifier, both scores, the status as a number,
-``is_delinquent`` and ``copies``. It is deliberately not validated: placeholder scores and repeated loans
-stay in, as they do in the merged table.
+A cohort is a DataFrame of weighted rows with the loan identifier, both scores, ``is_delinquent`` and
+``copies``. It is deliberately not validated: placeholder scores and repeated loans stay in, as they do in
+the merged table.
 
 Almost every analysis first reduces it to one of two summaries, whose size depends on the score scale and
 not on the number of loans. Both count delinquent loans as ``bad`` and current ones as ``good``, and a
@@ -24,14 +24,14 @@ COHORT_COLUMNS = (LOAN_ID, FICO, VS4, LABEL)
 
 
 def build_cohort(tape: DataFrame, scores: DataFrame, *extra: str) -> DataFrame:
-    """The cohort of a tape and its scores, carrying the ``extra`` columns of either."""
-    merged = weighted_merge(
-        tape.withColumn(STATUS, months_behind()).where(F.col(FICO).isNotNull() & F.col(STATUS).isNotNull()),
+    """The cohort of a tape and its scores, with the ``extra`` columns of either. The status comes as a number."""
+    known = tape.withColumn(STATUS, months_behind()).where(F.col(FICO).isNotNull() & F.col(STATUS).isNotNull())
+    return weighted_merge(
+        known.withColumn(LABEL, delinquency_label(F.col(STATUS))),
         scores.where(F.col(VS4).isNotNull()),
-        [FICO, VS4, STATUS, *extra],
+        [FICO, VS4, LABEL, *extra],
         profile_keys(LOAN_ID, tape, scores),
     )
-    return merged.withColumn(LABEL, delinquency_label(F.col(STATUS)))
 
 
 def cohort_of_merged(merged: DataFrame, *extra: str) -> DataFrame:

@@ -1,15 +1,19 @@
-"""The analysis job: a cohort to the verdict, the fitted models and the data behind the charts."""
+"""The analysis jobs: a cohort to the verdict, the fitted models and the data behind the charts."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from scoreduel.models.challenger import challenger_predictions, prediction_areas
 from scoreduel.models.logistic import save_models
 from scoreduel.models.validation import HoldoutStudy
 from scoreduel.operators.distributions import score_density, score_histogram
 from scoreduel.operators.sampling import SEED
 from scoreduel.sources.parquet import replace_folder
-from scoreduel.workspace import run_together
+from scoreduel.workspace import run_together, scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def run_analysis(cohort: DataFrame, output_folder: str, seed: int = SEED) -> DataFrame:
@@ -29,3 +33,15 @@ def run_analysis(cohort: DataFrame, output_folder: str, seed: int = SEED) -> Dat
     writes = [partial(replace_folder, rows, f"{output_folder}/{name}") for name, rows in tables.items()]
     report, *_ = run_together(spark, [*writes, partial(save_models, spark, study.models, f"{output_folder}/models")])
     return report
+
+
+@scratch_scope()
+def run_challenger(cohort: DataFrame, output_folder: str, seed: int = SEED) -> DataFrame:
+    """Grow a forest per score and return the held-out predictions.
+
+    Overwrites ``predictions`` and ``roc_areas`` in ``output_folder``.
+    """
+    predictions = replace_folder(challenger_predictions(cohort, seed), f"{output_folder}/predictions")
+    areas = replace_folder(prediction_areas(predictions), f"{output_folder}/roc_areas")
+    log.info("Held-out ROC areas of the forests: %s", dict(areas.collect()))
+    return predictions

@@ -44,7 +44,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """How many merged rows break each rule of the comparison table."""
+    """How many merged rows break each rule; ``ComparisonTable.rebuild(strict=True)`` refuses a load over any."""
     portfolio = Portfolio(spark, folder)
     return quality.count_violations(portfolio.tape, portfolio.scores)
 

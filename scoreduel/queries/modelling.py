@@ -1,7 +1,5 @@
 """Samples and splits of the cohort, and the models fitted on them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreduel.models import challenger, grading, logistic, multivariate, validation
@@ -9,13 +7,11 @@ from scoreduel.models.conversion import conversion_lines
 from scoreduel.operators import sampling
 from scoreduel.operators.cohort import first_loans
 from scoreduel.operators.merge import merge_scores
-from scoreduel.plans.analysis import run_analysis
+from scoreduel.plans.analysis import run_analysis, run_challenger
 from scoreduel.schemas import COPIES, DTI, FICO, LABEL, LOAN_ID, LTV, POOL, QUARTER, RATE, VS4
 from scoreduel.sources.portfolio import Portfolio
 from scoreduel.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 
 def compare_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Which score better predicts delinquency, by one logistic model each and held-out ROC area."""
@@ -88,11 +84,8 @@ def risk_factor_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nonlinear_challenger(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out probabilities from a random forest per score; their ROC areas are logged."""
-    predictions = challenger.challenger_predictions(Portfolio(spark, folder).cohort(*challenger.TRAITS))
-    for score, area in challenger.prediction_areas(predictions).collect():
-        log.info("Held-out ROC area of the forest with %s: %s", score, area)
-    return predictions
+    """Held-out probabilities from a random forest per score; their ROC areas are stored and logged."""
+    return run_challenger(Portfolio(spark, folder).cohort(*challenger.TRAITS), new_folder(spark, "challenger"))
 
 
 def score_conversion_line(spark: SparkSession, folder: str) -> DataFrame:

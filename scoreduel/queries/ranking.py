@@ -6,7 +6,7 @@ from scoreduel.functions.loans import CODED_TRAITS
 from scoreduel.operators import cutoffs, discrimination, roc
 from scoreduel.operators.bootstrap import area_intervals
 from scoreduel.operators.cohort import score_counts
-from scoreduel.schemas import ALL_SCORES, DTI, LTV, POOL, QUARTER, RATE, UPB
+from scoreduel.schemas import ALL_SCORES, DTI, LTV, POOL, QUARTER, RATE, STATUS, UPB
 from scoreduel.sources.portfolio import Portfolio
 
 
@@ -32,7 +32,7 @@ def auc_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def auc_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the verdict holds when only longer arrears count as bad."""
-    return discrimination.areas_by_severity(Portfolio(spark, folder).cohort())
+    return discrimination.areas_by_severity(Portfolio(spark, folder).cohort(STATUS))
 
 
 def balance_weighted_auc_by_pool(spark: SparkSession, folder: str) -> DataFrame:

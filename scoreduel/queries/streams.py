@@ -1,4 +1,7 @@
-"""The streaming jobs, run until they have caught up with everything in the portfolio's folder."""
+"""The streaming jobs, run until they have caught up with everything in the portfolio's folder.
+
+Each starts from nothing in a new folder, or resumes in ``job_folder`` if one is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,68 +12,69 @@ from scoreduel.operators.skew import plan_pieces, profile_keys
 from scoreduel.schemas import FICO, LOAN_ID, POOL, QUARTER, STATUS, VS4
 from scoreduel.sources.portfolio import Portfolio
 from scoreduel.streaming.ingest import ArchiveIngest, ArrivalPairs, ScoreMerge, UpdateScoring
+from scoreduel.streaming.job import has_started
 from scoreduel.streaming.monitors import AreaMonitor, DailyQuality, QuarterMonitor
 from scoreduel.streaming.upserts import DelinquencyLabels, NewestScores
 from scoreduel.workspace import new_folder
 
 
-def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_archive_ingest(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Ingest each distinct archive once, and count the loaded records and delinquencies per pool."""
-    portfolio = Portfolio(spark, folder)
-    job = ArchiveIngest(portfolio.stream("tape_archives"), portfolio.layout, new_folder(spark, "ingest"))
+    portfolio, job_folder = Portfolio(spark, folder), job_folder or new_folder(spark, "ingest")
+    records = ArchiveIngest(portfolio.stream("tape_archives"), portfolio.layout, job_folder).catch_up()
     delinquent = F.count_if(parse(F.col(STATUS), "int") > 0)
-    pools = job.catch_up().groupBy(POOL)
-    return pools.agg(F.count("*").alias("record_count"), delinquent.alias("delinquent_count"))
+    return records.groupBy(POOL).agg(F.count("*").alias("record_count"), delinquent.alias("delinquent_count"))
 
 
-def stream_merge_scores(spark: SparkSession, folder: str) -> DataFrame:
+def stream_merge_scores(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Arriving tape rows merged with the stored scores, with their divergence."""
-    portfolio = Portfolio(spark, folder)
-    merged = ScoreMerge(portfolio.stream("loan_tape"), portfolio.scores, new_folder(spark, "merge")).catch_up()
+    portfolio, job_folder = Portfolio(spark, folder), job_folder or new_folder(spark, "merge")
+    merged = ScoreMerge(portfolio.stream("loan_tape"), portfolio.scores, job_folder).catch_up()
     return merged.select(LOAN_ID, QUARTER, FICO, VS4, STATUS, "score_difference", "divergence_category")
 
 
-def stream_pair_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_pair_arrivals(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Tape rows paired with scores sent within a week of them, in either order, and the lag between them."""
-    portfolio = Portfolio(spark, folder)
+    portfolio, job_folder = Portfolio(spark, folder), job_folder or new_folder(spark, "pairs")
     pieces = plan_pieces(spark, *profile_keys(LOAN_ID, portfolio.tape, portfolio.scores))
-    tape, scores = portfolio.stream("loan_tape"), portfolio.stream("loan_scores")
-    return ArrivalPairs(tape, scores, new_folder(spark, "pairs"), *pieces).catch_up()
+    return ArrivalPairs(portfolio.stream("loan_tape"), portfolio.stream("loan_scores"), job_folder, pieces).catch_up()
 
 
-def stream_quarter_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarter_summary(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """The quarterly score summary, kept current while score rows arrive."""
-    portfolio = Portfolio(spark, folder)
-    job = QuarterMonitor(portfolio.tape, portfolio.stream("loan_scores"), new_folder(spark, "quarters"))
-    return job.catch_up()
+    portfolio, job_folder = Portfolio(spark, folder), job_folder or new_folder(spark, "quarters")
+    return QuarterMonitor(portfolio.tape, portfolio.stream("loan_scores"), job_folder).catch_up()
 
 
-def stream_score_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_upsert(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Each loan's newest scores from a feed of rescorings that come late or twice."""
-    job = NewestScores(Portfolio(spark, folder).stream("score_updates"), new_folder(spark, "newest-scores"))
-    columns = (LOAN_ID, "update_id", "issued_at", QUARTER, "vs4_current_method", VS4, "update_count")
-    return job.catch_up().select(*columns)
+    updates = Portfolio(spark, folder).stream("score_updates")
+    newest = NewestScores(updates, job_folder or new_folder(spark, "newest-scores")).catch_up()
+    return newest.select(LOAN_ID, "update_id", "issued_at", QUARTER, "vs4_current_method", VS4, "update_count")
 
 
-def stream_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_quality(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Missing keys, out-of-range values and unknown statuses on the arriving tape, day by day."""
-    return DailyQuality(Portfolio(spark, folder).stream("loan_tape"), new_folder(spark, "quality")).catch_up()
+    tape = Portfolio(spark, folder).stream("loan_tape")
+    return DailyQuality(tape, job_folder or new_folder(spark, "quality")).catch_up()
 
 
-def stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the VS4 model, and give each arriving rescoring a delinquency probability from it."""
-    portfolio, models_folder = Portfolio(spark, folder), new_folder(spark, "models")
-    save_models(spark, fit_score_models(portfolio.cohort(), [VS4]), models_folder)
-    return UpdateScoring(portfolio.stream("score_updates"), models_folder, new_folder(spark, "scoring")).catch_up()
+def stream_model_scoring(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """Each arriving rescoring's delinquency probability, under the VS4 model saved before the first start."""
+    portfolio, job_folder = Portfolio(spark, folder), job_folder or new_folder(spark, "scoring")
+    models_folder = f"{job_folder}/models"
+    if not has_started(spark, job_folder):
+        save_models(spark, fit_score_models(portfolio.cohort(), [VS4]), models_folder)
+    return UpdateScoring(portfolio.stream("score_updates"), models_folder, job_folder).catch_up()
 
 
-def stream_auc_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_auc_monitor(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Both ROC areas over a sliding week of the arriving tape."""
-    portfolio = Portfolio(spark, folder)
-    return AreaMonitor(portfolio.stream("loan_tape"), portfolio.scores, new_folder(spark, "areas")).catch_up()
+    portfolio, job_folder = Portfolio(spark, folder), job_folder or new_folder(spark, "areas")
+    return AreaMonitor(portfolio.stream("loan_tape"), portfolio.scores, job_folder).catch_up()
 
 
-def stream_delinquency_labels(spark: SparkSession, folder: str) -> DataFrame:
+def stream_delinquency_labels(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Each loan's delinquency label from monthly reports, honouring corrections."""
     reports = Portfolio(spark, folder).stream("status_reports")
-    return DelinquencyLabels(reports, new_folder(spark, "labels")).catch_up()
+    return DelinquencyLabels(reports, job_folder or new_folder(spark, "labels")).catch_up()

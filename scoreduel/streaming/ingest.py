@@ -7,12 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from scoreduel.functions.loans import divergence_category, score_difference
 from scoreduel.functions.statistics import whole_quotient
 from scoreduel.models.logistic import load_models, with_probabilities
+from scoreduel.operators.frames import literal_rows
 from scoreduel.operators.merge import merge_scores
 from scoreduel.operators.skew import Pieces, broadcast_if_small, salted_join
 from scoreduel.schemas import FICO, LOAN_ID, VS4
 from scoreduel.sources.archives import scan_archives
 from scoreduel.sources.layout import TapeLayout
-from scoreduel.streaming.job import LARGE_STATE, BatchFolder, StreamJob, first_deliveries
+from scoreduel.sources.parquet import replace_folder
+from scoreduel.streaming.job import LARGE_STATE, BatchFolder, StreamJob, first_deliveries, has_started
 from scoreduel.workspace import scratch_scope, scratch_table
 
 
@@ -82,9 +84,8 @@ class ScoreMerge(StreamJob):
 class ArrivalPairs(StreamJob):
     """Pairs tape rows with score rows of the same loan that were sent at most ``max_lag_hours`` apart.
 
-    Both sides stay in the join's state for good, since either partner may come arbitrarily late.
-    ``tape_pieces`` and ``score_pieces`` spread the state of heavy loans over that many partitions. They are
-    part of the state's layout, so they must stay the same for as long as the folder is used.
+    Both sides stay in the join's state for good, since either partner may come arbitrarily late. ``pieces``
+    (see ``plan_pieces``) spreads the state of heavy loans. As it shapes the state, the first start fixes it.
     """
 
     # This format keeps one store per partition instead of four.
@@ -95,14 +96,13 @@ class ArrivalPairs(StreamJob):
         tape: DataFrame,
         scores: DataFrame,
         folder: str,
-        tape_pieces: Pieces | None = None,
-        score_pieces: Pieces | None = None,
+        pieces: tuple[Pieces, Pieces] = ({}, {}),
         max_lag_hours: int = 168,
     ) -> None:
         super().__init__(tape.sparkSession, folder)
         tape = tape.select(LOAN_ID, "reported_at", FICO).dropna(subset=[LOAN_ID, "reported_at"])
         scores = scores.select(LOAN_ID, "scored_at", VS4).dropna(subset=[LOAN_ID, "scored_at"])
-        joined = salted_join(tape, scores, LOAN_ID, tape_pieces or {}, score_pieces or {})
+        joined = salted_join(tape, scores, LOAN_ID, *self._pieces_of_first_start(pieces))
 
         lag = F.unix_micros("scored_at") - F.unix_micros("reported_at")
         lag_seconds = whole_quotient(lag, F.lit(1_000_000)).alias("lag_seconds")
@@ -115,6 +115,13 @@ class ArrivalPairs(StreamJob):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._pairs.schema).parquet(f"{self.folder}/pairs")
 
+    def _pieces_of_first_start(self, proposed: tuple[Pieces, Pieces]) -> tuple[Pieces, Pieces]:
+        path, schema = f"{self.folder}/pieces", "tape map<bigint, int>, scores map<bigint, int>"
+        if has_started(self.spark, self.folder):
+            return self.spark.read.schema(schema).parquet(path).first()
+        replace_folder(literal_rows(self.spark, [proposed], schema), path)
+        return proposed
+
 
 class UpdateScoring(StreamJob):
     """Appends each rescoring once, with its probability under the VS4 model saved in ``models_folder``."""

@@ -13,6 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scoreduel.sources.files import Folder
+
+_PROGRESS = "progress"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 LARGE_STATE = {
@@ -43,7 +46,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the query, with a trigger such as ``processingTime="5 minutes"``."""
-        writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
+        writer = self.writer().option("checkpointLocation", f"{self.folder}/{_PROGRESS}")
         with _state_store_settings(self.spark, self.state_settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -69,6 +72,11 @@ class BatchFolder:
         return self._spark.read.parquet(self._path)
 
 
+def has_started(spark: SparkSession, folder: str) -> bool:
+    """Whether a job has been started in ``folder`` before."""
+    return Folder(spark, folder).has(_PROGRESS)
+
+
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, however far apart its copies arrive.
 

@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder().master("local[*]").config(map=settings).getOrCreate()
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = session_builder().master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

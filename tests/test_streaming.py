@@ -1,5 +1,6 @@
 """Each job gives the same result for one batch as for shuffled deliveries with stops in between."""
 
+import itertools
 import shutil
 from pathlib import Path
 
@@ -7,7 +8,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from scoreduel.models.logistic import LogisticModel, save_models
+from scoreduel import cli
+from scoreduel.models.logistic import LogisticModel, load_models, save_models
 from scoreduel.schemas import INPUT_TABLES
 from scoreduel.sources.portfolio import Portfolio
 from scoreduel.streaming.ingest import ArchiveIngest, ArrivalPairs, ScoreMerge, UpdateScoring
@@ -18,6 +20,9 @@ from tests.support import assert_same_rows
 
 DELIVERIES = 3
 
+# Every restart proposes another spread for the heavy loan, which the job must ignore.
+PIECES = itertools.count(2)
+
 
 def update_scoring(arriving, stored, folder):
     save_models(stored.spark, {"vs4_trimerge": LogisticModel(9.0, {"vs4_trimerge": -0.02})}, f"{folder}/models")
@@ -28,7 +33,7 @@ JOBS = {
     "archives": lambda arriving, stored, to: ArchiveIngest(arriving.stream("tape_archives"), stored.layout, to),
     "merge": lambda arriving, stored, to: ScoreMerge(arriving.stream("loan_tape"), stored.scores, to),
     "pairs": lambda arriving, stored, to: ArrivalPairs(
-        arriving.stream("loan_tape"), arriving.stream("loan_scores"), to, {77: 4}, {77: 2}
+        arriving.stream("loan_tape"), arriving.stream("loan_scores"), to, ({77: next(PIECES)}, {77: 2})
     ),
     "scoring": update_scoring,
     "newest": lambda arriving, stored, to: NewestScores(arriving.stream("score_updates"), to),
@@ -98,3 +103,16 @@ def test_a_running_job_updates_its_table_and_leaves_the_session_as_it_was(spark,
     finally:
         query.stop()
     assert all(spark.conf.get(setting, None) is None for setting in LARGE_STATE)
+
+
+def test_the_stream_command_resumes_with_the_model_it_started_with(spark, awkward, tmp_path):
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+    models = []
+    for number in range(DELIVERIES):
+        deliver(awkward.folder, inbox, number)
+        cli.main(["stream", "model_scoring", f"--portfolio={inbox}", f"--output={folder}"])
+        models.append(load_models(spark, f"{folder}/models"))
+
+    assert models == models[:1] * DELIVERIES
+    scored = spark.read.parquet(f"{folder}/scored").select("update_id")
+    assert_same_rows(scored.collect(), awkward.table("score_updates").select("update_id").distinct().collect())
