@@ -12,7 +12,8 @@ from scoreduel.models.logistic import assemble_features
 from scoreduel.operators.cohort import COHORT_COLUMNS, count_outcomes, loans, score_counts
 from scoreduel.operators.frames import named
 from scoreduel.operators.roc import continuous_roc_areas
-from scoreduel.operators.sampling import SEED, stratified_split
+from scoreduel.operators.sampling import stratified_split
+from scoreduel.operators.tiles import SEED
 from scoreduel.schemas import COPIES, DTI, LTV, RIVALS
 from scoreduel.workspace import checkpoint, run_together
 
@@ -43,7 +44,8 @@ def challenger_predictions(cohort: DataFrame, seed: int = SEED) -> DataFrame:
     traits = _trait_features()
     score_bins = {f"{prefix}_bin": _bin(score) for prefix, score in RIVALS.items()}
     split = stratified_split(cohort.select(*COHORT_COLUMNS, *TRAITS, COPIES), seed=seed)
-    rows = split.select(*COHORT_COLUMNS, COPIES, "split_name", *named(score_bins | traits))
+    features = split.rows.select(*COHORT_COLUMNS, COPIES, "split_name", *named(score_bins | traits))
+    rows = scratch_table(features, "challenger-features")
     training, test = (rows.where(F.col("split_name") == side) for side in ("train", "test"))
 
     def grow(score_bin: str) -> RandomForestRegressionModel:

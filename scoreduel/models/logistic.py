@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from scoreduel.errors import ClassTooSmallError
 from scoreduel.functions.statistics import sigmoid
-from scoreduel.operators.cohort import count_outcomes, score_counts
-from scoreduel.operators.frames import literal_rows, stacked
+from scoreduel.operators.cohort import count_outcomes, labelled_rows, score_counts
+from scoreduel.operators.frames import literal_rows
 from scoreduel.schemas import COPIES, FICO, LABEL, RIVALS, VS4
 
 _MODEL_SCHEMA = "model_name string, intercept double, slopes map<string, double>"
@@ -93,12 +93,6 @@ def fit_model(cells: DataFrame, features: Sequence[str]) -> LogisticModel:
     return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
 
 
-def labelled_rows(cells: DataFrame) -> DataFrame:
-    """Turn rows that count ``bad`` and ``good`` loans back into weighted rows with a label."""
-    by_class = cells.select("*", stacked({1: F.col("bad"), 0: F.col("good")}, LABEL, COPIES))
-    return by_class.where(F.col(COPIES) > 0).drop("bad", "good")
-
-
 def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the unscaled ``features`` vector that MLlib reads."""
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)

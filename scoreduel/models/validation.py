@@ -16,12 +16,13 @@ from scoreduel.models.logistic import (
     with_probabilities,
 )
 from scoreduel.operators.agreement import score_correlation
-from scoreduel.operators.cohort import COHORT_COLUMNS, count_outcomes, loans, pair_counts, score_counts
+from scoreduel.operators.cohort import COHORT_COLUMNS, count_outcomes, loans, score_counts
 from scoreduel.operators.frames import union_all
 from scoreduel.operators.roc import roc_areas, roc_curves, side_by_side
-from scoreduel.operators.sampling import SEED, stratified_folds, stratified_split
+from scoreduel.operators.sampling import fold_counts, split_counts, stratified_split
+from scoreduel.operators.tiles import SEED
 from scoreduel.schemas import COPIES, POOL, QUARTER
-from scoreduel.workspace import checkpoint, scratch_scope
+from scoreduel.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,8 @@ class HoldoutStudy:
 
     @classmethod
     def fit(cls, cohort: DataFrame, seed: int = SEED) -> "HoldoutStudy":
-        """Split the cohort 70/30 and fit. Nothing after this step reads the loans again."""
-        with scratch_scope():
-            pairs = checkpoint(pair_counts(split_cohort(cohort, seed), ["split_name"]))
+        """Split the cohort 70/30 and fit. The loans are read once, here."""
+        pairs = split_counts(cohort, seed=seed)
         return cls(pairs, fit_score_models(_side(pairs, "train")))
 
     def report(self) -> DataFrame:
@@ -56,30 +56,18 @@ class HoldoutStudy:
 
     def _test_counts(self) -> DataFrame:
         counts = with_log_odds(score_counts(_side(self.pairs, "test")), self.models)
-        return ranked_by_model(counts, ["score_name"])
-
-
-def split_cohort(cohort: DataFrame, seed: int = SEED) -> DataFrame:
-    """The split that all one-score studies share. It does not depend on any extra columns of the cohort."""
-    return stratified_split(cohort.select(*COHORT_COLUMNS, COPIES), seed=seed)
-
-
-def ranked_by_model(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Counts per prediction, with minus the ``log_odds`` as the ``score`` that the ROC operators rank."""
-    return count_outcomes(predicted, *by, (-F.col("log_odds")).alias("score"))
+        return _ranked_by_model(counts, ["score_name"])
 
 
 def holdout_predictions(cohort: DataFrame, seed: int = SEED) -> DataFrame:
     """Every cohort row with its side of the split and its probabilities under the training-side models."""
-    split = split_cohort(cohort, seed)
-    return with_probabilities(split.drop(COPIES), fit_score_models(_side(split, "train")))
+    split = stratified_split(cohort.select(*COHORT_COLUMNS, COPIES), seed=seed)
+    return with_probabilities(split.rows.drop(COPIES), fit_score_models(_side(split.counts, "train")))
 
 
 def cross_validate(cohort: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Each score's ROC area on each stratified fold, under the model fitted on the other folds."""
-    with scratch_scope():
-        dealt = stratified_folds(cohort.select(*COHORT_COLUMNS, COPIES), folds, seed)
-        counts = checkpoint(score_counts(dealt, ["fold"]))
+    counts = score_counts(fold_counts(cohort, folds, seed), ["fold"])
     keys = ["score_name", "fold"]
 
     other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
@@ -88,7 +76,7 @@ def cross_validate(cohort: DataFrame, folds: int = 5, seed: int = SEED) -> DataF
 
     log_odds = F.col("intercept") + F.col("slope") * F.col("score")
     predicted = counts.join(models, keys).withColumn("log_odds", log_odds)
-    return roc_areas(ranked_by_model(predicted, keys), keys).select(
+    return roc_areas(_ranked_by_model(predicted, keys), keys).select(
         *keys, loans().alias("test_rows"), F.col("bad").alias("test_delinquent"), "auc"
     )
 
@@ -100,7 +88,7 @@ def validate_out_of_time(cohort: DataFrame, first_test_quarter: str = "2022Q1")
     models = fit_score_models(counts.where(~is_test))
 
     keys, log_odds = ["score_name", QUARTER], -F.col("score")
-    ranked = ranked_by_model(with_log_odds(counts.where(is_test), models), keys)
+    ranked = _ranked_by_model(with_log_odds(counts.where(is_test), models), keys)
     quarters = roc_areas(
         ranked,
         keys,
@@ -136,6 +124,11 @@ def models_per_pool(cohort: DataFrame, min_class_size: int = 5) -> DataFrame:
     return fits.select(POOL, "score_name", *sizes, "slope", "intercept", "log_loss")
 
 
+def _ranked_by_model(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts per prediction, with minus the ``log_odds`` as the ``score`` that the ROC operators rank."""
+    return count_outcomes(predicted, *by, (-F.col("log_odds")).alias("score"))
+
+
 def _side(split: DataFrame, name: str) -> DataFrame:
     return split.where(F.col("split_name") == name)
 

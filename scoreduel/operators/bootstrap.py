@@ -1,8 +1,7 @@
 """Bootstrap intervals for the ROC areas, without copying a loan.
 
-Resampling n loans with replacement is a multinomial draw over the counts per pair of scores and class. It
-is drawn in two steps: first how many loans fall in each square tile of the score plane, then, in parallel,
-where they fall inside each tile. The tiles' counts per score then meet in blocks of resamples.
+Resampling n loans with replacement is a multinomial draw over the counts per pair of scores and class. Each
+tile of the score plane draws its part, and the tiles' counts per score then meet in blocks of resamples.
 """
 
 import numpy as np
@@ -10,16 +9,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreduel.operators.cohort import loans, pair_counts
+from scoreduel.operators.cohort import pair_counts
 from scoreduel.operators.frames import stacked, union_all
 from scoreduel.operators.roc import rival_areas
-from scoreduel.operators.sampling import SEED
+from scoreduel.operators.tiles import SEED, draw_by_tile
 from scoreduel.schemas import FICO, RIVALS, VS4
 from scoreduel.workspace import checkpoint
 
-# A tile spans 2^7 points of each score, so it holds at most 16,384 pairs.
-_TILE_BITS = 7
-_TILE_TASKS = 16
 _RESAMPLES_PER_BLOCK = 50
 
 
@@ -48,34 +44,18 @@ def area_intervals(
 
 def _resampled_counts(pairs: DataFrame, resamples: int, seed: int) -> DataFrame:
     """Each tile's ``bad`` and ``good`` per block, score name and score, as arrays over the block's resamples."""
-    row, column = (F.shiftrightunsigned(score, _TILE_BITS).cast("bigint") for score in (FICO, VS4))
-    tiled = pairs.withColumn("tile", F.shiftleft(row, 32) + column)
-    allotments = (
-        tiled.groupBy("tile")
-        .agg(F.sum(loans()).alias("loans"))
-        .groupBy()
-        .applyInPandas(lambda tiles: _allot(tiles, resamples, seed), "tile bigint, loans array<bigint>")
-    )
-    # A tile is little data but much work, so the task count is fixed rather than left to adaptive execution.
-    cells, quotas = (side.repartition(_TILE_TASKS, "tile").groupBy("tile") for side in (tiled, allotments))
-    return cells.cogroup(quotas).applyInPandas(
-        lambda tile, allotment: _draw_tile(tile, allotment, seed),
-        "block int, score_name string, score int, bad array<bigint>, good array<bigint>",
-    )
 
+    def allot(generator: np.random.Generator, tiles: np.ndarray) -> np.ndarray:
+        sizes = tiles.sum(axis=1)
+        return generator.multinomial(sizes.sum(), sizes / sizes.sum(), resamples).T if len(sizes) else sizes
 
-def _allot(tiles: pd.DataFrame, resamples: int, seed: int) -> pd.DataFrame:
-    tiles = tiles.sort_values("tile")
-    size = tiles["loans"].sum()
-    drawn = np.random.default_rng(seed).multinomial(size, tiles["loans"] / size, resamples)
-    return tiles.assign(loans=list(drawn.T))
+    schema = "block int, score_name string, score int, bad array<bigint>, good array<bigint>"
+    return draw_by_tile(pairs, allot, _resample_tile, schema, seed)
 
 
-def _draw_tile(tile: pd.DataFrame, allotment: pd.DataFrame, seed: int) -> pd.DataFrame:
-    tile = tile.sort_values([FICO, VS4])
+def _resample_tile(generator: np.random.Generator, tile: pd.DataFrame, sizes: np.ndarray) -> pd.DataFrame:
     weights = np.concatenate([tile["bad"], tile["good"]])
-    generator = np.random.default_rng([seed, 1, allotment["tile"].iloc[0]])
-    sizes, margins = allotment["loans"].iloc[0], []
+    margins = []
     for block in range(0, len(sizes), _RESAMPLES_PER_BLOCK):
         drawn = generator.multinomial(sizes[block : block + _RESAMPLES_PER_BLOCK], weights / weights.sum())
         for name in (FICO, VS4):

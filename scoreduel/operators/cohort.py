@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scoreduel.functions.loans import delinquency_label, months_behind
 from scoreduel.functions.statistics import total
+from scoreduel.operators.frames import stacked
 from scoreduel.operators.merge import weighted_merge
 from scoreduel.operators.skew import profile_keys
 from scoreduel.schemas import COPIES, FICO, LABEL, LOAN_ID, STATUS, VS4
@@ -56,6 +57,12 @@ def with_outcomes(cohort: DataFrame) -> DataFrame:
     return cohort.withColumns({"bad": bad, "good": F.col(COPIES) - bad})
 
 
+def labelled_rows(summary: DataFrame) -> DataFrame:
+    """Turn rows that count ``bad`` and ``good`` loans back into weighted rows with a label."""
+    by_class = summary.select("*", stacked({1: F.col("bad"), 0: F.col("good")}, LABEL, COPIES))
+    return by_class.where(F.col(COPIES) > 0).drop("bad", "good")
+
+
 def loans() -> Column:
     """The number of loans that a summary row stands for."""
     return F.col("bad") + F.col("good")

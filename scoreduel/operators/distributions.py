@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from scoreduel.functions.loans import BANDS, score_band
 from scoreduel.functions.statistics import total, weighted_mean, weighted_stddev, whole_quotient
-from scoreduel.operators.cohort import loans, pair_counts, score_counts, with_outcomes
+from scoreduel.operators.cohort import count_outcomes, labelled_rows, loans, pair_counts, score_counts
 from scoreduel.operators.frames import stacked, with_groups
-from scoreduel.schemas import ALL_SCORES, FICO, LABEL, QUARTER, VS4
+from scoreduel.schemas import ALL_SCORES, COPIES, FICO, LABEL, QUARTER, VS4
 
 PERCENT_POINTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -37,9 +37,7 @@ def score_histogram(cohort: DataFrame, score: str = FICO, bins: int = 40) -> Dat
 
     Only the last bin includes its upper edge. A class with a single value spans half a point to each side.
     """
-    sizes = stacked({1: F.col("bad"), 0: F.col("good")}, LABEL, "size")
-    by_class = with_outcomes(cohort).select(F.col(score).cast("bigint").alias("score"), sizes)
-    values = by_class.where(F.col("size") > 0).groupBy(LABEL, "score").agg(F.sum("size").alias("size"))
+    values = labelled_rows(count_outcomes(cohort, F.col(score).cast("bigint").alias("score")))
 
     # Counting in half points keeps the edges whole, so that no rounding moves a loan across one.
     doubled, of_class = 2 * F.col("score"), Window.partitionBy(LABEL)
@@ -49,7 +47,7 @@ def score_histogram(cohort: DataFrame, score: str = FICO, bins: int = 40) -> Dat
     )
     span = F.col("high") - F.col("low")
     bin_no = F.least(whole_quotient((doubled - F.col("low")) * bins, span), F.lit(bins - 1)).cast("int")
-    filled = ranged.groupBy(LABEL, "low", "high", bin_no.alias("bin_no")).agg(F.sum("size").alias("size"))
+    filled = ranged.groupBy(LABEL, "low", "high", bin_no.alias("bin_no")).agg(F.sum(COPIES).alias("size"))
     classes = filled.groupBy(LABEL, "low", "high").agg(
         F.map_from_entries(F.collect_list(F.struct("bin_no", "size"))).alias("sizes")
     )

@@ -1,146 +1,182 @@
-"""Random splits, folds and samples with exact counts per stratum, without sorting a stratum.
+"""Random splits, folds and samples with exact counts per stratum.
 
-Every row gets a ``draw``: a hash of the seed, its values and, for repeated rows, which copy it is. Draws
-are thus the same for any order or partitioning of the input, and in a retried task. Taking k rows at random
-means taking the k smallest draws. As draws are uniform, the k-th smallest of n lies in a narrow band around
-k/n, and only the few rows in that band have to be ordered to find it (Meng, "Scalable Simple Random Sampling
-and Stratified Sampling", 2013).
+A model of the scores cannot tell apart loans with the same scores and class. A split is therefore first made
+on the counts per pair of scores, which is all that fitting and judging need. Only where the loans themselves
+are wanted is it carried through to them.
+
+For that, every row gets a ``draw``: a hash of the seed, its values and, for repeated rows, which copy it is.
+Taking k of n rows at random means taking the k smallest draws. A small stratum is simply sorted. In a large
+one the k-th draw lies in a narrow band around k/n, as draws are uniform, and only the few rows in that band
+have to be ordered (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013).
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreduel.errors import ClassTooSmallError
-from scoreduel.functions.statistics import whole_quotient
+from scoreduel.functions.statistics import total, whole_quotient
+from scoreduel.operators.cohort import labelled_rows, loans, pair_counts
 from scoreduel.operators.skew import broadcast_if_small
-from scoreduel.schemas import COPIES, LABEL
+from scoreduel.operators.tiles import SEED, draw_by_tile
+from scoreduel.schemas import COPIES, FICO, LABEL, VS4
 from scoreduel.workspace import checkpoint, scratch_table, shuffle_partitions
 
-SEED = 42
 TRAIN_PERCENT = 70
 
 # Half the band's width, times the square root of n. It misses with probability 2 exp(-2 * 5^2) < 1e-21.
 _BAND_REACH = 5
+_MAX_SORTED_ROWS = 20_000
 _COPIES_PER_PIECE = 50_000
 
 
-def stratified_split(cohort: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:
-    """One row per copy, with ``split_name`` "train" or "test" and the class mix kept on both sides."""
-    deck = _shuffle(cohort, [LABEL], seed)
-    quotas = training_quotas(deck.class_sizes(at_least=2), train_percent)
-    dealt = deck.cut([_per_class(quotas)])
-    side = F.when(F.col("part") == 0, "train").otherwise("test")
-    return dealt.withColumn("split_name", side).drop("part", "size")
+class Split(NamedTuple):
+    """One row per copy with its ``split_name``, and the pair counts that these rows add up to."""
 
+    rows: DataFrame
+    counts: DataFrame
 
-def stratified_folds(cohort: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
-    """One row per copy, with a ``fold`` from 0. Each class is dealt evenly, any rest to the first folds."""
-    deck = _shuffle(cohort, [LABEL], seed)
-    deck.class_sizes(at_least=folds)
-    fold_sizes = (whole_quotient(F.col("size") + folds - 1 - fold, F.lit(folds)) for fold in range(folds - 1))
-    return deck.cut(list(accumulate(fold_sizes))).withColumnRenamed("part", "fold").drop("size")
 
+def split_counts(cohort: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:
+    """The pair counts of each ``split_name``, "train" or "test", with the class mix kept on both sides."""
 
-def stratified_sample(cohort: DataFrame, strata: Sequence[str], one_in: int = 10, seed: int = SEED) -> DataFrame:
-    """One in ``one_in`` rows of every stratum, rounded up, with the ``sample_weight`` that restores its size."""
-    quota = whole_quotient(F.col("size") + one_in - 1, F.lit(one_in))
-    drawn = _shuffle(cohort, strata, seed).cut([quota]).where(F.col("part") == 0)
-    return drawn.withColumn("sample_weight", F.col("size") / quota).drop("part", "size")
+    def sides(bad: int, good: int) -> list[list[int]]:
+        quotas = training_quotas(bad, good, train_percent)
+        return [[quota, size - quota] for size, quota in zip((bad, good), quotas)]
 
+    dealt = _deal_pairs(cohort, sides, 2, seed)
+    return dealt.withColumn("split_name", F.when(F.col("part") == 0, "train").otherwise("test")).drop("part")
 
-def training_quotas(sizes: Mapping[int, int], train_percent: int) -> dict[int, int]:
-    """Share the training rows between the classes by largest remainder; a tie goes to the lower label."""
-    rows = sum(sizes.values())
-    training_rows = rows * train_percent // 100
-    shares = {label: divmod(training_rows * size, rows) for label, size in sizes.items()}
-    spare = training_rows - sum(whole for whole, _ in shares.values())
-    favoured = sorted(shares, key=lambda label: (-shares[label][1], label))[:spare]
-    return {label: whole + (label in favoured) for label, (whole, _) in shares.items()}
 
+def fold_counts(cohort: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """The pair counts of each ``fold``, from 0. Each class is dealt evenly, any rest to the first folds."""
 
-@dataclass(frozen=True)
-class _Deck:
-    """Single rows with their ``stratum`` and ``draw``, and the ``size`` of each stratum."""
+    def even_parts(*class_sizes: int) -> list[list[int]]:
+        return [[(size + folds - 1 - fold) // folds for fold in range(folds)] for size in class_sizes]
+
+    return _deal_pairs(cohort, even_parts, folds, seed).withColumnRenamed("part", "fold")
 
-    rows: DataFrame
-    sizes: DataFrame
-    stratum_count: int
 
-    def class_sizes(self, at_least: int) -> dict[int, int]:
-        """The sizes of both classes of a deck stratified by label."""
-        sizes = {0: 0, 1: 0} | dict(self.sizes.select(f"stratum.{LABEL}", "size").collect())
-        if min(sizes.values()) < at_least:
+def stratified_split(cohort: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> Split:
+    """The split of :func:`split_counts`, carried through to the cohort's rows."""
+    rows, strata = _rows_with_draws(cohort, seed), (FICO, VS4, LABEL)
+    counts = split_counts(rows, train_percent, seed)
+    cells = labelled_rows(counts).groupBy(*strata)
+    quotas = cells.agg(F.sum(COPIES).alias("size"), total(COPIES, F.col("split_name") == "train").alias("quota"))
+    side = F.when(F.col("chosen"), "train").otherwise("test")
+    return Split(_choose(rows, strata, quotas).select(*cohort.columns, side.alias("split_name")), counts)
+
+
+def stratified_sample(cohort: DataFrame, strata: Sequence[str], one_in: int = 10, seed: int = SEED) -> DataFrame:
+    """One in ``one_in`` rows of every stratum, rounded up, with the ``sample_weight`` that restores its size."""
+    rows = _rows_with_draws(cohort, seed)
+    size = F.count("*")
+    quota = whole_quotient(size + one_in - 1, F.lit(one_in))
+    chosen = _choose(rows, strata, rows.groupBy(*strata).agg(size.alias("size"), quota.alias("quota")))
+    return chosen.where("chosen").select(*cohort.columns, (F.col("size") / F.col("quota")).alias("sample_weight"))
+
+
+def training_quotas(bad: int, good: int, train_percent: int) -> tuple[int, int]:
+    """The training rows of each class, by largest remainder; a tie goes to the current class."""
+    training_rows = (bad + good) * train_percent // 100
+    whole, remainder = divmod(training_rows * bad, bad + good)
+    bad_quota = whole + (2 * remainder > bad + good)
+    return bad_quota, training_rows - bad_quota
+
+
+def deal(generator: np.random.Generator, counts: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+    """Deal groups of loans at random into parts of the given sizes: one row per group, one column per part.
+
+    Each undecided loan tosses a coin. If the heads fit into the part they join it, and otherwise only they stay
+    in the running. Unlike NumPy's hypergeometric draws, this is not limited to a billion loans.
+    """
+    parts = np.zeros((len(counts), len(sizes)), np.int64)
+    for part, room in enumerate(sizes):
+        undecided = counts - parts.sum(axis=1)
+        while room:
+            heads = generator.binomial(undecided, 0.5)
+            if heads.sum() > room:
+                undecided = heads
+            else:
+                parts[:, part] += heads
+                undecided, room = undecided - heads, room - heads.sum()
+    return parts
+
+
+def _deal_pairs(
+    cohort: DataFrame, part_sizes: Callable[[int, int], list[list[int]]], min_class_size: int, seed: int
+) -> DataFrame:
+    """The stored pair counts of each ``part``. ``part_sizes`` gives the parts of the bad and of the good loans."""
+
+    def allot(generator: np.random.Generator, tiles: np.ndarray) -> np.ndarray:
+        bad, good = tiles.sum(axis=0).tolist()
+        if min(bad, good) < min_class_size:
             raise ClassTooSmallError(
-                f"Need {at_least} loans of each class, found {sizes[0]} current and {sizes[1]} delinquent"
+                f"Need {min_class_size} loans of each class, found {bad} delinquent and {good} current"
             )
-        return sizes
-
-    def cut(self, positions: Sequence[Column]) -> DataFrame:
-        """Cut each stratum, in draw order, after each of ``positions`` rows and number the parts from 0."""
-        limits = broadcast_if_small(checkpoint(self._last_draws(positions)), self.stratum_count)
-        passed = [
-            F.coalesce(F.col("draw") > F.col("last_draws")[number], F.lit(True)).cast("int")
-            for number in range(len(positions))
-        ]
-        dealt = self.rows.join(limits, "stratum").withColumn("part", sum(passed))
-        return dealt.drop("stratum", "draw", "last_draws")
-
-    def _last_draws(self, positions: Sequence[Column]) -> DataFrame:
-        """Per stratum, the draw at each position; null for position 0."""
-        cuts = self.sizes.select("stratum", "size", F.posexplode(F.array(*positions)).alias("cut", "position"))
-        cuts = broadcast_if_small(cuts, self.stratum_count * len(positions))
-
-        # Rows outside the band are only counted: they collapse into one row on either side of it.
-        distance = F.col("draw") / 2.0**64 + 0.5 - F.col("position") / F.col("size")
-        in_band = F.abs(distance) <= _BAND_REACH / F.sqrt("size")
-        side, draw = F.when(in_band, 0).otherwise(F.signum(distance)), F.when(in_band, F.col("draw"))
-        steps = (
-            self.rows.join(cuts, "stratum")
-            .groupBy("stratum", "size", "cut", "position", side.alias("side"), draw.alias("band_draw"))
-            .count()
-        )
-        order = Window.partitionBy("stratum", "cut").orderBy("side", "band_draw")
-        ranked = steps.withColumn("before", F.sum("count").over(order) - F.col("count"))
-        within = F.col("before") < F.col("position")
-        last_draws = [
-            F.max(F.when(within & (F.col("cut") == number), F.col("band_draw")))
-            for number in range(len(positions))
-        ]
-        return ranked.groupBy("stratum", "size").agg(F.array(*last_draws).alias("last_draws"))
-
-
-def _shuffle(cohort: DataFrame, strata: Sequence[str], seed: int) -> _Deck:
-    columns = [name for name in cohort.columns if name != COPIES]
-    distinct = scratch_table(cohort.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)), "distinct-rows")
-    # Structs compare equal in a join even if they hold nulls, so a null is a stratum like any other.
-    distinct = distinct.withColumn("stratum", F.struct(*strata))
-    sizes = checkpoint(distinct.groupBy("stratum").agg(F.sum(COPIES).alias("size"), F.max(COPIES).alias("most")))
-    ((stratum_count, most_copies),) = sizes.agg(F.count("*"), F.max("most")).fillna(0).collect()
+        return np.stack([deal(generator, *of_class) for of_class in zip(tiles.T, part_sizes(bad, good))], axis=1)
+
+    def place(generator: np.random.Generator, tile: pd.DataFrame, share: np.ndarray) -> pd.DataFrame:
+        bad, good = (deal(generator, tile[name].to_numpy(), sizes) for name, sizes in zip(("bad", "good"), share))
+        scores = tile[[FICO, VS4]]
+        return pd.concat(scores.assign(part=n, bad=bad[:, n], good=good[:, n]) for n in range(bad.shape[1]))
+
+    schema = f"{FICO} int, {VS4} int, part int, bad bigint, good bigint"
+    return checkpoint(draw_by_tile(checkpoint(pair_counts(cohort)), allot, place, schema, seed).where(loans() > 0))
 
-    # The hash skips nulls, so their places are hashed too.
-    draw = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns), "copy")
-    rows = _number_copies(distinct, most_copies).select(
-        *columns, F.lit(1).cast("bigint").alias(COPIES), "stratum", draw.alias("draw")
-    )
-    return _Deck(rows, sizes, stratum_count)
 
+def _rows_with_draws(cohort: DataFrame, seed: int) -> DataFrame:
+    """One row per copy, with its ``draw``. A row with very many copies is expanded in pieces, by many tasks."""
+    columns = [name for name in cohort.columns if name != COPIES]
+    distinct = scratch_table(cohort.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)), "distinct-rows")
+    one = F.lit(1).cast("bigint")
 
-def _number_copies(distinct: DataFrame, most_copies: int) -> DataFrame:
-    """One row per ``copy``. A row with very many copies is expanded in pieces, by many tasks."""
-    is_light = F.col(COPIES) <= _COPIES_PER_PIECE
-    pieces = distinct.withColumn("first", F.lit(1).cast("bigint"))
-    if most_copies > _COPIES_PER_PIECE:
+    pieces, is_heavy = distinct.withColumn("first", one), F.col(COPIES) > _COPIES_PER_PIECE
+    if distinct.where(is_heavy).count():
         starts = F.explode(F.sequence("first", COPIES, F.lit(_COPIES_PER_PIECE)))
-        tasks = shuffle_partitions(distinct.sparkSession)
-        heavy = pieces.where(~is_light).withColumn("first", starts).repartition(tasks)
-        pieces = pieces.where(is_light).unionByName(heavy)
+        heavy = pieces.where(is_heavy).withColumn("first", starts)
+        pieces = pieces.where(~is_heavy).unionByName(heavy.repartition(shuffle_partitions(cohort.sparkSession)))
     last = F.least(F.col("first") + _COPIES_PER_PIECE - 1, F.col(COPIES))
-    return pieces.withColumn("copy", F.explode(F.sequence("first", last)))
-
+    copies = pieces.withColumn("copy", F.explode(F.sequence("first", last)))
 
-def _per_class(values: Mapping[int, int]) -> Column:
-    return F.when(F.col(f"stratum.{LABEL}") == 1, values[1]).otherwise(values[0]).cast("bigint")
+    # The hash skips nulls, so their places are hashed too.
+    draw = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns), "copy")
+    return copies.select(*columns, one.alias(COPIES), draw.alias("draw"))
+
+
+def _choose(rows: DataFrame, strata: Sequence[str], quotas: DataFrame) -> DataFrame:
+    """Mark as ``chosen`` the ``quota`` rows with the smallest draws among the ``size`` rows of each stratum."""
+    quotas = checkpoint(quotas)
+    is_large = F.col("size") > _MAX_SORTED_ROWS
+    ((stratum_count, large_count),) = quotas.agg(F.count("*"), F.count_if(is_large)).collect()
+
+    def rows_with(per_stratum: DataFrame) -> DataFrame:
+        keys = {name: f"_{name}" for name in strata}
+        same_stratum = [F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
+        lookup = broadcast_if_small(per_stratum.withColumnsRenamed(keys), stratum_count)
+        return rows.join(lookup, same_stratum).drop(*keys.values())
+
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy("draw"))
+    small = rows_with(quotas.where(~is_large)).withColumn("chosen", place <= F.col("quota"))
+    if not large_count:
+        return small
+    limits = checkpoint(_last_chosen_draws(rows_with(quotas.where(is_large)), strata))
+    within_limit = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False))
+    return small.unionByName(rows_with(limits).withColumn("chosen", within_limit).drop("last_draw"))
+
+
+def _last_chosen_draws(rows: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Per stratum, the ``quota``-th smallest draw; null for a quota of 0."""
+    # Rows outside the band are only counted: they collapse into one row on either side of it.
+    distance = F.col("draw") / 2.0**64 + 0.5 - F.col("quota") / F.col("size")
+    in_band = F.abs(distance) <= _BAND_REACH / F.sqrt("size")
+    side, band_draw = F.when(in_band, 0).otherwise(F.signum(distance)), F.when(in_band, F.col("draw"))
+    steps = rows.groupBy(*strata, "size", "quota", side.alias("side"), band_draw.alias("band_draw")).count()
+
+    before = F.sum("count").over(Window.partitionBy(*strata).orderBy("side", "band_draw")) - F.col("count")
+    chosen = steps.withColumn("chosen_draw", F.when(before < F.col("quota"), F.col("band_draw")))
+    return chosen.groupBy(*strata, "size", "quota").agg(F.max("chosen_draw").alias("last_draw"))

@@ -16,7 +16,7 @@ from scoreduel.schemas import COPIES
 from scoreduel.workspace import shuffle_partitions
 
 MIN_HEAVY_ROWS = 1_000
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 # A sketch of this size sees every key above about 0.2% of the rows; adaptive execution splits lighter ones.
 _SKETCH_KEYS = 1_000

@@ -9,7 +9,7 @@ from scoreduel.models.challenger import challenger_predictions, prediction_areas
 from scoreduel.models.logistic import save_models
 from scoreduel.models.validation import HoldoutStudy
 from scoreduel.operators.distributions import score_density, score_histogram
-from scoreduel.operators.sampling import SEED
+from scoreduel.operators.tiles import SEED
 from scoreduel.sources.parquet import replace_folder
 from scoreduel.workspace import run_together, scratch_scope
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreduel.models import challenger, grading, logistic, multivariate, validation
 from scoreduel.models.conversion import conversion_lines
 from scoreduel.operators import sampling
-from scoreduel.operators.cohort import first_loans
+from scoreduel.operators.cohort import COHORT_COLUMNS, first_loans
 from scoreduel.operators.merge import merge_scores
 from scoreduel.plans.analysis import run_analysis, run_challenger
 from scoreduel.schemas import COPIES, DTI, FICO, LABEL, LOAN_ID, LTV, POOL, QUARTER, RATE, VS4
@@ -32,7 +32,8 @@ def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort split 70/30 with exact class proportions."""
-    return validation.split_cohort(Portfolio(spark, folder).cohort()).drop(COPIES)
+    cohort = Portfolio(spark, folder).cohort().select(*COHORT_COLUMNS, COPIES)
+    return sampling.stratified_split(cohort).rows.drop(COPIES)
 
 
 def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ import pytest
 from scoreduel.errors import ClassTooSmallError
 from scoreduel.models import challenger, grading, logistic, multivariate, validation
 from scoreduel.models.conversion import conversion_lines
-from scoreduel.operators.cohort import COHORT_COLUMNS
-from scoreduel.operators.sampling import stratified_folds
+from scoreduel.operators.cohort import COHORT_COLUMNS, labelled_rows
+from scoreduel.operators.sampling import fold_counts
 from scoreduel.plans.analysis import run_analysis
 from scoreduel.queries import definition_sql, modelling, streams, with_shared_tables
 from tests.support import (
@@ -132,7 +132,8 @@ def test_a_score_that_rises_with_risk_still_gets_a_good_model(spark):
 
 
 def test_each_fold_is_judged_by_the_other_folds(spark, awkward):
-    rows = stratified_folds(awkward.cohort().select(*COHORT_COLUMNS, "copies")).toPandas()
+    weighted = labelled_rows(fold_counts(awkward.cohort())).toPandas()
+    rows = weighted.loc[weighted.index.repeat(weighted.copies)]
     expected = []
     for fold, test in rows.groupby("fold"):
         for score in SCORES.values():

@@ -3,8 +3,8 @@
 import pytest
 from pyspark import TaskContext
 
-from scoreduel.models.validation import split_cohort
 from scoreduel.operators.merge import merge_scores
+from scoreduel.operators.sampling import stratified_split
 from scoreduel.queries import all_queries, definition_sql
 from scoreduel.sources.archives import extract_tapes
 from scoreduel.sources.database import Database
@@ -27,7 +27,8 @@ def test_salted_join_after_lost_tasks(awkward):
 
 
 def test_split_after_lost_tasks(awkward):
-    assert_same_rows(split_cohort(flaky(awkward.cohort())).collect(), split_cohort(awkward.cohort()).collect())
+    cohort = awkward.cohort()
+    assert_same_rows(stratified_split(flaky(cohort)).rows.collect(), stratified_split(cohort).rows.collect())
 
 
 def test_extraction_after_lost_tasks(awkward, tmp_path):

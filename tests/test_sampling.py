@@ -1,15 +1,16 @@
 import math
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scoreduel.errors import ClassTooSmallError
-from scoreduel.models.validation import split_cohort
 from scoreduel.operators import sampling
-from scoreduel.operators.cohort import cohort_of_merged
+from scoreduel.operators.cohort import COHORT_COLUMNS, cohort_of_merged, count_outcomes, pair_counts
 from scoreduel.queries import modelling
 from tests.support import assert_same_rows, select, small_cohort
 
@@ -21,24 +22,24 @@ def counts(rows, *columns):
 @settings(database=None)
 @given(st.integers(2, 10**12), st.integers(2, 10**12))
 def test_quotas_add_up_and_stay_within_a_row_of_proportion(current, delinquent):
-    quotas = sampling.training_quotas({0: current, 1: delinquent}, 70)
+    quotas = sampling.training_quotas(delinquent, current, 70)
     rows = current + delinquent
-    assert sum(quotas.values()) == 7 * rows // 10
-    assert 2 * abs(quotas[0] * rows - sum(quotas.values()) * current) <= rows
+    assert sum(quotas) == 7 * rows // 10
+    assert 2 * abs(quotas[1] * rows - sum(quotas) * current) <= rows
 
 
 def test_a_tied_remainder_goes_to_the_current_class():
-    assert sampling.training_quotas({0: 5, 1: 5}, 70) == {0: 4, 1: 3}
+    assert sampling.training_quotas(5, 5, 70) == (3, 4)
 
 
 def test_split_counts_are_exact_even_among_copies(spark):
-    split = sampling.stratified_split(small_cohort(spark, [(700, 700, 0, 90), (600, 600, 1, 10)]))
+    split = sampling.stratified_split(small_cohort(spark, [(700, 700, 0, 90), (600, 600, 1, 10)])).rows
     sides = counts(split, "is_delinquent", "split_name")
     assert sides == {(0, "train"): 63, (0, "test"): 27, (1, "train"): 7, (1, "test"): 3}
 
 
 def test_a_row_with_very_many_copies_is_dealt_by_many_tasks(spark):
-    split = sampling.stratified_split(small_cohort(spark, [(700, 700, 0, 999_990), (600, 600, 1, 10)]))
+    split = sampling.stratified_split(small_cohort(spark, [(700, 700, 0, 999_990), (600, 600, 1, 10)])).rows
     assert counts(split, "split_name") == {("train",): 700_000, ("test",): 300_000}
     assert max(counts(split, F.spark_partition_id()).values()) < 300_000
 
@@ -49,7 +50,7 @@ def test_split_is_complete_and_unbiased(spark, medium_folder):
     assert_same_rows(split.drop("split_name").collect(), cohort)
 
     classes = split.toPandas().groupby("is_delinquent")
-    quotas = sampling.training_quotas(classes.size().to_dict(), 70)
+    quotas = dict(zip((1, 0), sampling.training_quotas(classes.size()[1], classes.size()[0], 70)))
     for label, rows in classes:
         test = rows[rows.split_name == "test"]
         assert len(test) == len(rows) - quotas[label]
@@ -58,15 +59,37 @@ def test_split_is_complete_and_unbiased(spark, medium_folder):
 
 
 def test_split_depends_on_the_seed_but_not_on_order_or_weighting(awkward):
-    split = sorted(split_cohort(awkward.cohort()).collect())
-    assert sorted(split_cohort(cohort_of_merged(awkward.merged().repartition(13))).collect()) == split
-    assert sorted(split_cohort(awkward.cohort(), seed=1).collect()) != split
+    def split(cohort, seed=42):
+        return sorted(sampling.stratified_split(cohort.select(*COHORT_COLUMNS, "copies"), seed=seed).rows.collect())
+
+    first = split(awkward.cohort())
+    assert split(cohort_of_merged(awkward.merged().repartition(13))) == first
+    assert split(awkward.cohort(), seed=1) != first
+
+
+def test_split_rows_add_up_to_the_split_counts_whatever_else_they_carry(awkward):
+    rows = sampling.stratified_split(awkward.cohort("original_ltv", "original_dti")).rows
+    counts = sampling.split_counts(awkward.cohort())
+    assert_same_rows(pair_counts(rows, ["split_name"]).select(counts.columns).collect(), counts.collect())
+
+
+def test_dealing_makes_every_subset_equally_likely():
+    generator, trials = np.random.default_rng(0), 20_000
+    seen = Counter(tuple(sampling.deal(generator, np.array([1, 2, 4]), [3, 4])[:, 0]) for _ in range(trials))
+    subsets = Counter(tuple(map(subset.count, "abc")) for subset in combinations("abbcccc", 3))
+    expected = {outcome: ways / subsets.total() for outcome, ways in subsets.items()}
+    assert {outcome: times / trials for outcome, times in seen.items()} == pytest.approx(expected, abs=0.012)
+
+
+def test_a_trillion_loans_are_split_without_being_listed(spark):
+    split = sampling.split_counts(small_cohort(spark, [(700, 700, 0, 9 * 10**11), (600, 600, 1, 10**11)]))
+    assert sorted(split.where("split_name = 'test'").select("bad", "good").collect()) == [(0, 27e10), (3e10, 0)]
 
 
 def test_folds_deal_the_rest_to_the_first_folds(spark):
     cohort = small_cohort(spark, [(score, 700, 0) for score in range(1_003)] + [(600, 600, 1, 7)])
-    expected = {(label, fold): (size + 4 - fold) // 5 for label, size in ((0, 1_003), (1, 7)) for fold in range(5)}
-    assert counts(sampling.stratified_folds(cohort), "is_delinquent", "fold") == expected
+    folds = count_outcomes(sampling.fold_counts(cohort), "fold").collect()
+    assert sorted(folds) == [(0, 2, 201), (1, 2, 201), (2, 1, 201), (3, 1, 200), (4, 1, 200)]
 
 
 @pytest.mark.parametrize(
@@ -74,7 +97,7 @@ def test_folds_deal_the_rest_to_the_first_folds(spark):
     [
         (sampling.stratified_split, []),
         (sampling.stratified_split, [(700, 700, 0, 50), (600, 600, 1, 1)]),
-        (sampling.stratified_folds, [(700, 700, 0, 50), (600, 600, 1, 4)]),
+        (sampling.fold_counts, [(700, 700, 0, 50), (600, 600, 1, 4)]),
     ],
 )
 def test_too_small_a_class_is_an_error(spark, deal, rows):
@@ -93,3 +116,11 @@ def test_sample_takes_a_tenth_of_every_stratum(spark, request, portfolio):
     strata = Counter(row[1:3] for row in cohort)
     expected = {(*stratum, size / math.ceil(size / 10)): math.ceil(size / 10) for stratum, size in strata.items()}
     assert Counter((*row[1:3], row.sample_weight) for row in drawn) == expected
+
+
+def test_the_band_picks_the_same_rows_as_a_full_sort(spark, medium_folder, monkeypatch):
+    queries = (modelling.stratified_sample, modelling.stratified_split)
+    by_sorting = [query(spark, medium_folder).collect() for query in queries]
+    monkeypatch.setattr(sampling, "_MAX_SORTED_ROWS", 1)
+    for query, expected in zip(queries, by_sorting):
+        assert_same_rows(query(spark, medium_folder).collect(), expected)
