@@ -53,15 +53,14 @@ def breaks(rows: DataFrame, *rules: str) -> Column:
     return ~F.expr(passes_sql(rows.columns, *rules))
 
 
-def valid_loans_sql(tape_columns: Collection[str], score_columns: Collection[str]) -> str:
-    """The query behind :func:`valid_loans`, over the placeholders ``{tape}`` and ``{scores}``."""
+def sole_valid_rows(table: DataFrame) -> DataFrame:
+    """The tape rows or score rows that are their loan's only one and pass the rules on their columns."""
+    return table.sparkSession.sql(_sole_valid_rows_sql("{table}", table.columns), table=table)
 
-    def sole_rows(source: str, columns: Collection[str]) -> str:
-        values = "".join(f", max(`{name}`) AS `{name}`" for name in columns if name != LOAN_ID)
-        judged = f"SELECT *, {passes_sql(columns, *RULES)} AS passes FROM {source} WHERE {LOAN_ID} IS NOT NULL"
-        return f"SELECT {LOAN_ID}{values} FROM ({judged}) GROUP BY {LOAN_ID} HAVING count(*) = 1 AND max(passes)"
 
-    tape, scores = sole_rows("{tape}", tape_columns), sole_rows("{scores}", score_columns)
+def valid_loans_sql(tape_columns: Collection[str], score_columns: Collection[str]) -> str:
+    """The query behind :func:`valid_loans`, over the placeholders ``{tape}`` and ``{scores}``."""
+    tape, scores = _sole_valid_rows_sql("{tape}", tape_columns), _sole_valid_rows_sql("{scores}", score_columns)
     return f"SELECT * FROM ({tape}) JOIN ({scores}) USING ({LOAN_ID})"
 
 
@@ -122,11 +121,11 @@ def require_valid(tape: DataFrame, scores: DataFrame) -> None:
 def key_conflicts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The null and repeated identifiers of each named table, and whether their rows differ.
 
-    Rows that differ only in their delivery time are the same version sent twice.
+    Rows that differ only in their delivery time are the same version sent twice. Identifiers are counted
+    first, so that only the rows of repeated ones are shuffled whole.
     """
-    keys = union_all(table.select(F.lit(name).alias("found_in"), LOAN_ID) for name, table in tables.items())
-    repeated = keys.groupBy("found_in", LOAN_ID).count().where(F.col("count") > 1)
-    repeated = scratch_table(repeated, "repeated-loans")
+    counts = (table.groupBy(LOAN_ID).count().withColumn("found_in", F.lit(name)) for name, table in tables.items())
+    repeated = scratch_table(union_all(counts).where(F.col("count") > 1), "repeated-loans")
 
     def conflicts(name: str, profile: KeyProfile) -> DataFrame:
         content = tables[name].drop(*DELIVERY_TIMES)
@@ -160,5 +159,12 @@ def type_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _sole_valid_rows_sql(source: str, columns: Collection[str]) -> str:
+    # Only groups of one row are kept, so each maximum is that row's value.
+    values = "".join(f", max(`{name}`) AS `{name}`" for name in columns if name != LOAN_ID)
+    judged = f"SELECT *, {passes_sql(columns, *RULES)} AS passes FROM {source} WHERE {LOAN_ID} IS NOT NULL"
+    return f"SELECT {LOAN_ID}{values} FROM ({judged}) GROUP BY {LOAN_ID} HAVING count(*) = 1 AND max(passes)"
+
+
 def _is_repeated() -> Column:
     return F.greatest("tape_rows", "score_rows") > 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreduel.operators.comparison import SUMMARY_VIEW
 from scoreduel.operators.frames import union_all
 from scoreduel.operators.history import latest_status, newest_scores, superseding_statuses
-from scoreduel.operators.quality import valid_loans
+from scoreduel.operators.quality import sole_valid_rows, valid_loans
 from scoreduel.operators.skew import broadcast_if_small, rows_with_keys
 from scoreduel.schemas import LOAN_ID, PERIOD, QUARTER, SCORE_FIELDS, STATUS
 from scoreduel.sources.keyed_table import KeyedTable
@@ -32,9 +32,10 @@ class QuarterSummary:
         touched = scratch_table(involved.dropna().distinct(), "touched-quarters")
 
         # A loan's repeats may lie in other quarters, so quarters are picked only after validation.
-        as_before = valid_loans(tape, scores).join(rescored, LOAN_ID, "left_anti")
-        loans = union_all([as_before, valid_loans(rows_with_keys(tape, rescored, LOAN_ID), newest)])
-        loans = loans.join(broadcast_if_small(touched, touched.count()), QUARTER)
+        kept = sole_valid_rows(scores).join(rescored, LOAN_ID, "left_anti")
+        current = union_all([kept, sole_valid_rows(newest)])
+        in_touched = current.join(broadcast_if_small(touched, touched.count()), QUARTER)
+        loans = sole_valid_rows(tape).join(in_touched, LOAN_ID)
         figures = scratch_table(SUMMARY_VIEW.of(loans), "refreshed-quarters")
         self._store.upsert(figures, deleted_keys=touched.join(figures, QUARTER, "left_anti"))
         return touched
