@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreduel.operators.cohort import cohort_of_merged
+from scoreduel.operators.cohort import cohort_of_merged, first_loans
 from scoreduel.plans.analysis import run_analysis
 from scoreduel.plans.comparison_table import TABLE_NAME, ComparisonTable
 from scoreduel.plans.end_to_end import CohortBuild, archives_to_report
@@ -16,7 +16,7 @@ from scoreduel.plans.load import MERGED_TABLE, run_load
 from scoreduel.plans.merge import merge_files
 from scoreduel.plans.stages import RetryPolicy
 from scoreduel.queries import all_queries
-from scoreduel.session import session_builder
+from scoreduel.session import command_line_session
 from scoreduel.sources.archives import read_archive_folder
 from scoreduel.sources.database import Database
 from scoreduel.sources.delimited import Delivery
@@ -44,7 +44,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare the scores on a merged Parquet folder or, with --jdbc-url, on a database table."""
     merged = _database(args).read_table(spark, args.merged) if args.jdbc_url else spark.read.parquet(args.merged)
-    return run_analysis(cohort_of_merged(merged), args.output)
+    cohort = cohort_of_merged(merged)
+    return run_analysis(first_loans(cohort, args.limit, merged) if args.limit else cohort, args.output)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -98,7 +99,6 @@ def argument_parser() -> argparse.ArgumentParser:
 
     command(extract, "archives", "output")
     command(load, "merged", "jdbc-url").add_argument("--table", default=MERGED_TABLE)
-    command(analyse, "merged", "output").add_argument("--jdbc-url")
     command(build_cohort, "portfolio", "output").add_argument("--table", default=MERGED_TABLE)
 
     options = command(merge, "tape", "scores", "layout", "output")
@@ -106,6 +106,10 @@ def argument_parser() -> argparse.ArgumentParser:
     options.add_argument("--infer-types", action="store_true", help="infer the tape fields without a declared type")
     options.add_argument("--single-file", action="store_true", help="write one Parquet file, from one task")
 
+    options = command(analyse, "merged", "output")
+    options.add_argument("--jdbc-url", help="read --merged as a table of this database")
+    options.add_argument("--limit", type=int, help="take a quick look at only this many of the lowest loan numbers")
+
     options = command(report, "archives", "scores", "layout", "output")
     options.add_argument("--jdbc-url", help="load into this database instead of the catalog")
     options.add_argument("--table", default=MERGED_TABLE)
@@ -129,7 +133,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = argument_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoreduel").setLevel(logging.INFO)
-    args.run(session_builder().getOrCreate(), args).show(50, truncate=False)
+    args.run(command_line_session(), args).show(50, truncate=False)
 
 
 def _database(args: argparse.Namespace) -> Database:

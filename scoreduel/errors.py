@@ -15,3 +15,7 @@ class ConstraintError(DataError):
 
 class LoadMismatchError(RuntimeError):
     """A loaded table holds a different number of rows than its source."""
+
+
+class StorageError(Exception):
+    """A file could not be read for a reason that says nothing about its content, so the task should be retried."""

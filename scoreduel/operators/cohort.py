@@ -86,7 +86,7 @@ def score_counts(cohort: DataFrame, by: Sequence[str] = (), scores: Sequence[str
 
 
 def first_loans(cohort: DataFrame, rows: int = 100_000, tape: DataFrame | None = None) -> DataFrame:
-    """The ``rows`` cohort rows with the lowest loan numbers; each copy of a repeated row takes a place.
+    """The cohort cut to the ``rows`` rows with the lowest loan numbers; each copy of a row takes a place.
 
     Given the cohort's ``tape``, it first looks for a low range of loan numbers that is proven to hold enough
     rows. That range reaches the scans, so a large portfolio is never joined in full.
@@ -99,9 +99,8 @@ def first_loans(cohort: DataFrame, rows: int = 100_000, tape: DataFrame | None =
             break
     head = cohort.select(*COHORT_COLUMNS, COPIES).orderBy(*COHORT_COLUMNS).limit(rows)
     earlier = Window.orderBy(*COHORT_COLUMNS).rowsBetween(Window.unboundedPreceding, -1)
-    places_left = F.greatest(rows - F.coalesce(F.sum(COPIES).over(earlier), F.lit(0)), F.lit(0))
-    placed = head.withColumn("places", F.least(F.col(COPIES), places_left).cast("int"))
-    return placed.select(F.inline(F.array_repeat(F.struct(*COHORT_COLUMNS), "places")))
+    places_left = rows - F.coalesce(F.sum(COPIES).over(earlier), F.lit(0))
+    return head.withColumn(COPIES, F.least(F.col(COPIES), places_left)).where(F.col(COPIES) > 0)
 
 
 def _loan_number_bounds(tape: DataFrame, rows: int) -> list[int]:

@@ -114,4 +114,5 @@ def exclusion_bias(tape: DataFrame, scores: DataFrame) -> DataFrame:
 
 def preview(merged: DataFrame, rows: int = 5) -> DataFrame:
     """The merged rows with the lowest loan numbers, for a repeatable look at both sides of the join."""
-    return merged.select(*PREVIEW_COLUMNS).orderBy(*PREVIEW_COLUMNS).limit(rows)
+    columns = [name for name in PREVIEW_COLUMNS if name in merged.columns]
+    return merged.select(*columns).orderBy(*columns).limit(rows)

@@ -1,6 +1,7 @@
 """Samples and splits of the cohort, and the models fitted on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreduel.models import challenger, grading, logistic, multivariate, validation
 from scoreduel.models.conversion import conversion_lines
@@ -21,7 +22,8 @@ def compare_scores(spark: SparkSession, folder: str) -> DataFrame:
 def limit_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """The 100,000 cohort rows with the lowest loan numbers, for a quick, repeatable look."""
     portfolio = Portfolio(spark, folder)
-    return first_loans(portfolio.cohort(), tape=portfolio.tape)
+    first = first_loans(portfolio.cohort(), tape=portfolio.tape)
+    return first.select(F.inline(F.array_repeat(F.struct(*COHORT_COLUMNS), F.col(COPIES).cast("int"))))
 
 
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""ZIP archives that hold loan tapes, as rows of ``archive_id`` and ``content``.
+"""ZIP archives that hold loan tapes, as rows of ``archive_id`` and ``content`` (bytes, or a file's location).
 
 Spark has no ZIP reader, so tasks open the archives in Python. They only inflate, a chunk at a time; the
 fields are parsed by Spark. A bad archive is reported and never stops the others.
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scoreduel.sources.delimited import read_tape, record_lines
-from scoreduel.sources.files import Folder, task_file_system
+from scoreduel.sources.files import Folder, StoredFile, task_file_system
 from scoreduel.sources.layout import TapeLayout
 from scoreduel.workspace import scratch_table
 
@@ -33,9 +33,11 @@ EXTRACTED = "extracted"
 NO_TAPE = "no_tape"
 UNREADABLE = "unreadable"
 
+Content = bytes | str | None
+
 _CHUNK_BYTES = 4 << 20
 
-# What zipfile raises on damaged, encrypted or unsupported content. The bytes are in memory, so none is transient.
+# What zipfile raises on damaged, encrypted or unsupported content.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -50,16 +52,16 @@ _DAMAGE = (
 
 
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Downloaded ZIP files of up to 2 GB each as archive rows, identified by a hash of their path."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.shiftrightunsigned(F.xxhash64("path"), 1).alias("archive_id"),
-            F.substring_index("path", "/", -1).alias("archive_name"),
-            F.col("modificationTime").alias("landed_at"),
-            "content",
-        )
+    """Downloaded ZIP files as archive rows, identified by a hash of their path.
+
+    The rows hold locations and not bytes, so an archive may be far larger than a task's memory.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("archive_id"),
+        F.substring_index("path", "/", -1).alias("archive_name"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("path").alias("content"),
     )
 
 
@@ -94,13 +96,13 @@ def scan_archives(archives: DataFrame, layout: TapeLayout) -> tuple[DataFrame, D
     return records, lines.where(F.col("outcome") != EXTRACTED).select("archive_id", "outcome")
 
 
-def _contents(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes | None]]:
+def _contents(batch: pa.RecordBatch) -> Iterator[tuple[int, Content]]:
     for archive_id, content in zip(batch["archive_id"], batch["content"]):
         yield archive_id.as_py(), content.as_py()
 
 
 def _describe_each(
-    archives: DataFrame, describe: Callable[[int, bytes | None], list[tuple]], schema: str
+    archives: DataFrame, describe: Callable[[int, Content], list[tuple]], schema: str
 ) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -112,6 +114,12 @@ def _describe_each(
     return archives.select("archive_id", "content").mapInArrow(describe_batches, schema)
 
 
+def _open(content: Content) -> IO[bytes]:
+    if isinstance(content, str):
+        return io.BufferedReader(StoredFile(content), _CHUNK_BYTES)
+    return io.BytesIO(content)
+
+
 def _find_tape(members: list[zipfile.ZipInfo]) -> zipfile.ZipInfo | None:
     tapes = (entry for entry in members if entry.filename.endswith(TAPE_SUFFIX) or TAPE_MARKER in entry.filename)
     return next(tapes, None)
@@ -122,10 +130,11 @@ def _chunks(stream: IO[bytes]) -> Iterator[bytes]:
         yield from iter(partial(stream.read, _CHUNK_BYTES), b"")
 
 
-def _open_tape(content: bytes | None) -> tuple[str, IO[bytes] | None]:
+def _open_tape(content: Content) -> tuple[str, IO[bytes] | None]:
     """An archive's outcome and its opened tape. All checksums are tested first, so damage leaves no rows."""
+    source = _open(content)
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(source)
         for member in archive.infolist():
             if sum(map(len, _chunks(archive.open(member)))) != member.file_size:
                 return UNREADABLE, None
@@ -135,9 +144,10 @@ def _open_tape(content: bytes | None) -> tuple[str, IO[bytes] | None]:
     return (EXTRACTED, archive.open(tape)) if tape else (NO_TAPE, None)
 
 
-def _members(archive_id: int, content: bytes | None) -> list[tuple]:
+def _members(archive_id: int, content: Content) -> list[tuple]:
+    source = _open(content)
     try:
-        members = zipfile.ZipFile(io.BytesIO(content)).infolist()
+        members = zipfile.ZipFile(source).infolist()
     except _DAMAGE:
         return []
     tape = _find_tape(members)
@@ -147,7 +157,7 @@ def _members(archive_id: int, content: bytes | None) -> list[tuple]:
     ]
 
 
-def _extract(raw_folder: str, archive_id: int, content: bytes | None) -> list[tuple]:
+def _extract(raw_folder: str, archive_id: int, content: Content) -> list[tuple]:
     outcome, tape = _open_tape(content)
     if tape is None:
         return [(archive_id, outcome, None, None, None)]

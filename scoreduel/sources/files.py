@@ -1,10 +1,13 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import io
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from scoreduel.errors import StorageError
+
 
 class Folder:
     """A folder on any file system that the session can reach."""
@@ -42,3 +45,27 @@ def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme in ("", "file"):
         return fs.LocalFileSystem(), path
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
+
+
+class StoredFile(io.RawIOBase):
+    """A seekable file for code inside tasks, whose failed reads cannot be taken for damaged content."""
+
+    def __init__(self, uri: str) -> None:
+        file_system, path = task_file_system(uri)
+        self._uri = uri
+        self._file = file_system.open_input_file(path)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(f"Could not read {self._uri}") from error

@@ -5,6 +5,7 @@ RocksDB, off the heap. Every write is filed under its batch number, so a batch t
 replaces its first attempt.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Jobs that start at the same time must not see each other's settings.
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its output and its progress under one folder, and resumes from there."""
@@ -47,7 +51,7 @@ class StreamJob(ABC):
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the query, with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.writer().option("checkpointLocation", f"{self.folder}/{_PROGRESS}")
-        with _state_store_settings(self.spark, self.state_settings):
+        with _starting, _state_store_settings(self.spark, self.state_settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

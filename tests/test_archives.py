@@ -94,7 +94,8 @@ def test_downloaded_files_with_a_tape_of_many_chunks(spark, sample, tmp_path):
     assert [row.outcome for row in rejected.collect()] == ["unreadable"]
 
 
-def test_no_damaged_byte_stops_a_scan(spark, sample):
+@pytest.mark.parametrize("as_files", [False, True])
+def test_no_damaged_byte_stops_a_scan(spark, sample, tmp_path, as_files):
     # Made-up archives, each with a different byte flipped.
     methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
     damaged = [
@@ -104,11 +105,21 @@ def test_no_damaged_byte_stops_a_scan(spark, sample):
         for flip in (0x01, 0xFF)
     ]
     archives = spark.createDataFrame(enumerate(damaged), "archive_id bigint, content binary")
+    if as_files:
+        for number, content in enumerate(damaged):
+            (tmp_path / f"{number} 100%.zip").write_bytes(content)
+        archives = read_archive_folder(spark, str(tmp_path))
     records, rejected = scan_archives(archives, sample.layout)
     assert records.select("pool_id", "loan_identifier").distinct().collect() == [(1, 2)]
     assert records.count() + rejected.count() == len(damaged)
 
 
+def test_an_archive_that_cannot_be_fetched_is_not_called_unreadable(spark, sample, tmp_path):
+    archives = spark.createDataFrame([(1, str(tmp_path / "gone.zip"))], "archive_id bigint, content string")
+    with pytest.raises(Exception, match="gone.zip"):
+        scan_archives(archives, sample.layout)
+
+
 @pytest.mark.parametrize("uri", ["/a b/c%20#d", "file:/a b/c%20#d", "file:///a b/c%20#d"])
 def test_local_locations_keep_their_odd_characters(uri):
     assert task_file_system(uri)[1] == "/a b/c%20#d"

@@ -108,6 +108,9 @@ def test_the_commands_one_by_one_equal_the_whole_chain(spark, sample, tmp_path):
     reports = (spark.read.parquet(str(folder / "report")).collect() for folder in (stepwise, chained / "analysis"))
     assert_same_rows(*reports)
 
+    run("analyse", merged=merged, limit=200, output=stepwise)
+    assert spark.read.parquet(str(stepwise / "report")).first().samples == 200
+
 
 @pytest.mark.parametrize(
     ("command", "heading"),

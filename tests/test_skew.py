@@ -80,7 +80,7 @@ def test_a_loan_heavy_on_both_sides_is_never_multiplied_out(spark):
     areas = rank_scores(cohort, ["fico_score", "vs4_trimerge"]).collect()
     half = 5 * 10**11
     assert_same_rows(areas, [("fico_score", half, half, 1.0, 1), ("vs4_trimerge", half, half, 0.5, 2)])
-    assert first_loans(cohort, 3).collect() == [(5, 699, 600, 1)] * 3
+    assert first_loans(cohort, 3).collect() == [(5, 699, 600, 1, 3)]
     assert merge.match_rate(tape, scores).first().merged_rows == 10**12
     assert quality.valid_loans(tape, scores).count() == 0
 

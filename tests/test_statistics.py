@@ -66,7 +66,7 @@ def test_histogram_edges(spark):
 
 def test_the_cap_may_fall_between_copies(spark):
     cohort = small_cohort(spark, [(700, 700, 0, 2), (600, 600, 1, 5), (500, 500, 0)])
-    assert sorted(first_loans(cohort, 4).collect()) == [(0, 700, 700, 0)] * 2 + [(1, 600, 600, 1)] * 2
+    assert sorted(first_loans(cohort, 4).collect()) == [(0, 700, 700, 0, 2), (1, 600, 600, 1, 2)]
 
 
 @pytest.mark.parametrize("first_scored", [0, 900, 9_000])
