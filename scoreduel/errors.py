@@ -13,6 +13,10 @@ class ConstraintError(DataError):
     """A strict load met rows that break the comparison table's rules."""
 
 
+class NotAnOutputError(DataError):
+    """A folder that was to be overwritten holds something other than earlier output."""
+
+
 class LoadMismatchError(RuntimeError):
     """A loaded table holds a different number of rows than its source."""
 

@@ -19,6 +19,7 @@ from scoreduel.functions.statistics import sigmoid
 from scoreduel.operators.cohort import count_outcomes, labelled_rows, score_counts
 from scoreduel.operators.frames import literal_rows
 from scoreduel.schemas import COPIES, FICO, LABEL, RIVALS, VS4
+from scoreduel.sources.parquet import replace_folder
 
 _MODEL_SCHEMA = "model_name string, intercept double, slopes map<string, double>"
 _FIT_FIELDS = ("slope", "intercept", "log_loss")
@@ -116,7 +117,7 @@ def with_log_odds(counts: DataFrame, models: Mapping[str, LogisticModel]) -> Dat
 def save_models(spark: SparkSession, models: Mapping[str, LogisticModel], folder: str) -> None:
     """Store models as a table of their coefficients, replacing earlier ones."""
     rows = [(name, model.intercept, dict(model.slopes)) for name, model in models.items()]
-    literal_rows(spark, rows, _MODEL_SCHEMA).write.mode("overwrite").parquet(folder)
+    replace_folder(literal_rows(spark, rows, _MODEL_SCHEMA), folder)
 
 
 def load_models(spark: SparkSession, folder: str) -> dict[str, LogisticModel]:

@@ -13,12 +13,11 @@ from scoreduel.operators.cohort import cohort_of_merged
 from scoreduel.operators.frames import union_all
 from scoreduel.operators.merge import merge_scores
 from scoreduel.plans.analysis import run_analysis
-from scoreduel.plans.extract import run_extract
+from scoreduel.plans.extract import run_extract, skipped_archives
 from scoreduel.plans.load import MERGED_TABLE, load_catalog_table, load_database_table
 from scoreduel.plans.merge import MergeResult, run_merge
 from scoreduel.plans.stages import RetryPolicy, StageLedger
 from scoreduel.schemas import STATUS, UPB
-from scoreduel.sources.archives import EXTRACTED
 from scoreduel.sources.database import Database
 from scoreduel.sources.delimited import Delivery
 from scoreduel.sources.layout import TapeLayout
@@ -48,8 +47,8 @@ def archives_to_report(
     raw = OwnFolder(spark, "extracted-tapes")
 
     def extract() -> None:
-        skipped = run_extract(archives, raw.path).where(F.col("outcome") != EXTRACTED)
-        replace_folder(skipped.select("archive_id", "outcome"), f"{output_folder}/skipped_archives")
+        skipped = skipped_archives(archives, run_extract(archives, raw.path))
+        replace_folder(skipped, f"{output_folder}/skipped_archives")
 
     def merge() -> MergeResult:
         return run_merge(Delivery.from_files(spark, raw.path), score_files, layout, f"{output_folder}/merged")

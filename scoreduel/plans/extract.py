@@ -13,12 +13,17 @@ log = logging.getLogger(__name__)
 def run_extract(archives: DataFrame, raw_folder: str) -> DataFrame:
     """Put every archive's tape into ``raw_folder``, log the failures and return one outcome per archive."""
     outcomes = extract_tapes(archives, raw_folder)
-    log_rejected(outcomes)
+    log_skipped(skipped_archives(archives, outcomes))
     return outcomes
 
 
-def log_rejected(outcomes: DataFrame) -> None:
+def skipped_archives(archives: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The identifier, name and outcome of each archive that gave no tape."""
+    skipped = outcomes.where(F.col("outcome") != EXTRACTED).select("archive_id", "outcome")
+    return archives.select("archive_id", "archive_name").join(skipped, "archive_id")
+
+
+def log_skipped(skipped: DataFrame) -> None:
     """Log an error for each way in which archives failed to give a tape."""
-    rejected = outcomes.where(F.col("outcome") != EXTRACTED).groupBy("outcome")
-    for outcome, count, example in rejected.agg(F.count("*"), F.min("archive_id")).collect():
-        log.error("Skipped %d archive(s) with outcome %s, such as archive %d", count, outcome, example)
+    for outcome, count, example in skipped.groupBy("outcome").agg(F.count("*"), F.min("archive_name")).collect():
+        log.error("Skipped %d archive(s) with outcome %s, such as %s", count, outcome, example)

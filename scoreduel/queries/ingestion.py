@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreduel.operators.quality import type_violations
 from scoreduel.plans.end_to_end import archives_to_report
-from scoreduel.plans.extract import log_rejected, run_extract
+from scoreduel.plans.extract import log_skipped, run_extract, skipped_archives
 from scoreduel.plans.merge import run_merge
 from scoreduel.schemas import FICO, LOAN_ID, RATE, STATUS, UPB
 from scoreduel.sources.archives import list_members, scan_archives
@@ -27,8 +27,9 @@ def extract_tape_job(spark: SparkSession, folder: str) -> DataFrame:
 def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Typed loan records straight out of the zipped tapes; skipped archives are logged."""
     portfolio = Portfolio(spark, folder)
-    records, rejected = scan_archives(portfolio.table("tape_archives"), portfolio.layout)
-    log_rejected(rejected)
+    archives = portfolio.table("tape_archives")
+    records, rejected = scan_archives(archives, portfolio.layout)
+    log_skipped(skipped_archives(archives, rejected))
     fields = (LOAN_ID, "seller_name", RATE, UPB, FICO, STATUS, "servicer_remarks")
     return records.select("archive_id", "line_no", *fields)
 

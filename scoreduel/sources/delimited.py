@@ -26,6 +26,7 @@ _WHOLE_LINES = {"sep": "\0", "quote": "", "lineSep": "\n"}
 
 # From narrowest to widest: each type can hold every value of those before it.
 _INFERRED_TYPES = ["int", "bigint", "double", "string"]
+_INT, _BIGINT, _DOUBLE, _STRING = range(len(_INFERRED_TYPES))
 
 
 @dataclass(frozen=True)
@@ -104,17 +105,18 @@ def infer_field_types(delivery: Delivery, layout: TapeLayout) -> DataFrame:
     values = pieces.withColumn("value", F.trim("piece"))
 
     value = F.col("value")
+    whole = value.try_cast("bigint")
     number_width = (
-        F.when(value.contains("."), 2)
-        .when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), 0)
-        .when(value.try_cast("bigint").isNotNull(), 1)
-        .otherwise(2)
+        F.when(value.contains("."), _DOUBLE)
+        .when(whole.between(-(2**31), 2**31 - 1), _INT)
+        .when(whole.isNotNull(), _BIGINT)
+        .otherwise(_DOUBLE)
     )
-    width = F.when(value != "", F.when(is_plain_decimal(value), number_width).otherwise(3))
+    width = F.when(value != "", F.when(is_plain_decimal(value), number_width).otherwise(_STRING))
     columns = (
         values.select("file_name", (F.col("index") + 1).alias("field_position"), width.alias("width"))
         .groupBy("file_name", "field_position")
-        .agg(F.count("width").alias("value_count"), F.coalesce(F.max("width"), F.lit(3)).alias("width"))
+        .agg(F.count("width").alias("value_count"), F.coalesce(F.max("width"), F.lit(_STRING)).alias("width"))
     )
     glossary = [(field.position, field.field_name) for field in layout.fields]
     names = literal_rows(lines.sparkSession, glossary, "field_position int, field_name string")

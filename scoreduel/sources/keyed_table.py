@@ -3,7 +3,7 @@
 A table is a folder of numbered versions. A ``snapshot`` version holds all rows and a ``changes`` version only
 those inserted, updated or deleted, so an upsert writes in proportion to what changed and not to the table.
 A version counts once Spark has put its ``_SUCCESS`` marker there: a write that stops halfway is invisible,
-and writing the same number again replaces it. There must be one writer at a time.
+and writing the latest number again replaces it. There must be one writer at a time.
 """
 
 import re
@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreduel.errors import DataError
 from scoreduel.operators.frames import greatest_row, union_all
 from scoreduel.sources.files import Folder
 
@@ -43,7 +44,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content, as the next version unless one is given; return them as stored."""
-        return self._write(rows, _Version(self._next_number() if version is None else version, "snapshot"))
+        return self._write(rows, _Version(self._number_to_write(version), "snapshot"))
 
     def upsert(
         self, rows: DataFrame, deleted_keys: DataFrame | None = None, version: int | None = None
@@ -53,7 +54,7 @@ class KeyedTable:
         Creates the table if need be. A stream passes its batch number as ``version``, so that a replayed
         batch replaces its first attempt.
         """
-        number = self._next_number() if version is None else version
+        number = self._number_to_write(version)
         earlier = self._live(as_of=number - 1)
         if not earlier:
             return self.replace(rows, number)
@@ -98,7 +99,7 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Folders that no read or replay needs any more. Removing them is left to the owner's retention rule."""
-        needed = self._live(as_of=self._next_number() - 2)
+        needed = self._live(as_of=self._latest_number() - 1)
         return [self._path(version) for version in self._listed() if needed and version < needed[0]]
 
     def _listed(self) -> list[_Version]:
@@ -115,8 +116,14 @@ class KeyedTable:
                     break
         return live
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self._live()), default=-1) + 1
+    def _latest_number(self) -> int:
+        return max((version.number for version in self._live()), default=-1)
+
+    def _number_to_write(self, version: int | None) -> int:
+        latest = self._latest_number()
+        if version is not None and version < latest:
+            raise DataError(f"{self._folder.path} is already past version {version}; was a stream's progress lost?")
+        return latest + 1 if version is None else version
 
     def _path(self, version: _Version) -> str:
         return f"{self._folder.path}/{version.name}"

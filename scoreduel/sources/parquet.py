@@ -1,20 +1,27 @@
 """Parquet folders: plain ones, and a store arranged for lookups by quarter and score."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from scoreduel.errors import NotAnOutputError
 from scoreduel.functions.statistics import money_total
 from scoreduel.schemas import FICO, LOAN_ID, QUARTER, UPB, VS4
+from scoreduel.sources.files import Folder
 
 _QUARTER_FOLDER = "quarter_key"
 
+# What a stopped write can leave behind.
+_PARQUET_OUTPUT = re.compile(rf"_temporary|\.spark-staging-.*|.*\.parquet|{_QUARTER_FOLDER}=.*")
+
 
 def replace_folder(rows: DataFrame, path: str, *, single_file: bool = False) -> DataFrame:
     """Overwrite a Parquet folder and return what it then holds.
 
     ``single_file`` sends all rows through one writer, and is only for consumers that cannot read a folder.
     """
-    (rows.repartition(1) if single_file else rows).write.mode("overwrite").parquet(path)
+    _overwriting(rows.repartition(1) if single_file else rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -27,7 +34,7 @@ def write_clustered(loans: DataFrame, path: str) -> DataFrame:
     order = (_QUARTER_FOLDER, FICO, VS4)
     keyed = loans.withColumn(_QUARTER_FOLDER, _quarter_key(F.col(QUARTER)))
     arranged = keyed.repartitionByRange(*order, LOAN_ID).sortWithinPartitions(*order)
-    arranged.write.mode("overwrite").partitionBy(_QUARTER_FOLDER).parquet(path)
+    _overwriting(arranged, path).partitionBy(_QUARTER_FOLDER).parquet(path)
     return loans.sparkSession.read.schema(keyed.schema).parquet(path).drop(_QUARTER_FOLDER)
 
 
@@ -47,6 +54,16 @@ def range_totals(loans: DataFrame, low: int, high: int) -> DataFrame:
     )
 
 
+def _overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier Parquet output, so that a mistyped path cannot wipe anything else."""
+    folder = Folder(rows.sparkSession, path)
+    if not folder.has("_SUCCESS"):
+        foreign = [name for name in folder.names() if not _PARQUET_OUTPUT.fullmatch(name)]
+        if foreign:
+            raise NotAnOutputError(f"Refusing to overwrite {path}, which holds {foreign[0]}")
+    return rows.write.mode("overwrite")
+
+
 def _quarter_key(quarter: Column) -> Column:
     # As a folder name, empty text would come back as null and some file systems would ignore case.
     return F.concat(F.lit("x"), F.hex(quarter))

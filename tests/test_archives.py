@@ -1,4 +1,3 @@
-import io
 import zipfile
 from collections import Counter
 
@@ -8,32 +7,9 @@ from pyspark.sql import functions as F
 from scoreduel.plans.extract import run_extract
 from scoreduel.queries import ingestion, streams
 from scoreduel.sources.archives import read_archive_folder, scan_archives
-from scoreduel.sources.delimited import read_tape
 from scoreduel.sources.files import task_file_system
 from tests.portfolios import zipped
-from tests.support import assert_same_rows
-
-
-def unpack(content):
-    """An archive's outcome, and its tape's name and bytes."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        members = [(member.filename, archive.read(member)) for member in archive.infolist()]
-    except zipfile.BadZipFile:
-        return "unreadable", None, None
-    tapes = [(name, data) for name, data in members if name.endswith(".csv") or "CIRT" in name]
-    return ("extracted", *tapes[0]) if tapes else ("no_tape", None, None)
-
-
-def unpacked_records(portfolio, contents):
-    lines = [
-        (archive_id, number, line.decode())
-        for archive_id, content in contents.items()
-        for number, line in enumerate((unpack(content)[2] or b"").splitlines(), 1)
-        if number > 1 and line.strip(b" ")
-    ]
-    schema = "archive_id bigint, line_no bigint, line_text string"
-    return read_tape(portfolio.spark.createDataFrame(lines, schema), portfolio.layout)
+from tests.support import assert_same_rows, unpack, unpacked_records
 
 
 @pytest.fixture(scope="module")

@@ -1,25 +1,15 @@
 import gzip
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from scoreduel.errors import DataError
 from scoreduel.plans.merge import merge_files
+from scoreduel.queries import with_shared_tables
 from scoreduel.queries.ingestion import apply_layout
 from scoreduel.sources.delimited import Delivery, read_scores, read_tape
 from scoreduel.sources.layout import Field, TapeLayout, rename_by_position
-from tests.support import assert_same_rows, physical_plan, run_sql, select, with_shared_tables
-
-
-def write_files(portfolio, table, folder, line_end="\n"):
-    files = defaultdict(list)
-    for name, _, text in sorted(portfolio.table(table).collect()):
-        files[name].append(text + line_end)
-    folder.mkdir()
-    for name, lines in files.items():
-        (folder / name).write_bytes("".join(lines).encode())
-    return str(folder)
+from tests.support import assert_same_rows, physical_plan, run_sql, select, write_files
 
 
 def assert_records(records, portfolio, shared_table):

@@ -12,10 +12,7 @@ from scoreduel.plans.stages import RetryPolicy
 from scoreduel.queries.ingestion import archive_to_report
 from scoreduel.sources.database import Database
 from scoreduel.sources.delimited import read_scores
-from tests.support import assert_same_rows, pairwise_auc, select
-from tests.test_archives import unpacked_records
-from tests.test_delimited import write_files
-from tests.test_storage import files_under
+from tests.support import assert_same_rows, files_under, pairwise_auc, select, unpacked_records, write_files
 
 
 def raw_folders(spark):
@@ -77,7 +74,7 @@ def test_archives_to_report(spark, awkward, tmp_path):
     assert report[5:] == pytest.approx(whole_cohort, abs=1 / math.sqrt(0.3 * (months > 0).sum()))
 
     assert spark.table("reported_loans").count() == report.merged_rows
-    assert (-7, "no_tape") in spark.read.parquet(str(tmp_path / "skipped_archives")).collect()
+    assert (-7, "same.zip", "no_tape") in spark.read.parquet(str(tmp_path / "skipped_archives")).collect()
     assert raw_folders(spark) == earlier
 
 

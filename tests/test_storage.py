@@ -4,7 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from scoreduel.errors import ConstraintError, LoadMismatchError
+from scoreduel.errors import ConstraintError, DataError, LoadMismatchError, NotAnOutputError
 from scoreduel.operators.comparison import VIEWS
 from scoreduel.plans.comparison_table import COLUMN_DESCRIPTIONS, DESCRIPTION, ComparisonTable
 from scoreduel.plans.load import load_database_table, run_load
@@ -13,8 +13,8 @@ from scoreduel.plans.stages import RetryPolicy
 from scoreduel.queries import agreement, definition_sql, storage
 from scoreduel.sources.database import URL_SETTING, Database
 from scoreduel.sources.keyed_table import KeyedTable
-from scoreduel.sources.parquet import lookup_clustered, write_clustered
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, select
+from scoreduel.sources.parquet import lookup_clustered, replace_folder, write_clustered
+from tests.support import assert_matches_sql, assert_same_rows, files_under, physical_plan, select
 
 LOADED, UPDATED = datetime(2025, 5, 1, 12), datetime(2025, 11, 1, 12)
 
@@ -23,10 +23,6 @@ def pairs(spark, *rows):
     return spark.createDataFrame(rows, "key int, value string")
 
 
-def files_under(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
-
-
 @pytest.mark.parametrize("max_pending", [1, 2, 16])
 def test_keyed_table_applies_changes_in_order(spark, tmp_path, max_pending):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_pending)
@@ -58,6 +54,10 @@ def test_keyed_table_keeps_what_a_replay_needs(spark, tmp_path):
     for value in "abc":
         table.replace(pairs(spark, (1, value)))
     assert [Path(path).name for path in table.superseded()] == ["0000000000-snapshot"]
+    table.replace(pairs(spark, (1, "replayed")), version=2)
+    with pytest.raises(DataError):
+        table.replace(pairs(spark, (1, "from a stream that lost its progress")), version=0)
+    assert table.read().collect() == [(1, "replayed")]
 
 
 def test_comparison_table_is_typed_described_and_has_its_views(spark, awkward_folder, sample_folder):
@@ -67,8 +67,8 @@ def test_comparison_table_is_typed_described_and_has_its_views(spark, awkward_fo
     assert_matches_sql(table.drop("created_at", "updated_at"), awkward_folder, definition_sql("comparison_rows"))
     ((created, updated),) = table.select("created_at", "updated_at").distinct().collect()
     assert created == updated is not None
-    assert spark.catalog.getTable("credit_score_comparison").description == DESCRIPTION
-    columns = spark.catalog.listColumns("credit_score_comparison")
+    assert spark.catalog.getTable("loan_comparison").description == DESCRIPTION
+    columns = spark.catalog.listColumns("loan_comparison")
     assert {column.name: column.description for column in columns if column.description} == COLUMN_DESCRIPTIONS
     for view in VIEWS:
         assert spark.catalog.getTable(view.name).description == view.description
@@ -140,6 +140,19 @@ def test_refresh_removes_an_emptied_quarter_and_writes_no_other(spark, sample, t
     assert sorted(pq.read_table(changes)["acquisition_quarter"].to_pylist()) == ["2020Q4", "2030Q1"]
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(NotAnOutputError):
+        replace_folder(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_half_written_output_is_overwritten(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "part-00000.snappy.parquet").write_text("cut short for the test")
+    assert replace_folder(spark.range(1), str(tmp_path)).collect() == [(0,)]
+
+
 def test_clustered_lookup_reads_one_sorted_folder(spark, awkward, tmp_path):
     stored = write_clustered(awkward.valid_loans(), str(tmp_path))
     assert_same_rows(stored.collect(), awkward.valid_loans().collect())
