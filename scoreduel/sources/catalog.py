@@ -34,11 +34,10 @@ def replace_table(
     return spark.catalog.createTable(quoted(name), location, "parquet", StructType(fields), description)
 
 
-def replace_view(spark: SparkSession, name: str, query: str, description: str) -> DataFrame:
+def replace_view(spark: SparkSession, name: str, query: str, description: str) -> None:
     """Create or replace a catalog view. It is not a temporary one, since those cannot keep a description."""
     comment = description.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} COMMENT '{comment}' AS {query}")
-    return spark.table(quoted(name))
 
 
 def _identifier(text: str) -> str:

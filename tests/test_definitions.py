@@ -1,17 +1,20 @@
-"""Every query that SQL can state returns what its SQL says."""
+"""Every query that SQL can state returns what its SQL says, on an ordinary, an awkward and an empty portfolio."""
 
+from functools import partial
 from importlib.resources import files
 
 import pytest
 
 from scoreduel.queries import all_queries, definition_sql
+from scoreduel.workspace import run_together
 from tests.support import assert_matches_sql
 
 DEFINED = [name for name in all_queries() if (files("scoreduel.queries") / "sql" / f"{name}.sql").is_file()]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("portfolio", ["medium", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, portfolio, name):
-    folder = request.getfixturevalue(f"{portfolio}_folder")
-    assert_matches_sql(all_queries()[name](spark, folder), folder, definition_sql(name))
+def test_query_matches_its_sql(spark, medium_folder, awkward_folder, empty_folder, name):
+    def check(folder):
+        assert_matches_sql(all_queries()[name](spark, folder), folder, definition_sql(name))
+
+    run_together(spark, [partial(check, folder) for folder in (medium_folder, awkward_folder, empty_folder)])

@@ -75,11 +75,14 @@ def test_comparison_table_is_typed_described_and_has_its_views(spark, awkward_fo
         assert_matches_sql(spark.sql(f"SELECT * FROM {view.name}"), awkward_folder, definition_sql(view.name))
 
 
-def test_live_summary_view_is_described_and_ordered(spark, awkward_folder):
+def test_live_views_are_described_and_the_summary_is_ordered(spark, awkward_folder):
     agreement.credit_score_summary(spark, awkward_folder)
+    agreement.score_divergence(spark, awkward_folder)
+    for view in VIEWS:
+        assert spark.catalog.getTable(f"{view.name}_live").description == view.description
+        assert_matches_sql(spark.sql(f"SELECT * FROM {view.name}_live"), awkward_folder, definition_sql(view.name))
     quarters = [row.acquisition_quarter for row in spark.sql("SELECT * FROM credit_score_summary_live").collect()]
     assert quarters == sorted(quarters)
-    assert spark.catalog.getTable("credit_score_summary_live").description
 
 
 def test_every_merged_row_is_stored_or_quarantined(spark, awkward, tmp_path):
