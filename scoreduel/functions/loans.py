@@ -23,10 +23,11 @@ BANDS = range(len(BAND_FLOORS) + 1)
 
 # Kept as SQL text because catalog views store it.
 DIFFERENCE_SQL = f"try_subtract({VS4}, {FICO})"
+_ABS_GAP_SQL = f"abs(bigint({VS4}) - {FICO})"
 DIVERGENCE_SQL = (
-    f"CASE WHEN abs(bigint({VS4}) - {FICO}) <= {MEDIUM_DIVERGENCE} THEN 'Low Divergence'"
-    f" WHEN abs(bigint({VS4}) - {FICO}) <= {HIGH_DIVERGENCE} THEN 'Medium Divergence'"
-    f" WHEN {VS4} <> {FICO} THEN 'High Divergence' END"
+    f"CASE WHEN {_ABS_GAP_SQL} <= {MEDIUM_DIVERGENCE} THEN 'Low Divergence'"
+    f" WHEN {_ABS_GAP_SQL} <= {HIGH_DIVERGENCE} THEN 'Medium Divergence'"
+    f" WHEN {_ABS_GAP_SQL} IS NOT NULL THEN 'High Divergence' END"
 )
 
 CODED_TRAITS = (
@@ -97,9 +98,8 @@ def segment_label(value: Column) -> Column:
 
 
 def segment_traits() -> dict[str, Column]:
-    """The borrower and loan traits by which a portfolio is segmented, in canonical form."""
-    traits = {name: F.col(name) for name in CODED_TRAITS} | risk_flags()
-    return {name: segment_label(value) for name, value in traits.items()}
+    """The borrower and loan traits by which a portfolio is segmented, as delivered."""
+    return {name: F.col(name) for name in CODED_TRAITS} | risk_flags()
 
 
 def is_calendar_quarter() -> Column:

@@ -20,7 +20,7 @@ def is_blank(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Cut a line at the pipes outside double quotes, and drop the quotes. Nothing is trimmed."""
     # The few lines with quotes are joined again at line feeds, which no line holds, to drop all quotes at once.
-    # Doing so per field would take the whole scan out of generated code, or triple the time it spends there.
+    # Dropping them field by field would nearly triple the time of a tape scan.
     enclosed = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_PIPE_AND_FIELD))
     unquoted = F.split(F.replace(F.array_join(enclosed, "\n"), F.lit('"')), "\n")
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, r"\|"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreduel.functions.loans import delinquency_label, months_behind, segment_traits
+from scoreduel.functions.loans import delinquency_label, months_behind, segment_label, segment_traits
 from scoreduel.functions.statistics import exact, money_total, ratio, total
 from scoreduel.operators.cohort import count_outcomes, loans, pair_counts, score_counts, with_outcomes
 from scoreduel.operators.frames import stacked, with_groups
@@ -18,18 +18,7 @@ from scoreduel.operators.roc import (
     side_by_side,
     with_running_totals,
 )
-from scoreduel.schemas import (
-    ALL_SCORES,
-    COPIES,
-    FICO,
-    LABEL,
-    LOAN_ID,
-    PERIOD,
-    RIVALS,
-    STATUS,
-    UPB,
-    VS4,
-)
+from scoreduel.schemas import ALL_SCORES, COPIES, FICO, LABEL, LOAN_ID, PERIOD, RIVALS, STATUS, UPB, VS4
 from scoreduel.workspace import checkpoint
 
 # Balances are the finest feature: a range this wide holds at most 100,000 amounts in cents.
@@ -67,8 +56,11 @@ def screen_features(cohort: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def areas_by_segment(cohort: DataFrame) -> DataFrame:
     """Both ROC areas within every value of every segmenting trait."""
-    segments = cohort.select(FICO, VS4, LABEL, COPIES, stacked(segment_traits(), "dimension", "segment"))
-    return rival_areas(segments, ["dimension", "segment"]).drop("winner")
+    keys = ["dimension", "segment"]
+    traits = stacked({name: value.cast("string") for name, value in segment_traits().items()}, *keys)
+    # Spellings are counted apart and tidied afterwards, which spares the text work on every loan.
+    spellings = score_counts(cohort.select(FICO, VS4, LABEL, COPIES, traits), keys)
+    return rival_areas(spellings.withColumn("segment", segment_label(F.col("segment"))), keys).drop("winner")
 
 
 def areas_by_severity(cohort: DataFrame, thresholds: Sequence[int] = (1, 2, 3, 6)) -> DataFrame:

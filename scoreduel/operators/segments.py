@@ -115,10 +115,10 @@ def _gap_measures() -> dict[str, Column]:
 
 def _segment_totals(valid_loans: DataFrame, max_traits: int) -> DataFrame:
     """Gap totals per list of ``trait=VALUE`` conditions; the empty list is the whole portfolio."""
-    vintage = segment_label(F.when(is_calendar_quarter(), F.col(QUARTER).substr(1, 4)))
-    traits = segment_traits() | {"acquisition_year": vintage}
+    traits = segment_traits() | {"acquisition_year": F.when(is_calendar_quarter(), F.col(QUARTER).substr(1, 4))}
     measures = _gap_measures()
-    finest = valid_loans.where(score_difference().isNotNull()).groupBy(*named(traits)).agg(*named(measures))
+    spellings = valid_loans.where(score_difference().isNotNull()).groupBy(*named(traits)).agg(*named(measures))
+    finest = spellings.withColumns({name: segment_label(F.col(name)) for name in traits})
     subsets = [list(subset) for size in range(max_traits + 1) for subset in combinations(traits, size)]
     totals = finest.groupingSets(subsets, *traits).agg(*(F.sum(name).alias(name) for name in measures))
     conditions = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in traits)))

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from typing import IO
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -56,13 +57,13 @@ def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
 
     The rows hold locations and not bytes, so an archive may be far larger than a task's memory.
     """
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("archive_id"),
-        F.substring_index("path", "/", -1).alias("archive_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("path").alias("content"),
-    )
+    return _as_archives(spark.read.format("binaryFile").load(path), content="path")
+
+
+def stream_archive_folder(spark: SparkSession, path: str) -> DataFrame:
+    """ZIP files of up to 2 GB each as they land in a folder, as archive rows that hold their bytes."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _as_archives(spark.readStream.format("binaryFile").schema(schema).load(path), content="content")
 
 
 def list_members(archives: DataFrame) -> DataFrame:
@@ -96,6 +97,15 @@ def scan_archives(archives: DataFrame, layout: TapeLayout) -> tuple[DataFrame, D
     return records, lines.where(F.col("outcome") != EXTRACTED).select("archive_id", "outcome")
 
 
+def _as_archives(files: DataFrame, content: str) -> DataFrame:
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("archive_id"),
+        F.substring_index("path", "/", -1).alias("archive_name"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col(content).alias("content"),
+    )
+
+
 def _contents(batch: pa.RecordBatch) -> Iterator[tuple[int, Content]]:
     for archive_id, content in zip(batch["archive_id"], batch["content"]):
         yield archive_id.as_py(), content.as_py()
@@ -186,7 +196,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 {
                     "archive_id": pa.repeat(archive_id, len(lines)),
                     "outcome": pa.repeat(outcome, len(lines)),
-                    "line_no": pa.array(range(next_line_no, next_line_no + len(lines)), pa.int64()),
+                    "line_no": next_line_no + np.arange(len(lines), dtype=np.int64),
                     "line_text": pa.array(lines, pa.string()),
                 }
             )

@@ -50,11 +50,13 @@ class Delivery:
     def from_files(cls, spark: SparkSession, path: str, *, header: bool = True) -> "Delivery":
         """UTF-8 files with LF or CRLF line ends at a path, folder or glob. ``file_name`` is the full path.
 
-        With ``header=False`` line 1 is a record too, for tapes that are delivered without a header.
+        With ``header=False`` line 1 is a record too, for tapes that are delivered without a header. Spark's
+        reader also counts a line of nothing but tabs or control characters as blank.
         """
         file_name = F.col("_metadata.file_path").alias("file_name")
         files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(file_name)
-        tops = checkpoint(files.mapInArrow(_read_tops, "file_name string, header string, line_text string"))
+        tops = files.mapInArrow(_read_tops, "file_name string, header string, line_text string")
+        tops = checkpoint(tops.hint("rebalance"))
 
         body = spark.read.csv(path, "line_text string", header=header, recursiveFileLookup=True, **_WHOLE_LINES)
         lines = body.select(file_name, F.rtrim("line_text", F.lit("\r")).alias("line_text"))

@@ -22,6 +22,7 @@ class ArchiveIngest(StreamJob):
     """Appends the records of arriving archives to a tape table; archives with the same bytes count once.
 
     A ledger of content digests stands in for streaming deduplication, which would shuffle whole archives.
+    The stream must hold the archives' bytes, as that of ``stream_archive_folder`` does.
     """
 
     def __init__(self, archives: DataFrame, layout: TapeLayout, folder: str) -> None:

@@ -11,11 +11,13 @@ import pytest
 from scoreduel import cli
 from scoreduel.models.logistic import LogisticModel, load_models, save_models
 from scoreduel.schemas import INPUT_TABLES
+from scoreduel.sources.archives import stream_archive_folder
 from scoreduel.sources.portfolio import Portfolio
 from scoreduel.streaming.ingest import ArchiveIngest, ArrivalPairs, ScoreMerge, UpdateScoring
 from scoreduel.streaming.job import LARGE_STATE
 from scoreduel.streaming.monitors import AreaMonitor, DailyQuality, QuarterMonitor
 from scoreduel.streaming.upserts import DelinquencyLabels, NewestScores
+from tests.portfolios import zipped
 from tests.support import assert_same_rows
 
 DELIVERIES = 3
@@ -87,6 +89,17 @@ def test_bad_archives_are_quarantined(awkward, tmp_path):
     assert outcomes == dict.fromkeys((-3, -4, -9, -10), "unreadable") | dict.fromkeys((-7, -8), "no_tape")
 
 
+def test_a_file_that_lands_again_under_another_name_is_loaded_once(spark, sample, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    first, second = (zipped([("tape.csv", f"header\n1|{loan}\n")]) for loan in (10, 20))
+    for name, content in {"monday.zip": first, "resent.zip": first, "tuesday.zip": second}.items():
+        (landing / name).write_bytes(content)
+        job = ArchiveIngest(stream_archive_folder(spark, str(landing)), sample.layout, str(tmp_path / "job"))
+        records = job.catch_up()
+    assert sorted(records.select("loan_identifier").collect()) == [(10,), (20,)]
+
+
 def test_a_running_job_updates_its_table_and_leaves_the_session_as_it_was(spark, awkward, tmp_path):
     inbox = tmp_path / "inbox"
     deliver(awkward.folder, inbox, 0)
