@@ -91,7 +91,8 @@ def first_loans(cohort: DataFrame, rows: int = 100_000, tape: DataFrame | None =
     Given the cohort's ``tape``, it first looks for a low range of loan numbers that is proven to hold enough
     rows. That range reaches the scans, so a large portfolio is never joined in full.
     """
-    for bound in _loan_number_bounds(tape, rows) if tape else ():
+    bounds = [] if tape is None else _loan_number_bounds(tape, rows)
+    for bound in bounds:
         low_range = cohort.where(F.col(LOAN_ID) <= bound)
         ((size,),) = low_range.agg(total(COPIES)).collect()
         if size >= rows:

@@ -1,5 +1,6 @@
 """Described tables and views in the session's catalog, for users of SQL."""
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,9 @@ from pyspark.sql.types import StructField, StructType
 
 from scoreduel.sources.files import Folder
 
+# Spark replaces a table or view in two steps, between which another thread could create it.
+_replacing = threading.Lock()
+
 
 def quoted(name: str) -> str:
     """A table name, with or without its database, made safe for SQL text."""
@@ -29,15 +33,17 @@ def replace_table(
     """Point ``name`` at a finished Parquet folder. The table is external, so dropping it deletes no data."""
     comments = {column: {"comment": text} for column, text in (column_descriptions or {}).items()}
     fields = [StructField(field.name, field.dataType, metadata=comments.get(field.name)) for field in schema]
-    spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
     location = Folder(spark, path).uri
-    return spark.catalog.createTable(quoted(name), location, "parquet", StructType(fields), description)
+    with _replacing:
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
+        return spark.catalog.createTable(quoted(name), location, "parquet", StructType(fields), description)
 
 
 def replace_view(spark: SparkSession, name: str, query: str, description: str) -> None:
     """Create or replace a catalog view. It is not a temporary one, since those cannot keep a description."""
     comment = description.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} COMMENT '{comment}' AS {query}")
+    with _replacing:
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} COMMENT '{comment}' AS {query}")
 
 
 def _identifier(text: str) -> str:
