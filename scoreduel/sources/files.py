@@ -29,6 +29,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._root))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._file_system.getContentSummary(self._root).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds this relative path."""
         return self._file_system.exists(self._hadoop_path(self._root, name))

@@ -61,7 +61,7 @@ class OwnFolder(Folder):
 
     def remove(self) -> int:
         """Delete the folder and return the number of bytes freed."""
-        size = self._file_system.getContentSummary(self._root).getLength()
+        size = self.size()
         self._file_system.delete(self._root, True)
         return size
 
@@ -76,20 +76,23 @@ def checkpoint(summary: DataFrame) -> DataFrame:
     return summary.checkpoint()
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into shared Parquet, which later steps can prune and whose size Spark knows.
-
-    The table is removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
-    """
-    folder = OwnFolder(rows.sparkSession, purpose)
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused shared path, removed at the end of the enclosing :func:`scratch_scope` or else of the application."""
+    folder = OwnFolder(spark, purpose)
     scope = _scope.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.callback(folder.remove)
+    return f"{folder.path}/rows"
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into Parquet at a :func:`scratch_path`, which later steps can prune and size."""
+    path = scratch_path(rows.sparkSession, purpose)
     # Small row groups let many tasks read back what one task wrote.
-    rows.write.option("parquet.block.size", 8 << 20).parquet(f"{folder.path}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    rows.write.option("parquet.block.size", 8 << 20).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
