@@ -48,7 +48,8 @@ def benchmark_windows(
     Questions and answers may be separate columns, and no window spans two. A shorter text is one window, and a null
     or wordless one has none. An item without an id is searched for like any other, but cannot be listed.
     """
-    texts = benchmark.select(F.col(id_column).cast("string").alias("item"), F.explode(F.array(*text_columns)).alias(TEXT))
+    item = F.col(id_column).cast("string").alias("item")
+    texts = benchmark.select(item, F.explode(F.array(*text_columns)).alias(TEXT))
     worded = texts.select("item", alphanumeric_words().alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " "))

@@ -94,12 +94,14 @@ def _grams(documents: DataFrame, widths: list[int]) -> DataFrame:
 def _merged_diagonals(votes: DataFrame) -> DataFrame:
     """The votes of each candidate span in reading order. Verbatim templates allow no shift and merge nothing."""
     diagonal = (F.col("vote.position") - F.col("vote.offset")).alias("diagonal")
-    diagonals = votes.repartition(DOC_KEY).groupBy(DOC_KEY, "template", diagonal).agg(F.collect_set("vote").alias("votes"))
+    by_diagonal = votes.repartition(DOC_KEY).groupBy(DOC_KEY, "template", diagonal)
+    diagonals = by_diagonal.agg(F.collect_set("vote").alias("votes"))
     spare_words = F.floor(F.col("template.length") * (1 - F.col("template.min_coverage")))
     in_order = Window.partitionBy(DOC_KEY, "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.least(spare_words, F.lit(MAX_SHIFT_WORDS))
     banded = diagonals.withColumn("apart", apart).withColumn("band", F.count_if("apart").over(in_order))
-    return banded.groupBy(DOC_KEY, "template", "band").agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+    all_votes = F.sort_array(F.flatten(F.collect_list("votes")))
+    return banded.groupBy(DOC_KEY, "template", "band").agg(all_votes.alias("votes"))
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
@@ -111,7 +113,8 @@ def _verified(candidates: DataFrame) -> DataFrame:
 
     def advance(reached: Column, vote: Column) -> Column:
         gain = F.least(vote["position"] - reached["position"], vote["offset"] - reached["offset"], width)
-        return F.when(gain > 0, progress(vote["position"], vote["offset"], reached["covered"] + gain)).otherwise(reached)
+        further = progress(vote["position"], vote["offset"], reached["covered"] + gain)
+        return F.when(gain > 0, further).otherwise(reached)
 
     exact = candidates.withColumn("votes", F.filter("votes", lambda vote: vote["exact"]))
     walked = exact.withColumn("end", F.aggregate("votes", progress(-width, -width, F.lit(0)), advance))
@@ -122,4 +125,5 @@ def _verified(candidates: DataFrame) -> DataFrame:
         F.col("template.label").alias("label"),
         coverage.alias("coverage"),
     )
-    return walked.where((coverage > 0) & (coverage >= F.col("template.min_coverage"))).select(DOC_KEY, match.alias("match"))
+    enough = (coverage > 0) & (coverage >= F.col("template.min_coverage"))
+    return walked.where(enough).select(DOC_KEY, match.alias("match"))

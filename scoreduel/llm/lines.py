@@ -36,8 +36,8 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = WINDOW_LINES
     later = lookup(windows, repeated, "window", place).where(place != F.col("original"))
     cuts = later.groupBy(DOC_KEY).agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("cuts"))
 
-    text = F.col("row")[TEXT]
-    lined = keyed_rows(documents).join(cuts, DOC_KEY, "left").select("row", "cuts", F.split(text, _LINE_END).alias("lines"))
+    lines = F.split(F.col("row")[TEXT], _LINE_END).alias("lines")
+    lined = keyed_rows(documents).join(cuts, DOC_KEY, "left").select("row", "cuts", lines)
     kept = lined.withColumn("kept", F.when(F.col("cuts").isNull(), F.col("lines")).otherwise(_between_cuts()))
     return kept.select(
         "row",
@@ -61,7 +61,8 @@ def _windows(documents: DataFrame, window_lines: int) -> DataFrame:
         return F.struct((index + 1).alias("number"), F.btrim(line, F.lit(_PADDING)).alias("content"))
 
     lines = F.filter(F.transform(F.split(TEXT, _LINE_END), numbered), lambda line: line["content"] != "")
-    neighbours = documents.select(document_key(), lines.alias("lines")).select(DOC_KEY, F.inline(sliding("lines", window_lines)))
+    lined = documents.select(document_key(), lines.alias("lines"))
+    neighbours = lined.select(DOC_KEY, F.inline(sliding("lines", window_lines)))
     members = [F.col(str(shift)) for shift in range(window_lines)]
     return neighbours.where(members[-1].isNotNull()).select(
         DOC_KEY,

@@ -97,7 +97,7 @@ def _rank_dictionary(phrases: list[bytes], depth: int) -> tuple[np.ndarray, np.n
 
 
 def _rank_parse(parse: Parse, data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each parse suffix's place in their order, and the bytes (up to ``depth``) that each place shares with the next."""
+    """Each parse suffix's place in their order, and the bytes, up to ``depth``, that neighbours there share."""
     remaining = np.searchsorted(parse.starts, parse.text_ends) - np.arange(len(parse.starts))
     order = np.argsort(_suffix_ranks(parse.symbols, 1, remaining, depth))
     starts, lengths = parse.starts[order], (parse.text_ends - parse.starts)[order]
@@ -125,7 +125,7 @@ def _suffix_ranks(keys: np.ndarray, known: int, remaining: np.ndarray, depth: in
         earlier, places = ranks[tied], np.arange(len(tied))
         opens_tie = np.append(True, keys[1:] != keys[:-1])
         opened_before = np.append(True, earlier[1:] != earlier[:-1])
-        ranks[tied] = earlier + np.maximum.accumulate(places * opens_tie) - np.maximum.accumulate(places * opened_before)
+        ranks[tied] += np.maximum.accumulate(places * opens_tie) - np.maximum.accumulate(places * opened_before)
         if known >= depth:
             break
         tied = tied[~(opens_tie & np.append(opens_tie[1:], True))]

@@ -77,7 +77,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     joined = in_buckets.unionByName(lookup(headers.where(crowded), payloads.where(crowded), "digest", "header"))
 
     body = F.when(F.col("holds_payload"), F.col("payload")).otherwise(F.lit(b""))
-    rebuilt = joined.select(F.concat("header", body, F.lit(_END.encode())).alias("record"), "header", "payload", "digest")
+    record = F.concat("header", body, F.lit(_END.encode())).alias("record")
+    rebuilt = joined.select(record, "header", "payload", "digest")
     block_bytes = F.length("record") - F.octet_length(_warc_fields()) - 2 * len(_END)
     intact = (_digest() == F.col("digest")) & (block_bytes == header_field("Content-Length").try_cast("bigint"))
     return rebuilt.where(_required(intact, "A record or its payload is damaged or missing: "))
@@ -130,7 +131,8 @@ def _page_header(revisit: Column, captured_at: datetime) -> Column:
         present = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
         return F.concat(F.concat_ws(_CRLF, F.lit(first), *present), F.lit(_END))
 
-    http = lines("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")})
+    content = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
+    http = lines("HTTP/1.1 200 OK", content)
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
@@ -174,5 +176,6 @@ def _records_in(content: bytes) -> Iterator[tuple[bytes, bytes]]:
         block = stream.read(int(length[1])) if length else b""
         if not length or not fields.startswith(b"WARC/") or stream.read(len(end)) != end:
             raise DataError(f"A WARC record is malformed or cut short: {fields[:200]!r}")
-        http = b"".join(block.partition(end)[:2]) if re.search(rb"(?i)\ncontent-type: *application/http", fields) else b""
+        is_http = re.search(rb"(?i)\ncontent-type: *application/http", fields)
+        http = b"".join(block.partition(end)[:2]) if is_http else b""
         yield fields + http, block[len(http) :]

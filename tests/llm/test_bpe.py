@@ -36,7 +36,8 @@ def test_query_equals_the_library(spark, medium_folder, library):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    encoded = [(n, text, library.encode_ordinary(text)) for n, text in stored_rows(medium_folder, "documents", "doc_id", "text")]
+    documents = stored_rows(medium_folder, "documents", "doc_id", "text")
+    encoded = [(n, text, library.encode_ordinary(text)) for n, text in documents]
     expected = [(n, len(ids), digest(" ".join(map(str, ids))), digest(text)) for n, text, ids in encoded]
     assert_same_bag(queries.bpe_round_trip(spark, medium_folder).collect(), expected)
 

@@ -38,7 +38,10 @@ def windows_of(spark, items):
 def test_query_equals_looking_up_every_window(spark, medium_folder):
     documents = stored_rows(medium_folder, "documents", "doc_id", "text")
     plain = plain_contamination(documents, stored_rows(medium_folder, "benchmark", "item_id", "text"))
-    expected = [(*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bad) for *counts, ids, bad in plain]
+    expected = [
+        (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
+        for *counts, ids, contaminated in plain
+    ]
     assert any(row[-1] for row in expected)
     assert_same_bag(queries.benchmark_contamination(spark, medium_folder).collect(), expected)
 
@@ -46,8 +49,8 @@ def test_query_equals_looking_up_every_window(spark, medium_folder):
 @pytest.mark.parametrize("automaton_bytes", [decontamination.AUTOMATON_BYTES, 1_500])
 def test_odd_rows_with_one_automaton_or_several(spark, automaton_bytes):
     question = prose("question", 30).split()
-    items = [(10, " ".join(question)), *[(9, " ".join(question[:14]))] * 2, (3, "Ho, ho"), (4, "ÉCOLE"), (7, prose(1_999, 20))]
-    items += [(5, None), (6, " ?! "), (None, "one")]
+    items = [(10, " ".join(question)), *[(9, " ".join(question[:14]))] * 2, (3, "Ho, ho"), (4, "ÉCOLE")]
+    items += [(5, None), (6, " ?! "), (7, prose(1_999, 20)), (None, "one")]
     documents = [
         *odd_documents(),
         (1, "?\n".join(question).upper()),
@@ -64,7 +67,8 @@ def test_odd_rows_with_one_automaton_or_several(spark, automaton_bytes):
 
 
 def test_spans_point_into_the_original_text_and_answers_count(spark):
-    benchmark = table(spark, [("q1", "What is two plus two?", "Just four")], "name string, question string, answer string")
+    items = [("q1", "What is two plus two?", "Just four")]
+    benchmark = table(spark, items, "name string, question string, answer string")
     windows = decontamination.benchmark_windows(benchmark, "name", ["question", "answer"])
     text = "漢字 ... WHAT  is\ntwo-plus-two?! Né: just, FOUR."
     spans = decontamination.contamination(table(spark, [(1, text)]), windows).first().spans

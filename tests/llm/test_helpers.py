@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def test_components_of_paths_a_star_and_a_loop(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     shuffled = random.Random(1).sample(range(1_000, 2_000), 150)
-    parts = [list(zip(shuffled, shuffled[1:])), [(n, n + 1) for n in range(-20, 5)], [(550, n) for n in range(500, 600)]]
+    parts = [list(pairwise(shuffled)), list(pairwise(range(-20, 6))), [(550, n) for n in range(500, 600)]]
     found = connected_components(table(session, [*sum(parts, []), (70, 70)], LINK_SCHEMA))
     groups = {frozenset(nodes) for _, nodes in found.groupBy("component").agg(F.collect_list("node")).collect()}
     assert groups == {frozenset(sum(part, ())) for part in parts} | {frozenset([70])}

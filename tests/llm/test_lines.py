@@ -43,7 +43,8 @@ def test_odd_rows_and_a_window_in_most_documents(spark, width):
     crowd = [(n, f"title {n}\nmenu\nsearch\nlog in\nbody {n}") for n in range(1_000, 1_600)]
     documents = odd_documents() + repeating_documents() * 2 + crowd
     found = lines.remove_repeated_lines(with_clashing_columns(table(spark, documents)), width)
-    assert_same_bag(found.select("row.doc_id", "n_lines", "n_removed", "text").collect(), plain_removal(documents, width))
+    found = found.select("row.doc_id", "n_lines", "n_removed", "text")
+    assert_same_bag(found.collect(), plain_removal(documents, width))
 
 
 def test_remaining_documents_by_hand(spark):

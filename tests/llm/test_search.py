@@ -19,7 +19,8 @@ def plain_top_k(embeddings, is_query, k):
 
 
 def search_all(spark, embeddings, k, **blocks):
-    vectors = search.quantised_vectors(with_clashing_columns(table(spark, embeddings, SCHEMA)), "vec_id", "embedding", 64)
+    rows = with_clashing_columns(table(spark, embeddings, SCHEMA))
+    vectors = search.quantised_vectors(rows, "vec_id", "embedding", 64)
     return search.top_k(vectors, vectors, k, **blocks).collect()
 
 

@@ -46,7 +46,8 @@ def test_copies_add_nothing_to_the_dictionary():
     text = prose("copied", 500).encode()
 
     def dictionary(copies):
-        return prefix_free.parse_texts(np.frombuffer(text * copies, np.uint8), offsets_of([len(text)] * copies)).dictionary
+        data = np.frombuffer(text * copies, np.uint8)
+        return prefix_free.parse_texts(data, offsets_of([len(text)] * copies)).dictionary
 
     assert len(dictionary(1)) > 20
     assert dictionary(30) == dictionary(1)
@@ -79,4 +80,5 @@ def test_odd_rows_thresholds_periods_and_a_passage_in_many_buckets(spark, length
 
 @pytest.mark.parametrize("documents", [[], [(1, None), (2, "")]])
 def test_no_text(spark, documents):
-    assert_same_bag(substrings.remove_repeated_strings(table(spark, documents)).collect(), plain_removal(documents, 400))
+    found = substrings.remove_repeated_strings(table(spark, documents))
+    assert_same_bag(found.collect(), plain_removal(documents, 400))

@@ -19,7 +19,7 @@ def odd_pages():
         *((n, f"http://example.org/{n}", "é" * 50) for n in range(700, 100, -1)),
         *((1, "http://example.org/a", "x" * 99), (2, "http://example.org/b", "x" * 99)),
         *((3, None, None), (4, "", "")),
-        (5, "http://example.org/\r\nContent-Length: 1\r\n\r\n", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"),
+        (5, "http://a.test/\r\nContent-Length: 1\r\n\r\n", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"),
         *[(-6, "http://example.org/twice", "y" * 100)] * 2,
         *((None, "http://example.org/c", "y" * 100), (None, "http://example.org/d", "z" * 100)),
         (7, "http://example.org/long", "<p>\x00漢</p>" * 300_000),
