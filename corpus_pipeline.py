@@ -16,7 +16,7 @@ from scoreduel.workspace import scratch_path, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, have no letter, or resemble none of the languages that ``docs`` is labelled with."""
+    """Drop documents that are null, have no letter, or resemble no language that ``docs`` is labelled with."""
     return language.keep_identified(docs, language.learn_profiles(docs))
 
 
