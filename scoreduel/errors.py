@@ -13,8 +13,12 @@ class ConstraintError(DataError):
     """A strict load met rows that break the comparison table's rules."""
 
 
+class ConvergenceError(DataError):
+    """A solver stopped before it reached the optimum."""
+
+
 class NotAnOutputError(DataError):
-    """A folder that was to be overwritten holds something other than earlier output."""
+    """A folder that was to be overwritten holds an input, or something other than earlier output."""
 
 
 class LoadMismatchError(RuntimeError):

@@ -16,6 +16,7 @@ from scoreduel.workspace import run_together, scratch_scope
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def run_analysis(cohort: DataFrame, output_folder: str, seed: int = SEED) -> DataFrame:
     """Compare the scores on one 70/30 split and return the one-row report.
 

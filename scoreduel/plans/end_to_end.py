@@ -44,7 +44,7 @@ def archives_to_report(
     this run's own, which is kept for inspection if a stage fails for good.
     """
     spark = archives.sparkSession
-    raw = OwnFolder(spark, "extracted-tapes")
+    raw = OwnFolder.create(spark, "extracted-tapes")
 
     def extract() -> None:
         skipped = skipped_archives(archives, run_extract(archives, raw.path))

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_BYTES_PER_CORE = 8 << 20
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -30,6 +32,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if their scan is too small to give every core a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * _BYTES_PER_CORE else rows
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -53,11 +62,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class OwnFolder(Folder):
-    """A new, uniquely named folder: the only kind that the library ever removes."""
+    """A folder that this run has made: the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        super().__init__(spark, new_folder(spark, purpose))
-        self._file_system.mkdirs(self._root)
+    @classmethod
+    def create(cls, spark: SparkSession, purpose: str) -> "OwnFolder":
+        """A new, uniquely named folder in the shared one."""
+        folder = cls(spark, new_folder(spark, purpose))
+        folder._file_system.mkdirs(folder._root)
+        return folder
 
     def remove(self) -> int:
         """Delete the folder and return the number of bytes freed."""
@@ -65,25 +77,28 @@ class OwnFolder(Folder):
         self._file_system.delete(self._root, True)
         return size
 
-    def remove_at_exit(self) -> None:
-        """Delete the folder when the application ends."""
-        self._file_system.deleteOnExit(self._root)
+    def remove_after_use(self) -> None:
+        """Delete the folder at the end of the enclosing :func:`scratch_scope`, or else of the application."""
+        scope = _scope.get()
+        if scope is None:
+            self._file_system.deleteOnExit(self._root)
+        else:
+            scope.callback(self._file_system.delete, self._root, True)
 
 
 def checkpoint(summary: DataFrame) -> DataFrame:
-    """Compute an aggregate once, for several readers."""
+    """Compute an aggregate once, for several readers. Its files last as long as a :func:`scratch_path`."""
     shared_root(summary.sparkSession)
-    return summary.checkpoint()
+    stored = summary.checkpoint()
+    files = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    OwnFolder(summary.sparkSession, files.get()).remove_after_use()
+    return stored
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused shared path, removed at the end of the enclosing :func:`scratch_scope` or else of the application."""
-    folder = OwnFolder(spark, purpose)
-    scope = _scope.get()
-    if scope is None:
-        folder.remove_at_exit()
-    else:
-        scope.callback(folder.remove)
+    folder = OwnFolder.create(spark, purpose)
+    folder.remove_after_use()
     return f"{folder.path}/rows"
 
 
@@ -97,14 +112,14 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables that a block or function makes in this thread as soon as it ends."""
+    """Remove the scratch tables and checkpoints that a block or function makes as soon as it ends."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once and return their results in order."""
+    """Submit independent Spark actions at once, in the caller's scope, and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,11 +1,15 @@
 """Comparing results, and slow but obvious versions of the statistics to compare them with."""
 
 import io
+import json
 import math
 import zipfile
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -54,6 +58,30 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured_work(spark):
+    """The ``rows_read`` from storage and the ``rows_shuffled`` by a block's tasks, from an event log kept meanwhile."""
+    context, scheduler, work = spark.sparkContext._jsc.sc(), spark._jvm.org.apache.spark.scheduler, SimpleNamespace()
+    plain = context.conf().clone().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        location, attempt = spark._jvm.java.net.URI(Path(folder).as_uri()), spark._jvm.scala.Option.empty()
+        logger = scheduler.EventLoggingListener("events", attempt, location, plain, context.hadoopConfiguration())
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            yield work
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = map(json.loads, (Path(folder) / "events").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def unpack(content):
     """An archive's outcome, and its tape's name and bytes."""
     try:
