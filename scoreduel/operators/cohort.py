@@ -9,7 +9,7 @@ not on the number of loans. Both count delinquent loans as ``bad`` and current o
 summary can stand in for the cohort wherever it has the columns needed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,13 +26,14 @@ COHORT_COLUMNS = (LOAN_ID, FICO, VS4, LABEL)
 
 def build_cohort(tape: DataFrame, scores: DataFrame, *extra: str) -> DataFrame:
     """The cohort of a tape and its scores, with the ``extra`` columns of either. The status comes as a number."""
+    scored, profiles = scores.where(F.col(VS4).isNotNull()), profile_keys(LOAN_ID, tape, scores)
+    return weighted_merge(labelled_tape(tape), scored, [FICO, VS4, LABEL, *extra], profiles)
+
+
+def labelled_tape(tape: DataFrame) -> DataFrame:
+    """The tape rows that can enter a cohort, with their status as a number and their label."""
     known = tape.withColumn(STATUS, months_behind()).where(F.col(FICO).isNotNull() & F.col(STATUS).isNotNull())
-    return weighted_merge(
-        known.withColumn(LABEL, delinquency_label(F.col(STATUS))),
-        scores.where(F.col(VS4).isNotNull()),
-        [FICO, VS4, LABEL, *extra],
-        profile_keys(LOAN_ID, tape, scores),
-    )
+    return known.withColumn(LABEL, delinquency_label(F.col(STATUS)))
 
 
 def cohort_of_merged(merged: DataFrame, *extra: str) -> DataFrame:
@@ -85,19 +86,22 @@ def score_counts(cohort: DataFrame, by: Sequence[str] = (), scores: Sequence[str
     return count_outcomes(cohort.where(F.col("score").isNotNull()), *by, "score_name", "score")
 
 
-def first_loans(cohort: DataFrame, rows: int = 100_000, tape: DataFrame | None = None) -> DataFrame:
-    """The cohort cut to the ``rows`` rows with the lowest loan numbers; each copy of a row takes a place.
+def lowest_loans(make_cohort: Callable[..., DataFrame], tables: Sequence[DataFrame], rows: int = 100_000) -> DataFrame:
+    """The :func:`first_loans` of ``make_cohort(*tables)``, without making all of a large cohort.
 
-    Given the cohort's ``tape``, it first looks for a low range of loan numbers that is proven to hold enough
-    rows. That range reaches the scans, so a large portfolio is never joined in full.
+    It looks for a low range of the first table's loan numbers that is proven to hold enough rows, and cuts
+    the tables to that range before they are joined.
     """
-    bounds = [] if tape is None else _loan_number_bounds(tape, rows)
-    for bound in bounds:
-        low_range = cohort.where(F.col(LOAN_ID) <= bound)
+    for bound in _loan_number_bounds(tables[0], rows):
+        low_range = make_cohort(*(table.where(F.col(LOAN_ID) <= bound) for table in tables))
         ((size,),) = low_range.agg(total(COPIES)).collect()
         if size >= rows:
-            cohort = low_range
-            break
+            return first_loans(low_range, rows)
+    return first_loans(make_cohort(*tables), rows)
+
+
+def first_loans(cohort: DataFrame, rows: int) -> DataFrame:
+    """The cohort cut to the ``rows`` rows with the lowest loan numbers; each copy of a row takes a place."""
     head = cohort.select(*COHORT_COLUMNS, COPIES).orderBy(*COHORT_COLUMNS).limit(rows)
     earlier = Window.orderBy(*COHORT_COLUMNS).rowsBetween(Window.unboundedPreceding, -1)
     places_left = rows - F.coalesce(F.sum(COPIES).over(earlier), F.lit(0))

@@ -116,3 +116,9 @@ def preview(merged: DataFrame, rows: int = 5) -> DataFrame:
     """The merged rows with the lowest loan numbers, for a repeatable look at both sides of the join."""
     columns = [name for name in PREVIEW_COLUMNS if name in merged.columns]
     return merged.select(*columns).orderBy(*columns).limit(rows)
+
+
+def preview_of_merge(tape: DataFrame, scores: DataFrame, rows: int = 5) -> DataFrame:
+    """The :func:`preview` of a merge that is not stored, which reads only the columns shown."""
+    sides = (side.select([name for name in PREVIEW_COLUMNS if name in side.columns]) for side in (tape, scores))
+    return preview(merge_scores(*sides), rows)

@@ -21,17 +21,16 @@ from pyspark.sql import functions as F
 from scoreduel.errors import ClassTooSmallError
 from scoreduel.functions.statistics import total, whole_quotient
 from scoreduel.operators.cohort import labelled_rows, loans, pair_counts
-from scoreduel.operators.skew import broadcast_if_small
+from scoreduel.operators.skew import broadcast_if_small, expand_copies
 from scoreduel.operators.tiles import SEED, draw_by_tile
 from scoreduel.schemas import COPIES, FICO, LABEL, VS4
-from scoreduel.workspace import checkpoint, scratch_table, shuffle_partitions
+from scoreduel.workspace import checkpoint, scratch_table
 
 TRAIN_PERCENT = 70
 
 # Half the band's width, times the square root of n. It misses with probability 2 exp(-2 * 5^2) < 1e-21.
 _BAND_REACH = 5
 _MAX_SORTED_ROWS = 20_000
-_COPIES_PER_PIECE = 50_000
 
 
 class Split(NamedTuple):
@@ -130,22 +129,12 @@ def _deal_pairs(
 
 
 def _rows_with_draws(cohort: DataFrame, seed: int) -> DataFrame:
-    """One row per copy, with its ``draw``. A row with very many copies is expanded in pieces, by many tasks."""
+    """One row per copy, with its ``draw``."""
     columns = [name for name in cohort.columns if name != COPIES]
     distinct = scratch_table(cohort.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)), "distinct-rows")
-    one = F.lit(1).cast("bigint")
-
-    pieces, is_heavy = distinct.withColumn("first", one), F.col(COPIES) > _COPIES_PER_PIECE
-    if distinct.where(is_heavy).count():
-        starts = F.explode(F.sequence("first", COPIES, F.lit(_COPIES_PER_PIECE)))
-        heavy = pieces.where(is_heavy).withColumn("first", starts)
-        pieces = pieces.where(~is_heavy).unionByName(heavy.repartition(shuffle_partitions(cohort.sparkSession)))
-    last = F.least(F.col("first") + _COPIES_PER_PIECE - 1, F.col(COPIES))
-    copies = pieces.withColumn("copy", F.explode(F.sequence("first", last)))
-
     # The hash skips nulls, so their places are hashed too.
     draw = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns), "copy")
-    return copies.select(*columns, one.alias(COPIES), draw.alias("draw"))
+    return expand_copies(distinct).select(*columns, F.lit(1).cast("bigint").alias(COPIES), draw.alias("draw"))
 
 
 def _choose(rows: DataFrame, strata: Sequence[str], quotas: DataFrame) -> DataFrame:

@@ -5,46 +5,58 @@ part in the join whatever the pass finds, and without heavy keys the plan is a p
 """
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreduel.operators.frames import union_all
 from scoreduel.schemas import COPIES
-from scoreduel.workspace import shuffle_partitions
+from scoreduel.workspace import run_together, shuffle_partitions
 
 MIN_HEAVY_ROWS = 1_000
+MAX_HEAVY_KEYS = 1_000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
-# A sketch of this size sees every key above about 0.2% of the rows; adaptive execution splits lighter ones.
-_SKETCH_KEYS = 1_000
-_MAX_SKETCHES = 8_192
+# A key with MIN_HEAVY_ROWS rows expects 50 in the sample, and has under half of that once in 30,000 times.
+_SAMPLE_SHARE = 0.05
 _PIECES_PER_PARTITION = 4
+_COPIES_PER_PIECE = 50_000
 
 Pieces = Mapping[object, int]
 
 
 @dataclass(frozen=True)
 class KeyProfile:
-    """A table's exact row count, and the estimated row counts of its heavy keys."""
+    """The row counts of a table and of its heavy keys. Unless it is ``complete``, these are only the heaviest."""
 
     rows: int = 0
     heavy: Mapping[object, int] = field(default_factory=dict)
+    complete: bool = True
 
 
 def profile_keys(key: str, *tables: DataFrame) -> list[KeyProfile]:
-    """Profile the join key of each table, in one job that shuffles only fixed-size sketches."""
-    frequent = F.expr(f"approx_top_k(`{key}`, {_SKETCH_KEYS}, {_SKETCH_KEYS})")
-    heavy = F.filter(frequent, lambda entry: entry["item"].isNotNull() & (entry["count"] >= MIN_HEAVY_ROWS))
-    summaries = union_all(
-        table.select(key)
-        .coalesce(_MAX_SKETCHES)
-        .agg(F.lit(number).alias("number"), F.count("*").alias("rows"), heavy.alias("heavy"))
-        for number, table in enumerate(tables)
-    )
-    return [KeyProfile(rows, dict(heavy)) for _, rows, heavy in sorted(summaries.collect())]
+    """Profile the join key of each table. A sample names the suspects, and only those are counted in full.
+
+    The sample is a share of the rows, so a heavy key stands out in it however large the table is.
+    """
+
+    def profile(table: DataFrame) -> KeyProfile:
+        sampled = table.select(F.when(F.rand(0) < _SAMPLE_SHARE, F.col(key)).alias(key)).groupBy(key).count()
+        suspect = F.when(F.col("count") >= MIN_HEAVY_ROWS * _SAMPLE_SHARE / 2, F.col(key)).alias(key)
+        # Every sampled row is counted under its key if that is a suspect, and all rows under null.
+        tallies = sampled.select(F.explode(F.array_distinct(F.array(F.lit(None), suspect))).alias(key), "count")
+        ranked = tallies.groupBy(key).agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), key)
+        (_, rows), *suspects = ranked.limit(MAX_HEAVY_KEYS + 2).collect() or [(None, 0)]
+        if not suspects:
+            return KeyProfile(rows)
+        counted = table.where(F.col(key).isin([value for value, _ in suspects[:MAX_HEAVY_KEYS]])).groupBy(key).count()
+        heavy = dict(counted.where(F.col("count") >= MIN_HEAVY_ROWS).collect())
+        return KeyProfile(rows, heavy, complete=len(suspects) <= MAX_HEAVY_KEYS)
+
+    return run_together(tables[0].sparkSession, [partial(profile, table) for table in tables])
 
 
 def plan_pieces(spark: SparkSession, left: KeyProfile, right: KeyProfile) -> tuple[Pieces, Pieces]:
@@ -68,35 +80,44 @@ def plan_pieces(spark: SparkSession, left: KeyProfile, right: KeyProfile) -> tup
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, key: str, profiles: Sequence[KeyProfile] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    profiles: Sequence[KeyProfile] | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """The inner join on ``key``, with each heavy key salted over as many tasks as its size calls for.
+    """The inner join on ``key`` and ``also_on``, with each heavy key salted over as many tasks as it calls for.
 
     Each side's heavy rows are cut into pieces and their partners are repeated once per piece, so a key
-    that is heavy on both sides becomes a grid in which every pair of rows meets exactly once.
+    that is heavy on both sides becomes a grid in which every pair of rows meets exactly once. The salt is
+    made of all columns and nothing is pushed below it, so select and filter both sides first.
     """
     profiles = profiles or profile_keys(key, left, right)
-    return salted_join(left, right, key, *plan_pieces(left.sparkSession, *profiles))
+    return salted_join(left, right, key, *plan_pieces(left.sparkSession, *profiles), also_on)
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str, profile: KeyProfile | None = None) -> DataFrame:
     """The rows of ``table`` for the distinct keys in ``wanted``, with any other columns that it has.
 
-    Store ``wanted`` first. Spark then knows its size, and while that is small it does not shuffle ``table``.
+    Store ``wanted`` first, as it is measured. While it is small, ``table`` is neither profiled nor shuffled.
     """
+    if fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted), key)
     return balanced_join(table, wanted, key, [profile or profile_keys(key, table)[0], KeyProfile()])
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, left_pieces: Pieces, right_pieces: Pieces) -> DataFrame:
-    """The inner join on ``key``, with the named keys of each side cut into the given numbers of pieces."""
-    keys = [key]
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, left_pieces: Pieces, right_pieces: Pieces, also_on: Sequence[str] = ()
+) -> DataFrame:
+    """The inner join on ``key`` and ``also_on``, with the named keys of each side cut into so many pieces."""
+    salts = []
     if left_pieces:
         left, right = _salt(left, right, key, left_pieces, "_left_piece")
-        keys.append("_left_piece")
+        salts.append("_left_piece")
     if right_pieces:
         right, left = _salt(right, left, key, right_pieces, "_right_piece")
-        keys.append("_right_piece")
-    return left.join(right, keys).drop(*keys[1:])
+        salts.append("_right_piece")
+    return left.join(right, [key, *also_on, *salts]).drop(*salts)
 
 
 def weighted_join(
@@ -109,8 +130,7 @@ def weighted_join(
     are needed first: the narrower the sides, the further they collapse.
     """
     profiles = profiles or profile_keys(key, left, right)
-    heavy = {value for profile in profiles for value in profile.heavy}
-    left, right = _collapse(left, key, heavy, "_left_copies"), _collapse(right, key, heavy, "_right_copies")
+    left, right = _collapse(left, key, profiles, "_left_copies"), _collapse(right, key, profiles, "_right_copies")
     joined = balanced_join(left, right, key, profiles)
     copies = F.col("_left_copies") * F.col("_right_copies")
     return joined.withColumn(COPIES, copies).drop("_left_copies", "_right_copies")
@@ -121,6 +141,29 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to broadcast, by its rows and by their bytes."""
+    size = F.sum(F.octet_length(F.struct("*").cast("string")))
+    ((rows, total_bytes),) = table.agg(F.count("*"), F.coalesce(size, F.lit(0))).collect()
+    return rows <= MAX_BROADCAST_ROWS and total_bytes <= MAX_BROADCAST_BYTES
+
+
+def heavy_keys(profiles: Sequence[KeyProfile]) -> list[object]:
+    """The keys that are heavy in any of the tables."""
+    return sorted({value for profile in profiles for value in profile.heavy})
+
+
+def expand_copies(weighted: DataFrame) -> DataFrame:
+    """A row per ``copy`` (from 1) of stored weighted rows. A row with very many is expanded by many tasks."""
+    pieces, is_heavy = weighted.withColumn("_first", F.lit(1).cast("bigint")), F.col(COPIES) > _COPIES_PER_PIECE
+    if not weighted.where(is_heavy).isEmpty():
+        starts = F.explode(F.sequence("_first", COPIES, F.lit(_COPIES_PER_PIECE)))
+        heavy = pieces.where(is_heavy).withColumn("_first", starts)
+        pieces = pieces.where(~is_heavy).unionByName(heavy.repartition(shuffle_partitions(weighted.sparkSession)))
+    last = F.least(F.col("_first") + _COPIES_PER_PIECE - 1, F.col(COPIES))
+    return pieces.withColumn("copy", F.explode(F.sequence("_first", last))).drop("_first", COPIES)
+
+
 def _salt(cut: DataFrame, repeated: DataFrame, key: str, pieces: Pieces, salt: str) -> tuple[DataFrame, DataFrame]:
     lookup = F.create_map(*(F.lit(part) for entry in pieces.items() for part in entry))
     count = F.coalesce(lookup.cast(f"map<{dict(cut.dtypes)[key]}, int>")[F.col(key)], F.lit(1))
@@ -130,10 +173,14 @@ def _salt(cut: DataFrame, repeated: DataFrame, key: str, pieces: Pieces, salt: s
     return cut.withColumn(salt, piece), repeated.withColumn(salt, every_piece)
 
 
-def _collapse(rows: DataFrame, key: str, heavy: Collection[object], count: str) -> DataFrame:
+def _collapse(rows: DataFrame, key: str, profiles: Sequence[KeyProfile], count: str) -> DataFrame:
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(*rows.columns).agg(F.count("*").alias(count))
+
+    if not all(profile.complete for profile in profiles):
+        return counted(rows)
     single = rows.withColumn(count, F.lit(1).cast("bigint"))
-    if not heavy:
+    if not heavy_keys(profiles):
         return single
-    is_heavy = F.col(key).isin(*heavy)
-    counted = rows.where(is_heavy).groupBy(*rows.columns).agg(F.count("*").alias(count))
-    return single.where(~is_heavy).unionByName(counted)
+    is_heavy = F.col(key).isin(heavy_keys(profiles))
+    return single.where(~is_heavy).unionByName(counted(rows.where(is_heavy)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreduel.models import challenger, grading, logistic, multivariate, validation
 from scoreduel.models.conversion import conversion_lines
 from scoreduel.operators import sampling
-from scoreduel.operators.cohort import COHORT_COLUMNS, first_loans
+from scoreduel.operators.cohort import COHORT_COLUMNS, build_cohort, lowest_loans
 from scoreduel.operators.merge import merge_scores
 from scoreduel.plans.analysis import run_analysis, run_challenger
 from scoreduel.schemas import COPIES, DTI, FICO, LABEL, LOAN_ID, LTV, POOL, QUARTER, RATE, VS4
@@ -22,7 +22,7 @@ def compare_scores(spark: SparkSession, folder: str) -> DataFrame:
 def limit_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """The 100,000 cohort rows with the lowest loan numbers, for a quick, repeatable look."""
     portfolio = Portfolio(spark, folder)
-    first = first_loans(portfolio.cohort(), tape=portfolio.tape)
+    first = lowest_loans(build_cohort, [portfolio.tape, portfolio.scores])
     return first.select(F.inline(F.array_repeat(F.struct(*COHORT_COLUMNS), F.col(COPIES).cast("int"))))
 
 

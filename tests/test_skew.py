@@ -1,10 +1,11 @@
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from scoreduel.operators import merge, quality, skew
-from scoreduel.operators.cohort import build_cohort, first_loans
+from scoreduel.operators.cohort import build_cohort, first_loans, lowest_loans
 from scoreduel.operators.discrimination import rank_scores
 from tests.support import assert_same_rows, physical_plan
 
@@ -85,6 +86,33 @@ def test_a_loan_heavy_on_both_sides_is_never_multiplied_out(spark):
     assert quality.valid_loans(tape, scores).count() == 0
 
 
+def test_a_heavy_key_is_seen_however_small_its_share(spark):
+    rows = spark.range(10_000_000).select(F.when(F.col("id") % 2_000 == 0, -1).otherwise(F.col("id")).alias("key"))
+    assert skew.weighted_join(rows, rows.alias("other"), "key").where("key = -1").collect() == [(-1, 25_000_000)]
+
+
+def test_heavy_keys_beyond_the_listed_ones_are_not_multiplied_out(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 2)
+    rows = spark.range(10_000).select((F.col("id") % 5).alias("key"))
+    assert sorted(skew.weighted_join(rows, rows.alias("other"), "key").collect()) == [(n, 4_000_000) for n in range(5)]
+
+
+def test_a_heavy_loan_does_not_stop_pruning_or_pushdown(shuffling, sample, tmp_path):
+    shuffling.conf.set("spark.sql.maxMetadataStringLength", 2_000)
+    lowest = sample.cohort().agg(F.min("loan_identifier")).first()[0]
+    copies = F.explode(F.sequence(F.lit(1), F.when(F.col("loan_identifier") == lowest, 5_000).otherwise(1)))
+    sample.tape.withColumn("copy", copies).drop("copy").write.parquet(str(tmp_path / "tape"))
+    tables = [shuffling.read.parquet(path) for path in (str(tmp_path / "tape"), sample.path("loan_scores"))]
+
+    preview = physical_plan(merge.preview_of_merge(*tables))
+    assert "_left_piece" in preview
+    assert [schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", preview)] == [3, 3]
+    capped = physical_plan(lowest_loans(build_cohort, tables, 100))
+    assert "_left_piece" in capped
+    bounds = re.findall(rf"PushedFilters: .*(LessThanOrEqual|EqualTo)\(loan_identifier,{lowest}\)", capped)
+    assert len(bounds) == capped.count("FileScan")
+
+
 def test_only_a_counted_small_table_is_broadcast(shuffling):
     def plan(row_count):
         return physical_plan(shuffling.range(9).join(skew.broadcast_if_small(shuffling.range(9), row_count), "id"))
