@@ -12,7 +12,8 @@ from scoreduel.operators.skew import profile_keys
 from scoreduel.schemas import LOAN_ID, TAPE_FIELD_TYPES
 from scoreduel.sources.delimited import Delivery, infer_tape_types, read_scores, read_tape
 from scoreduel.sources.layout import TapeLayout
-from scoreduel.sources.parquet import replace_folder
+from scoreduel.sources.parquet import replace_folder, require_apart
+from scoreduel.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +58,13 @@ def merge_files(
     single_file: bool = False,
 ) -> MergeResult:
     """:func:`run_merge` for files, folders or globs of delimited text."""
+    require_apart(spark, output_path, [tape_path, scores_path, layout_path])
     tape = Delivery.from_files(spark, tape_path, header=tape_header)
     scores, layout = Delivery.from_files(spark, scores_path), TapeLayout.read(spark, layout_path)
     return run_merge(tape, scores, layout, output_path, infer_types=infer_types, single_file=single_file)
 
 
+@scratch_scope()
 def run_merge(
     tape_files: Delivery,
     score_files: Delivery,

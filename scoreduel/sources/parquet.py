@@ -1,6 +1,8 @@
 """Parquet folders: plain ones, and a store arranged for lookups by quarter and score."""
 
 import re
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,10 @@ from scoreduel.sources.files import Folder
 
 _QUARTER_FOLDER = "quarter_key"
 
-# What a stopped write can leave behind.
-_PARQUET_OUTPUT = re.compile(rf"_temporary|\.spark-staging-.*|.*\.parquet|{_QUARTER_FOLDER}=.*")
+# The names that Spark gives to what a write makes, or leaves behind when it is stopped.
+_PARQUET_OUTPUT = re.compile(
+    rf"\.?(_SUCCESS|part-[0-9]{{5,}}\b.*\.parquet)(\.crc)?|_temporary|\.spark-staging-.*|{_QUARTER_FOLDER}=x[0-9A-F]*"
+)
 
 
 def replace_folder(rows: DataFrame, path: str, *, single_file: bool = False) -> DataFrame:
@@ -54,13 +58,22 @@ def range_totals(loans: DataFrame, low: int, high: int) -> DataFrame:
     )
 
 
+def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Raise :class:`NotAnOutputError` if a folder that is to be written is, or contains, one of the inputs."""
+    target = f"{Folder(spark, output).uri}/"
+    for source in inputs:
+        if f"{Folder(spark, source).uri}/".startswith(target):
+            raise NotAnOutputError(f"Refusing to write to {output}, which holds the input {source}")
+
+
 def _overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier Parquet output, so that a mistyped path cannot wipe anything else."""
-    folder = Folder(rows.sparkSession, path)
-    if not folder.has("_SUCCESS"):
-        foreign = [name for name in folder.names() if not _PARQUET_OUTPUT.fullmatch(name)]
-        if foreign:
-            raise NotAnOutputError(f"Refusing to overwrite {path}, which holds {foreign[0]}")
+    names = Folder(rows.sparkSession, path).names()
+    foreign = [name for name in names if not _PARQUET_OUTPUT.fullmatch(name)]
+    if foreign:
+        raise NotAnOutputError(f"Refusing to overwrite {path}, which holds {foreign[0]}")
+    if names:
+        require_apart(rows.sparkSession, path, {unquote(file).rpartition("/")[0] for file in rows.inputFiles()})
     return rows.write.mode("overwrite")
 
 
