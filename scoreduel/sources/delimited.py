@@ -9,20 +9,21 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreduel.functions.parsing import is_blank, is_plain_decimal, parse, split_fields
 from scoreduel.operators.frames import literal_rows, named
-from scoreduel.operators.skew import broadcast_if_small
+from scoreduel.operators.skew import broadcast_if_small, fits_broadcast
 from scoreduel.schemas import SCORE_FIELDS, TAPE_FIELD_TYPES
-from scoreduel.sources.files import task_file_system
+from scoreduel.sources.files import Folder, task_file_system
 from scoreduel.sources.layout import TapeLayout
 from scoreduel.workspace import checkpoint
 
-# Makes Spark's CSV reader return whole lines, while it still splits large files and drops their headers.
-_WHOLE_LINES = {"sep": "\0", "quote": "", "lineSep": "\n"}
+# A table of this name in a folder lists, as ``base_name``, files that are no longer part of the delivery.
+WITHDRAWN = "_withdrawn"
 
 # From narrowest to widest: each type can hold every value of those before it.
 _INFERRED_TYPES = ["int", "bigint", "double", "string"]
@@ -50,24 +51,28 @@ class Delivery:
     def from_files(cls, spark: SparkSession, path: str, *, header: bool = True) -> "Delivery":
         """UTF-8 files with LF or CRLF line ends at a path, folder or glob. ``file_name`` is the full path.
 
-        With ``header=False`` line 1 is a record too, for tapes that are delivered without a header. Spark's
-        reader also counts a line of nothing but tabs or control characters as blank.
+        With ``header=False`` line 1 is a record too, for tapes that are delivered without a header. Files that
+        a folder lists as withdrawn are left out.
         """
         file_name = F.col("_metadata.file_path").alias("file_name")
         files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(file_name)
-        tops = files.mapInArrow(_read_tops, "file_name string, header string, line_text string")
-        tops = checkpoint(tops.hint("rebalance"))
-
-        body = spark.read.csv(path, "line_text string", header=header, recursiveFileLookup=True, **_WHOLE_LINES)
-        lines = body.select(file_name, F.rtrim("line_text", F.lit("\r")).alias("line_text"))
-        if header:
-            lines = lines.unionByName(tops.drop("header"))
-        return cls(tops.drop("line_text"), lines.where(~is_blank(F.col("line_text"))))
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        line = F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
+        dropped = _is_first_line() if header else F.lit(False)
+        marked = text.select(file_name, line.alias("line_text"), dropped.alias("dropped"))
+        lines = marked.where(~F.col("dropped") & ~is_blank(F.col("line_text"))).drop("dropped")
+
+        if Folder(spark, path).has(WITHDRAWN):
+            names = spark.read.parquet(f"{path}/{WITHDRAWN}/names")
+            withdrawn = broadcast_if_small(names, names.count())
+            is_listed = F.substring_index("file_name", "/", -1) == F.col("base_name")
+            files, lines = (rows.join(withdrawn, is_listed, "left_anti") for rows in (files, lines))
+        return cls(files.mapInArrow(_read_headers, "file_name string, header string"), lines)
 
     def lines_with(self, **from_header: Column) -> DataFrame:
         """The lines, each with values that are worked out once per file from its ``header``."""
-        per_file = self.headers.select("file_name", *named(from_header))
-        return self.lines.join(broadcast_if_small(per_file, self.headers.count()), "file_name", "left")
+        per_file = checkpoint(self.headers.select("file_name", *named(from_header)))
+        return self.lines.join(F.broadcast(per_file) if fits_broadcast(per_file) else per_file, "file_name", "left")
 
 
 def record_lines(numbered: DataFrame) -> DataFrame:
@@ -102,7 +107,10 @@ def read_scores(delivery: Delivery) -> DataFrame:
 
 def infer_field_types(delivery: Delivery, layout: TapeLayout) -> DataFrame:
     """Per file and position, the narrowest type that holds every value. Repeated headers are left out."""
-    lines = delivery.lines_with(header=F.col("header")).where(~F.col("line_text").eqNullSafe(F.col("header")))
+    # Only a header's size and digest travel to the lines, as it may be of any length.
+    described = delivery.lines_with(header_bytes=F.octet_length("header"), header_digest=F.sha2("header", 256))
+    same_size = F.octet_length("line_text").eqNullSafe(F.col("header_bytes"))
+    lines = described.where(~(same_size & (F.sha2("line_text", 256) == F.col("header_digest"))))
     pieces = lines.select("file_name", F.posexplode(split_fields(F.col("line_text"))).alias("index", "piece"))
     values = pieces.withColumn("value", F.trim("piece"))
 
@@ -149,20 +157,32 @@ def _typed(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return fields.withColumns({name: parse(F.col(name), sql_type) for name, sql_type in types.items()})
 
 
-def _read_tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read only the top of each file.
+def _is_first_line() -> Column:
+    """Whether a row of a text scan opens its file, as it does if it opens a split that starts at byte 0.
 
-    The CSV reader takes a file's first non-blank line for its header. If line 1 is blank, that line is
-    really a record, and it is returned as ``line_text`` so that it is not lost.
+    A task reads its splits one after another, so that is where the file changes. Only a number per row goes
+    to Python.
     """
-    schema = pa.schema(dict.fromkeys(("file_name", "header", "line_text"), pa.string()))
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            previous = np.append(previous[-1], batch.to_numpy())
+            yield pa.array(previous[1:] != previous[:-1])
+
+    at_top = F.col("_metadata.file_block_start") == 0
+    opened_file = F.when(at_top, F.xxhash64("_metadata.file_path")).otherwise(0)
+    return at_top & differs_from_previous.asNondeterministic()(opened_file)
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read only the first line of each file."""
+
+    def first_line(name: str) -> str:
+        file_system, path = task_file_system(unquote(name))
+        with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace", "\n") as text:
+            return text.readline().removesuffix("\n").removesuffix("\r")
+
     for batch in batches:
-        tops = []
-        for name in batch["file_name"].to_pylist():
-            file_system, path = task_file_system(unquote(name))
-            with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace", "\n") as text:
-                lines = (line.rstrip("\r\n") for line in text)
-                header = next(lines, "")
-                record = None if header.strip() else next(filter(str.strip, lines), None)
-            tops.append({"file_name": name, "header": header, "line_text": record})
-        yield pa.RecordBatch.from_pylist(tops, schema)
+        yield batch.append_column("header", pa.array(map(first_line, batch["file_name"].to_pylist()), pa.string()))

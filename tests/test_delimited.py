@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreduel.errors import DataError
+from scoreduel.operators import skew
+from scoreduel.operators.frames import literal_rows
 from scoreduel.plans.merge import merge_files
 from scoreduel.queries import with_shared_tables
 from scoreduel.queries.ingestion import apply_layout
@@ -33,6 +35,38 @@ def test_files_give_the_same_records_even_when_split(spark, awkward, tmp_path, l
     assert_records(read_scores(scores), awkward, "score_records")
 
 
+@pytest.mark.parametrize("split_bytes", [16, 1 << 20])
+def test_files_and_line_tables_agree_on_control_characters_and_odd_first_lines(spark, tmp_path, split_bytes):
+    # The damaged lines are made up for the test.
+    body = ["1|A\0B|700", "\t", "\x1a", "   ", "", "#2|x|710", "a|b", "3|ends in a return\r", "\0"]
+    first_lines = ["a|b", "\x01", "\u00a0", "", " ", "\t", "#", "1|A\0B|700"]
+    numbered = []
+    for name, first in enumerate(first_lines):
+        (tmp_path / str(name)).write_bytes("\r\n".join([first, *body]).encode())
+        numbered += [(str(name), *line) for line in enumerate([first, *body], 1)]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 3)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    files = Delivery.from_files(session, str(tmp_path))
+    table = Delivery.from_line_table(literal_rows(spark, numbered, "file_name string, line_no int, line_text string"))
+    assert table.lines.count() == 7 * len(first_lines)
+    for found, expected in (files.lines, table.lines), (files.headers, table.headers):
+        by_base_name = found.withColumn("file_name", F.substring_index("file_name", "/", -1))
+        assert_same_rows(by_base_name.collect(), expected.collect())
+
+
+def test_long_headers_are_not_broadcast(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
+    lines = session.range(1, 3).selectExpr("'a' AS file_name", "id AS line_no", "repeat('x', 2000) AS line_text")
+    delivery = Delivery.from_line_table(lines.withColumn("file_name", F.concat("file_name", F.signum("line_no"))))
+    assert "Broadcast" in physical_plan(delivery.lines_with(size=F.length("header")))
+    assert "Broadcast" not in physical_plan(delivery.lines_with(header=F.col("header")))
+
+
 def test_compressed_files_and_byte_order_marks(spark, tmp_path):
     (tmp_path / "a.txt.gz").write_bytes(gzip.compress(b"vs4_trimerge|loan_identifier\n700|1"))
     (tmp_path / "b.txt").write_text("loan_identifier|vs4_trimerge\n2|710\n", "utf-8-sig")
