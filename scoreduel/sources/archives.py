@@ -7,24 +7,28 @@ fields are parsed by Spark. A bad archive is reported and never stops the others
 import io
 import lzma
 import struct
+import uuid
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import IO
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scoreduel.sources.delimited import read_tape, record_lines
+from scoreduel.operators.skew import broadcast_if_small
+from scoreduel.sources.delimited import WITHDRAWN, read_tape, record_lines
 from scoreduel.sources.files import Folder, StoredFile, task_file_system
 from scoreduel.sources.layout import TapeLayout
-from scoreduel.workspace import scratch_table
+from scoreduel.sources.parquet import replace_folder
+from scoreduel.workspace import scratch_table, spread_over_cores
 
 # An archive's tape is its first member whose name ends in the suffix or contains the marker. Case matters.
 TAPE_SUFFIX = ".csv"
@@ -37,6 +41,8 @@ UNREADABLE = "unreadable"
 Content = bytes | str | None
 
 _CHUNK_BYTES = 4 << 20
+_TAPE_FILE = "archive-%s.csv"
+_ANY_TAPE_FILE = r"^archive--?[0-9]+\.csv$"
 
 # What zipfile raises on damaged, encrypted or unsupported content.
 _DAMAGE = (
@@ -52,6 +58,13 @@ _DAMAGE = (
 )
 
 
+class _Unusable(Exception):
+    """An archive gives no tape."""
+
+    def __init__(self, outcome: str) -> None:
+        self.outcome = outcome
+
+
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded ZIP files as archive rows, identified by a hash of their path.
 
@@ -75,14 +88,19 @@ def list_members(archives: DataFrame) -> DataFrame:
 def extract_tapes(archives: DataFrame, raw_folder: str) -> DataFrame:
     """Write each tape to ``raw_folder`` as ``archive-<id>.csv``, byte for byte, and return every outcome.
 
-    A file appears under its name only when complete, so retried tasks and reruns simply replace it. Other
-    files in the folder are left alone. The outcomes are stored next to the tapes, in ``_outcomes``.
+    A file appears under its name only when complete, so retried tasks and reruns simply replace it. Tapes of
+    earlier runs that this one did not extract are listed as withdrawn, which takes them out of the folder's
+    ``Delivery``; no file is deleted. The outcomes are stored next to the tapes, in ``_outcomes``.
     """
-    folder = Folder(archives.sparkSession, raw_folder).uri
+    spark = archives.sparkSession
+    folder = Folder(spark, raw_folder)
+    was_used = bool(folder.names())
     schema = "archive_id bigint, outcome string, member_name string, tape_bytes bigint, line_count bigint"
-    outcomes = _describe_each(archives, partial(_extract, folder), schema)
-    outcomes.write.mode("overwrite").parquet(f"{folder}/_outcomes/report")
-    return archives.sparkSession.read.schema(schema).parquet(f"{folder}/_outcomes/report")
+    outcomes = _describe_each(spread_over_cores(archives), partial(_extract, folder.uri), schema)
+    outcomes = replace_folder(outcomes, f"{folder.uri}/_outcomes/report")
+    if was_used:
+        replace_folder(_stale_tapes(folder.uri, outcomes), f"{folder.uri}/{WITHDRAWN}/names")
+    return outcomes
 
 
 def scan_archives(archives: DataFrame, layout: TapeLayout) -> tuple[DataFrame, DataFrame]:
@@ -92,9 +110,21 @@ def scan_archives(archives: DataFrame, layout: TapeLayout) -> tuple[DataFrame, D
     parsing is shared among many tasks even if a single archive holds most of the data.
     """
     schema = "archive_id bigint, outcome string, line_no bigint, line_text string"
-    lines = scratch_table(archives.select("archive_id", "content").mapInArrow(_unpack, schema), "tape-lines")
-    records = read_tape(record_lines(lines).drop("outcome"), layout)
-    return records, lines.where(F.col("outcome") != EXTRACTED).select("archive_id", "outcome")
+    unpacked = spread_over_cores(archives).select("archive_id", "content").mapInArrow(_unpack, schema)
+    lines = scratch_table(unpacked, "tape-lines")
+    failures = lines.where(F.col("outcome") != EXTRACTED)
+    # A checksum fails only at the end of its tape, by when a long one has given lines.
+    failed_late = failures.where(F.col("line_no") > 1).select("archive_id")
+    if late_count := failed_late.count():
+        lines = lines.join(broadcast_if_small(failed_late, late_count), "archive_id", "left_anti")
+    return read_tape(record_lines(lines).drop("outcome"), layout), failures.select("archive_id", "outcome")
+
+
+def _stale_tapes(raw_folder: str, outcomes: DataFrame) -> DataFrame:
+    files = outcomes.sparkSession.read.format("binaryFile").load(raw_folder, recursiveFileLookup=True)
+    names = files.select(F.substring_index("path", "/", -1).alias("base_name"))
+    current = outcomes.where(F.col("outcome") == EXTRACTED).select(F.format_string(_TAPE_FILE, "archive_id"))
+    return names.where(F.col("base_name").rlike(_ANY_TAPE_FILE)).subtract(current)
 
 
 def _as_archives(files: DataFrame, content: str) -> DataFrame:
@@ -135,23 +165,37 @@ def _find_tape(members: list[zipfile.ZipInfo]) -> zipfile.ZipInfo | None:
     return next(tapes, None)
 
 
-def _chunks(stream: IO[bytes]) -> Iterator[bytes]:
-    with stream:
-        yield from iter(partial(stream.read, _CHUNK_BYTES), b"")
+@contextmanager
+def _watching_for_damage() -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as error:
+        raise _Unusable(UNREADABLE) from error
+
+
+def _chunks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
+    """Inflate a member. Its checksum and size are tested at the end, so only then can the chunks be trusted."""
+    size = 0
+    with _watching_for_damage(), archive.open(member) as stream:
+        while chunk := stream.read(_CHUNK_BYTES):
+            size += len(chunk)
+            yield chunk
+    if size != member.file_size:
+        raise _Unusable(UNREADABLE)
 
 
-def _open_tape(content: Content) -> tuple[str, IO[bytes] | None]:
-    """An archive's outcome and its opened tape. All checksums are tested first, so damage leaves no rows."""
+def _open_tape(content: Content) -> tuple[str, Iterator[bytes]]:
+    """The name and the chunks of an archive's tape, once all its other members have proved intact."""
     source = _open(content)
-    try:
+    with _watching_for_damage():
         archive = zipfile.ZipFile(source)
-        for member in archive.infolist():
-            if sum(map(len, _chunks(archive.open(member)))) != member.file_size:
-                return UNREADABLE, None
-    except _DAMAGE:
-        return UNREADABLE, None
     tape = _find_tape(archive.infolist())
-    return (EXTRACTED, archive.open(tape)) if tape else (NO_TAPE, None)
+    for member in archive.infolist():
+        if member is not tape:
+            deque(_chunks(archive, member), maxlen=0)
+    if tape is None:
+        raise _Unusable(NO_TAPE)
+    return tape.filename, _chunks(archive, tape)
 
 
 def _members(archive_id: int, content: Content) -> list[tuple]:
@@ -168,42 +212,63 @@ def _members(archive_id: int, content: Content) -> list[tuple]:
 
 
 def _extract(raw_folder: str, archive_id: int, content: Content) -> list[tuple]:
-    outcome, tape = _open_tape(content)
-    if tape is None:
-        return [(archive_id, outcome, None, None, None)]
+    try:
+        member_name, chunks = _open_tape(content)
+        return [(archive_id, EXTRACTED, member_name, *_publish(chunks, raw_folder, _TAPE_FILE % archive_id))]
+    except _Unusable as unusable:
+        return [(archive_id, unusable.outcome, None, None, None)]
+
 
+def _publish(chunks: Iterator[bytes], raw_folder: str, name: str) -> tuple[int, int]:
+    """Write a hidden file, give it its name if it turns out whole, and return its bytes and lines."""
     file_system, folder = task_file_system(raw_folder)
     file_system.create_dir(folder)
-    name = f"archive-{archive_id}.csv"
-    unfinished = f"{folder}/.{name}.{TaskContext.get().taskAttemptId()}"
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     size, line_ends, open_ended = 0, 0, False
-    with file_system.open_output_stream(unfinished) as target:
-        for chunk in _chunks(tape):
-            size += target.write(chunk)
-            line_ends += chunk.count(b"\n")
-            open_ended = not chunk.endswith(b"\n")
+    try:
+        with file_system.open_output_stream(unfinished) as target:
+            for chunk in chunks:
+                size += target.write(chunk)
+                line_ends += chunk.count(b"\n")
+                open_ended = not chunk.endswith(b"\n")
+    except _Unusable:
+        file_system.delete_file(unfinished)
+        raise
     file_system.move(unfinished, f"{folder}/{name}")
-    return [(archive_id, outcome, tape.name, size, line_ends + open_ended)]
+    return size, line_ends + open_ended
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each tape's numbered lines. An archive without a readable tape gives one row, with a null line."""
+    """Each tape's numbered lines. An archive without a readable tape ends on a null line with its outcome."""
+
+    def numbered(archive_id: int, outcome: str, first_line_no: int, lines: list[str | None]) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "archive_id": pa.repeat(archive_id, len(lines)),
+                "outcome": pa.repeat(outcome, len(lines)),
+                "line_no": first_line_no + np.arange(len(lines), dtype=np.int64),
+                "line_text": pa.array(lines, pa.string()),
+            }
+        )
+
     for archive_id, content in (archive for batch in batches for archive in _contents(batch)):
-        outcome, tape = _open_tape(content)
         next_line_no = 1
-        for lines in _line_chunks(tape) if tape else [[None]]:
-            yield pa.record_batch(
-                {
-                    "archive_id": pa.repeat(archive_id, len(lines)),
-                    "outcome": pa.repeat(outcome, len(lines)),
-                    "line_no": next_line_no + np.arange(len(lines), dtype=np.int64),
-                    "line_text": pa.array(lines, pa.string()),
-                }
-            )
-            next_line_no += len(lines)
-
-
-def _line_chunks(tape: IO[bytes]) -> Iterator[list[str]]:
-    with io.TextIOWrapper(tape, "utf-8", "replace", newline="\n") as text:
-        while lines := text.readlines(_CHUNK_BYTES):
-            yield [line.removesuffix("\n").removesuffix("\r") for line in lines]
+        try:
+            for lines in _line_chunks(_open_tape(content)[1]):
+                yield numbered(archive_id, EXTRACTED, next_line_no, lines)
+                next_line_no += len(lines)
+        except _Unusable as unusable:
+            yield numbered(archive_id, unusable.outcome, next_line_no, [None])
+
+
+def _line_chunks(chunks: Iterator[bytes]) -> Iterator[list[str]]:
+    def lines_of(text: bytes) -> list[str]:
+        return [line.removesuffix("\r") for line in text.decode(errors="replace").split("\n")]
+
+    rest = b""
+    for chunk in chunks:
+        whole_lines, line_end, rest = (rest + chunk).rpartition(b"\n")
+        if line_end:
+            yield lines_of(whole_lines)
+    if rest:
+        yield lines_of(rest)

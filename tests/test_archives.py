@@ -1,12 +1,15 @@
 import zipfile
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from scoreduel.plans.extract import run_extract
 from scoreduel.queries import ingestion, streams
-from scoreduel.sources.archives import read_archive_folder, scan_archives
+from scoreduel.sources import archives as archive_source
+from scoreduel.sources.archives import extract_tapes, read_archive_folder, scan_archives
+from scoreduel.sources.delimited import Delivery, read_tape
 from scoreduel.sources.files import task_file_system
 from tests.portfolios import zipped
 from tests.support import assert_same_rows, unpack, unpacked_records
@@ -43,6 +46,47 @@ def test_extracted_files_equal_their_members(awkward, contents, tmp_path, caplog
     assert "unreadable" in caplog.text and "no_tape" in caplog.text
 
 
+def test_a_rerun_replaces_the_delivery_and_leaves_foreign_files_alone(spark, tmp_path):
+    def extract(contents):
+        extract_tapes(spark.createDataFrame(contents.items(), "archive_id bigint, content binary"), str(tmp_path))
+        return sorted(row.line_text for row in Delivery.from_files(spark, str(tmp_path)).lines.collect())
+
+    tapes = {number: zipped([("tape.csv", f"header\nloan {number}")]) for number in (1, 2, -3)}
+    (tmp_path / "by-hand.csv").write_text("header\nadded")
+    assert extract(tapes) == ["added", "loan -3", "loan 1", "loan 2"]
+    assert extract({1: tapes[1], 2: b"not an archive"}) == ["added", "loan 1"]
+    assert extract({2: tapes[2], 11: tapes[1]}) == ["added", "loan 1", "loan 2"]
+    assert (tmp_path / "by-hand.csv").read_text() == "header\nadded"
+
+
+def test_extracted_and_scanned_records_agree_on_control_characters(spark, sample, tmp_path):
+    # The damaged lines are made up for the test.
+    content = zipped([("t.csv", "\x01\n1|2||A\0B|x\n\t\n\x1a")])
+    archives = spark.createDataFrame([(1, content)], "archive_id bigint, content binary")
+    extract_tapes(archives, str(tmp_path))
+    extracted = read_tape(Delivery.from_files(spark, str(tmp_path)).lines, sample.layout).drop("file_name")
+    assert extracted.count() == 3
+    assert_same_rows(extracted.collect(), scan_archives(archives, sample.layout)[0].select(extracted.columns).collect())
+
+
+def test_a_checksum_that_fails_after_many_chunks_leaves_nothing(spark, sample, tmp_path):
+    # A made-up archive whose last tape line is altered after its checksum was taken.
+    long_tape = zipped([("t.csv", "h\n" + f"1|2|{'x' * 995}\n" * 9_000 + "last")], zipfile.ZIP_STORED)
+    rows = [(1, long_tape.replace(b"last", b"lost")), (2, zipped([("t.csv", "h\n1|3")]))]
+    archives = spark.createDataFrame(rows, "archive_id bigint, content binary")
+    records, rejected = scan_archives(archives, sample.layout)
+    assert (records.select("loan_identifier").collect(), rejected.collect()) == ([(3,)], [(1, "unreadable")])
+    extract_tapes(archives, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir() if path.is_file()] == ["archive-2.csv"]
+
+
+def test_each_member_is_inflated_once(tmp_path):
+    content = zipped([("readme.txt", "x"), ("t.csv", "h\n1|2")])
+    with patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as opened:
+        assert archive_source._extract(str(tmp_path), 1, content) == [(1, "extracted", "t.csv", 5, 2)]
+    assert opened.call_count == 2
+
+
 def test_scan_gives_the_records_of_all_tapes(spark, awkward, contents):
     scanned = ingestion.scan_archive(spark, awkward.folder)
     assert_same_rows(scanned.collect(), unpacked_records(awkward, contents).select(scanned.columns).collect())
