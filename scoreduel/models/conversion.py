@@ -7,17 +7,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreduel.errors import ConvergenceError
 from scoreduel.functions.loans import MEDIUM_DIVERGENCE
 from scoreduel.functions.statistics import total, weighted_mean
 from scoreduel.operators.frames import literal_rows
 from scoreduel.schemas import COPIES, FICO, VS4
-from scoreduel.workspace import checkpoint
+from scoreduel.workspace import checkpoint, scratch_scope
 
 _LINE_SCHEMA = "loss_name string, pair_count bigint, slope double, intercept double, mean_loss double"
 _MAX_PASSES = 200
 _MIN_DAMPING = 1e-6
 
 
+@scratch_scope()
 def conversion_lines(merged: DataFrame, huber_reach: float = MEDIUM_DIVERGENCE) -> DataFrame:
     """The least-squares line and the Huber line through the weighted rows that have both scores.
 
@@ -62,15 +64,18 @@ def _minimise(centred: DataFrame, reach: float, line: np.ndarray) -> tuple[np.nd
     for _ in range(_MAX_PASSES):
         step = np.linalg.solve(here.near + damping * here.far, here.pull)
         if step @ here.pull <= 1e-18 * (1 + here.loss):
-            break
+            return line, here.loss
         there = _measure(centred, reach, line + step)
         if there.loss <= here.loss * (1 + 1e-14):
             line, here, damping = line + step, there, max(damping / 10, _MIN_DAMPING)
         elif damping < 1:
             damping = min(damping * 100, 1)
+        elif step @ here.pull <= 1e-12 * (1 + here.loss):
+            # What is left to gain is lost in the rounding of the loss.
+            return line, here.loss
         else:
             break
-    return line, here.loss
+    raise ConvergenceError("The search for a conversion line stopped short of the least loss")
 
 
 def _measure(centred: DataFrame, reach: float, line: np.ndarray) -> _Measurement:

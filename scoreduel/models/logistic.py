@@ -4,27 +4,28 @@ Every model minimises the summed log-loss plus half the sum of its squared slope
 an unpenalised intercept.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreduel.errors import ClassTooSmallError
+from scoreduel.errors import ClassTooSmallError, ConvergenceError
 from scoreduel.functions.statistics import sigmoid
-from scoreduel.operators.cohort import count_outcomes, labelled_rows, score_counts
-from scoreduel.operators.frames import literal_rows
-from scoreduel.schemas import COPIES, FICO, LABEL, RIVALS, VS4
+from scoreduel.operators.cohort import score_counts
+from scoreduel.operators.frames import literal_rows, named
+from scoreduel.schemas import FICO, RIVALS, VS4
 from scoreduel.sources.parquet import replace_folder
 
 _MODEL_SCHEMA = "model_name string, intercept double, slopes map<string, double>"
 _FIT_FIELDS = ("slope", "intercept", "log_loss")
 _MAX_STEPS = 500
-_STEP_TOLERANCE = 1e-10
+_GRADIENT_TOLERANCE = 1e-9
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -77,21 +78,31 @@ def fit_score_models(cohort: DataFrame, scores: Sequence[str] = (FICO, VS4)) ->
 
 
 def fit_model(cells: DataFrame, features: Sequence[str]) -> LogisticModel:
-    """Fit a model with any number of inputs with MLlib, on rows that count ``bad`` and ``good`` loans."""
-    ((bad, good),) = count_outcomes(cells).collect()
+    """Fit a model with any number of inputs, on stored rows that count ``bad`` and ``good`` loans.
+
+    Each Newton step is one aggregation, and is halved until it helps. Unlike a quasi-Newton solver, this is not
+    led astray by inputs of wildly different sizes. The fit ends where the gradient vanishes, or else raises
+    :class:`ConvergenceError`.
+    """
+    medians = (F.percentile_approx(name, 0.5, 100) for name in features)
+    ((bad, good, *centre),) = cells.agg(F.sum("bad"), F.sum("good"), *medians).collect()
     if not (bad and good):
         raise ClassTooSmallError("A model needs both current and delinquent loans")
-    # MLlib averages the loss where we sum it, so the penalty is divided by the number of loans too.
-    estimator = LogisticRegression(
-        labelCol=LABEL,
-        weightCol=COPIES,
-        regParam=1 / (bad + good),
-        standardization=False,
-        tol=1e-15,
-        maxIter=_MAX_STEPS,
-    )
-    fitted = estimator.fit(assemble_features(labelled_rows(cells), features))
-    return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+    inputs = {f"x{n}": F.col(name).cast("double") - middle for n, (name, middle) in enumerate(zip(features, centre), 1)}
+    centred = cells.select("bad", "good", F.lit(1.0).alias("x0"), *named(inputs))
+
+    weights = np.array([math.log(bad / good), *[0.0] * len(features)])
+    objective, step, settled = _measure(centred, weights)
+    for _ in range(_MAX_STEPS):
+        if settled:
+            level, *slopes = (weights + step).tolist()
+            return LogisticModel(level - float(np.dot(slopes, centre)), dict(zip(features, slopes)))
+        trial = _measure(centred, weights + step)
+        if trial[0] <= objective * (1 + _ROUNDING):
+            weights, (objective, step, settled) = weights + step, trial
+        else:
+            step = step / 2
+    raise ConvergenceError(f"The model of {', '.join(features)} did not converge in {_MAX_STEPS} steps")
 
 
 def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -126,6 +137,35 @@ def load_models(spark: SparkSession, folder: str) -> dict[str, LogisticModel]:
     return {name: LogisticModel(intercept, slopes) for name, intercept, slopes in rows}
 
 
+def _measure(centred: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, bool]:
+    """The objective at these weights, the Newton step from there, and whether the gradient has vanished."""
+    inputs, upper = [f"x{n}" for n in range(len(weights))], np.triu_indices(len(weights))
+    # As one array, the weights are data to the generated code, which then compiles once for all steps.
+    log_odds = F.zip_with(F.array(*inputs), F.lit(weights), lambda x, weight: x * weight)
+    scored = centred.withColumn("z", F.aggregate(log_odds, F.lit(0.0), lambda a, b: a + b))
+    rates = scored.selectExpr("*", "1 / (1 + exp(-z)) AS p", "1 / (1 + exp(z)) AS q")
+    ((loss, *sums),) = rates.selectExpr(
+        "sum((bad + good) * log1p(exp(-abs(z))) + if(z > 0, good * z, -bad * z))",
+        *(f"sum((good * p - bad * q) * {x})" for x in inputs),
+        *(f"sum((good * p + bad * q) * abs({x}))" for x in inputs),
+        *(f"sum((bad + good) * p * q * {inputs[i]} * {inputs[j]})" for i, j in zip(*upper)),
+    ).collect()
+
+    pull, size, curvatures = np.split(sums, [len(inputs), 2 * len(inputs)])
+    penalised = np.arange(len(weights)) > 0
+    gradient, hessian = pull + penalised * weights, np.diag(penalised * 1.0)
+    hessian[upper] += curvatures
+    scale = np.sqrt(hessian.diagonal() + _ROUNDING)
+    balanced = (hessian + np.triu(hessian, 1).T) / np.outer(scale, scale)
+    step = -np.linalg.lstsq(balanced, gradient / scale)[0] / scale
+    return loss + weights[1:] @ weights[1:] / 2, step, bool(_has_vanished(gradient, size).all())
+
+
+def _has_vanished(gradient: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether a gradient is negligible against the summed ``size`` of the terms that cancel in it."""
+    return np.abs(gradient) <= _GRADIENT_TOLERANCE * (1 + size)
+
+
 def _fit_batch(groups: pa.Array) -> pa.Array:
     present = groups.is_valid().to_numpy(zero_copy_only=False)
     fits = np.zeros((len(_FIT_FIELDS), len(groups)))
@@ -142,31 +182,36 @@ def _newton(group: np.ndarray, score: np.ndarray, bad: np.ndarray, good: np.ndar
     def total(values: np.ndarray) -> np.ndarray:
         return np.bincount(group, values)
 
-    size = total(bad + good)
-    centre = total((bad + good) * score) / size
+    size, lengths = total(bad + good), np.bincount(group)
+    centre = score[np.cumsum(lengths) - 1 - lengths // 2]
     x = score - centre[group]
 
-    def evaluate(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def evaluate(line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         level, slope = line
         log_odds = level[group] + slope[group] * x
         bad_loss, good_loss = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
         p, q = np.exp(-bad_loss), np.exp(-good_loss)
-        error, curvature = good * p - bad * q, (bad + good) * p * q
-        g0, g1 = total(error), total(error * x) + slope
-        h00, h01, h11 = total(curvature) + 1e-12, total(curvature * x), total(curvature * x * x) + 1
-        step = np.array([h01 * g1 - h11 * g0, h01 * g0 - h00 * g1]) / (h00 * h11 - h01 * h01)
-        return total(bad * bad_loss + good * good_loss) + slope**2 / 2, step
+        error, magnitude, curvature = good * p - bad * q, good * p + bad * q, (bad + good) * p * q
+        # Around the pivot, level and slope have no curvature in common and each takes its own step.
+        stiffness = total(curvature) + _ROUNDING
+        pivot = total(curvature * x) / stiffness
+        lever = x - pivot[group]
+        g0, g1 = total(error), total(error * lever) + slope
+        turn = -g1 / (total(curvature * lever**2) + 1)
+        settled = _has_vanished(g0, total(magnitude)) & _has_vanished(g1, total(magnitude * np.abs(lever)))
+        objective = total(bad * bad_loss + good * good_loss) + slope**2 / 2
+        return objective, np.array([-g0 / stiffness - turn * pivot, turn]), settled
 
     line = np.array([np.log(total(bad) / total(good)), np.zeros_like(size)])
-    objective, step = evaluate(line)
+    objective, step, settled = evaluate(line)
     for _ in range(_MAX_STEPS):
-        moving = np.abs(step).max(axis=0) > _STEP_TOLERANCE * (1 + np.abs(line[0]))
-        if not moving.any():
-            break
-        trial_objective, trial_step = evaluate(line + step)
-        accepted = moving & (trial_objective <= objective * (1 + 1e-12))
+        if settled.all():
+            level, slope = line + step
+            return np.array([slope, level - slope * centre, (objective - slope**2 / 2) / size])
+        trial_objective, trial_step, trial_settled = evaluate(line + step)
+        accepted = ~settled & (trial_objective <= objective * (1 + _ROUNDING))
         line = np.where(accepted, line + step, line)
         objective = np.where(accepted, trial_objective, objective)
-        step = np.where(accepted, trial_step, np.where(moving, step / 2, step))
-    level, slope = line + step
-    return np.array([slope, level - slope * centre, (objective - slope**2 / 2) / size])
+        step = np.where(accepted, trial_step, np.where(settled, step, step / 2))
+        settled |= accepted & trial_settled
+    raise ConvergenceError(f"{np.sum(~settled)} one-score model(s) did not converge in {_MAX_STEPS} steps")

@@ -26,15 +26,13 @@ _SCHEMA = (
 def compare_models(cells: DataFrame, inputs: Mapping[str, Sequence[str]]) -> DataFrame:
     """Fit a logistic model per named list of inputs, and measure each on the loans it was fitted to.
 
-    ``cells`` count ``bad`` and ``good`` loans. Each model reads them once, so pass a stored table.
+    ``cells`` count ``bad`` and ``good`` loans. Every step of every fit reads them, so pass a stored table.
     """
 
     def study(name: str, features: Sequence[str]) -> tuple:
-        # The solver passes over its data many times, so loans with equal inputs are counted first.
-        counts = checkpoint(count_outcomes(cells, *features))
-        model = fit_model(counts, features)
-        ((size, log_loss),) = counts.agg(F.sum(loans()), mean_log_loss(model.log_odds(), "bad", "good")).collect()
-        ranked = counts.withColumn("score", -model.log_odds())
+        model = fit_model(cells, features)
+        ((size, log_loss),) = cells.agg(F.sum(loans()), mean_log_loss(model.log_odds(), "bad", "good")).collect()
+        ranked = cells.withColumn("score", -model.log_odds())
         ((auc,),) = continuous_roc_areas(count_outcomes(ranked, "score"), [], _RANGE_WIDTH).select("auc").collect()
         return name, size, model.intercept, model.slopes, log_loss, auc
 
@@ -42,6 +40,7 @@ def compare_models(cells: DataFrame, inputs: Mapping[str, Sequence[str]]) -> Dat
     return literal_rows(spark, run_together(spark, [partial(study, *entry) for entry in inputs.items()]), _SCHEMA)
 
 
+@scratch_scope()
 def combined_score_models(cohort: DataFrame) -> DataFrame:
     """A model of each score alone and one of both, to show whether the scores complement each other."""
     inputs = {"fico": [FICO], "vs4": [VS4], "both": [FICO, VS4]}

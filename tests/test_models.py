@@ -174,6 +174,44 @@ def test_combined_model_is_the_optimum(spark, awkward_folder, cohort):
     assert_same_rows(modelling.combined_score_model(spark, awkward_folder).collect(), expected, 1e-6)
 
 
+@pytest.mark.parametrize(
+    "extremes",
+    [
+        [(2**31 - 1, 700, 0), (700, -(2**31), 1)],
+        [(2**31 - 1, 700, 1), (-(2**31), 2**31 - 1, 0)],
+        [(2**31 - 1, 2**31 - 1, 0)],
+    ],
+)
+def test_extreme_scores_do_not_stop_a_fit_short(spark, medium_folder, extremes):
+    rows = select(medium_folder, "SELECT fico_score, vs4_trimerge, is_delinquent FROM cohort") + extremes
+    *scores, label = np.array(rows, float).T
+    design = np.column_stack([np.ones(len(rows)), *scores])
+
+    def objective(intercept, *slopes):
+        used, weights = [True, *(slope is not None for slope in slopes)], [intercept, *(slope or 0 for slope in slopes)]
+        log_odds = design @ weights
+        errors = np.where(label == 1, -np.exp(-np.logaddexp(0, log_odds)), np.exp(-np.logaddexp(0, -log_odds)))
+        gradient = design.T @ errors + [0, *weights[1:]]
+        assert (np.abs(gradient) < 1e-7 * (np.abs(design).T @ np.abs(errors)))[used].all()
+        return len(rows) * log_loss(log_odds, label) + np.dot(weights[1:], weights[1:]) / 2
+
+    models = multivariate.combined_score_models(small_cohort(spark, rows)).collect()
+    reached = {model.model_name: objective(*model[1:4]) for model in models}
+    assert reached["both"] <= min(reached["fico"], reached["vs4"])
+    for name, model in logistic.fit_score_models(small_cohort(spark, rows)).items():
+        assert objective(model.intercept, *map(model.slopes.get, SCORES.values())) == pytest.approx(
+            reached[name.partition("_")[0]]
+        )
+
+
+@pytest.mark.parametrize("fit", [logistic.fit_scores, multivariate.combined_score_models, conversion_lines])
+def test_a_solver_that_runs_out_of_steps_raises(sample, monkeypatch, fit):
+    monkeypatch.setattr(logistic, "_MAX_STEPS", 2)
+    monkeypatch.setattr("scoreduel.models.conversion._MAX_PASSES", 2)
+    with pytest.raises(Exception, match="did not converge|stopped short"):
+        fit(sample.cohort())
+
+
 def test_risk_factor_models_are_the_optimum(spark, awkward_folder, cohort):
     rows = cohort.filter(regex="^original_(ltv|dti|interest)|fico_score|vs4_trimerge|is_delinquent").astype(float)
     rows = rows[rows.original_ltv.between(0, 100) & rows.original_dti.between(0, 100)].dropna()
