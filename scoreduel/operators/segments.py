@@ -39,11 +39,11 @@ def risk_flag_cube(valid_loans: DataFrame) -> DataFrame:
 
 
 def divergent_segments(
-    valid_loans: DataFrame, *, max_traits: int = 3, min_loans: int = 30, min_z: float = 4.0, top: int = 10
+    valid_loans: DataFrame, *, max_traits: int = 3, min_loans: int = 30, min_z: float = 4.0, top: int | None = None
 ) -> DataFrame:
     """Search all combinations of up to ``max_traits`` trait values for loans on which the scores disagree.
 
-    There are three kinds of ``finding``, each with its ``top`` segments: "wide_gaps" have more high
+    There are three kinds of ``finding``, each listed in full unless ``top`` is given: "wide_gaps" have more high
     divergence than other loans, while "vs4_lead" and "fico_lead" have a mean gap that leans to that score.
     ``z_value`` ranks them: the standard errors between a segment and all other loans, which weighs the size
     of a segment against the size of its effect. As thousands are tried, only those from ``min_z`` up are
@@ -99,7 +99,7 @@ def divergent_segments(
         "z_value",
         (F.col("z_value") >= min_z).alias("significant"),
     )
-    return report.where(F.col("place") <= top).orderBy("finding", "place")
+    return (report if top is None else report.where(F.col("place") <= top)).orderBy("finding", "place")
 
 
 def _gap_measures() -> dict[str, Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scoreduel.operators import agreement as agreement_operators
 from scoreduel.operators import cutoffs, discrimination, distributions, pools, roc, segments
 from scoreduel.operators.bootstrap import area_intervals
-from scoreduel.operators.cohort import cohort_of_merged, first_loans, score_counts
+from scoreduel.operators.cohort import cohort_of_merged, first_loans, lowest_loans, score_counts
 from scoreduel.queries import agreement, ranking
 from tests.support import assert_same_rows, pairwise_auc, select, small_cohort
 
@@ -73,7 +73,7 @@ def test_the_cap_may_fall_between_copies(spark):
 def test_the_cap_is_exact_even_if_low_loan_numbers_are_not_in_the_cohort(spark, first_scored):
     tape = spark.range(10_000).toDF("loan_identifier")
     cohort = small_cohort(spark, [(700, 700, 0)] * 10_000).where(F.col("loan_identifier") >= first_scored)
-    first = first_loans(cohort, 20, tape).collect()
+    first = lowest_loans(lambda _, scored: scored, [tape, cohort], 20).collect()
     assert sorted(row.loan_identifier for row in first) == [*range(first_scored, first_scored + 20)]
 
 
@@ -157,3 +157,12 @@ def test_segment_figures_match_their_loans(spark, medium_folder):
         " FROM (SELECT score_difference AS gap FROM valid_loans WHERE original_dti > 43)",
     )
     assert_same_rows([found[3:7]], expected)
+
+
+def test_every_significant_segment_is_reported_unless_a_top_is_asked_for(spark):
+    traits = dict.fromkeys(("loan_purpose", "property_type", "occupancy_status", "first_time_homebuyer_flag"), "'X'")
+    traits |= {"property_state": "string(id % 30)", "acquisition_quarter": "'2020Q1'", "fico_score": "700"}
+    traits |= {"original_ltv": "50", "original_dti": "30", "vs4_trimerge": "if(id % 30 < 12, 760, 700)"}
+    loans = spark.range(3_000).selectExpr(*(f"{value} AS {name}" for name, value in traits.items()))
+    assert segments.divergent_segments(loans).where("finding = 'wide_gaps' AND significant").count() == 12
+    assert segments.divergent_segments(loans, top=2).count() == 6
