@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreduel.operators.cohort import cohort_of_merged, first_loans
+from scoreduel.operators.cohort import cohort_of_merged, lowest_loans
 from scoreduel.plans.analysis import run_analysis
 from scoreduel.plans.comparison_table import TABLE_NAME, ComparisonTable
 from scoreduel.plans.end_to_end import CohortBuild, archives_to_report
@@ -16,13 +16,15 @@ from scoreduel.plans.load import MERGED_TABLE, run_load
 from scoreduel.plans.merge import merge_files
 from scoreduel.plans.stages import RetryPolicy
 from scoreduel.queries import all_queries
+from scoreduel.schemas import INPUT_TABLES
 from scoreduel.session import command_line_session
 from scoreduel.sources.archives import read_archive_folder
-from scoreduel.sources.database import Database
+from scoreduel.sources.database import CONNECTIONS_SETTING, Database
 from scoreduel.sources.delimited import Delivery
 from scoreduel.sources.layout import TapeLayout
-from scoreduel.sources.parquet import replace_folder
+from scoreduel.sources.parquet import replace_folder, require_apart
 from scoreduel.sources.portfolio import Portfolio
+from scoreduel.workspace import scratch_scope
 
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -44,8 +46,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare the scores on a merged Parquet folder or, with --jdbc-url, on a database table."""
     merged = _database(args).read_table(spark, args.merged) if args.jdbc_url else spark.read.parquet(args.merged)
-    cohort = cohort_of_merged(merged)
-    return run_analysis(first_loans(cohort, args.limit, merged) if args.limit else cohort, args.output)
+    cohort = lowest_loans(cohort_of_merged, [merged], args.limit) if args.limit else cohort_of_merged(merged)
+    return run_analysis(cohort, args.output)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -92,7 +94,9 @@ def argument_parser() -> argparse.ArgumentParser:
 
     def command(run, *locations: str) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
+        options.set_defaults(run=run, connections=None)
+        if run in (load, analyse, report):
+            options.add_argument("--connections", type=int, help="how many tasks may use the database at once")
         for location in locations:
             options.add_argument(f"--{location}", required=True)
         return options
@@ -133,7 +137,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = argument_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoreduel").setLevel(logging.INFO)
-    args.run(command_line_session(), args).show(50, truncate=False)
+    spark = command_line_session()
+    if args.connections:
+        spark.conf.set(CONNECTIONS_SETTING, args.connections)
+    if getattr(args, "output", None):
+        require_apart(spark, args.output, _inputs(spark, args))
+    with scratch_scope():
+        args.run(spark, args).show(50, truncate=False)
+
+
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> list[str]:
+    if "portfolio" in args:
+        return [Portfolio(spark, args.portfolio).path(name) for name in INPUT_TABLES]
+    return [getattr(args, name) for name in ("archives", "tape", "scores", "layout", "merged") if name in args]
 
 
 def _database(args: argparse.Namespace) -> Database:

@@ -2,16 +2,23 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from scoreduel.schemas import LOAN_ID
 from scoreduel.sources.files import Folder
 from scoreduel.workspace import is_single_process, new_folder
 
 URL_SETTING = "spark.scoreduel.jdbc.url"
+CONNECTIONS_SETTING = "spark.scoreduel.jdbc.connections"
+DEFAULT_CONNECTIONS = 8
 BATCH_ROWS = 10_000
 
+_SAMPLED_KEYS_PER_CONNECTION = 200
+_RANDOM_FUNCTIONS = {"mysql": "RAND()", "mariadb": "RAND()", "oracle": "DBMS_RANDOM.VALUE"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -19,7 +26,6 @@ class Database:
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
@@ -35,27 +41,80 @@ class Database:
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
         return cls(f"jdbc:derby:{folder.removeprefix('file:')};create=true")
 
+    @property
+    def product(self) -> str:
+        """The kind of database, as its URL names it."""
+        return self.url.split(":")[1]
+
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """A column's name in this database's SQL."""
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Drop and recreate ``table`` with the columns of ``rows``; each task inserts in one transaction."""
-        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.max_connections)
-        writer.jdbc(self.url, table, "overwrite", dict(self.properties))
+        self._write(table, rows, "overwrite")
+
+    def recreate_table(self, spark: SparkSession, table: str, definition: str) -> None:
+        """Drop ``table`` if it exists, and create it empty from SQL that lists its columns and constraints."""
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        settings = spark._jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": table})
+        options = jdbc.JdbcOptionsInWrite(settings)
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        connection = dialect.createConnectionFactory(options).apply(-1)
+        try:
+            if jdbc.JdbcUtils.tableExists(connection, options):
+                jdbc.JdbcUtils.dropTable(connection, table, options)
+            connection.createStatement().executeUpdate(f"CREATE TABLE {table} ({definition})")
+        finally:
+            connection.close()
+
+    def insert(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an existing table; each task inserts in one transaction."""
+        if self.product != "derby":
+            self._write(table, rows, "append")
+            return
+        # Spark binds a null text as a large object, which Derby refuses for a varchar, so those are left unsaid.
+        nulls = F.concat_ws(",", *(F.when(F.isnull(name), name) for name, kind in rows.dtypes if kind == "string"))
+        for (names,) in rows.select(nulls).distinct().collect():
+            self._write(table, rows.where(nulls == names).drop(*names.split(",")), "append")
+
+    def select(self, spark: SparkSession, query: str) -> list[Row]:
+        """The few rows of a query that the database answers itself."""
+        return spark.read.format("jdbc").options(**self.properties, url=self.url, query=query).load().collect()
 
     def count_rows(self, spark: SparkSession, table: str) -> int:
         """The table's row count, as the database itself reports it."""
-        return int(self._one_row(spark, f"SELECT COUNT(*) AS row_total FROM {table}")[0])
+        return int(self.select(spark, f"SELECT COUNT(*) AS row_total FROM {table}")[0][0])
 
-    def read_table(self, spark: SparkSession, table: str, split_on: str = LOAN_ID) -> DataFrame:
-        """Read a table over several connections, in ranges of an integer column.
+    def read_table(
+        self, spark: SparkSession, table: str, split_on: str = LOAN_ID, rows: int | None = None
+    ) -> DataFrame:
+        """Read a table over several connections, in ranges of a column that hold about equally many of its ``rows``.
 
-        Filters and column selections on the result are passed on to the database.
+        The ranges end at quantiles of a sample that the database draws, so outlying values do not matter. Filters
+        and column selections on the result are passed on to the database.
         """
-        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_on)
-        low, high = self._one_row(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
-        bounds = int(low or 0), int(high or 0)
-        return spark.read.jdbc(
-            self.url, table, split_on, *bounds, self.max_connections, properties=dict(self.properties)
-        )
-
-    def _one_row(self, spark: SparkSession, query: str) -> tuple:
-        (row,) = spark.read.format("jdbc").options(**self.properties, url=self.url, query=query).load().collect()
-        return row
+        column, connections = self.quoted(spark, split_on), _connections(spark)
+        rows = self.count_rows(spark, table) if rows is None else rows
+        share = min(1.0, _SAMPLED_KEYS_PER_CONNECTION * connections / max(rows, 1))
+        drawn = f"{column} IS NOT NULL AND {_RANDOM_FUNCTIONS.get(self.product, 'RANDOM()')} <= {share:.15f}"
+        sample = self.select(spark, f"SELECT {column} FROM {table} WHERE {drawn} ORDER BY {column}")
+        quantiles = (sample[len(sample) * part // connections][0] for part in range(1, connections) if sample)
+        cuts = [_literal(value) for value in dict.fromkeys(quantiles)]
+
+        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        ends = [f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"] if cuts else ["1 = 1"]
+        return spark.read.jdbc(self.url, table, predicates=ranges + ends, properties=dict(self.properties))
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=_connections(rows.sparkSession))
+        writer.jdbc(self.url, table, mode, dict(self.properties))
+
+
+def _connections(spark: SparkSession) -> int:
+    """How many tasks of the session may read from or write to a database at once."""
+    return int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
+
+
+def _literal(value: int | str) -> str:
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)

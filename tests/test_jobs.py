@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from scoreduel import cli, workspace
-from scoreduel.errors import ClassTooSmallError, DataError
+from scoreduel.errors import ClassTooSmallError, DataError, NotAnOutputError
 from scoreduel.plans.end_to_end import CohortBuild, archives_to_report
 from scoreduel.plans.stages import RetryPolicy
+from scoreduel.queries import all_queries
 from scoreduel.queries.ingestion import archive_to_report
 from scoreduel.sources.database import Database
 from scoreduel.sources.delimited import read_scores
@@ -118,6 +119,26 @@ def test_portfolio_commands_store_and_print(spark, sample_folder, tmp_path, caps
     assert heading in capsys.readouterr().out and any(tmp_path.rglob("*.parquet"))
 
 
+@pytest.mark.parametrize("output", ["", "loan_tape.parquet"])
+def test_a_command_refuses_to_write_over_its_portfolio(spark, sample, tmp_path, output):
+    for name in ("loan_tape", "loan_scores"):
+        sample.table(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = files_under(tmp_path)
+    with pytest.raises(NotAnOutputError):
+        cli.main(["query", "fit_logistic", f"--portfolio={tmp_path}", f"--output={tmp_path / output}"])
+    assert files_under(tmp_path) == before
+
+
+@pytest.mark.parametrize("name", ["compare_scores", "combined_score_model", "risk_factor_models", "stage_counts"])
+def test_a_finished_job_leaves_no_checkpoint(spark, sample_folder, name):
+    def checkpoints():
+        return set(Path(workspace.shared_root(spark)).glob("*/rdd-*"))
+
+    before = checkpoints()
+    assert all_queries()[name](spark, sample_folder).collect()
+    assert checkpoints() == before
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (path,) = workspace.scratch_table(spark.range(1).coalesce(1), "trial").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
