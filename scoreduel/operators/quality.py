@@ -22,17 +22,17 @@ from scoreduel.workspace import scratch_table
 PRIMARY_KEY = "primary_key"
 DELIVERY_TIMES = ("reported_at", "scored_at")
 
-
-def _within(column: str, limits: tuple[int, int]) -> dict[str, str]:
-    return {column: f"{column} BETWEEN {limits[0]} AND {limits[1]}"}
-
+# Rule name -> the column and its inclusive limits.
+RANGE_RULES = {
+    "chk_fico_range": (FICO, SCORE_RANGE),
+    "chk_vs4_range": (VS4, SCORE_RANGE),
+    "chk_ltv_range": (LTV, PERCENT_RANGE),
+    "chk_dti_range": (DTI, PERCENT_RANGE),
+}
 
 # Rule name -> column -> SQL condition. As in a SQL check constraint, a condition that is null passes.
 RULES = {
-    "chk_fico_range": _within(FICO, SCORE_RANGE),
-    "chk_vs4_range": _within(VS4, SCORE_RANGE),
-    "chk_ltv_range": _within(LTV, PERCENT_RANGE),
-    "chk_dti_range": _within(DTI, PERCENT_RANGE),
+    **{rule: {column: f"{column} BETWEEN {low} AND {high}"} for rule, (column, (low, high)) in RANGE_RULES.items()},
     "quarter_not_null": {QUARTER: f"{QUARTER} IS NOT NULL"},
     "text_length": {
         column: f"length({column}) <= {max_length(sql_type)}"
@@ -48,6 +48,11 @@ def passes_sql(columns: Collection[str], *rules: str) -> str:
     return " AND ".join(f"({test}) IS NOT FALSE" for test in tests) or "TRUE"
 
 
+def ruled_columns(rows: DataFrame) -> list[str]:
+    """The columns of a table that any rule tests."""
+    return [column for column in rows.columns if any(column in tests for tests in RULES.values())]
+
+
 def breaks(rows: DataFrame, *rules: str) -> Column:
     """Whether a row breaks any of the named rules, as far as its columns can tell."""
     return ~F.expr(passes_sql(rows.columns, *rules))

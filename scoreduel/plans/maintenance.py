@@ -3,40 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreduel.operators.comparison import SUMMARY_VIEW
+from scoreduel.operators.comparison import summary_of_counts
 from scoreduel.operators.frames import union_all
 from scoreduel.operators.history import latest_status, newest_scores, superseding_statuses
-from scoreduel.operators.quality import sole_valid_rows, valid_loans
+from scoreduel.operators.quality import ruled_columns, sole_valid_rows, valid_loans
 from scoreduel.operators.skew import broadcast_if_small, rows_with_keys
-from scoreduel.schemas import LOAN_ID, PERIOD, QUARTER, SCORE_FIELDS, STATUS
+from scoreduel.schemas import COPIES, FICO, LOAN_ID, PERIOD, QUARTER, STATUS, VS4
 from scoreduel.sources.keyed_table import KeyedTable
 from scoreduel.workspace import scratch_scope, scratch_table
 
+_SCORE_CELL = (QUARTER, FICO, VS4)
+
 
 class QuarterSummary:
-    """The quarterly summary of the valid loans, stored."""
+    """The quarterly summary of the valid loans, stored with the counts per score pair that it follows from."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._store = KeyedTable(spark, folder, [QUARTER])
+        self._counts = KeyedTable(spark, f"{folder}/counts", _SCORE_CELL)
 
     def rebuild(self, tape: DataFrame, scores: DataFrame) -> None:
         """Compute and store all quarters."""
-        self._store.replace(SUMMARY_VIEW.of(valid_loans(tape, scores)))
+        counts = self._counts.replace(valid_loans(tape, scores).groupBy(*_SCORE_CELL).agg(F.count("*").alias(COPIES)))
+        self._store.replace(summary_of_counts(counts))
 
     def refresh(self, tape: DataFrame, scores: DataFrame, updates: DataFrame) -> DataFrame:
-        """Recompute the quarters that rescorings move loans into or out of, and return those quarters."""
-        newest = scratch_table(newest_scores(updates).select(*SCORE_FIELDS), "newest-scores")
+        """Recompute the quarters that rescorings move loans into or out of, and return those quarters.
+
+        ``tape`` and ``scores`` are those of the last rebuild, and ``updates`` all rescorings since. Only the rescored
+        loans are validated again: they leave the stored counts with their old scores and enter with their new ones.
+        """
+        newest = scratch_table(newest_scores(updates).select(LOAN_ID, QUARTER, VS4), "newest-scores")
         rescored = newest.select(LOAN_ID)
-        replaced = rows_with_keys(scores.select(LOAN_ID, QUARTER), rescored, LOAN_ID)
-        involved = replaced.select(QUARTER).union(newest.select(QUARTER))
-        touched = scratch_table(involved.dropna().distinct(), "touched-quarters")
-
-        # A loan's repeats may lie in other quarters, so quarters are picked only after validation.
-        kept = sole_valid_rows(scores).join(rescored, LOAN_ID, "left_anti")
-        current = union_all([kept, sole_valid_rows(newest)])
-        in_touched = current.join(broadcast_if_small(touched, touched.count()), QUARTER)
-        loans = sole_valid_rows(tape).join(in_touched, LOAN_ID)
-        figures = scratch_table(SUMMARY_VIEW.of(loans), "refreshed-quarters")
+        replaced = scratch_table(rows_with_keys(scores.select(*newest.columns), rescored, LOAN_ID), "replaced-scores")
+        touched = scratch_table(replaced.unionByName(newest).select(QUARTER).dropna().distinct(), "touched-quarters")
+
+        signed = [sole_valid_rows(rows).withColumn(COPIES, F.lit(sign)) for rows, sign in ((replaced, -1), (newest, 1))]
+        tape_rows = rows_with_keys(tape.select(LOAN_ID, *ruled_columns(tape)), rescored, LOAN_ID)
+        moves = sole_valid_rows(tape_rows).join(union_all(signed), LOAN_ID).select(*_SCORE_CELL, COPIES)
+        stored = self._counts.read().join(broadcast_if_small(touched, touched.count()), QUARTER)
+        counts = stored.unionByName(moves).groupBy(*_SCORE_CELL).agg(F.sum(COPIES).alias(COPIES))
+        figures = scratch_table(summary_of_counts(counts.where(F.col(COPIES) > 0)), "refreshed-quarters")
         self._store.upsert(figures, deleted_keys=touched.join(figures, QUARTER, "left_anti"))
         return touched
 
