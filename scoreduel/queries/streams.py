@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from scoreduel.functions.parsing import parse
 from scoreduel.models.logistic import fit_score_models, save_models
-from scoreduel.operators.skew import plan_pieces, profile_keys
 from scoreduel.schemas import FICO, LOAN_ID, POOL, QUARTER, STATUS, VS4
 from scoreduel.sources.portfolio import Portfolio
 from scoreduel.streaming.ingest import ArchiveIngest, ArrivalPairs, ScoreMerge, UpdateScoring
@@ -36,8 +35,7 @@ def stream_merge_scores(spark: SparkSession, folder: str, job_folder: str | None
 def stream_pair_arrivals(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Tape rows paired with scores sent within a week of them, in either order, and the lag between them."""
     portfolio, job_folder = Portfolio(spark, folder), job_folder or new_folder(spark, "pairs")
-    pieces = plan_pieces(spark, *profile_keys(LOAN_ID, portfolio.tape, portfolio.scores))
-    return ArrivalPairs(portfolio.stream("loan_tape"), portfolio.stream("loan_scores"), job_folder, pieces).catch_up()
+    return ArrivalPairs(portfolio.stream("loan_tape"), portfolio.stream("loan_scores"), job_folder).catch_up()
 
 
 def stream_quarter_summary(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:

@@ -1,20 +1,19 @@
 """Jobs that append arriving data: archives, merged rows, pairs of arrivals and scored updates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scoreduel.functions.loans import divergence_category, score_difference
 from scoreduel.functions.statistics import whole_quotient
 from scoreduel.models.logistic import load_models, with_probabilities
-from scoreduel.operators.frames import literal_rows
-from scoreduel.operators.merge import merge_scores
-from scoreduel.operators.skew import Pieces, broadcast_if_small, salted_join
+from scoreduel.operators.frames import union_all
+from scoreduel.operators.skew import balanced_join, broadcast_if_small, rows_with_keys
 from scoreduel.schemas import FICO, LOAN_ID, VS4
 from scoreduel.sources.archives import scan_archives
 from scoreduel.sources.layout import TapeLayout
-from scoreduel.sources.parquet import replace_folder
-from scoreduel.streaming.job import LARGE_STATE, BatchFolder, StreamJob, first_deliveries, has_started
+from scoreduel.streaming.job import LARGE_STATE, BatchFolder, StreamJob, first_deliveries
+from scoreduel.streaming.static_side import StaticSide
 from scoreduel.workspace import scratch_scope, scratch_table
 
 
@@ -68,7 +67,7 @@ class ScoreMerge(StreamJob):
     def __init__(self, tape: DataFrame, scores: DataFrame, folder: str) -> None:
         super().__init__(tape.sparkSession, folder)
         self._tape = tape
-        self._scores = scores
+        self._scores = StaticSide(scores)
         self._merged = BatchFolder(self.spark, f"{folder}/merged")
 
     def writer(self) -> DataStreamWriter:
@@ -79,49 +78,61 @@ class ScoreMerge(StreamJob):
 
     def _merge(self, tape: DataFrame, batch_id: int) -> None:
         divergence = {"score_difference": score_difference(), "divergence_category": divergence_category()}
-        self._merged.append(merge_scores(tape, self._scores).withColumns(divergence), batch_id)
+        self._merged.append(self._scores.join(tape, balanced_join).withColumns(divergence), batch_id)
 
 
 class ArrivalPairs(StreamJob):
     """Pairs tape rows with score rows of the same loan that were sent at most ``max_lag_hours`` apart.
 
-    Both sides stay in the join's state for good, since either partner may come arbitrarily late. ``pieces``
-    (see ``plan_pieces``) spreads the state of heavy loans. As it shapes the state, the first start fixes it.
+    Either partner may come arbitrarily late, so all arrivals are kept, in Parquet rather than in streaming state.
+    Each batch fetches those of its own loans and weeks and is joined to them as a batch query. A loan is thus
+    spread over tasks whenever it is heavy, also if it only becomes so long after the start.
     """
 
-    # This format keeps one store per partition instead of four.
-    state_settings = LARGE_STATE | {"spark.sql.streaming.join.stateFormatVersion": "3"}
-
-    def __init__(
-        self,
-        tape: DataFrame,
-        scores: DataFrame,
-        folder: str,
-        pieces: tuple[Pieces, Pieces] = ({}, {}),
-        max_lag_hours: int = 168,
-    ) -> None:
+    def __init__(self, tape: DataFrame, scores: DataFrame, folder: str, max_lag_hours: int = 168) -> None:
         super().__init__(tape.sparkSession, folder)
-        tape = tape.select(LOAN_ID, "reported_at", FICO).dropna(subset=[LOAN_ID, "reported_at"])
-        scores = scores.select(LOAN_ID, "scored_at", VS4).dropna(subset=[LOAN_ID, "scored_at"])
-        joined = salted_join(tape, scores, LOAN_ID, *self._pieces_of_first_start(pieces))
-
-        lag = F.unix_micros("scored_at") - F.unix_micros("reported_at")
-        lag_seconds = whole_quotient(lag, F.lit(1_000_000)).alias("lag_seconds")
-        close = joined.where(F.abs(lag) <= max_lag_hours * 3_600_000_000)
-        self._pairs = close.select(LOAN_ID, "reported_at", "scored_at", lag_seconds, FICO, VS4)
+        sides = (tape, True, "reported_at", FICO), (scores, False, "scored_at", VS4)
+        self._stream = union_all(
+            side.select(LOAN_ID, F.lit(is_tape).alias("is_tape"), F.unix_micros(time).alias("sent"), score)
+            for side, is_tape, time, score in sides
+        ).dropna(subset=[LOAN_ID, "sent"])
+        self._max_lag = max_lag_hours * 3_600_000_000
+        self._arrivals = BatchFolder(self.spark, f"{folder}/arrivals")
+        self._pairs = BatchFolder(self.spark, f"{folder}/pairs")
 
     def writer(self) -> DataStreamWriter:
-        return self._pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
+        return self._stream.writeStream.foreachBatch(self._pair)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._pairs.schema).parquet(f"{self.folder}/pairs")
-
-    def _pieces_of_first_start(self, proposed: tuple[Pieces, Pieces]) -> tuple[Pieces, Pieces]:
-        path, schema = f"{self.folder}/pieces", "tape map<bigint, int>, scores map<bigint, int>"
-        if has_started(self.spark, self.folder):
-            return self.spark.read.schema(schema).parquet(path).first()
-        replace_folder(literal_rows(self.spark, [proposed], schema), path)
-        return proposed
+        return self._pairs.read().drop("batch")
+
+    @scratch_scope()
+    def _pair(self, arrivals: DataFrame, batch_id: int) -> None:
+        new = self._arrivals.append(arrivals, batch_id)
+        meetings = [(new, new)]
+        if batch_id > 0:
+            ((first, last),) = new.agg(F.min("sent") - self._max_lag, F.max("sent") + self._max_lag).collect()
+            near = self._arrivals.read().where((F.col("batch") < batch_id) & F.col("sent").between(first, last))
+            loans = scratch_table(new.select(LOAN_ID).distinct(), "arriving-loans")
+            earlier = scratch_table(rows_with_keys(near.drop("batch"), loans, LOAN_ID), "earlier-arrivals")
+            meetings = [(new, new.unionByName(earlier)), (earlier, new)]
+        self._pairs.append(union_all(self._close_pairs(*meeting) for meeting in meetings), batch_id)
+
+    def _close_pairs(self, tape_source: DataFrame, score_source: DataFrame) -> DataFrame:
+        """Rows meet only within spans of twice the greatest lag, of which a tape row's reach touches two."""
+
+        def span(micros: Column) -> Column:
+            width = F.lit(2 * self._max_lag + 1)
+            return whole_quotient(micros - F.pmod(micros, width), width)
+
+        sent = F.col("sent")
+        reach = F.explode(F.sequence(span(sent - self._max_lag), span(sent + self._max_lag)))
+        tape = tape_source.where("is_tape").select(LOAN_ID, reach.alias("span"), sent.alias("reported"), FICO)
+        scores = score_source.where("NOT is_tape").select(LOAN_ID, span(sent).alias("span"), sent.alias("scored"), VS4)
+        lag = F.col("scored") - F.col("reported")
+        close = balanced_join(tape, scores, LOAN_ID, also_on=["span"]).where(F.abs(lag) <= self._max_lag)
+        times = (F.timestamp_micros(name).alias(f"{name}_at") for name in ("reported", "scored"))
+        return close.select(LOAN_ID, *times, whole_quotient(lag, F.lit(1_000_000)).alias("lag_seconds"), FICO, VS4)
 
 
 class UpdateScoring(StreamJob):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreduel.sources.files import Folder
+from scoreduel.sources.parquet import replace_folder
 
 _PROGRESS = "progress"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -67,9 +68,9 @@ class BatchFolder:
         self._spark = spark
         self._path = path
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, replacing any from an earlier attempt at it."""
-        rows.write.mode("overwrite").parquet(f"{self._path}/batch={batch_id}")
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows, replacing any from an earlier attempt at it, and return them as stored."""
+        return replace_folder(rows, f"{self._path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch``."""

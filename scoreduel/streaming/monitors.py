@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scoreduel.functions.loans import months_behind, on_score_scale, utc_date
 from scoreduel.operators.agreement import weighted_quarter_summary
-from scoreduel.operators.cohort import build_cohort, score_counts
-from scoreduel.operators.merge import weighted_merge
+from scoreduel.operators.cohort import labelled_tape, score_counts
 from scoreduel.operators.quality import breaks
 from scoreduel.operators.roc import rival_areas
-from scoreduel.schemas import COPIES, FICO, LOAN_ID, QUARTER, STATUS, VS4
+from scoreduel.operators.skew import weighted_join
+from scoreduel.schemas import COPIES, FICO, LABEL, LOAN_ID, QUARTER, VS4
 from scoreduel.sources.keyed_table import KeyedTable
 from scoreduel.streaming.job import StreamJob
+from scoreduel.streaming.static_side import StaticSide
 
 _DAY = "report_day"
 
@@ -92,10 +93,10 @@ class QuarterMonitor(_CountMonitor):
     def __init__(self, tape: DataFrame, scores: DataFrame, folder: str) -> None:
         usable = scores.where(on_score_scale(VS4) & F.col(QUARTER).isNotNull())
         super().__init__(usable.select(LOAN_ID, QUARTER, VS4), folder)
-        self._tape = tape.where(on_score_scale(FICO))
+        self._tape = StaticSide(tape.where(on_score_scale(FICO)).select(LOAN_ID, FICO))
 
     def count(self, batch: DataFrame) -> DataFrame:
-        return weighted_merge(self._tape, batch, self.count_key).select(*self.count_key, COPIES)
+        return self._tape.join(batch, weighted_join).select(*self.count_key, COPIES)
 
     def summarise(self, counts: DataFrame) -> DataFrame:
         return weighted_quarter_summary(counts)
@@ -111,12 +112,12 @@ class AreaMonitor(_CountMonitor):
     figure_key = "window_start"
 
     def __init__(self, tape: DataFrame, scores: DataFrame, folder: str, days: int = 7) -> None:
-        super().__init__(_with_report_day(tape).select(LOAN_ID, FICO, STATUS, _DAY), folder)
-        self._scores = scores
+        super().__init__(labelled_tape(_with_report_day(tape)).select(LOAN_ID, FICO, LABEL, _DAY), folder)
+        self._scores = StaticSide(scores.select(LOAN_ID, VS4).dropna())
         self._days = days
 
     def count(self, batch: DataFrame) -> DataFrame:
-        return score_counts(build_cohort(batch, self._scores, _DAY), [_DAY])
+        return score_counts(self._scores.join(batch, weighted_join), [_DAY])
 
     def summarise(self, counts: DataFrame) -> DataFrame:
         days_into_window = F.explode(F.sequence(F.lit(0), F.lit(self._days - 1)))

@@ -1,8 +1,9 @@
 """Each job gives the same result for one batch as for shuffled deliveries with stops in between."""
 
-import itertools
 import shutil
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,21 +11,20 @@ import pytest
 
 from scoreduel import cli
 from scoreduel.models.logistic import LogisticModel, load_models, save_models
+from scoreduel.operators.skew import balanced_join
 from scoreduel.schemas import INPUT_TABLES
 from scoreduel.sources.archives import stream_archive_folder
 from scoreduel.sources.portfolio import Portfolio
 from scoreduel.streaming.ingest import ArchiveIngest, ArrivalPairs, ScoreMerge, UpdateScoring
 from scoreduel.streaming.job import LARGE_STATE
 from scoreduel.streaming.monitors import AreaMonitor, DailyQuality, QuarterMonitor
+from scoreduel.streaming.static_side import StaticSide
 from scoreduel.streaming.upserts import DelinquencyLabels, NewestScores
 from tests.portfolios import zipped
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, measured_work
 
 DELIVERIES = 3
 
-# Every restart proposes another spread for the heavy loan, which the job must ignore.
-PIECES = itertools.count(2)
-
 
 def update_scoring(arriving, stored, folder):
     save_models(stored.spark, {"vs4_trimerge": LogisticModel(9.0, {"vs4_trimerge": -0.02})}, f"{folder}/models")
@@ -34,9 +34,7 @@ def update_scoring(arriving, stored, folder):
 JOBS = {
     "archives": lambda arriving, stored, to: ArchiveIngest(arriving.stream("tape_archives"), stored.layout, to),
     "merge": lambda arriving, stored, to: ScoreMerge(arriving.stream("loan_tape"), stored.scores, to),
-    "pairs": lambda arriving, stored, to: ArrivalPairs(
-        arriving.stream("loan_tape"), arriving.stream("loan_scores"), to, ({77: next(PIECES)}, {77: 2})
-    ),
+    "pairs": lambda arriving, stored, to: ArrivalPairs(*map(arriving.stream, ("loan_tape", "loan_scores")), to),
     "scoring": update_scoring,
     "newest": lambda arriving, stored, to: NewestScores(arriving.stream("score_updates"), to),
     "labels": lambda arriving, stored, to: DelinquencyLabels(arriving.stream("status_reports"), to),
@@ -82,6 +80,43 @@ def test_batching_stops_and_replays_do_not_matter(spark, awkward, tmp_path, name
         assert_same_rows(job.quarantined().collect(), at_once.quarantined().collect())
 
 
+@pytest.mark.parametrize("name", ["merge", "quarters", "areas"])
+def test_many_batches_in_one_start_give_the_same_result(spark, awkward, tmp_path, name):
+    for number in range(DELIVERIES):
+        deliver(awkward.folder, tmp_path / "inbox", number)
+    one_by_one = SimpleNamespace(stream=partial(Portfolio(spark, str(tmp_path / "inbox")).stream, files_per_batch=1))
+    result = JOBS[name](one_by_one, awkward, str(tmp_path / "batched")).catch_up()
+    assert_same_rows(result.collect(), JOBS[name](awkward, awkward, str(tmp_path / "at-once")).catch_up().collect())
+
+
+def test_later_batches_neither_profile_nor_shuffle_the_static_table(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    static = StaticSide(session.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS loan_identifier", "id AS value"))
+    batch = session.range(1, 100).toDF("loan_identifier")
+    assert [static.join(batch, balanced_join).count() for _ in range(2)] == [66, 66]
+    with measured_work(spark) as work:
+        assert len(static.join(batch, balanced_join).collect()) == 66
+    assert work.rows_read < 61_000 and work.rows_shuffled < 1_000
+    assert static.join(session.range(2).toDF("loan_identifier"), balanced_join).count() == 20_001
+
+
+def test_a_loan_that_turns_heavy_after_the_start_is_spread(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    inbox = Portfolio(session, str(tmp_path / "inbox"))
+
+    def land_and_pair(tape_rows, score_rows):
+        for name, time, count in ("loan_tape", "reported_at", tape_rows), ("loan_scores", "scored_at", score_rows):
+            rows = session.range(count).selectExpr("5L AS loan_identifier", f"timestamp_seconds(id) AS {time}")
+            rows.write.mode("append").parquet(inbox.path(name))
+        return JOBS["pairs"](inbox, None, str(tmp_path / "job")).catch_up().count()
+
+    assert (land_and_pair(1, 1), land_and_pair(20_000, 0)) == (1, 20_001)
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("job/pairs/batch=1/*.parquet")) < 8_000
+
+
 def test_bad_archives_are_quarantined(awkward, tmp_path):
     job = JOBS["archives"](awkward, awkward, str(tmp_path))
     job.catch_up()
