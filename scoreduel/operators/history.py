@@ -3,12 +3,12 @@
 Everything here picks a greatest row, so the outcome is the same for any order and batching of a feed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreduel.functions.loans import delinquency_label, months_behind
-from scoreduel.operators.frames import greatest_row
-from scoreduel.schemas import LABEL, LOAN_ID, PERIOD, STATUS
+from scoreduel.functions.loans import delinquency_label, months_behind, utc_date
+from scoreduel.operators.frames import greatest_row, union_all
+from scoreduel.schemas import LABEL, LOAN_ID, PERIOD, STATUS, VS4
 
 # The later month wins, then a report over the tape, then the later delivery.
 STATUS_PRECEDENCE = (PERIOD, "is_report", "reported_at", "report_id", STATUS)
@@ -56,5 +56,26 @@ def delinquency_labels(standing: DataFrame) -> DataFrame:
     )
 
 
+def scores_in_force(reports: DataFrame, scores: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each standing report's label, with the loan's latest VS4 score known before its period began at 00:00 UTC.
+
+    Of scores known at the same time an update wins, then the later update, then the higher score. Scores are cut
+    to one per loan and day first, so a loan's timeline has the size of a calendar however many rows it has.
+    """
+    initial = scores.select(LOAN_ID, F.col("scored_at").alias("known_at"), F.lit("initial").alias("origin"), VS4)
+    later = updates.select(
+        LOAN_ID, F.col("issued_at").alias("known_at"), F.lit("update").alias("origin"), "update_id", VS4
+    )
+    versions = union_all([initial, later]).dropna(subset=[LOAN_ID, "known_at"])
+    first_day_in_force = F.date_add(utc_date("known_at"), 1).alias(PERIOD)
+    version = F.max(F.struct("known_at", "origin", "update_id", VS4)).alias("version")
+    standing = standing_reports(reports).select(LOAN_ID, PERIOD, delinquency_label(months_behind()).alias(LABEL))
+
+    timeline = union_all([standing, versions.groupBy(LOAN_ID, first_day_in_force).agg(version)])
+    in_force = F.max("version").over(Window.partitionBy(LOAN_ID).orderBy(PERIOD))
+    dated = timeline.withColumn("in_force", in_force).where(F.col("version").isNull())
+    return dated.select(LOAN_ID, PERIOD, LABEL, "in_force.origin", "in_force.known_at", f"in_force.{VS4}")
+
+
 def _identified(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(LOAN_ID).isNotNull())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreduel.operators import performance
+from scoreduel.operators import history, performance
 from scoreduel.sources.portfolio import Portfolio
 
 
@@ -21,3 +21,10 @@ def rescoring_migration(spark: SparkSession, folder: str) -> DataFrame:
     """How stable a VS4 band is when a loan is scored again."""
     portfolio = Portfolio(spark, folder)
     return performance.rescoring_migration(portfolio.valid_loans(), portfolio.table("score_updates"))
+
+
+def point_in_time_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every monthly status with the VS4 score known before its period, to judge rescorings without hindsight."""
+    portfolio = Portfolio(spark, folder)
+    reports, updates = portfolio.table("status_reports"), portfolio.table("score_updates")
+    return history.scores_in_force(reports, portfolio.scores, updates)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreduel.operators import merge, quality
-from scoreduel.schemas import DTI, FICO, LOAN_ID, LTV, QUARTER, VS4
+from scoreduel.plans.resolution import resolve_loans
+from scoreduel.schemas import DTI, FICO, LOAN_ID, LTV, PERIOD, POOL, QUARTER, STATUS, UPB, VS4
 from scoreduel.sources.parquet import replace_folder
 from scoreduel.sources.portfolio import Portfolio
 from scoreduel.workspace import new_folder
@@ -16,7 +17,8 @@ def merge_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """The five merged rows with the lowest loan numbers, as a quick look at a merge."""
-    return merge.preview(Portfolio(spark, folder).merged())
+    portfolio = Portfolio(spark, folder)
+    return merge.preview_of_merge(portfolio.tape, portfolio.scores)
 
 
 def match_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +57,11 @@ def quarantined_loans(spark: SparkSession, folder: str) -> DataFrame:
     rejected = quality.rejected_loans(portfolio.tape, portfolio.scores)
     stored = replace_folder(rejected, new_folder(spark, "quarantine"))
     return stored.select(LOAN_ID, QUARTER, FICO, VS4, LTV, DTI, "reasons")
+
+
+def resolve_repeated_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per loan, from its newest tape row and its newest score row, instead of multiplying or rejecting it."""
+    portfolio = Portfolio(spark, folder)
+    loans = resolve_loans(portfolio.tape, portfolio.scores, new_folder(spark, "resolved"))
+    from_tape, from_scores = (POOL, PERIOD, "reported_at", UPB, FICO, STATUS), ("scored_at", QUARTER, VS4)
+    return loans.select(LOAN_ID, *from_tape, *from_scores, "tape_rows", "score_rows")
