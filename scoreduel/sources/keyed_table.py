@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from scoreduel.errors import DataError
 from scoreduel.operators.frames import greatest_row, union_all
 from scoreduel.sources.files import Folder
+from scoreduel.workspace import OwnFolder
 
+RETENTION_SETTING = "spark.scoreduel.dropOldVersions"
+
+_CLUSTERED_PAGE_ROWS = 2_000
 _VERSION_NAME = re.compile(r"(\d{10})-(changes|snapshot)")
 
 
@@ -33,17 +37,25 @@ class KeyedTable:
     """A stored table with one row per non-null ``key``.
 
     Reading merges the changes since the last snapshot. Once there are ``max_pending`` of them, an upsert
-    folds them into a new snapshot.
+    folds them into a new snapshot. Snapshots are sorted across their files by ``cluster_by``, so that Parquet
+    statistics let a lookup by those columns skip the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int = 16, cluster_by: Sequence[str] = ()
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._key = list(key)
         self._max_pending = max_pending
+        self._cluster_by = list(cluster_by)
+        self._own_versions: set[str] = set()
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content, as the next version unless one is given; return them as stored."""
+        if self._cluster_by:
+            # Ranges end on the key, so even the commonest values are written by many tasks.
+            rows = rows.repartitionByRange(*self._cluster_by, *self._key).sortWithinPartitions(*self._cluster_by)
         return self._write(rows, _Version(self._number_to_write(version), "snapshot"))
 
     def upsert(
@@ -98,7 +110,11 @@ class KeyedTable:
         return self._path(_Version(versions[-1].number, "snapshot"))
 
     def superseded(self) -> list[str]:
-        """Folders that no read or replay needs any more. Removing them is left to the owner's retention rule."""
+        """Folders that no new read or replay needs any more.
+
+        With ``spark.scoreduel.dropOldVersions`` on, those that this object created go after its next write. That
+        is off by default, as a slow reader may still be using them. Others are left to the owner's retention rule.
+        """
         needed = self._live(as_of=self._latest_number() - 1)
         return [self._path(version) for version in self._listed() if needed and version < needed[0]]
 
@@ -129,6 +145,15 @@ class KeyedTable:
         return f"{self._folder.path}/{version.name}"
 
     def _write(self, rows: DataFrame, version: _Version) -> DataFrame:
+        path, is_new = self._path(version), not self._folder.has(version.name)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._path(version))
-        return self._spark.read.schema(rows.schema).parquet(self._path(version))
+        if self._cluster_by:
+            writer = writer.option("parquet.page.row.count.limit", _CLUSTERED_PAGE_ROWS)
+        writer.mode("overwrite").parquet(path)
+        if is_new:
+            self._own_versions.add(path)
+        if self._spark.conf.get(RETENTION_SETTING, "false").lower() == "true":
+            for old in self._own_versions.intersection(self.superseded()):
+                OwnFolder(self._spark, old).remove()
+                self._own_versions.remove(old)
+        return self._spark.read.schema(rows.schema).parquet(path)

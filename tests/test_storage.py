@@ -3,18 +3,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from scoreduel.errors import ConstraintError, DataError, LoadMismatchError, NotAnOutputError
-from scoreduel.operators.comparison import VIEWS
+from scoreduel.operators.comparison import LOAD_TIMES, VIEWS, comparison_rows
+from scoreduel.operators.lookups import Lookups
+from scoreduel.plans.comparison_database import load_comparison_database
 from scoreduel.plans.comparison_table import COLUMN_DESCRIPTIONS, DESCRIPTION, ComparisonTable
 from scoreduel.plans.load import load_database_table, run_load
 from scoreduel.plans.maintenance import LoanStatusTable, QuarterSummary
+from scoreduel.plans.resolution import resolve_loans
 from scoreduel.plans.stages import RetryPolicy
 from scoreduel.queries import agreement, definition_sql, storage
-from scoreduel.sources.database import URL_SETTING, Database
-from scoreduel.sources.keyed_table import KeyedTable
+from scoreduel.sources.database import CONNECTIONS_SETTING, URL_SETTING, Database
+from scoreduel.sources.keyed_table import RETENTION_SETTING, KeyedTable
 from scoreduel.sources.parquet import lookup_clustered, replace_folder, write_clustered
-from tests.support import assert_matches_sql, assert_same_rows, files_under, physical_plan, select
+from scoreduel.sources.portfolio import Portfolio
+from tests.support import assert_matches_sql, assert_same_rows, files_under, measured_work, physical_plan, select
 
 LOADED, UPDATED = datetime(2025, 5, 1, 12), datetime(2025, 11, 1, 12)
 
@@ -143,11 +148,21 @@ def test_refresh_removes_an_emptied_quarter_and_writes_no_other(spark, sample, t
     assert sorted(pq.read_table(changes)["acquisition_quarter"].to_pylist()) == ["2020Q4", "2030Q1"]
 
 
-def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
+@pytest.mark.parametrize("names", [["notes.txt"], ["loan_tape.parquet"], ["_SUCCESS", "notes.txt"]])
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).write_text("keep me")
     with pytest.raises(NotAnOutputError):
         replace_folder(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert sorted(path.name for path in tmp_path.iterdir()) == names
+
+
+def test_a_folder_is_not_overwritten_with_what_is_read_from_it(spark, tmp_path):
+    path = str(tmp_path / "100% input")
+    stored = replace_folder(spark.range(3), path)
+    with pytest.raises(NotAnOutputError):
+        replace_folder(stored.where("id > 0"), path)
+    assert replace_folder(spark.range(stored.count() + 1), path).count() == 4
 
 
 def test_half_written_output_is_overwritten(spark, tmp_path):
@@ -172,6 +187,89 @@ def test_clustered_lookup_reads_one_sorted_folder(spark, awkward, tmp_path):
         assert "GreaterThanOrEqual(fico_score,620)" in physical_plan(found)
 
 
+def test_a_sql_lookup_on_the_published_table_skips_other_data(spark, medium_folder):
+    total = storage.build_comparison_table(spark, medium_folder).count()
+    wanted = "WHERE acquisition_quarter = '2021Q2' AND fico_score BETWEEN 620 AND 679"
+    with measured_work(spark) as work:
+        found = spark.sql(f"SELECT bigint(loan_identifier) FROM loan_comparison {wanted}").collect()
+    assert_same_rows(found, select(medium_folder, f"SELECT loan_identifier FROM valid_loans {wanted}"))
+    assert 0 < work.rows_read < total / 3
+
+
+def test_lookups_take_their_values_as_parameters(spark, awkward_folder):
+    found = storage.comparison_table_lookups(spark, awkward_folder, Lookups(quarter="", fico=(700, 850))).collect()
+    counts = "SELECT count(*), count(*) FILTER (fico_score >= 700) FROM valid_loans WHERE acquisition_quarter = ''"
+    by_name = {row.lookup_name: row.loan_count for row in found}
+    assert {row.acquisition_quarter for row in found} == {""}
+    assert [(by_name["quarter"], by_name["fico"])] == select(awkward_folder, counts)
+
+
+def test_resolution_accounts_for_every_input_row(spark, awkward, tmp_path):
+    loans = resolve_loans(awkward.tape, awkward.scores, str(tmp_path))
+    resolved = {row.loan_identifier for row in loans.collect()}
+    for name, table in {"tape": awkward.tape, "scores": awkward.scores}.items():
+        rest = spark.read.parquet(str(tmp_path / f"{name}_set_aside")).collect()
+        assert_same_rows(loans.select(table.columns).collect() + [row[:-1] for row in rest], table.collect())
+        reasons = {(row.reason, row.loan_identifier is None, row.loan_identifier in resolved) for row in rest}
+        assert reasons == {("no_identifier", True, False), ("unmatched", False, False), ("superseded", False, True)}
+
+
+def test_the_comparison_database_holds_the_valid_loans_and_enforces_its_rules(spark, awkward, sample):
+    database = Database.of_session(spark)
+    load_comparison_database(sample.tape, sample.scores, database, "typed")
+    load = load_comparison_database(awkward.tape, awkward.scores, database, "typed")
+    assert load.table.dtypes == comparison_rows(awkward.valid_loans()).dtypes
+    assert_matches_sql(load.table.drop(*LOAD_TIMES), awkward.folder, definition_sql("comparison_rows"))
+    ((created, updated),) = load.table.select(*LOAD_TIMES).distinct().collect()
+    assert created == updated is not None
+    assert load.loaded_rows + load.rejected_rows == awkward.merged().count()
+
+    def insert(**values):
+        row = {"loan_identifier": "new", "acquisition_quarter": "2020Q1"} | values
+        database.insert("typed", spark.range(1).select([F.lit(v).alias(k) for k, v in row.items() if v is not None]))
+
+    taken = load.table.first().loan_identifier
+    refused = {"loan_identifier": taken, "acquisition_quarter": None, "first_time_homebuyer_flag": "NO"}
+    refused |= {"fico_score": 299, "vs4_trimerge": 851, "original_ltv": 101, "original_dti": -1, "score_ratio": 100}
+    for column, value in refused.items():
+        with pytest.raises(Exception, match="constraint|NULL value|truncation|outside the range"):
+            insert(**{column: value})
+    insert()
+    assert None not in load.table.where("loan_identifier = 'new'").select(*LOAD_TIMES).first()
+
+
+def test_reads_stay_even_with_an_outlying_loan_number(spark):
+    session = spark.newSession()
+    session.conf.set(CONNECTIONS_SETTING, 4)
+    database = Database.of_session(session)
+    numbers = session.range(4_000).selectExpr("bigint(if(id = 1, 1e18, nullif(id, 2))) AS number")
+    database.replace_table("loans", numbers)
+    sizes = database.read_table(session, "loans", "number").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4 and sum(size for _, size in sizes) == 4_000
+    assert max(size for _, size in sizes) < 1_500
+
+
+def test_opting_in_drops_only_the_old_versions_of_this_run(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"]).replace(pairs(spark, (1, "from an earlier run")))
+    session = spark.newSession()
+    session.conf.set(RETENTION_SETTING, True)
+    table = KeyedTable(session, str(tmp_path), ["key"])
+    for value in "abcd":
+        table.replace(pairs(session, (1, value)))
+    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [0, 3, 4]
+    assert table.read().collect() == [(1, "d")]
+
+
+def test_the_stored_summary_equals_the_view_and_a_small_refresh_shuffles_little(spark, medium_folder, tmp_path):
+    portfolio, summary = Portfolio(spark, medium_folder), QuarterSummary(spark, str(tmp_path))
+    with measured_work(spark) as rebuild:
+        summary.rebuild(portfolio.tape, portfolio.scores)
+    assert_matches_sql(summary.read(), medium_folder, definition_sql("credit_score_summary"))
+    with measured_work(spark) as refresh:
+        touched = summary.refresh(portfolio.tape, portfolio.scores, portfolio.table("score_updates").dropna().limit(1))
+    assert touched.count() > 0 and refresh.rows_shuffled < rebuild.rows_shuffled / 10
+
+
 def test_every_value_survives_the_database(spark, awkward):
     database, merged = Database.of_session(spark), awkward.merged()
     database.replace_table("loans", spark.range(3))
