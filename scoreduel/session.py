@@ -15,11 +15,3 @@ SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings above. The master and the resources are left to ``spark-submit``."""
     return SparkSession.builder.appName("scoreduel").config(map=SETTINGS)
-
-
-def command_line_session() -> SparkSession:
-    """The session of the command line, without Spark's warning per file that a header is not the schema."""
-    spark = session_builder().getOrCreate()
-    log_settings = spark._jvm.org.apache.logging.log4j.core.config.Configurator
-    log_settings.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
-    return spark

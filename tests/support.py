@@ -13,6 +13,7 @@ from types import SimpleNamespace
 
 import duckdb
 import numpy as np
+from pyspark import TaskContext
 
 from scoreduel.queries import with_shared_tables
 from scoreduel.schemas import INPUT_TABLES
@@ -82,6 +83,17 @@ def measured_work(spark):
     work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def flaky(rows):
+    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
 def unpack(content):
     """An archive's outcome, and its tape's name and bytes."""
     try:

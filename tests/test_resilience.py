@@ -1,25 +1,13 @@
 """Results do not depend on lost task attempts or on the caller's session settings."""
 
 import pytest
-from pyspark import TaskContext
 
 from scoreduel.operators.merge import merge_scores
 from scoreduel.operators.sampling import stratified_split
 from scoreduel.queries import all_queries, definition_sql
 from scoreduel.sources.archives import extract_tapes
 from scoreduel.sources.database import Database
-from tests.support import assert_matches_sql, assert_same_rows
-
-
-def flaky(rows):
-    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
-
-    def die_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("made-up loss of a task")
-
-    return rows.mapInArrow(die_once, rows.schema)
+from tests.support import assert_matches_sql, assert_same_rows, flaky
 
 
 def test_salted_join_after_lost_tasks(awkward):
