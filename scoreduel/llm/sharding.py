@@ -24,7 +24,7 @@ from scoreduel.workspace import scratch_table, shuffle_partitions
 
 HEAVY_GROUPS_PER_SHARD = 32
 LOT_GROUPS = 16_384
-MAX_SHARDS = 1 << 14
+MAX_SHARDS = 4_096
 
 
 def assign_shards(
