@@ -5,6 +5,8 @@ the stage before it kept. Every stage accepts nulls in any column, repeated rows
 length, and carries extra columns along whatever their names.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from scoreduel.llm import bpe, decontamination, language, lines, simhash
 from scoreduel.llm.corpus import read_table, standard_tokenizer
 from scoreduel.llm.documents import TEXT, utf8_bytes
 from scoreduel.operators.frames import named
+from scoreduel.session import session_builder
+from scoreduel.sources.parquet import replace_folder, require_apart
 from scoreduel.workspace import scratch_path, scratch_scope
 
 
@@ -63,12 +67,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each one's result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents`` and return the last one's result.
+
+    Each result is stored as Parquet under its stage's name, in ``output`` or else in the shared scratch folder.
+    """
+    output = output or scratch_path(spark, "corpus")
+    require_apart(spark, output, [sf_dir])
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
         with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+            docs = replace_folder(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that receives each stage's result")
+    arguments = parser.parse_args()
+    run(session_builder().getOrCreate(), arguments.tables, arguments.output)
