@@ -13,7 +13,6 @@ import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark.sql.types import StructType
 from scoreduel.errors import DataError
 from scoreduel.llm.batches import offsets_of, portions
 from scoreduel.llm.documents import DOC_ID, TEXT, utf8_bytes
+from scoreduel.operators.frames import literal_rows, named
 from scoreduel.sources.bucketed import write_bucketed
 from scoreduel.workspace import scratch_path, shuffle_partitions
 
@@ -36,12 +36,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TOKEN_IDS = "token_ids"
 MAX_TOKENS = 1 << 20
 FREQUENT_WORDS = 1 << 19
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 
 _MAX_FREQUENT_WORD_BYTES = 32
 _SAMPLE_SHARE = 0.125
 _MAX_SAMPLE_ROWS = 100_000
-_IDS_AT_ONCE = 1 << 18
+_IDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -63,10 +63,9 @@ class Tokenizer:
         lines = spark.read.text(path).where("value != ''").limit(MAX_TOKENS + 1).toArrow()["value"].to_pylist()
         return cls({base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}, pattern)
 
-    def token_table(self) -> pa.Array:
-        """The bytes of the tokens, each at the row number of its id; null for unused ids."""
-        tokens = {rank: token for token, rank in self.ranks.items()}
-        return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+    def token_table(self, spark: SparkSession) -> DataFrame:
+        """Each ``id`` with the bytes of its ``token``."""
+        return literal_rows(spark, self.ranks.items(), "token binary, id int")
 
 
 def encode(
@@ -86,46 +85,39 @@ def encode(
     rows = documents.select(F.struct(*keep).alias("kept"), utf8_bytes().alias(TEXT))
     ids_of_word = _word_encoder(spark.sparkContext.broadcast(tokenizer.ranks))
 
-    def schema(columns: str) -> StructType:
-        return StructType([rows.schema["kept"], *StructType.fromDDL(columns)]).toNullable()
-
     frequent = _frequent_words(rows, tokenizer.pattern, frequent_words).withColumn("ids", ids_of_word).toArrow()
-    frequent_slots = spark.sparkContext.broadcast({word: n for n, word in enumerate(frequent["word"].to_pylist())})
-    frequent_ids = spark.sparkContext.broadcast(frequent["ids"].combine_chunks())
+    frequent = frequent.sort_by([("count", "descending")])
+    frequent_texts, frequent_ids = (spark.sparkContext.broadcast(frequent[n].combine_chunks()) for n in ("word", "ids"))
 
-    split = partial(_split, pattern=tokenizer.pattern, frequent_slots=frequent_slots, chunk_bytes=chunk_bytes)
-    parts = rows.mapInArrow(split, schema("chunk bigint, slots array<int>, first_new int, new_words array<string>"))
+    split = partial(_split, pattern=tokenizer.pattern, frequent=frequent_texts, chunk_bytes=chunk_bytes)
+    parts = rows.mapInArrow(split, _after_kept(rows, "chunk bigint, slots binary, own_words array<string>"))
     storage = {"compression": "zstd", "parquet.enable.dictionary": False}
     parts = write_bucketed(parts, scratch_path(spark, "word-positions"), "chunk", shuffle_partitions(spark), **storage)
 
-    exploded = parts.select("chunk", "first_new", F.posexplode("new_words").alias("offset", "word"))
-    words = exploded.select(F.col("chunk").alias("home"), (F.col("first_new") + F.col("offset")).alias("slot"), "word")
-    encoded = words.select("word").distinct().withColumn("ids", ids_of_word)
-    answers = words.join(encoded, "word").select("home", "slot", "ids")
+    exploded = parts.select(F.col("chunk").alias("home"), F.posexplode("own_words").alias("slot", "word"))
+    words = exploded.where(F.col("word").isNotNull()).repartition("word")
+    # Both sides of the join read all columns, and can therefore share this one shuffle.
+    distinct = words.groupBy("word").agg(F.max(F.col("home") + F.col("slot")).alias("used")).dropna().select("word")
+    answers = words.join(distinct.withColumn("ids", ids_of_word), "word").drop("word")
 
     def reassemble(texts: pa.Table, answered: pa.Table) -> pa.Table:
         return _reassemble(texts, answered, frequent_ids.value)
 
     chunks = parts.select("chunk", "kept", "slots").groupBy("chunk").cogroup(answers.groupBy("home"))
-    assembled = chunks.applyInArrow(reassemble, schema("ids array<int>"))
-    kept = [F.col("kept")[name].alias(name) for name in rows.schema["kept"].dataType.names if name.lower() != TOKEN_IDS]
-    return assembled.select(*kept, F.col("ids").alias(TOKEN_IDS))
+    return _unpacked(chunks.applyInArrow(reassemble, _after_kept(rows, "result array<int>")), TOKEN_IDS)
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer, output: str = "decoded") -> DataFrame:
-    """The rows with the bytes that their ``token_ids`` stand for, in a new or replaced column ``output``.
+def decode(encoded: DataFrame, tokenizer: Tokenizer, keep: Sequence[Column | str] = ("*",)) -> DataFrame:
+    """Per row, the columns in ``keep`` and the ``decoded`` bytes that its ``token_ids`` stand for.
 
-    The ids are joined to the broadcast token-byte table where they lie, which keeps their order without a shuffle.
-    A null list is empty. A list with a null or unknown id has no decoding and gives null.
+    The ids are exploded and joined to the token-byte table. That is broadcast, so the tokens stay in order and are
+    strung together again without a shuffle. A null list is empty. A list with a null or unknown id gives null.
     """
-    token_table = encoded.sparkSession.sparkContext.broadcast(tokenizer.token_table())
-
-    @F.arrow_udf("binary")
-    def token_bytes(ids: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
-        return pa.concat_arrays([_join_tokens(ids[rows], token_table.value) for rows in portions(lengths, _IDS_AT_ONCE)])
-
-    return encoded.withColumn(output, token_bytes(TOKEN_IDS))
+    # Each row becomes a leader, which holds the kept columns and no id, followed by its ids.
+    led = F.array_prepend(F.coalesce(TOKEN_IDS, F.array()), F.lit(None).cast("int")).alias("id")
+    exploded = encoded.select(F.inline(F.arrays_zip(F.array(F.struct(*keep)).alias("kept"), led)))
+    tokens = exploded.join(F.broadcast(tokenizer.token_table(encoded.sparkSession)), "id", "left").drop("id")
+    return _unpacked(tokens.mapInArrow(_string_together, _after_kept(tokens, "result binary")), "decoded")
 
 
 def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -157,59 +149,91 @@ def _word_encoder(ranks: Broadcast) -> Column:
     return encode_words(F.col("word").cast("binary"))
 
 
+def _after_kept(rows: DataFrame, columns: str) -> StructType:
+    return StructType([rows.schema["kept"], *StructType.fromDDL(columns)]).toNullable()
+
+
+def _unpacked(rows: DataFrame, result: str) -> DataFrame:
+    kept = {name: F.col("kept")[name] for name in rows.schema["kept"].dataType.names if name.lower() != result}
+    return rows.select(named(kept | {result: F.col("result")}))
+
+
 def _frequent_words(rows: DataFrame, pattern: str, limit: int) -> DataFrame:
-    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find_words = regex.compile(pattern).findall
-        for batch in batches:
-            words = [pa.array(find_words(text.as_py().decode(errors="replace")), pa.string()) for text in batch[TEXT]]
-            counts = pc.value_counts(pa.chunked_array(words, pa.string()))
-            yield pa.record_batch(counts.flatten(), ["word", "count"])
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _chunks_of_words(batches, pattern, CHUNK_BYTES):
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
     sample = rows.select(TEXT).sample(min(_SAMPLE_SHARE, _MAX_SAMPLE_ROWS / max(rows.count(), 1)), seed=0)
-    words = sample.mapInArrow(words_of, "word string, count bigint")
-    counts = words.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES).groupBy("word").agg(F.sum("count"))
-    most_frequent = counts.orderBy(F.desc("sum(count)"), F.length("word"), "word").limit(limit)
-    return most_frequent.select("word").repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    words = sample.mapInArrow(count_words, "word string, count bigint")
+    short = words.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
+    counts = short.groupBy("word").agg(F.sum("count").alias("count"))
+    most_frequent = counts.orderBy(F.desc("count"), F.length("word"), "word").limit(limit)
+    return most_frequent.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _chunks_of_words(
+    batches: Iterator[pa.RecordBatch], pattern: str, chunk_bytes: int
+) -> Iterator[tuple[pa.RecordBatch, pa.ChunkedArray]]:
+    """The rows of each chunk, and their words as one array per row."""
+    find_words = partial(regex.compile(pattern).findall, concurrent=False)
+    for batch in batches:
+        for rows in portions(pc.binary_length(batch[TEXT]).to_numpy(), chunk_bytes):
+            texts = (text.as_py().decode(errors="replace") for text in batch[TEXT][rows])
+            yield batch[rows], pa.chunked_array([pa.array(find_words(text), pa.string()) for text in texts])
+    pa.default_memory_pool().release_unused()
 
 
 def _split(
-    batches: Iterator[pa.RecordBatch], pattern: str, frequent_slots: Broadcast, chunk_bytes: int
+    batches: Iterator[pa.RecordBatch], pattern: str, frequent: Broadcast, chunk_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, the slot of the word at each position, and the words for which it opened slots in its chunk."""
-    find_words, frequent = regex.compile(pattern).findall, frequent_slots.value
-    chunk = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for rows in portions(pc.binary_length(batch[TEXT]).to_numpy(), chunk_bytes):
-            own_slots, slots, first_new = {}, [], []
-            for text in batch[TEXT][rows]:
-                words = find_words(text.as_py().decode(errors="replace"))
-                first_new.append(len(own_slots))
-                slots.append(np.fromiter(map(frequent.get, words, repeat(-1)), np.int32, len(words)))
-                rare = np.flatnonzero(slots[-1] < 0)
-                slots[-1][rare] = [~own_slots.setdefault(words[at], len(own_slots)) for at in rare.tolist()]
-            columns = {
-                "kept": batch["kept"][rows],
-                "chunk": np.full(len(slots), chunk),
-                "slots": pa.array(slots, pa.list_(pa.int32())),
-                "first_new": pa.array(first_new, pa.int32()),
-                "new_words": pa.ListArray.from_arrays([*first_new, len(own_slots)], pa.array(own_slots, pa.string())),
-            }
-            yield pa.record_batch(columns)
-            chunk += 1
+    """Per text, the slot of the word at each position. The frequent words have the first slots.
+
+    The chunk's other words follow, and are listed in its first row. Slots are stored a byte plane at a time, which
+    compresses to little more than their entropy.
+    """
+    first_chunk = TaskContext.get().partitionId() << 32
+    for chunk, (rows, words) in enumerate(_chunks_of_words(batches, pattern, chunk_bytes), first_chunk):
+        distinct = words.combine_chunks().dictionary_encode()
+        slot_of = pc.index_in(distinct.dictionary, frequent.value).fill_null(-1).to_numpy().copy()
+        own = np.flatnonzero(slot_of < 0)
+        slot_of[own] = len(frequent.value) + np.arange(len(own))
+        by_text = np.split(slot_of[distinct.indices.to_numpy()], offsets_of([*map(len, words.chunks)])[1:-1])
+        columns = {
+            "kept": rows["kept"],
+            "chunk": np.full(len(rows), chunk),
+            "slots": pa.array([slots.view(np.uint8).reshape(-1, 4).T.tobytes() for slots in by_text], pa.binary()),
+            "own_words": pa.ListArray.from_arrays([0, *[len(own)] * len(rows)], distinct.dictionary.take(own)),
+        }
+        yield pa.record_batch(columns)
 
 
 def _reassemble(texts: pa.Table, answers: pa.Table, frequent_ids: pa.Array) -> pa.Table:
-    """Slots from 0 up are the frequent words', and those from -1 down the chunk's own."""
-    own_ids = answers.sort_by("slot")["ids"].cast(frequent_ids.type)
-    vocabulary = pa.concat_arrays([frequent_ids, *own_ids.chunks])
-    slots = pc.list_flatten(texts["slots"]).to_numpy()
-    by_position = vocabulary.take(np.where(slots < 0, len(frequent_ids) + ~slots, slots))
-    bounds = by_position.offsets.take(offsets_of(pc.list_value_length(texts["slots"]).to_numpy()))
-    return pa.table({"kept": texts["kept"], "ids": pa.ListArray.from_arrays(bounds, by_position.values)})
-
-
-def _join_tokens(ids: pa.Array, token_table: pa.Array) -> pa.Array:
-    flat = pc.list_flatten(ids).fill_null(-1).to_numpy()
-    tokens = token_table.take(pa.array(flat, mask=(flat < 0) | (flat >= len(token_table))))
-    bounds = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, tokens), pa.scalar(b""))
+    ids_of_slot = pa.concat_arrays([frequent_ids, *answers.sort_by("slot")["ids"].cast(frequent_ids.type).chunks])
+    planes = [np.frombuffer(slots, np.uint8).reshape(4, -1) for slots in texts["slots"].to_pylist()]
+    by_position = ids_of_slot.take(np.hstack(planes).T.ravel().view(np.int32))
+    bounds = by_position.offsets.take(offsets_of([text.shape[1] for text in planes]))
+    return pa.table({"kept": texts["kept"], "result": pa.ListArray.from_arrays(bounds, by_position.values)})
+
+
+def _string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Concatenate the tokens that follow each leader."""
+
+    def finished(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(parts)
+        is_leader = rows["kept"].is_valid()
+        leaders = pc.indices_nonzero(is_leader).to_numpy().astype(np.int64)
+        bounds = np.append(leaders, len(rows)) - np.arange(len(leaders) + 1)
+        tokens = pa.LargeListArray.from_arrays(bounds, rows["token"].filter(pc.invert(is_leader)))
+        joined = pc.binary_join(tokens, pa.scalar(b"", rows["token"].type))
+        return pa.record_batch({"kept": rows["kept"].take(leaders), "result": joined})
+
+    held, held_rows = [], 0
+    for batch in batches:
+        cut = batch["kept"].is_valid().index(True).as_py() if held_rows >= _IDS_AT_ONCE else -1
+        if cut >= 0:
+            yield finished([*held, batch[:cut]])
+            held, held_rows, batch = [], 0, batch[cut:]
+        held.append(batch)
+        held_rows += len(batch)
+    if held_rows:
+        yield finished(held)

@@ -43,7 +43,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language, by profiles learned from three quarters of them. Rows without an id are learned from."""
+    """Each document's language, by profiles learned from three quarters of them and any without an id."""
     documents = read_table(spark, folder, "documents")
     held_out = (F.crc32(F.col(DOC_ID).cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
     verdict = language.identify_language(language.learn_profiles(documents.where(~held_out)))
@@ -68,13 +68,11 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the bytes that they decode to."""
     tokenizer = standard_tokenizer(spark)
-    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
-    return decoded.select(
-        DOC_ID,
-        F.size(bpe.TOKEN_IDS).cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col(bpe.TOKEN_IDS).cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer)
+    count = F.size(bpe.TOKEN_IDS).cast("bigint").alias("n_tokens")
+    digest = F.sha2(F.array_join(F.col(bpe.TOKEN_IDS).cast("array<string>"), " "), 256).alias("ids_sha256")
+    decoded = bpe.decode(encoded, tokenizer, [DOC_ID, count, digest])
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
