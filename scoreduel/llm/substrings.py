@@ -12,11 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreduel.llm.batches import flat_bytes, merged_spans, whole_groups
+from scoreduel.llm.batches import flat_bytes, merged_spans, offsets_of, portions, whole_groups
 from scoreduel.llm.documents import DOC_ID, DOC_KEY, USES, document_key, lookup, utf8_bytes
 from scoreduel.llm.prefix_free import rolling_hashes, sorted_suffixes
 from scoreduel.workspace import scratch_table, shuffle_partitions
@@ -27,7 +28,9 @@ BUCKET_BYTES = 1 << 19
 _SHORTEST = 8
 _WINDOWS_AT_ONCE = 1 << 16
 _SORTED_BYTES_AT_ONCE = 1 << 17
+_BUCKETS_PER_MEETING = 8
 _PLACE_BITS = 20
+_ROUTE = ("bucket", "crowded", "meetings")
 
 
 def remove_repeated_strings(
@@ -53,12 +56,14 @@ def remove_repeated_strings(
     size = (F.col("stop") - F.col("start") + min_bytes - 1).cast("int")
     excerpt = F.substring("bytes", F.col("start").cast("int") + 1, size)
     located = texts.join(stretches, DOC_KEY).select(DOC_KEY, "bytes", F.inline("stretches"))
-    excerpts = located.select(DOC_KEY, "bucket", "divided", "start", size.alias("size"), excerpt.alias("bytes"))
+    excerpts = located.select(DOC_KEY, *_ROUTE, "start", size.alias("size"), excerpt.alias("bytes"))
     buckets = excerpts.repartition(shuffle_partitions(documents.sparkSession), "bucket").sortWithinPartitions("bucket")
     find_repeats = partial(_find_repeats, min_bytes=min_bytes, portion_bytes=min(bucket_bytes, _SORTED_BYTES_AT_ONCE))
-    findings = buckets.mapInArrow(find_repeats, f"{key}, start bigint, stop bigint, digest binary")
+    span = f"{key}, start bigint, stop bigint"
+    findings = buckets.mapInArrow(find_repeats, f"meeting bigint, spans array<struct<{span}, digest binary>>")
+    confirmed = findings.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_confirm, span)
 
-    spans = _confirmed(findings).groupBy(DOC_KEY).agg(F.collect_set(F.array("start", "stop")).alias("spans"))
+    spans = confirmed.groupBy(DOC_KEY).agg(F.collect_set(F.array("start", "stop")).alias("spans"))
     cut = F.arrow_udf(_cut, "removed array<struct<start: bigint, stop: bigint>>, kept binary")
     outcome = texts.join(spans, DOC_KEY, "left").select(
         F.col(DOC_KEY)[DOC_ID].alias(DOC_ID),
@@ -69,7 +74,10 @@ def remove_repeated_strings(
 
 
 def _route(runs: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
-    """Give a bucket to the runs whose anchor occurs twice. An anchor too frequent for one is ``divided`` among several."""
+    """Give a bucket to the runs whose anchor occurs twice.
+
+    A ``crowded`` anchor is divided among many small buckets, which later compare notes in bounded ``meetings``.
+    """
     within = F.pmod(F.floor(F.col("start") / min_bytes), F.lit(1 << _PLACE_BITS))
     anchors = runs.groupBy("anchor").agg(
         F.sum("places").alias(USES),
@@ -82,32 +90,25 @@ def _route(runs: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
         "anchor",
         USES,
         F.xxhash64(home, F.floor(F.sum("load").over(so_far) / bucket_bytes)).alias("bucket"),
-        F.ceil(F.col("load") / bucket_bytes).alias("buckets"),
+        F.ceil(F.col("load") / bucket_bytes).alias("meetings"),
     )
     spread = F.xxhash64(DOC_KEY, "start")
     routed = lookup(runs.drop("places"), scratch_table(repeated, "repeated-anchors"), "anchor", spread)
-    divided = F.col("buckets") > 1
-    bucket = F.when(divided, F.xxhash64("anchor", F.pmod(spread, "buckets"))).otherwise(F.col("bucket"))
-    return routed.select(DOC_KEY, "start", "stop", bucket.alias("bucket"), divided.alias("divided"))
+    crowded = F.when(F.col("meetings") > 1, F.col("anchor"))
+    piece = F.xxhash64("anchor", F.pmod(spread, F.col("meetings") * _BUCKETS_PER_MEETING))
+    bucket = F.nvl2(crowded, piece, F.col("bucket")).alias("bucket")
+    return routed.select(DOC_KEY, "start", "stop", bucket, F.coalesce(crowded, F.lit(0)).alias("crowded"), "meetings")
 
 
 def _stretches(runs: DataFrame) -> DataFrame:
     """Per document, its runs, with neighbours that go to the same bucket joined up."""
-    in_order = Window.partitionBy(DOC_KEY, "bucket", "divided").orderBy("start", "stop")
+    in_order = Window.partitionBy(DOC_KEY, *_ROUTE).orderBy("start", "stop")
     opens = ~F.lag("stop").over(in_order).eqNullSafe(F.col("start"))
     marked = runs.repartition(DOC_KEY).distinct().withColumn("opens", opens)
     numbered = marked.withColumn("stretch", F.count_if("opens").over(in_order))
-    joined = numbered.groupBy(DOC_KEY, "bucket", "divided", "stretch").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop")
-    )
-    return joined.groupBy(DOC_KEY).agg(F.collect_list(F.struct("bucket", "divided", "start", "stop")).alias("stretches"))
-
-
-def _confirmed(findings: DataFrame) -> DataFrame:
-    """The spans that a bucket found repeated, and the windows that turn up in two buckets of a divided anchor."""
-    settled = F.col("digest").isNull()
-    sightings = F.count("*").over(Window.partitionBy("digest", F.when(settled, F.xxhash64(DOC_KEY))))
-    return findings.withColumn("sightings", sightings).where(settled | (F.col("sightings") > 1))
+    extent = F.min("start").alias("start"), F.max("stop").alias("stop")
+    joined = numbered.groupBy(DOC_KEY, *_ROUTE, "stretch").agg(*extent)
+    return joined.groupBy(DOC_KEY).agg(F.collect_list(F.struct(*_ROUTE, "start", "stop")).alias("stretches"))
 
 
 def _anchor_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -150,33 +151,55 @@ def _runs_from(first: int, data: np.ndarray, bounds: np.ndarray, min_bytes: int)
 def _find_repeats(batches: Iterator[pa.RecordBatch], min_bytes: int, portion_bytes: int) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole buckets, and return the spans of equal neighbours.
 
-    A window of a divided anchor may have its twin in another bucket, so each distinct one is also returned with a
-    128-bit digest.
+    A window of a crowded anchor may have its twin in another bucket. Each distinct one is therefore also sent, with
+    a 128-bit digest, to the meeting that the digest picks.
     """
     for excerpts in whole_groups(batches, "bucket", portion_bytes, "size"):
         data, bounds = flat_bytes(excerpts["bytes"])
         suffixes, matching = sorted_suffixes(data, bounds, min_bytes)
+        excerpt_at = np.repeat(np.arange(len(excerpts)), np.diff(bounds))
+        bucket, crowded, meetings, origin = (excerpts[name].to_numpy() for name in (*_ROUTE, "start"))
 
         repeated = np.zeros(len(data), bool)
         repeated[suffixes] = np.append(matching, False) | np.append(False, matching)
         starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-        yield _findings(excerpts, bounds, starts, stops - 1 + min_bytes, [None] * len(starts))
 
-        divided = np.repeat(excerpts["divided"].to_numpy(zero_copy_only=False), np.diff(bounds))
-        starts = suffixes[np.append(True, ~matching) & divided[suffixes]]
-        text = data.tobytes()
-        digests = [xxhash.xxh3_128_digest(text[start : start + min_bytes]) for start in starts.tolist()]
-        yield _findings(excerpts, bounds, starts, starts + min_bytes, digests)
+        unsure = suffixes[np.append(True, ~matching) & (meetings > 1)[excerpt_at[suffixes]]]
+        text, rows = data.tobytes(), excerpt_at[unsure]
+        digests = [xxhash.xxh3_128_digest(text[start : start + min_bytes]) for start in unsure.tolist()]
+        picked = crowded[rows] + np.frombuffer(b"".join(digests), np.int64)[::2] % meetings[rows]
 
+        meeting, rows = np.append(bucket[excerpt_at[starts]], picked), np.append(excerpt_at[starts], rows)
+        spans = {
+            DOC_KEY: excerpts[DOC_KEY].take(rows),
+            "start": np.append(starts, unsure) + (origin - bounds[:-1])[rows],
+            "stop": np.append(stops - 1, unsure) + (origin - bounds[:-1])[rows] + min_bytes,
+            "digest": pa.array([None] * len(starts) + digests, excerpts["bytes"].type),
+        }
+        yield _one_row_per_meeting(meeting, pa.record_batch(spans))
 
-def _findings(
-    excerpts: pa.RecordBatch, bounds: np.ndarray, starts: np.ndarray, stops: np.ndarray, digests: list[bytes | None]
-) -> pa.RecordBatch:
-    """Spans of the concatenated excerpts, as spans of their documents."""
-    rows = np.searchsorted(bounds, starts, "right") - 1
-    shift = excerpts["start"].to_numpy()[rows] - bounds[rows]
-    columns = excerpts[DOC_KEY].take(rows), starts + shift, stops + shift, pa.array(digests, excerpts["bytes"].type)
-    return pa.record_batch(list(columns), [DOC_KEY, "start", "stop", "digest"])
+
+def _one_row_per_meeting(meeting: np.ndarray, spans: pa.RecordBatch) -> pa.RecordBatch:
+    distinct, counts = np.unique(meeting, return_counts=True)
+    lists = pa.ListArray.from_arrays(offsets_of(counts), spans.take(np.argsort(meeting)).to_struct_array())
+    return pa.record_batch({"meeting": distinct, "spans": lists})
+
+
+def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans that a bucket found repeated, and the windows whose digest two buckets bring to a meeting."""
+    still_open = []
+    for batch in batches:
+        for rows in portions(batch["spans"].value_lengths().to_numpy(), _WINDOWS_AT_ONCE):
+            lists, meetings = batch["spans"][rows], batch["meeting"][rows]
+            spans = pa.RecordBatch.from_struct_array(lists.flatten())
+            yield spans.filter(spans["digest"].is_null()).drop_columns("digest")
+
+            spans = spans.append_column("meeting", meetings.take(lists.value_parent_indices()))
+            windows = pa.concat_batches([*still_open, spans.filter(spans["digest"].is_valid())])
+            codes = windows["digest"].dictionary_encode().indices.to_numpy()
+            yield windows.filter(np.bincount(codes)[codes] > 1).drop_columns(["digest", "meeting"])
+            distinct = windows.take(np.unique(codes, return_index=True)[1])
+            still_open = [distinct.filter(pc.equal(distinct["meeting"], meetings[-1]))]
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
