@@ -11,18 +11,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoreduel.errors import ClassTooSmallError, ConvergenceError
 from scoreduel.functions.statistics import sigmoid
-from scoreduel.operators.cohort import score_counts
+from scoreduel.operators.cohort import loans, score_counts
 from scoreduel.operators.frames import literal_rows, named
 from scoreduel.schemas import FICO, RIVALS, VS4
 from scoreduel.sources.parquet import replace_folder
 
 _MODEL_SCHEMA = "model_name string, intercept double, slopes map<string, double>"
 _FIT_FIELDS = ("slope", "intercept", "log_loss")
+_SCORE_FIT_SCHEMA = "score_name string, train_rows bigint, slope double, intercept double, log_loss double"
 _MAX_STEPS = 500
 _GRADIENT_TOLERANCE = 1e-9
 _ROUNDING = 1e-12
@@ -63,17 +64,12 @@ def fit_per_group(counts: DataFrame, by: Sequence[str], min_class_size: int = 1)
 
 def fit_scores(cohort: DataFrame, scores: Sequence[str] = (FICO, VS4)) -> DataFrame:
     """Fit each score's model now, and report ``train_rows``, its coefficients and its mean log-loss."""
-    fits = fit_per_group(score_counts(cohort, scores=scores), ["score_name"])
-    fits = fits.select("score_name", (F.col("bad") + F.col("good")).alias("train_rows"), *_FIT_FIELDS)
-    rows = [row for row in fits.collect() if row.slope is not None]
-    if len(rows) < len(scores):
-        raise ClassTooSmallError("A model needs both current and delinquent loans")
-    return literal_rows(cohort.sparkSession, rows, fits.schema.toDDL())
+    return literal_rows(cohort.sparkSession, _score_fits(cohort, scores), _SCORE_FIT_SCHEMA)
 
 
 def fit_score_models(cohort: DataFrame, scores: Sequence[str] = (FICO, VS4)) -> dict[str, LogisticModel]:
     """One model per score, by the score's column name."""
-    fits = fit_scores(cohort, scores).collect()
+    fits = _score_fits(cohort, scores)
     return {fit.score_name: LogisticModel(fit.intercept, {fit.score_name: fit.slope}) for fit in fits}
 
 
@@ -137,6 +133,14 @@ def load_models(spark: SparkSession, folder: str) -> dict[str, LogisticModel]:
     return {name: LogisticModel(intercept, slopes) for name, intercept, slopes in rows}
 
 
+def _score_fits(cohort: DataFrame, scores: Sequence[str]) -> list[Row]:
+    fits = fit_per_group(score_counts(cohort, scores=scores), ["score_name"])
+    rows = [row for row in fits.select("score_name", loans(), *_FIT_FIELDS).collect() if row.slope is not None]
+    if len(rows) < len(scores):
+        raise ClassTooSmallError("A model needs both current and delinquent loans")
+    return rows
+
+
 def _measure(centred: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, bool]:
     """The objective at these weights, the Newton step from there, and whether the gradient has vanished."""
     inputs, upper = [f"x{n}" for n in range(len(weights))], np.triu_indices(len(weights))
