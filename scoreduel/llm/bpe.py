@@ -28,7 +28,7 @@ from scoreduel.llm.batches import offsets_of, portions
 from scoreduel.llm.documents import DOC_ID, TEXT, utf8_bytes
 from scoreduel.operators.frames import literal_rows, named
 from scoreduel.sources.bucketed import write_bucketed
-from scoreduel.workspace import scratch_path, shuffle_partitions
+from scoreduel.workspace import scratch_path, scratch_table, shuffle_partitions
 
 # The pattern that splits text into pre-tokens for the public byte-level vocabularies of 50,000 ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,7 +41,8 @@ CHUNK_BYTES = 1 << 22
 _MAX_FREQUENT_WORD_BYTES = 32
 _SAMPLE_SHARE = 0.125
 _MAX_SAMPLE_ROWS = 100_000
-_IDS_AT_ONCE = 1 << 16
+_IDS_PER_ROW = 16
+_PIECES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,8 @@ class Tokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}, pattern)
 
     def token_table(self, spark: SparkSession) -> DataFrame:
-        """Each ``id`` with the bytes of its ``token``."""
-        return literal_rows(spark, self.ranks.items(), "token binary, id int")
+        """The bytes of each ``token`` with its ``id``, stored so that plans need not carry them."""
+        return scratch_table(literal_rows(spark, self.ranks.items(), "token binary, id int"), "tokens")
 
 
 def encode(
@@ -113,11 +114,21 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, keep: Sequence[Column | str
     The ids are exploded and joined to the token-byte table. That is broadcast, so the tokens stay in order and are
     strung together again without a shuffle. A null list is empty. A list with a null or unknown id gives null.
     """
-    # Each row becomes a leader, which holds the kept columns and no id, followed by its ids.
-    led = F.array_prepend(F.coalesce(TOKEN_IDS, F.array()), F.lit(None).cast("int")).alias("id")
-    exploded = encoded.select(F.inline(F.arrays_zip(F.array(F.struct(*keep)).alias("kept"), led)))
-    tokens = exploded.join(F.broadcast(tokenizer.token_table(encoded.sparkSession)), "id", "left").drop("id")
-    return _unpacked(tokens.mapInArrow(_string_together, _after_kept(tokens, "result binary")), "decoded")
+    # Each row becomes a leader, which holds the kept columns and no ids, followed by rows of a few ids each.
+    # Handing a row to Python costs far more than a probe of the table, so these are joined side by side.
+    count = F.coalesce(F.array_size(TOKEN_IDS), F.lit(0))
+    starts = F.sequence(F.lit(1 - _IDS_PER_ROW), count, F.lit(_IDS_PER_ROW))
+    runs = F.transform(starts, lambda start: F.when(start > 0, F.slice(TOKEN_IDS, start, _IDS_PER_ROW)))
+    listed = encoded.select(F.array(F.struct(*keep)).alias("kept"), runs.alias("ids"))
+    rows = listed.select(F.inline(F.arrays_zip("kept", "ids")))
+
+    token_table, tokens = F.broadcast(tokenizer.token_table(encoded.sparkSession)), []
+    for place in range(_IDS_PER_ROW):
+        renamed = token_table.toDF(f"token_{place}", f"id_{place}")
+        rows = rows.join(renamed, F.get("ids", place) == F.col(f"id_{place}"), "left")
+        tokens.append(F.when(F.array_size("ids") > place, F.col(f"token_{place}")).otherwise(F.lit(b"")))
+    pieces = rows.select("kept", F.concat(*tokens).alias("piece"))
+    return _unpacked(pieces.mapInArrow(_string_together, _after_kept(pieces, "result binary")), "decoded")
 
 
 def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -216,20 +227,18 @@ def _reassemble(texts: pa.Table, answers: pa.Table, frequent_ids: pa.Array) -> p
 
 
 def _string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the tokens that follow each leader."""
+    """Concatenate the pieces from each leader to the next."""
 
     def finished(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.concat_batches(parts)
-        is_leader = rows["kept"].is_valid()
-        leaders = pc.indices_nonzero(is_leader).to_numpy().astype(np.int64)
-        bounds = np.append(leaders, len(rows)) - np.arange(len(leaders) + 1)
-        tokens = pa.LargeListArray.from_arrays(bounds, rows["token"].filter(pc.invert(is_leader)))
-        joined = pc.binary_join(tokens, pa.scalar(b"", rows["token"].type))
-        return pa.record_batch({"kept": rows["kept"].take(leaders), "result": joined})
+        kept, pieces = pa.concat_batches(parts).columns
+        leaders = pc.indices_nonzero(kept.is_valid()).to_pylist()
+        by_row = pa.LargeListArray.from_arrays([*leaders, len(pieces)], pieces)
+        joined = pc.binary_join(by_row, pa.scalar(b"", pieces.type))
+        return pa.record_batch({"kept": kept.take(leaders), "result": joined})
 
     held, held_rows = [], 0
     for batch in batches:
-        cut = batch["kept"].is_valid().index(True).as_py() if held_rows >= _IDS_AT_ONCE else -1
+        cut = batch["kept"].is_valid().index(True).as_py() if held_rows >= _PIECES_AT_ONCE else -1
         if cut >= 0:
             yield finished([*held, batch[:cut]])
             held, held_rows, batch = [], 0, batch[cut:]
