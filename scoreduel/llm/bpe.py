@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TOKEN_IDS = "token_ids"
 MAX_TOKENS = 1 << 20
 FREQUENT_WORDS = 1 << 19
-CHUNK_BYTES = 1 << 22
+MIN_CHUNK_BYTES = 1 << 22
 
 _MAX_FREQUENT_WORD_BYTES = 32
 _SAMPLE_SHARE = 0.125
@@ -75,14 +75,19 @@ def encode(
     keep: Sequence[Column | str] = (DOC_ID,),
     *,
     frequent_words: int = FREQUENT_WORDS,
-    chunk_bytes: int = CHUNK_BYTES,
+    chunk_bytes: int | None = None,
 ) -> DataFrame:
     """Per row, the columns in ``keep`` and the ``token_ids`` of its whole text, without special tokens.
 
     Null and empty texts have no ids. Rows need no key, so null and repeated ids and repeated rows pass through, and
     no rows give none. A kept column named ``token_ids`` is replaced. Bytes that are not UTF-8 count as U+FFFD.
+
+    A chunk becomes a file and takes about ten times its bytes in a task's memory. By default it is a quarter of the
+    session's input split.
     """
     spark = documents.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    chunk_bytes = chunk_bytes or max(MIN_CHUNK_BYTES, split_bytes // 4)
     rows = documents.select(F.struct(*keep).alias("kept"), utf8_bytes().alias(TEXT))
     ids_of_word = _word_encoder(spark.sparkContext.broadcast(tokenizer.ranks))
 
@@ -171,7 +176,7 @@ def _unpacked(rows: DataFrame, result: str) -> DataFrame:
 
 def _frequent_words(rows: DataFrame, pattern: str, limit: int) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _chunks_of_words(batches, pattern, CHUNK_BYTES):
+        for _, words in _chunks_of_words(batches, pattern, MIN_CHUNK_BYTES):
             yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
     sample = rows.select(TEXT).sample(min(_SAMPLE_SHARE, _MAX_SAMPLE_ROWS / max(rows.count(), 1)), seed=0)

@@ -48,15 +48,20 @@ def sliding(items: str, width: int) -> Column:
     return F.arrays_zip(*(F.slice(items, shift + 1, F.size(items)).alias(str(shift)) for shift in range(width)))
 
 
+def busy_keys(table: DataFrame) -> DataFrame:
+    """The rows of a stored table with over a ten-thousandth of all its ``uses``, and so fewer than ten thousand."""
+    total = table.select(F.sum(USES)).scalar()
+    return table.where((F.col(USES) > ROWS_PER_PIECE) & (F.col(USES) > total / MAX_SALTED_KEYS))
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
     """Inner-join rows to a stored table with one row per key, whose column ``uses`` counts the key's rows.
 
-    The most used keys are salted: their rows are dealt out by ``spread_by`` and their table row is repeated for
-    each piece. Only the list of those keys is broadcast. Any other key has at most a ten-thousandth of the rows.
+    The :func:`busy_keys` are salted: their rows are dealt out by ``spread_by`` and their table row is repeated for
+    each piece. Only the list of those keys is broadcast.
     """
     pieces = F.least(F.ceil(F.col(USES) / ROWS_PER_PIECE), F.lit(shuffle_partitions(rows.sparkSession)))
-    busiest = table.where(F.col(USES) > ROWS_PER_PIECE).orderBy(F.desc(USES), key).limit(MAX_SALTED_KEYS)
-    salted = F.broadcast(busiest.select(key, pieces.alias("_pieces")))
+    salted = F.broadcast(busy_keys(table).select(key, pieces.alias("_pieces")))
     count = F.coalesce("_pieces", F.lit(1))
     dealt = rows.join(salted, key, "left").withColumn("_piece", F.pmod(F.xxhash64(spread_by), count))
     repeated = table.join(salted, key, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), count - 1)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreduel.errors import DataError, NotAnOutputError
-from scoreduel.llm.documents import MAX_SALTED_KEYS, ROWS_PER_PIECE, USES, lookup, utf8_bytes
+from scoreduel.llm.documents import USES, busy_keys, lookup, utf8_bytes
 from scoreduel.sources.bucketed import read_bucketed, write_bucketed
 from scoreduel.sources.files import Folder
 from scoreduel.workspace import scratch_scope, scratch_table, shuffle_partitions
@@ -71,8 +71,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     headers = spark.read.schema(_HEADERS).parquet(f"{path}/headers")
 
     # The records of a much used payload would crowd its bucket, so they take a salted join of their own.
-    busiest = payloads.where(F.col(USES) > ROWS_PER_PIECE).orderBy(F.desc(USES)).limit(MAX_SALTED_KEYS)
-    crowded = F.col("digest").isin([digest for digest, in busiest.select("digest").collect()])
+    crowded = F.col("digest").isin([digest for (digest,) in busy_keys(payloads).select("digest").collect()])
     in_buckets = headers.where(~crowded).join(payloads.drop(USES).hint("merge"), "digest", "left")
     joined = in_buckets.unionByName(lookup(headers.where(crowded), payloads.where(crowded), "digest", "header"))
 
