@@ -69,7 +69,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each of the :func:`near_duplicate_groups`, with all its columns; one of repeated rows."""
     firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first").select(DOC_KEY)
-    kept = keyed_rows(documents).join(firsts, DOC_KEY, "left_semi")
+    # With the stored key on the left, the window reuses the shuffle of the join.
+    kept = firsts.distinct().join(keyed_rows(documents), DOC_KEY)
     copy = F.row_number().over(Window.partitionBy(DOC_KEY).orderBy(DOC_KEY))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
 

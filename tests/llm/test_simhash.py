@@ -7,6 +7,7 @@ import xxhash
 
 from scoreduel.llm import queries, simhash
 from tests.llm.corpora import assert_same_bag, odd_documents, prose, stored_rows, table, with_clashing_columns
+from tests.support import physical_plan
 
 
 def plain_fingerprint(text):
@@ -79,6 +80,13 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert_same_bag([row.doc_id for row in kept.collect()], [1, 900, 903, 904, None, None, 905, 905, 906, -907])
 
 
+def test_texts_are_shuffled_once(spark, sample_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = physical_plan(simhash.drop_near_duplicates(session.read.parquet(f"{sample_folder}/documents.parquet")))
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_empty_table_and_impossible_distance(spark):
     assert simhash.drop_near_duplicates(table(spark, [])).collect() == []
     with pytest.raises(ValueError):
