@@ -4,6 +4,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+_ROW_BYTES = 16
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has chosen a size itself.
+
+    A batch exists several times over outside the JVM's heap, and by default it may have 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def whole_groups(
@@ -37,6 +52,22 @@ def portions(sizes: np.ndarray, target: int) -> Iterator[slice]:
         start = stop
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], column: str, target: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut or joined into batches with about ``target`` bytes in a binary column."""
+    held, room = [], target
+    for batch in batches:
+        sizes = np.diff(flat_bytes(batch[column])[1]) + _ROW_BYTES
+        while len(sizes):
+            taken = next(portions(sizes, room)).stop
+            held.append(batch[:taken])
+            room, batch, sizes = room - sizes[:taken].sum(), batch[taken:], sizes[taken:]
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], target
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A view of all bytes of a binary array without nulls, and the offsets at which its values start and end."""
     offset_type = np.int64 if pa.types.is_large_binary(values.type) else np.int32

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreduel.errors import DataError
-from scoreduel.llm.batches import offsets_of, portions
+from scoreduel.llm.batches import offsets_of, rebatched
 from scoreduel.llm.documents import DOC_ID, TEXT, utf8_bytes
 from scoreduel.operators.frames import literal_rows, named
 from scoreduel.sources.bucketed import write_bucketed
@@ -192,10 +192,9 @@ def _chunks_of_words(
 ) -> Iterator[tuple[pa.RecordBatch, pa.ChunkedArray]]:
     """The rows of each chunk, and their words as one array per row."""
     find_words = partial(regex.compile(pattern).findall, concurrent=False)
-    for batch in batches:
-        for rows in portions(pc.binary_length(batch[TEXT]).to_numpy(), chunk_bytes):
-            texts = (text.as_py().decode(errors="replace") for text in batch[TEXT][rows])
-            yield batch[rows], pa.chunked_array([pa.array(find_words(text), pa.string()) for text in texts])
+    for rows in rebatched(batches, TEXT, chunk_bytes):
+        texts = (text.as_py().decode(errors="replace") for text in rows[TEXT])
+        yield rows, pa.chunked_array([pa.array(find_words(text), pa.string()) for text in texts])
     pa.default_memory_pool().release_unused()
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreduel.llm.batches import prefer_small_batches
 from scoreduel.llm.bpe import Tokenizer
 from scoreduel.sources.files import Folder
 
@@ -15,10 +16,11 @@ _SPREAD_BYTES = range(2 << 20, 128 << 20)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder.
+    """The table ``<name>.parquet`` of a folder, in a session that is readied for texts.
 
     A lone file of middling size has one row group and would keep one core busy, so it is dealt out to all.
     """
+    prefer_small_batches(spark)
     path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
     if len(table.inputFiles()) == 1 and Folder(spark, path).size() in _SPREAD_BYTES:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scoreduel.llm.batches import flat_bytes, merged_spans, portions, whole_groups
+from scoreduel.llm.batches import flat_bytes, merged_spans, portions, rebatched, whole_groups
 from scoreduel.llm.components import LINK_SCHEMA, connected_components
 from scoreduel.llm.documents import lookup
 from tests.llm.corpora import table
@@ -27,6 +27,12 @@ def test_portions_take_an_oversized_row_whole():
     assert list(portions(np.array([1, 0, 9, 2, 2, 0]), 4)) == [slice(0, 3), slice(3, 5), slice(5, 6)]
 
 
+def test_batches_are_cut_and_joined_by_their_bytes():
+    texts = pa.table({"text": [b"x" * size for size in (84, 84, 0, 500, 184, 4)]})
+    recut = list(rebatched(texts.to_batches(3), "text", 200))
+    assert [len(batch) for batch in recut] == [2, 2, 1, 1] and pa.Table.from_batches(recut) == texts
+
+
 def test_flat_bytes_of_a_slice():
     data, bounds = flat_bytes(pa.array([b"ab", b"", b"cde", b"f"], pa.large_binary())[1:3])
     assert (data.tobytes(), bounds.tolist()) == (b"cde", [0, 0, 3])
