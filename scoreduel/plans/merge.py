@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +14,7 @@ from scoreduel.schemas import LOAN_ID, TAPE_FIELD_TYPES
 from scoreduel.sources.delimited import Delivery, infer_tape_types, read_scores, read_tape
 from scoreduel.sources.layout import TapeLayout
 from scoreduel.sources.parquet import replace_folder, require_apart
-from scoreduel.workspace import scratch_scope
+from scoreduel.workspace import run_together, scratch_scope, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +83,8 @@ def run_merge(
     types = (infer_tape_types(tape_files, layout) if infer_types else {}) | TAPE_FIELD_TYPES
     tape = read_tape(tape_files.lines, layout, types).drop("file_name", "misshapen")
     scores = read_scores(score_files).drop("file_name")
-    # Looking for heavy loans also counts both inputs, so the report costs no further pass over the text.
+    # Text cannot be pruned, so it is parsed once and stored. Looking for heavy loans then reads one column.
+    tape, scores = run_together(tape.sparkSession, [partial(scratch_table, side, "records") for side in (tape, scores)])
     profiles = profile_keys(LOAN_ID, tape, scores)
     merged = replace_folder(merge_scores(tape, scores, profiles), output_path, single_file=single_file)
 
