@@ -16,17 +16,17 @@ import numpy as np
 from pyspark import TaskContext
 
 from scoreduel.queries import with_shared_tables
-from scoreduel.schemas import INPUT_TABLES
 from scoreduel.sources.delimited import read_tape
 
 COHORT_SCHEMA = "loan_identifier bigint, fico_score int, vs4_trimerge int, is_delinquent int, copies bigint"
 
 
 def run_sql(folder, statement):
-    """The column names and rows of a DuckDB statement over a portfolio's tables."""
+    """The column names and rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in statement:
+                connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 
