@@ -2,12 +2,11 @@
 
 import re
 
-import duckdb
 import pytest
 
 from scoreduel.llm import corpus, definitions, queries
 from tests.llm.corpora import assert_same_bag
-from tests.support import flaky, physical_plan
+from tests.support import assert_matches_sql, flaky, physical_plan
 
 DEFINED = {
     queries.exact_neighbours: definitions.EXACT_NEIGHBOURS_SQL,
@@ -27,12 +26,7 @@ OTHERS = [
 
 @pytest.mark.parametrize("query", DEFINED)
 def test_query_matches_its_sql(spark, sample_folder, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "pages", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sample_folder}/{name}.parquet'")
-        expected, result = connection.sql(DEFINED[query]), query(spark, sample_folder)
-        assert result.columns == list(expected.columns)
-        assert_same_bag(result.collect(), expected.fetchall())
+    assert_matches_sql(query(spark, sample_folder), sample_folder, DEFINED[query])
 
 
 @pytest.mark.parametrize("query", [*DEFINED, *OTHERS])
