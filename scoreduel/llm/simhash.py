@@ -6,11 +6,12 @@ reach 8 - d are compared bit by bit.
 
 One list holds a 256th of the corpus, far too much to tally. The index is therefore sharded on the first few bytes
 that a pair shares, which must lie among its first d + few positions, and each shard tallies the later positions.
+A shard that near copies crowd is split again on the next shared byte, as often as the guarantee allows.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, islice, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from scoreduel.llm.batches import offsets_of, whole_groups
 from scoreduel.llm.components import LINK_SCHEMA, connected_components, star_links
 from scoreduel.llm.documents import DOC_ID, DOC_KEY, USES, document_key, keyed_rows, lookup, utf8_bytes
+from scoreduel.operators.frames import union_all
 from scoreduel.operators.skew import broadcast_if_small
-from scoreduel.workspace import scratch_table
+from scoreduel.workspace import scratch_table, shuffle_partitions
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -30,6 +32,7 @@ BLOCK_SIZE = 256
 
 _SEED = 42
 _BYTES = 8
+_MIN_SHARD_BYTES = 2
 _SHINGLES_AT_ONCE = 1 << 15
 _FINGERPRINTS_AT_ONCE = 1_024
 
@@ -100,19 +103,14 @@ def close_fingerprints(
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"Only distances below {_BYTES} bits guarantee a shared byte")
-    # Both choices give the same links; a third byte pays off once two no longer keep shards small.
-    shard_bytes = min(2 if fingerprints.count() <= block_size * 256**2 else 3, _BYTES - max_distance - 1)
-    members = fingerprints.select("node", F.inline(_shards(shard_bytes, max_distance)))
-
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = scratch_table(sizes.where("blocks > 1"), "crowded-shards")
-    blocks = F.coalesce("blocks", F.lit(1))
-    meetings = members.join(broadcast_if_small(crowded, crowded.count()), "shard", "left").withColumns(
-        {"own": F.pmod(F.xxhash64("node"), blocks), "other": F.explode(F.sequence(F.lit(0), blocks - 1))}
+    meetings = _sharded(fingerprints, max_distance, block_size).withColumns(
+        {"own": F.pmod(F.xxhash64("node"), "blocks"), "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))}
     )
     cell = F.xxhash64("shard", F.least("own", "other"), F.greatest("own", "other"))
-    cells = meetings.select(cell.alias("cell"), "next_position", "node").repartition("cell")
-    link = partial(_link_cells, known_matches=shard_bytes, max_distance=max_distance)
+    # A cell's work is out of proportion to its bytes, so the number of tasks is not left to adaptive execution.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    cells = meetings.select(cell.alias("cell"), "next_position", "missing", "node").repartition(tasks, "cell")
+    link = partial(_link_cells, max_distance=max_distance)
     return cells.sortWithinPartitions("cell").mapInArrow(link, LINK_SCHEMA).distinct()
 
 
@@ -127,22 +125,56 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > voters).view(np.int64)[0])
 
 
-def _shards(shard_bytes: int, max_distance: int) -> Column:
-    """A fingerprint's shards: one for each choice of the first positions at which a close one agrees with it."""
-    shards = []
-    for positions in combinations(range(max_distance + shard_bytes), shard_bytes):
-        mask = F.lit(sum(0xFF << 8 * position for position in positions)).cast("bigint")
-        shard = F.xxhash64(mask, F.col("node").bitwiseAND(mask))
-        shards.append(F.struct(shard.alias("shard"), F.lit(max(positions, default=-1) + 1).alias("next_position")))
-    return F.array(*shards)
+def _sharded(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Each ``node`` in each of its shards, with the shard's number of ``blocks``.
+
+    A close pair meets in some shard, and has at least the ``missing`` equal bytes from its ``next_position`` on.
+    How far shards are split decides only the cost.
+    """
+    guaranteed, count = _BYTES - max_distance, fingerprints.count()
+    members = fingerprints.select("node", F.lit(0).alias("shard"), F.lit(0).alias("next_position"))
+    settled = []
+    for shared in range(1, guaranteed + 1):
+        members = _split_on_next_byte(members, max_distance + shared - 1)
+        missing = guaranteed - shared
+        if missing and (shared < _MIN_SHARD_BYTES or count > block_size * 256**shared):
+            continue
+        sized, most_blocks = _with_blocks(members.withColumn("missing", F.lit(missing)), block_size)
+        if not missing:
+            # The shard's own last byte is left to the tally, which sees only pairs that share a list.
+            sized = sized.withColumns({"next_position": F.col("next_position") - 1, "missing": F.lit(1)})
+        # A split repeats a member at most this often, and block pairs repeat it once per block.
+        fan_out = max_distance + 1
+        if not missing or most_blocks <= fan_out:
+            return union_all([*settled, sized])
+        settled.append(sized.where(F.col("blocks") <= fan_out))
+        members = scratch_table(sized.where(F.col("blocks") > fan_out), "crowd-members")
+
+
+def _split_on_next_byte(members: DataFrame, last_position: int) -> DataFrame:
+    """Replace each shard by one per position and byte at which two of its members can agree next."""
+    position = F.explode(F.sequence("next_position", F.lit(last_position))).alias("position")
+    shard = F.xxhash64("shard", "position", F.expr("shiftright(node, 8 * position) & 255"))
+    placed = members.select("node", "shard", position)
+    return placed.select("node", shard.alias("shard"), (F.col("position") + 1).alias("next_position"))
+
+
+def _with_blocks(members: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """The members with the number of ``blocks`` that their shard fills, and the greatest such number."""
+    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded = scratch_table(sizes.where("blocks > 1"), "crowded-shards")
+    count, most_blocks = crowded.select(F.count("*"), F.max("blocks")).first()
+    return members.join(broadcast_if_small(crowded, count), "shard", "left").fillna({"blocks": 1}), most_blocks or 1
 
 
-def _link_cells(batches: Iterator[pa.RecordBatch], known_matches: int, max_distance: int) -> Iterator[pa.RecordBatch]:
+def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     links = []
     for portion in whole_groups(batches, "cell", _FINGERPRINTS_AT_ONCE):
         nodes = portion["node"].to_numpy()
         pairs, tallies = _tally_shared_bytes(portion)
-        left, right = np.divmod(pairs[known_matches + tallies >= _BYTES - max_distance], len(nodes))
+        left, right = np.divmod(pairs, len(nodes))
+        enough = tallies >= portion["missing"].to_numpy()[left]
+        left, right = left[enough], right[enough]
         close = np.bitwise_count((nodes[left] ^ nodes[right]).view(np.uint64)) <= max_distance
         links.append(star_links(nodes[left[close]], nodes[right[close]]))
         if len(links) == _FINGERPRINTS_AT_ONCE:
@@ -163,6 +195,7 @@ def _tally_shared_bytes(members: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray
     rows, positions = np.nonzero(np.arange(_BYTES) >= next_position[:, None])
     lists = (cells[rows] * _BYTES + positions) * 256 + (nodes[rows] >> 8 * positions & 0xFF)
     lists, rows = np.divmod(np.sort(lists * len(nodes) + rows), len(nodes))
+    rows = rows.astype(np.promote_types(np.min_scalar_type(len(nodes) ** 2), np.uint32))
 
     postings = np.arange(len(lists))
     followers = np.searchsorted(lists, lists, "right") - postings - 1

@@ -7,7 +7,7 @@ import xxhash
 
 from scoreduel.llm import queries, simhash
 from tests.llm.corpora import assert_same_bag, odd_documents, prose, stored_rows, table, with_clashing_columns
-from tests.support import physical_plan
+from tests.support import measured_work, physical_plan
 
 
 def plain_fingerprint(text):
@@ -57,7 +57,7 @@ def test_odd_rows(spark):
     assert_same_bag([(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found], plain_groups(documents))
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(4, 256), (4, 8), (1, 8), (6, 64), (7, 64)])
+@pytest.mark.parametrize(("distance", "block_size"), [(4, 256), (4, 8), (0, 8), (1, 8), (6, 64), (7, 64)])
 def test_no_link_is_lost_in_chains_or_crowded_shards(spark, distance, block_size):
     choose = random.Random(distance)
 
@@ -73,6 +73,18 @@ def test_no_link_is_lost_in_chains_or_crowded_shards(spark, distance, block_size
     assert groups_of(nodes, links.collect()) == groups_within(nodes, distance)
 
 
+def test_a_crowded_shard_is_split_instead_of_meeting_itself_in_block_pairs(spark):
+    choose = random.Random(0)
+    crowd = [choose.getrandbits(47) << 16 for _ in range(4_000)]
+    # Each twin agrees with its original in the crowd's two bytes and in only two of the other six.
+    twins = {node: node ^ sum(1 << 8 * byte for byte in choose.sample(range(2, 8), 4)) for node in crowd[:200]}
+    nodes = table(spark, [(node,) for node in [*crowd, *twins.values()]], "node bigint")
+    with measured_work(spark) as work:
+        links = simhash.close_fingerprints(nodes, block_size=8).collect()
+    assert {*map(frozenset, links)} == {*map(frozenset, twins.items())}
+    assert work.rows_shuffled < len(crowd) ** 2 / 8 / 5
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     documents = with_clashing_columns(table(spark, odd_documents() + near_copies()))
     kept = simhash.drop_near_duplicates(documents)
