@@ -11,13 +11,14 @@ from collections.abc import Sequence
 
 import ahocorasick
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreduel.errors import DataError
 from scoreduel.llm.batches import merged_spans
-from scoreduel.llm.documents import DOC_ID, TEXT, alphanumeric_words, utf8_bytes
+from scoreduel.llm.documents import DOC_ID, DOC_KEY, TEXT, alphanumeric_words, document_key, keyed_rows, utf8_bytes
+from scoreduel.operators.frames import union_all
+from scoreduel.operators.skew import fits_broadcast
 from scoreduel.workspace import scratch_table
 
 WINDOW_WORDS = 13
@@ -84,25 +85,50 @@ def drop_contaminated(
 
 
 def _judged(documents: DataFrame, windows: DataFrame, min_hit_percent: int, automaton_bytes: int) -> DataFrame:
-    """A benchmark whose windows exceed ``automaton_bytes`` takes several automata, and a scan for each."""
-    windows = scratch_table(windows, "benchmark-windows")
-    size = F.sum(F.octet_length(F.concat_ws(" ", "window", "item")))
-    scans = max(1, math.ceil((windows.select(size).first()[0] or 0) / automaton_bytes))
-
-    rows = documents.select(F.struct("*").alias("row"), F.lit(None).cast(f"struct<{_FINDING_SCHEMA}>").alias("finding"))
-    for scan in range(scans):
-        share = windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(scans)) == scan)
-        if scans > 1 and (share.select(size).first()[0] or 0) > 4 * automaton_bytes:
-            raise DataError("Single benchmark windows are too long for an automaton of this size")
-        automaton = documents.sparkSession.sparkContext.broadcast(_automaton(share))
-        rows = scratch_table(rows, "scanned") if scan else rows
-        rows = rows.withColumn("finding", _scanner(automaton, utf8_bytes(F.col("row")[TEXT]), F.col("finding")))
+    """A benchmark whose windows exceed ``automaton_bytes`` takes several automata, and a scan for each.
+
+    All scans but the last store only their hits. The last one is handed those, and merges them with its own.
+    """
+    *earlier, last = _shares(windows, automaton_bytes)
+    if earlier:
+        hits = _hits(documents, earlier)
+        rows = keyed_rows(documents).join(F.broadcast(hits) if fits_broadcast(hits) else hits, DOC_KEY, "left")
+    else:
+        rows = documents.select(F.struct("*").alias("row"), _no_finding().alias("finding"))
+    rows = rows.withColumn("finding", _scanner(last, utf8_bytes(F.col("row")[TEXT]), F.col("finding")))
 
     n_hit = F.aggregate("finding.spans.words", F.lit(0).cast("bigint"), lambda total, words: total + words)
     contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("finding.n_words"))
     return rows.withColumns({"n_hit": n_hit, "contaminated": contaminated})
 
 
+def _shares(windows: DataFrame, automaton_bytes: int) -> list[DataFrame]:
+    """The windows in one or more parts, each measured to be small enough for an automaton."""
+    windows = scratch_table(windows, "benchmark-windows")
+    size = F.sum(F.octet_length(F.concat_ws(" ", "window", "item"))).alias("size")
+    count = max(1, math.ceil((windows.select(size).first()[0] or 0) / automaton_bytes))
+    share = F.pmod(F.xxhash64("window", "item"), F.lit(count))
+    if count > 1 and not windows.groupBy(share).agg(size).where(F.col("size") > 4 * automaton_bytes).isEmpty():
+        raise DataError("Single benchmark windows are too long for an automaton of this size")
+    return [windows.where(share == number) for number in range(count)]
+
+
+def _hits(documents: DataFrame, shares: Sequence[DataFrame]) -> DataFrame:
+    """Per document with a hit in any of the shares, a ``finding`` whose spans may still overlap."""
+
+    def scanned(share: DataFrame) -> DataFrame:
+        found = documents.select(document_key(), _scanner(share, utf8_bytes(), _no_finding()).alias("finding"))
+        return scratch_table(found.where(F.size("finding.spans") > 0), "scan-hits")
+
+    lists = (F.flatten(F.collect_set(f"finding.{name}")).alias(name) for name in ("items", "spans"))
+    gathered = union_all(map(scanned, shares)).groupBy(DOC_KEY).agg(F.struct(*lists).alias("finding"))
+    return scratch_table(gathered, "benchmark-hits")
+
+
+def _no_finding() -> Column:
+    return F.lit(None).cast(f"struct<{_FINDING_SCHEMA}>")
+
+
 def _automaton(windows: DataFrame) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for window, item in windows.select(F.col("window").cast("binary"), "item").collect():
@@ -115,7 +141,9 @@ def _automaton(windows: DataFrame) -> ahocorasick.Automaton:
     return automaton
 
 
-def _scanner(automaton: Broadcast, text: Column, so_far: Column) -> Column:
+def _scanner(windows: DataFrame, text: Column, so_far: Column) -> Column:
+    automaton = windows.sparkSession.sparkContext.broadcast(_automaton(windows))
+
     @F.arrow_udf(_FINDING_SCHEMA)
     def scan_for_benchmark(texts: pa.Array, findings: pa.Array) -> pa.Array:
         pairs = zip(texts, findings.to_pylist())

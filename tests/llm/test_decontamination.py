@@ -5,7 +5,9 @@ from collections import defaultdict
 import pytest
 
 from scoreduel.llm import decontamination, queries
+from scoreduel.workspace import scratch_table
 from tests.llm.corpora import assert_same_bag, odd_documents, prose, stored_rows, table, with_clashing_columns
+from tests.support import physical_plan
 
 ITEM_SCHEMA = "item_id bigint, text string"
 
@@ -66,6 +68,30 @@ def test_odd_rows_with_one_automaton_or_several(spark, automaton_bytes):
     assert {row.doc_id for row in found if row.contaminated} == {1, 3, 5, 903, 904}
 
 
+@pytest.mark.parametrize("few_hits", [True, False])
+def test_several_automata_store_no_texts_and_shuffle_them_at_most_once(spark, sample_folder, monkeypatch, few_hits):
+    stored = []
+
+    def noting_columns(rows, purpose):
+        stored.extend(rows.columns)
+        return scratch_table(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "scratch_table", noting_columns)
+    monkeypatch.setattr(decontamination, "fits_broadcast", lambda _: few_hits)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    documents = stored_rows(sample_folder, "documents", "doc_id", "text")
+    items = [(doc_id, " ".join(text.split()[:25])) for doc_id, text in documents[:10]]
+    rows = session.read.parquet(f"{sample_folder}/documents.parquet")
+    kept = decontamination.drop_contaminated(rows, windows_of(session, items), automaton_bytes=4_000)
+
+    assert set(stored) == {"window", "item", "doc_key", "finding"}
+    assert physical_plan(kept).count("Exchange hashpartitioning") == (0 if few_hits else 2)
+    clean = [doc_id for doc_id, *_, contaminated in plain_contamination(documents, items) if not contaminated]
+    assert len(clean) < len(documents)
+    assert_same_bag([row.doc_id for row in kept.collect()], clean)
+
+
 def test_spans_point_into_the_original_text_and_answers_count(spark):
     items = [("q1", "What is two plus two?", "Just four")]
     benchmark = table(spark, items, "name string, question string, answer string")
