@@ -8,27 +8,28 @@ import gzip
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from io import BytesIO
-from itertools import islice
+from io import BufferedReader, BytesIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreduel.errors import DataError, NotAnOutputError
+from scoreduel.llm.batches import BATCH_BYTES
 from scoreduel.llm.documents import USES, busy_keys, lookup, utf8_bytes
 from scoreduel.sources.bucketed import read_bucketed, write_bucketed
-from scoreduel.sources.files import Folder
+from scoreduel.sources.files import Folder, StoredFile
 from scoreduel.workspace import scratch_scope, scratch_table, shuffle_partitions
 
 MIN_REVISIT_BYTES = 100
+WHOLE_FILE_BYTES = 32 << 20
 
 _CRLF = "\r\n"
 _END = _CRLF * 2
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEADERS = "digest string, header binary, holds_payload boolean"
 _PAYLOADS = f"digest string, payload binary, {USES} bigint"
-_RECORDS_AT_ONCE = 256
+_RECORDS = "header binary, payload binary"
 
 
 @scratch_scope()
@@ -100,10 +101,15 @@ def write_warc_files(records: DataFrame, path: str, compression: str = "gzip") -
     records.select(unterminated).write.text(path, compression=compression, lineSep=_END)
 
 
-def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``header`` and ``payload`` of all records in plain or gzipped WARC files of up to 2 GB each."""
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(_split_files, "header binary, payload binary")
+def read_warc_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The ``header`` and ``payload`` of all records in plain or gzipped WARC files of any size.
+
+    Spark reads files of up to ``whole_file_bytes`` in one piece. Tasks stream larger ones through PyArrow, which
+    needs its own access to the storage, and hold only a few megabytes of records at a time.
+    """
+    files, is_small = spark.read.format("binaryFile").load(path), F.col("length") <= whole_file_bytes
+    whole = files.where(is_small).select("content").mapInArrow(_split_files, _RECORDS)
+    return whole.unionByName(files.where(~is_small).select("path").mapInArrow(_split_files, _RECORDS))
 
 
 def _store(headers: DataFrame, payloads: DataFrame, path: str) -> None:
@@ -160,14 +166,19 @@ def _required(condition: Column, complaint: str) -> Column:
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (record for batch in batches for file in batch["content"] for record in _records_in(file.as_py()))
-    while some := list(islice(records, _RECORDS_AT_ONCE)):
+    records = (record for batch in batches for file in batch[0] for record in _records_in(file.as_py()))
+    for first in records:
+        some, size = [first], sum(map(len, first))
+        while size < BATCH_BYTES and (record := next(records, None)):
+            some.append(record)
+            size += sum(map(len, record))
         yield pa.record_batch([pa.array(part, pa.binary()) for part in zip(*some)], ["header", "payload"])
 
 
-def _records_in(content: bytes) -> Iterator[tuple[bytes, bytes]]:
-    """Follow the declared lengths, as a payload may itself look like a record."""
-    stream, end = gzip.open(BytesIO(content)) if content.startswith(b"\x1f\x8b") else BytesIO(content), _END.encode()
+def _records_in(file: bytes | str) -> Iterator[tuple[bytes, bytes]]:
+    """The records of a file's bytes or location, by their declared lengths, as a payload may look like a record."""
+    stored = BufferedReader(StoredFile(file) if isinstance(file, str) else BytesIO(file), BATCH_BYTES)
+    stream, end = gzip.open(stored) if stored.peek().startswith(b"\x1f\x8b") else stored, _END.encode()
     while fields := stream.readline():
         while not fields.endswith(end) and (line := stream.readline()):
             fields += line

@@ -70,6 +70,20 @@ def test_records_survive_files_and_a_second_archive_and_payloads_are_stored_once
     assert_same_bag(warc.read_archive(spark, second).select("record").collect(), records.collect())
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1_000])
+def test_large_files_are_streamed_whether_plain_or_gzipped_record_by_record(spark, tmp_path, whole_file_bytes):
+    payloads = [b"", bytes(range(256)) * 20_000, b"WARC/1.1\r\n\r\n"]
+    records = [(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % len(payload), payload) for payload in payloads]
+    written = [b"".join([*record, b"\r\n\r\n"]) for record in records]
+    (tmp_path / "plain 100%.warc").write_bytes(b"".join(written))
+    (tmp_path / "zipped.warc.gz").write_bytes(b"".join(map(gzip.compress, written)))
+    (tmp_path / "small.warc").write_bytes(written[0])
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 1_000)
+    found = warc.read_warc_files(session, str(tmp_path), whole_file_bytes)
+    assert_same_bag(found.collect(), [*records, *records, records[0]])
+
+
 def test_colliding_and_mismatching_digests_are_caught(spark, tmp_path, monkeypatch):
     pages = table(spark, [(1, "http://example.org/a", "one"), (2, "http://example.org/b", "two")], SCHEMA)
     warc.archive_pages(pages, str(tmp_path / "sound"))
