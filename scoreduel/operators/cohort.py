@@ -20,9 +20,12 @@ from scoreduel.operators.frames import stacked
 from scoreduel.operators.merge import weighted_merge
 from scoreduel.operators.skew import profile_keys
 from scoreduel.schemas import COPIES, FICO, LABEL, LOAN_ID, STATUS, VS4
+from scoreduel.workspace import scratch_table, shuffle_partitions
 
 COHORT_COLUMNS = (LOAN_ID, FICO, VS4, LABEL)
 
+_MAX_TOP_ROWS = 100_000
+
 
 def build_cohort(tape: DataFrame, scores: DataFrame, *extra: str) -> DataFrame:
     """The cohort of a tape and its scores, with the ``extra`` columns of either. The status comes as a number."""
@@ -101,8 +104,26 @@ def lowest_loans(make_cohort: Callable[..., DataFrame], tables: Sequence[DataFra
 
 
 def first_loans(cohort: DataFrame, rows: int) -> DataFrame:
-    """The cohort cut to the ``rows`` rows with the lowest loan numbers; each copy of a row takes a place."""
-    head = cohort.select(*COHORT_COLUMNS, COPIES).orderBy(*COHORT_COLUMNS).limit(rows)
+    """The cohort cut to the ``rows`` rows with the lowest loan numbers; each copy of a row takes a place.
+
+    A few rows are picked by one task. For more, the cohort is cut into ranges, which are counted. Those below the
+    cap pass as they are, and only the one that it falls in is sorted.
+    """
+    if rows <= _MAX_TOP_ROWS:
+        return _first_places(cohort.select(*COHORT_COLUMNS, COPIES).orderBy(*COHORT_COLUMNS).limit(rows), rows)
+    distinct = cohort.groupBy(*COHORT_COLUMNS).agg(F.sum(COPIES).alias(COPIES))
+    in_ranges = distinct.repartitionByRange(shuffle_partitions(cohort.sparkSession), *COHORT_COLUMNS)
+    ranged = scratch_table(in_ranges.withColumn("range", F.spark_partition_id()), "cohort-ranges")
+    places_left = rows
+    for number, size in sorted(ranged.groupBy("range").agg(F.sum(COPIES)).collect()):
+        if size > places_left:
+            divided = _first_places(ranged.where(F.col("range") == number), places_left)
+            return ranged.where(F.col("range") < number).unionByName(divided).drop("range")
+        places_left -= size
+    return ranged.drop("range")
+
+
+def _first_places(head: DataFrame, rows: int) -> DataFrame:
     earlier = Window.orderBy(*COHORT_COLUMNS).rowsBetween(Window.unboundedPreceding, -1)
     places_left = rows - F.coalesce(F.sum(COPIES).over(earlier), F.lit(0))
     return head.withColumn(COPIES, F.least(F.col(COPIES), places_left)).where(F.col(COPIES) > 0)

@@ -69,6 +69,16 @@ def test_the_cap_may_fall_between_copies(spark):
     assert sorted(first_loans(cohort, 4).collect()) == [(0, 700, 700, 0, 2), (1, 600, 600, 1, 2)]
 
 
+@pytest.mark.parametrize("cap", [400_001, 600_000, 700_000])
+def test_a_large_cap_is_exact_and_not_left_to_one_task(spark, cap):
+    columns = "id AS loan_identifier", "700 AS fico_score", "700 AS vs4_trimerge", "0 AS is_delinquent", "2L AS copies"
+    first = first_loans(spark.range(300_000).selectExpr(*columns), cap)
+    tasks = first.groupBy(F.spark_partition_id()).agg(F.sum("copies"), F.max("loan_identifier")).collect()
+    _, places, last_loans = zip(*tasks)
+    assert sum(places) == min(cap, 600_000) and max(last_loans) == (sum(places) - 1) // 2
+    assert max(places) < sum(places)
+
+
 @pytest.mark.parametrize("first_scored", [0, 900, 9_000])
 def test_the_cap_is_exact_even_if_low_loan_numbers_are_not_in_the_cohort(spark, first_scored):
     tape = spark.range(10_000).toDF("loan_identifier")
