@@ -1,11 +1,12 @@
 """Tables in a relational database, over JDBC."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from scoreduel.schemas import LOAN_ID
 from scoreduel.sources.files import Folder
@@ -91,20 +92,23 @@ class Database:
     ) -> DataFrame:
         """Read a table over several connections, in ranges of a column that hold about equally many of its ``rows``.
 
-        The ranges end at quantiles of a sample that the database draws, so outlying values do not matter. Filters
+        The ranges end at quantiles of a sample that the database draws, so outlying values do not matter. The rows
+        of a heavy value are divided further by the sum of their other whole numbers; exact copies cannot be. Filters
         and column selections on the result are passed on to the database.
         """
         column, connections = self.quoted(spark, split_on), _connections(spark)
         rows = self.count_rows(spark, table) if rows is None else rows
         share = min(1.0, _SAMPLED_KEYS_PER_CONNECTION * connections / max(rows, 1))
         drawn = f"{column} IS NOT NULL AND {_RANDOM_FUNCTIONS.get(self.product, 'RANDOM()')} <= {share:.15f}"
-        sample = self.select(spark, f"SELECT {column} FROM {table} WHERE {drawn} ORDER BY {column}")
-        quantiles = (sample[len(sample) * part // connections][0] for part in range(1, connections) if sample)
-        cuts = [_literal(value) for value in dict.fromkeys(quantiles)]
+        tie_break = self._sum_of_integers(spark, table, without=split_on)
+        sample = self.select(spark, f"SELECT {column}, {tie_break} AS tie_break FROM {table} WHERE {drawn}")
+        ranges = _even_ranges(column, tie_break, sorted(sample), connections)
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=dict(self.properties))
 
-        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-        ends = [f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"] if cuts else ["1 = 1"]
-        return spark.read.jdbc(self.url, table, predicates=ranges + ends, properties=dict(self.properties))
+    def _sum_of_integers(self, spark: SparkSession, table: str, without: str) -> str:
+        fields = spark.read.jdbc(self.url, table, properties=dict(self.properties)).drop(without).schema
+        names = [self.quoted(spark, column.name) for column in fields if isinstance(column.dataType, IntegralType)]
+        return " + ".join(["CAST(0 AS DECIMAL(25, 0))", *(f"COALESCE({name}, 0)" for name in names)])
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=_connections(rows.sparkSession))
@@ -116,5 +120,23 @@ def _connections(spark: SparkSession) -> int:
     return int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
 
 
+def _even_ranges(column: str, tie_break: str, sample: Sequence[Row], parts: int) -> list[str]:
+    """SQL conditions that cut a table at the quantiles of a sorted sample of ``column`` and ``tie_break``.
+
+    Each one excludes all before it, so every row meets exactly one, however the database orders text.
+    """
+    sampled = Counter(value for value, _ in sample)
+    cuts = {}
+    for value, tie in (sample[len(sample) * part // parts] for part in range(1, parts) if sample):
+        below, onwards = f"{column} < {_literal(value)}", f"{column} >= {_literal(value)}"
+        if sampled[value] > max(1, len(sample) / parts / 4):
+            below = f"({below} OR {column} = {_literal(value)} AND {tie_break} < {tie})"
+            onwards = f"NOT {below}"
+        cuts[below] = onwards
+    starts, ends = list(cuts.values()), [*cuts, "1 = 1"]
+    first, *others = (" AND ".join([*starts[:place], end]) for place, end in enumerate(ends))
+    return [f"{first} OR {column} IS NULL", *(f"{column} IS NOT NULL AND {other}" for other in others)]
+
+
 def _literal(value: int | str) -> str:
     return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)

@@ -249,6 +249,16 @@ def test_reads_stay_even_with_an_outlying_loan_number(spark):
     assert max(size for _, size in sizes) < 1_500
 
 
+def test_a_heavy_loan_is_read_by_several_connections(spark):
+    database = Database.of_session(spark)
+    number, score = "if(id % 2 = 0, 2001, nullif(id, 7)) AS number", "int(nullif(id % 551, 3)) AS score"
+    loans = spark.range(4_000).selectExpr(number, score, "9223372036854775807 AS large")
+    database.replace_table("loans", loans)
+    read = database.read_table(spark, "loans", "number")
+    assert_same_rows(read.collect(), loans.collect())
+    assert max(size for _, size in read.groupBy(F.spark_partition_id()).count().collect()) < 1_000
+
+
 def test_opting_in_drops_only_the_old_versions_of_this_run(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), ["key"]).replace(pairs(spark, (1, "from an earlier run")))
     session = spark.newSession()
