@@ -52,11 +52,28 @@ def archive_pages(
     _store(judged.select("digest", header.alias("header"), (~revisit).alias("holds_payload")), payloads, path)
 
 
+@scratch_scope()
 def archive_records(records: DataFrame, path: str) -> None:
-    """Write a new archive of any records, given as the ``header`` and ``payload`` of :func:`read_warc_files`."""
+    """Write a new archive of any records, given as the ``header`` and ``payload`` of :func:`read_warc_files`.
+
+    A revisit without a payload stands for that of the records which declare the same WARC-Payload-Digest, in whatever
+    algorithm. It stays empty if there is none, or if their payloads differ. Null parts are empty, repeated rows give
+    repeated records, no rows give an empty archive, and other columns are ignored.
+    """
     parts = (F.coalesce(part, F.lit(b"")).alias(part) for part in ("header", "payload"))
-    addressed = records.select(*parts).withColumn("digest", _digest())
-    _store(addressed.select("digest", "header", F.lit(True).alias("holds_payload")), addressed, path)
+    declared, holds = F.lower(header_field("WARC-Payload-Digest")), F.col("holds_payload")
+    refers = header_field("WARC-Type").eqNullSafe("revisit") & declared.isNotNull() & (F.length("payload") == 0)
+    rows = records.select(*parts).withColumns({"digest": _digest(), "declared": declared, "holds_payload": ~refers})
+    described = scratch_table(rows.drop("payload"), "records")
+
+    held = F.when(holds, F.col("digest"))
+    original = F.when(F.min(held) == F.max(held), F.min(held)).alias("original")
+    originals = described.groupBy("declared").agg(original, F.count_if(~holds).alias(USES)).where(F.col(USES) > 0)
+    revisits = lookup(described.where(~holds), scratch_table(originals, "originals"), "declared", "header").withColumns(
+        {"digest": F.coalesce("original", "digest"), "payload": F.when(F.isnull("original"), F.lit(b""))}
+    )
+    headers = described.where(holds).unionByName(revisits.drop("original", "payload")).drop("declared")
+    _store(headers, rows.where(holds).unionByName(revisits.drop("original")), path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +97,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     record = F.concat("header", body, F.lit(_END.encode())).alias("record")
     rebuilt = joined.select(record, "header", "payload", "digest")
     block_bytes = F.length("record") - F.octet_length(_warc_fields()) - 2 * len(_END)
-    intact = (_digest() == F.col("digest")) & (block_bytes == header_field("Content-Length").try_cast("bigint"))
+    as_declared = (block_bytes == header_field("Content-Length").try_cast("bigint")) | (F.length("header") == 0)
+    intact = (_digest() == F.col("digest")) & as_declared
     return rebuilt.where(_required(intact, "A record or its payload is damaged or missing: "))
 
 
@@ -113,12 +131,13 @@ def read_warc_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOL
 
 
 def _store(headers: DataFrame, payloads: DataFrame, path: str) -> None:
+    """Write both tables from a row per record. A null payload only counts as one more use of its digest."""
     spark = headers.sparkSession
     if Folder(spark, path).names():
         raise NotAnOutputError(f"An archive needs a new or empty folder, which {path} is not")
-    checksum = F.xxhash64("payload")
+    checksum = F.when(F.isnotnull("payload"), F.xxhash64("payload"))
     distinct = payloads.groupBy("digest").agg(
-        F.first("payload").alias("payload"),
+        F.first("payload", ignorenulls=True).alias("payload"),
         F.count("*").alias(USES),
         (F.min(checksum) == F.max(checksum)).alias("alike"),
     )

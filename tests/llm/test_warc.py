@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
@@ -67,7 +68,34 @@ def test_records_survive_files_and_a_second_archive_and_payloads_are_stored_once
     exported = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "files").glob("part-*"))
     assert len(exported) == sum(len(row.record) for row in records.collect())
     warc.archive_records(warc.read_warc_files(spark, files), second)
-    assert_same_bag(warc.read_archive(spark, second).select("record").collect(), records.collect())
+    assert_same_bag(warc.read_archive(spark, second).collect(), warc.read_archive(spark, first).collect())
+
+
+@pytest.mark.parametrize("filled", [True, False])
+def test_imported_revisits_find_their_payload_by_its_declared_digest(spark, tmp_path, filled):
+    def record(kind, declared, payload=b""):
+        digest = f"WARC-Payload-Digest: {declared}\r\n" if declared else ""
+        return f"WARC/1.0\r\nWARC-Type: {kind}\r\n{digest}Content-Length: {len(payload)}\r\n\r\n".encode(), payload
+
+    # The declared digests are made up for the test.
+    cases = filled * [
+        (record("response", "sha1:AAAA", b"popular"), b"popular"),
+        *[(record("revisit", "SHA1:aaaa"), b"popular")] * 600,
+        (record("revisit", "sha1:ELSEWHERE"), b""),
+        (record("response", None, b"undeclared"), b"undeclared"),
+        (record("revisit", None), b""),
+        (record("response", "sha1:TWICE", b"one"), b"one"),
+        (record("response", "sha1:TWICE", b"other"), b"other"),
+        (record("revisit", "sha1:TWICE"), b""),
+        ((None, b"no header"), b"no header"),
+        ((None, None), b""),
+    ]
+    records = table(spark, [parts for parts, _ in cases], "header binary, payload binary")
+    warc.archive_records(records.selectExpr("*", "1 AS digest", "2 AS declared"), str(tmp_path))
+    found = warc.read_archive(spark, str(tmp_path)).select("record", "payload").collect()
+    assert_same_bag(found, [(b"".join([*filter(None, parts), b"\r\n\r\n"]), full) for parts, full in cases])
+    stored = spark.read.schema("payload binary, uses bigint").parquet(f"{tmp_path}/payloads-*").collect()
+    assert_same_bag(stored, Counter(full for _, full in cases).items())
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1_000])
