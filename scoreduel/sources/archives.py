@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scoreduel.errors import StorageError
 from scoreduel.operators.skew import broadcast_if_small
 from scoreduel.sources.delimited import WITHDRAWN, read_tape, record_lines
 from scoreduel.sources.files import Folder, StoredFile, task_file_system
@@ -43,6 +44,7 @@ Content = bytes | str | None
 _CHUNK_BYTES = 4 << 20
 _TAPE_FILE = "archive-%s.csv"
 _ANY_TAPE_FILE = r"^archive--?[0-9]+\.csv$"
+_SHARED_MARKER = "_outcomes/_SHARED"
 
 # What zipfile raises on damaged, encrypted or unsupported content.
 _DAMAGE = (
@@ -91,12 +93,16 @@ def extract_tapes(archives: DataFrame, raw_folder: str) -> DataFrame:
     A file appears under its name only when complete, so retried tasks and reruns simply replace it. Tapes of
     earlier runs that this one did not extract are listed as withdrawn, which takes them out of the folder's
     ``Delivery``; no file is deleted. The outcomes are stored next to the tapes, in ``_outcomes``.
+
+    A task that does not see the session's own ``raw_folder`` fails, rather than leave tapes on its machine's disk.
     """
     spark = archives.sparkSession
     folder = Folder(spark, raw_folder)
     was_used = bool(folder.names())
+    if not folder.has(_SHARED_MARKER):
+        folder.mark(_SHARED_MARKER)
     schema = "archive_id bigint, outcome string, member_name string, tape_bytes bigint, line_count bigint"
-    outcomes = _describe_each(spread_over_cores(archives), partial(_extract, folder.uri), schema)
+    outcomes = _describe_each(spread_over_cores(archives), partial(_extract_to_shared, folder.uri), schema)
     outcomes = replace_folder(outcomes, f"{folder.uri}/_outcomes/report")
     if was_used:
         replace_folder(_stale_tapes(folder.uri, outcomes), f"{folder.uri}/{WITHDRAWN}/names")
@@ -211,6 +217,13 @@ def _members(archive_id: int, content: Content) -> list[tuple]:
     ]
 
 
+def _extract_to_shared(raw_folder: str, archive_id: int, content: Content) -> list[tuple]:
+    file_system, marker = task_file_system(f"{raw_folder}/{_SHARED_MARKER}")
+    if not file_system.get_file_info(marker).is_file:
+        raise StorageError(f"{raw_folder} is not shared with every executor")
+    return _extract(raw_folder, archive_id, content)
+
+
 def _extract(raw_folder: str, archive_id: int, content: Content) -> list[tuple]:
     try:
         member_name, chunks = _open_tape(content)
@@ -222,7 +235,6 @@ def _extract(raw_folder: str, archive_id: int, content: Content) -> list[tuple]:
 def _publish(chunks: Iterator[bytes], raw_folder: str, name: str) -> tuple[int, int]:
     """Write a hidden file, give it its name if it turns out whole, and return its bytes and lines."""
     file_system, folder = task_file_system(raw_folder)
-    file_system.create_dir(folder)
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     size, line_ends, open_ended = 0, 0, False
     try:

@@ -10,7 +10,7 @@ from scoreduel.queries import ingestion, streams
 from scoreduel.sources import archives as archive_source
 from scoreduel.sources.archives import extract_tapes, read_archive_folder, scan_archives
 from scoreduel.sources.delimited import Delivery, read_tape
-from scoreduel.sources.files import task_file_system
+from scoreduel.sources.files import Folder, task_file_system
 from tests.portfolios import zipped
 from tests.support import assert_same_rows, unpack, unpacked_records
 
@@ -59,6 +59,14 @@ def test_a_rerun_replaces_the_delivery_and_leaves_foreign_files_alone(spark, tmp
     assert (tmp_path / "by-hand.csv").read_text() == "header\nadded"
 
 
+def test_tasks_that_see_another_raw_folder_write_no_tape(spark, tmp_path):
+    archives = spark.createDataFrame([(1, zipped([("t.csv", "h\n1|2")]))], "archive_id bigint, content binary")
+    # Without the session's marker, the folder looks to the tasks like one of the same name on another machine.
+    with patch.object(Folder, "mark"), pytest.raises(Exception, match="not shared with every executor"):
+        extract_tapes(archives, str(tmp_path))
+    assert not [path for path in tmp_path.iterdir() if path.is_file()]
+
+
 def test_extracted_and_scanned_records_agree_on_control_characters(spark, sample, tmp_path):
     # The damaged lines are made up for the test.
     content = zipped([("t.csv", "\x01\n1|2||A\0B|x\n\t\n\x1a")])
