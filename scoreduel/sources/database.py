@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from scoreduel.schemas import LOAN_ID
 from scoreduel.sources.files import Folder
-from scoreduel.workspace import is_single_process, new_folder
+from scoreduel.workspace import is_single_process, new_folder, spread_over_cores
 
 URL_SETTING = "spark.scoreduel.jdbc.url"
 CONNECTIONS_SETTING = "spark.scoreduel.jdbc.connections"
@@ -52,8 +52,11 @@ class Database:
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Drop and recreate ``table`` with the columns of ``rows``; each task inserts in one transaction."""
-        self._write(table, rows, "overwrite")
+        """Drop and recreate ``table`` with the columns of ``rows``; each task inserts in one transaction.
+
+        Inserting costs far more than scanning, so the rows of a few small files are dealt out to the connections.
+        """
+        self._write(table, spread_over_cores(rows), "overwrite")
 
     def recreate_table(self, spark: SparkSession, table: str, definition: str) -> None:
         """Drop ``table`` if it exists, and create it empty from SQL that lists its columns and constraints."""
